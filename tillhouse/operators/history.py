@@ -76,9 +76,12 @@ class VersionedTable:
         return self._write(_visible_from(self._state().where(condition), at), DELETE)
 
     def restore(self, condition: Column | str, before: int, at: datetime | None = None) -> int:
-        """Bring back the rows that met the condition just before a version and have been deleted since."""
-        missing = self._without(self._state(before - 1).where(condition), self._state())
-        return self._write(_visible_from(missing, at), APPEND)
+        """Bring back the rows that met the condition just before a version, were deleted since and are still gone."""
+        later = [batch for batch in self._batches() if batch.number >= before and batch.kind in (APPEND, MERGE, DELETE)]
+        last_events = newest(self._table.scan(later), [self.spec.key, *_IDENTITY], ["row_version"])
+        gone = last_events.where(F.col("row_version").isin([batch.number for batch in later if batch.kind == DELETE]))
+        chosen = self._matched(self._state(before - 1).where(condition), gone, "left_semi")
+        return self._write(_visible_from(chosen, at), APPEND)
 
     def compact(self) -> int:
         """Store the current rows as a full copy, so that reading them needs no join."""
@@ -109,13 +112,12 @@ class VersionedTable:
         batches = self._batches()
         known = from_last([batch for batch in batches if batch.number <= since], REPLACE, COMPACT)
         later = [batch for batch in batches if batch.number > since and batch.kind != COMPACT]
-        state = self._table.scan([])
-        effects = [_signed(state, 1)]
+        effects, passed = [], []
         for kind, run in _runs([*known, *later]):
             if news := [batch for batch in run if batch.number > since]:
-                effects.append(self._effects(state, kind, run[: -len(news)], self._table.scan(news)))
-            if run[-1] != batches[-1]:
-                state = self._apply(state, kind, self._table.scan(run))
+                effects.append(self._effects(passed, kind, run[: -len(news)], self._table.scan(news)))
+            passed += run
+        effects = effects or [_signed(self._table.scan([]), 1)]
         return reduce(DataFrame.unionByName, effects).select(*self.spec.columns, SIGN)
 
     def merged_keys(self, since: int) -> DataFrame:
@@ -143,38 +145,38 @@ class VersionedTable:
         return _with_cloned_past(self._table, self.version)
 
     def _state(self, version: int | None = None) -> DataFrame:
-        batches = self._batches()
         if version is not None and not 0 <= version <= self.version:
             raise ValueError(f"table {self.spec.name} has no version {version}")
-        reached = [batch for batch in batches if version is None or batch.number <= version]
-        return self._replay(from_last(reached, REPLACE, COMPACT), F.lit(True))
+        reached = [batch for batch in self._batches() if version is None or batch.number <= version]
+        return self._replay(from_last(reached, REPLACE, COMPACT))
 
-    def _replay(self, batches: Sequence[Batch], visible: Column) -> DataFrame:
-        state = self._table.scan([])
+    def _replay(self, batches: Sequence[Batch], visible: Column | None = None) -> DataFrame:
+        """The rows that a full copy and the changes after it add up to."""
+        state = None
         for kind, run in _runs(batches):
-            state = self._apply(state, kind, self._table.scan(run).where(visible))
-        return state
+            stored = self._table.scan(run) if visible is None else self._table.scan(run).where(visible)
+            state = stored if kind in (REPLACE, COMPACT) else self._apply(state or self._table.scan([]), kind, stored)
+        return state or self._table.scan([])
 
     def _apply(self, state: DataFrame, kind: str, stored: DataFrame) -> DataFrame:
         if kind == MERGE:
             return upsert(state, stored, self.spec.key, _AGE, preserve=_IDENTITY).drop("merge_action")
-        if kind == DELETE:
-            return self._without(state, stored)
-        return state.unionByName(stored) if kind == APPEND else stored
+        return self._matched(state, stored, "left_anti") if kind == DELETE else state.unionByName(stored)
 
-    def _effects(self, state: DataFrame, kind: str, applied: Sequence[Batch], stored: DataFrame) -> DataFrame:
+    def _effects(self, passed: Sequence[Batch], kind: str, applied: Sequence[Batch], stored: DataFrame) -> DataFrame:
+        """The signed rows of the stored changes, which follow the `applied` ones of their run and all `passed` runs."""
         if kind == MERGE:
-            return upsert_effects(state, self._table.scan(applied), stored, self.spec.key, _AGE)
+            return upsert_effects(self._replay(passed), self._table.scan(applied), stored, self.spec.key, _AGE)
         if kind == REPLACE:
-            return _signed(state, -1).unionByName(_signed(stored, 1))
+            return _signed(self._replay(passed), -1).unionByName(_signed(stored, 1))
         return _signed(stored, -1 if kind == DELETE else 1)
 
-    def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        """The rows that aren't among the others. Identities are unique, so this join has no hot key."""
-        identity = (self.spec.key, *_IDENTITY)
-        renamed = others.selectExpr(*(f"`{column}` as `other_{column}`" for column in identity))
-        same_row = " and ".join(f"`{column}` <=> `other_{column}`" for column in identity)
-        return rows.join(renamed, F.expr(same_row), "left_anti")
+    def _matched(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join on the identity of rows. Identities are unique, so it has no hot key."""
+        key = self.spec.key
+        renamed = others.selectExpr(*(f"`{column}` as `other_{column}`" for column in (key, *_IDENTITY)))
+        same_row = [f"`{key}` <=> `other_{key}`", *(f"{column} = other_{column}" for column in _IDENTITY)]
+        return rows.join(renamed, F.expr(" and ".join(same_row)), how)
 
 
 def _runs(batches: Sequence[Batch]) -> Iterator[tuple[str, list[Batch]]]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import salted_join
+from tillhouse.operators.skew import is_small, salted_join
 
 SIGN = "sign"
 
@@ -29,7 +29,7 @@ def upsert(
     too, a change never replaces a newer row.
     """
     source = _newest_as("new", changes, key, order_by)
-    pairs = salted_join(_side("old", target, key), source, key, "full")
+    pairs = _paired(target, source, changes, key, "full")
     applies = "new is not null"
     if set(order_by) <= set(target.columns):
         applies += f" and {_age('new', order_by)} >= {_age('old', order_by)}"
@@ -49,12 +49,12 @@ def upsert_effects(
 ) -> DataFrame:
     """What merging `changes` does to a target into which `applied` has been merged, in one pass over the target.
 
-    Returns the rows that leave, with SIGN -1, and those that enter, with SIGN 1. All three inputs have the same columns.
+    Returns the rows that leave, with SIGN -1, and those that enter, with SIGN 1. The inputs have the same columns.
     """
     earlier = _newest_as("mid", applied, key, order_by)
     source = _newest_as("new", changes, key, order_by).join(earlier, key, "left")
     old, mid, new = (_age(side, order_by) for side in ("old", "mid", "new"))
-    pairs = salted_join(_side("old", target, key), source, key, "right").where(f"{new} >= {old} and {new} >= {mid}")
+    pairs = _paired(target, source, changes, key, "right").where(f"{new} >= {old} and {new} >= {mid}")
     signed = pairs.selectExpr(
         "*",
         f"mid is not null and {mid} >= {old} as _was_updated",
@@ -83,6 +83,19 @@ def upsert_counts(target: DataFrame, changes: DataFrame, key: str, step: str) ->
     )
 
 
+def _paired(target: DataFrame, source: DataFrame, changes: DataFrame, key: str, how: str) -> DataFrame:
+    """The right or full join of the target with the source, which has the keys of the changes.
+
+    Such a join shuffles both sides. So if the changed keys are few enough to broadcast, only the target rows that
+    they touch go through it.
+    """
+    old, keys = _side("old", target, key), changes.select(key)
+    if not is_small(keys) or is_small(old):
+        return salted_join(old, source, key, how)
+    pairs = salted_join(old.join(keys, key, "left_semi"), source, key, "right", probe=old)
+    return pairs.unionByName(old.join(keys, key, "left_anti"), allowMissingColumns=True) if how == "full" else pairs
+
+
 def _side(side: str, rows: DataFrame, key: str) -> DataFrame:
     """Prefix all columns but the key, and add a marker that is null where an outer join finds no row on this side."""
     prefixed = (f"`{column}` as `{side}_{column}`" for column in rows.columns if column != key)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ranges import RANGE, SLICE, SORT_KEY, earlier_ranges, with_ranges, within_range
+from tillhouse.operators.skew import is_small
 
 
 def top_k(rows: DataFrame, measure: str, k: int, place: str | None = None) -> DataFrame:
@@ -31,8 +32,11 @@ def dense_rank(rows: DataFrame, measure: str, name: str) -> DataFrame:
 def number_rows(rows: DataFrame, bucket: Column, order_by: Sequence[str], name: str) -> DataFrame:
     """Number rows from 1 without gaps, by `bucket` and then by `order_by`.
 
-    `bucket` must never be null and have a bounded number of values, since one row per bucket is broadcast.
+    `bucket` must never be null and have a bounded number of values, since one row per bucket is broadcast. Rows that
+    are small enough to broadcast themselves are numbered in one go.
     """
+    if is_small(rows):
+        return rows.withColumn(name, F.row_number().over(Window.orderBy(bucket, *order_by)).cast("bigint"))
     ranged = rows.withColumn(RANGE, bucket)
     numbered = ranged.withColumn(name, F.row_number().over(Window.partitionBy(RANGE).orderBy(*order_by)))
     return _continue_numbering(numbered, ranged.groupBy(RANGE).count(), name)

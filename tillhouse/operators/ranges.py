@@ -58,11 +58,10 @@ def _draw_bounds(keys: DataFrame) -> tuple[Column, int]:
     """A literal array of evenly spaced sort keys, and its length."""
     array_type = ArrayType(keys.schema[SORT_KEY].dataType)
     total = keys.count()
-    wanted = min(MAX_BOUNDS, BOUNDS_PER_PARTITION * shuffle_partitions(keys.sparkSession), total // MIN_ROWS_PER_BOUND)
-    if not wanted:
-        return F.from_json(F.lit("[]"), array_type), 0
-    sample = keys.sample(min(1.0, wanted * SAMPLES_PER_BOUND / total), seed=0)
-    spaced = f"filter(sort_array(collect_list({SORT_KEY})), (drawn, place) -> (place + 1) % {SAMPLES_PER_BOUND} = 0)"
+    useful = BOUNDS_PER_PARTITION * shuffle_partitions(keys.sparkSession)
+    draws = SAMPLES_PER_BOUND * min(MAX_BOUNDS, useful, 2 + total // MIN_ROWS_PER_BOUND)
+    sample = keys.sample(draws / max(total, draws), seed=0)
+    spaced = f"filter(sort_array(collect_list({SORT_KEY})), (drawn, place) -> place % {SAMPLES_PER_BOUND} = 0)"
     bounds = sample.agg(F.expr(f"slice({spaced}, 1, {MAX_BOUNDS}) as bounds"))
     ((text, count),) = bounds.select(F.to_json("bounds", _MICROSECONDS), F.size("bounds")).collect()
     return F.from_json(F.lit(text), array_type, _MICROSECONDS), count

@@ -42,11 +42,10 @@ def salted_join(
     A hot row is salted with its input partition, which a retried task reproduces and which also separates exact
     copies. Only the lookup rows of hot keys are repeated per salt. If a side is small, this is the plain join.
 
-    Hot keys are sought in `probe` if given: a cheaper frame with the same keys, such as the start of a join chain.
+    Hot keys are sought in `probe` if given: a cheaper frame with like keys, such as the start of a join chain. For a
+    right or full join, every key that is in both `probe` and `lookup` must also be in `rows`.
     """
     keeps_lookup = how in _KEEPS_UNMATCHED_RIGHT
-    if keeps_lookup and probe is not None:
-        raise ValueError(f"a {how} join must find its hot keys in the joined rows themselves")
     probe = rows if probe is None else probe
     if (not keeps_lookup and is_small(lookup)) or is_small(probe):
         return rows.join(lookup, key, how)
@@ -62,6 +61,6 @@ def salted_join(
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     joined = salted.join(repeated, [key, "_salt"], how)
     if keeps_lookup:
-        # A hot key was seen in `rows`, so its repeats under salts that no row drew are not unmatched lookup rows.
+        # A hot key is in `rows`, so its repeats under salts that no row drew are not unmatched lookup rows.
         joined = joined.where(F.col("_matched").isNotNull() | ~is_hot)
     return joined.drop("_salt", "_matched")

@@ -6,7 +6,7 @@
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.hierarchy import Level, attach_key, build_level
 from tillhouse.operators.quality import parent_conflicts
+from tillhouse.operators.skew import is_small
 from tillhouse.session import concurrently
 from tillhouse.sources.extracts import Tables
 from tillhouse.sources.schemas import BRANCHES, CALENDAR, CUSTOMERS, PRODUCTS, TEXT, Field, TableSpec
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Warehouse
 
 DEFAULT_REGION = "Other"
@@ -91,16 +93,20 @@ class NormalizedTables(dict[TableSpec, DataFrame]):
             return labelled(self.sources[PRODUCTS])
         if level in (YEAR, QUARTER, MONTH):
             return self.sources[CALENDAR]
-        all_places = places(self.sources)
         if level == CITY:
-            return all_places
+            return self._places
         # A state whose branches name several regions goes under the smallest, so that no lookup multiplies rows.
-        named = all_places.select("state_name", "region_name").distinct()
-        states = named.groupBy("state_name").agg(F.min("region_name").alias("region_name"))
+        states = self._places.groupBy("state_name").agg(F.min("region_name").alias("region_name"))
         if level == REGION:
             states = states.unionByName(labelled(self.sources[BRANCHES]).select(*states.columns))
         return states.fillna({"region_name": DEFAULT_REGION})
 
+    @cached_property
+    def _places(self) -> DataFrame:
+        """Three levels start from the places, so a large customer table is boiled down just once."""
+        rows = places(self.sources)
+        return rows if is_small(rows) else materialize(rows.distinct())
+
 
 def labelled(source: DataFrame) -> DataFrame:
     """Call the hierarchy columns of a flat table as their levels do, such as `city_name` for `city`."""
@@ -121,8 +127,8 @@ def hierarchy_conflicts(sources: Tables) -> DataFrame:
         CITY: places(sources),
         BRAND: labelled(sources[PRODUCTS]),
     }
-    findings = (
-        parent_conflicts(rows, level.label.name, level.parent.label.name).selectExpr(f"'{level.noun}' as level_name", "*")
-        for level, rows in checked.items()
-    )
+    findings = []
+    for level, rows in checked.items():
+        conflicts = parent_conflicts(rows, level.label.name, level.parent.label.name)
+        findings.append(conflicts.selectExpr(f"'{level.noun}' as level_name", "*"))
     return reduce(DataFrame.unionByName, findings)

@@ -103,9 +103,10 @@ def delete_returns_and_voids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SALES_BEFORE_LAST_MERGE_SQL = f"""
-SELECT {SALE_COLUMNS},
-       (SELECT count(DISTINCT loaded_at::DATE) FROM sales_staging WHERE loaded_at <= sale.loaded_at) AS row_version
-FROM {merged(staged=f"(SELECT * FROM sales_staging WHERE loaded_at::DATE < {_LAST_LOAD_DAY})")} AS sale"""
+SELECT {SALE_COLUMNS}, coalesce(version, 0) AS row_version
+FROM {merged(staged=f"(SELECT * FROM sales_staging WHERE loaded_at::DATE < {_LAST_LOAD_DAY})")}
+LEFT JOIN (SELECT DISTINCT loaded_at::DATE AS day, dense_rank() OVER (ORDER BY day) AS version FROM sales_staging)
+ON day = loaded_at::DATE"""
 
 
 def sales_before_last_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,15 +160,13 @@ def clone_and_diverge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SALE_VERSIONS_SQL = f"""
-WITH versions AS (
-    SELECT {SALE_COLUMNS}, NULL::TIMESTAMP AS valid_from FROM retail_sales
+SELECT *, valid_to IS NULL AS is_current FROM (
+    SELECT {SALE_COLUMNS}, NULL::TIMESTAMP AS valid_from, valid_to FROM retail_sales
+    LEFT JOIN (SELECT sale_id, min(loaded_at) AS valid_to FROM sales_staging GROUP BY ALL) USING (sale_id)
     UNION ALL
-    SELECT {SALE_COLUMNS}, loaded_at FROM sales_staging WHERE sale_id IS NOT NULL
-    QUALIFY staging_id = max(staging_id) OVER (PARTITION BY sale_id, loaded_at))
-SELECT *, valid_to IS NULL AS is_current
-FROM (SELECT *, (SELECT min(loaded_at) FROM sales_staging
-                 WHERE sale_id = versions.sale_id AND (valid_from IS NULL OR loaded_at > valid_from)) AS valid_to
-      FROM versions)"""
+    SELECT {SALE_COLUMNS}, loaded_at, lead(loaded_at) OVER (PARTITION BY sale_id ORDER BY loaded_at)
+    FROM (SELECT * FROM sales_staging WHERE sale_id IS NOT NULL
+          QUALIFY staging_id = max(staging_id) OVER (PARTITION BY sale_id, loaded_at)))"""
 
 
 def sale_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -17,6 +18,11 @@ def escape(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A stream reader for which no file is too old. By default Spark skips files a week older than the newest."""
+    return spark.readStream.schema(schema).option("maxFileAge", "100000d")
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     file_system, hadoop_path = resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]

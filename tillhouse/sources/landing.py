@@ -64,7 +64,7 @@ class LandingFolder:
 
     def line_stream(self, feed: str) -> DataFrame:
         """The lines of a feed's files as a stream. Deliveries must appear at once, for instance by a rename."""
-        reader = self.spark.readStream.schema("value string")
+        reader = filesystem.file_stream(self.spark, "value string")
         return _located(reader.text(self._folders(feed), lineSep=self.csv_format.line_end, recursiveFileLookup=True))
 
     def parse(self, lines: DataFrame, spec: TableSpec, scratch: Scratch) -> DataFrame:

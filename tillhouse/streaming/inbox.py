@@ -21,7 +21,7 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         filesystem.make_folder(self.spark, self.path)
-        return self.spark.readStream.schema(SALES_STAGING.ddl).parquet(self.path)
+        return filesystem.file_stream(self.spark, SALES_STAGING.ddl).parquet(self.path)
 
 
 def drain(stream: DataFrame, warehouse: Warehouse, task: str, handle: Callable[[DataFrame, int], None]) -> None:

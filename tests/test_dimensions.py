@@ -7,7 +7,7 @@ from tests.helpers import bag, frame, sale
 from tillhouse.operators.calendar_days import calendar_rows, days_spanned, missing_calendar_rows
 from tillhouse.operators.fact import Fact
 from tillhouse.operators.hierarchy import with_names
-from tillhouse.operators.keys import add_members, assign_keys, with_group_id
+from tillhouse.operators.keys import add_members, assign_keys, extend_keys, with_group_id
 from tillhouse.operators.quality import audit
 from tillhouse.plans import dimensions as dim
 from tillhouse.plans import normalized
@@ -40,6 +40,13 @@ def test_later_loads_add_members_above_all_stored_ids(spark, warehouse):
     assert bag(keys.read().where("id > 5").select("id", "first_load")) == bag((number, 2) for number in range(6, 11))
 
 
+def test_a_known_member_keeps_its_id_also_if_its_name_is_null_or_its_parent_changes(spark):
+    known = spark.sql("values (4L, 'Upland'), (7L, null)").toDF("id", "state")
+    members = spark.sql("values ('East', 'Upland'), ('Other', null), ('Other', null), ('West', 'Island')")
+    keyed = extend_keys(members.toDF("region", "state"), known, "id")
+    assert bag(keyed) == bag([(4, "East", "Upland"), (7, "Other", None), (8, "West", "Island")])
+
+
 def test_city_keys_of_the_first_load_survive_the_second(spark, sample_dir):
     keys = dimension_queries.stable_city_keys(spark, sample_dir).orderBy("city_id").collect()
     assert [key.city_id for key in keys] == list(range(1, len(keys) + 1))
@@ -70,11 +77,11 @@ def tables(spark, warehouse):
 
 
 def test_the_stored_model_keeps_its_keys_and_tells_namesakes_apart(tables):
-    findings = audit(tables.build_all()).collect()
+    findings = audit(tables.build(*dim.DIMENSIONS)).collect()
     assert {finding.constraint_type for finding in findings} == {"primary_key", "unique", "foreign_key"}
     assert not [finding for finding in findings if finding.violations or not finding.rows_checked]
 
-    cities = with_names(tables[dim.CITY.spec], dim.STATE, tables).select("city_name", "state_name", "region_name")
+    cities = with_names(tables[dim.CITY.spec], dim.CITY.spec, tables).select("city_name", "state_name", "region_name")
     assert bag(cities) == bag(
         [("Ford", "Upland", "East"), (None, "Upland", "East"), ("Ford", "Lowland", "Other"), ("Cove", "Island", "Other")]
     )

@@ -69,6 +69,19 @@ def test_no_task_gets_a_hot_group_whole(spark, hot_value):
     assert largest_share(ordering.next_value(rows, "owner", "value", "next")) < 0.33
 
 
+@pytest.mark.parametrize(("hot_label", "has_copies"), [("id", False), ("0", True)])
+def test_a_sort_spreads_a_common_value_over_tasks(spark, hot_label, has_copies):
+    rows = spark.range(0, 6000, numPartitions=24).selectExpr(
+        f"if(id % 2 = 0, {hot_label}, id) as label", "if(id % 2 = 0, 3000, id) as value"
+    )
+    in_order = ordering.sorted_by(rows, "value", has_copies=has_copies)
+
+    assert [row.value for row in in_order.collect()] == sorted(row.value for row in rows.collect())
+    assert bag(in_order) == bag(rows)
+    assert largest_share(rows.orderBy("value")) >= 0.5
+    assert largest_share(in_order) < 0.25
+
+
 def test_top_k_cuts_ties_by_the_other_columns_with_nulls_last(spark):
     rows = spark.sql("values (null, 5), ('b', 5), ('B', 5), ('z', 9), ('a', null)").toDF("name", "score")
     assert [tuple(row) for row in ordering.top_k(rows, "score", 3, place="place").collect()] == [

@@ -1,7 +1,6 @@
 """The shape of the report plans, which decides whether they hold up on large data."""
 
 import re
-from dataclasses import replace
 
 import pytest
 
@@ -11,6 +10,7 @@ from tillhouse.queries.food import open_food
 from tillhouse.queries.incremental import open_merged
 from tillhouse.queries.normalized import open_normalized
 from tillhouse.queries.retail import open_retail
+from tillhouse.sources.schemas import CUSTOMERS
 from tillhouse.sources.scratch import Scratch
 
 
@@ -67,7 +67,7 @@ def test_filters_reach_the_scan(spark, sample_dir):
 
 def test_reports_on_kept_subtotals_do_not_read_the_fact_again(spark, sample_dir):
     model = open_retail(spark, sample_dir)
-    shared = replace(model, fact=model.fact.keeping_subtotals(["customer_id"], Scratch(spark)))
+    shared = model.keeping_subtotals([CUSTOMERS], Scratch(spark))
 
-    assert "retail_sales" not in plan_of(star.membership_trend(shared))
+    assert not re.search("retail_sales|Join", plan_of(star.membership_trend(shared)))
     assert bag(star.membership_trend(shared)) == bag(star.membership_trend(model))

@@ -30,6 +30,13 @@ def test_a_hot_key_is_spread_over_tasks(spark, as_if_large, hot):
     assert largest_share(salted_join(rows, lookup(spark), "key", "left")) < 0.33
 
 
+def test_a_salted_join_can_match_further_columns(spark, as_if_large):
+    rows, others = skewed(spark, "14"), lookup(spark).selectExpr("*", "explode(array(0L, key)) as payload")
+    assert bag(salted_join(rows, others, "key", also_on=["payload"])) == bag(rows.join(others, ["key", "payload"]))
+    with pytest.raises(ValueError, match="one key column"):
+        salted_join(rows, others, "key", "full", also_on=["payload"])
+
+
 def test_only_keys_with_a_large_share_are_hot(spark, as_if_large):
     assert hot_keys(skewed(spark, "7"), "key") == [7]
     assert hot_keys(spark.range(4000).selectExpr("id % 100 as key"), "key") == []

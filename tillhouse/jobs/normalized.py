@@ -26,7 +26,7 @@ def run(landing: LandingFolder, warehouse: Warehouse, layouts: Layouts = FEEDS)
     loaders = reload(LOADS, landing, warehouse, layouts)
     tables = NormalizedTables(dimensions_of("fact_sales", loaders), warehouse)
     _, sales = concurrently(
-        warehouse.spark, [tables.build_all, partial(warehouse.replace, FACT.name, loaders["fact_sales"].rows())]
+        warehouse.spark, [partial(tables.build, *DIMENSIONS), partial(warehouse.replace, FACT.name, loaders["fact_sales"].rows())]
     )
     model = Model(Fact(sales), tables)
     unmatched, *_ = concurrently(

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.keys import assign_keys
+from tillhouse.operators.keys import assign_keys, extend_keys
 from tillhouse.operators.skew import salted_join
 from tillhouse.sources.extracts import Tables
 from tillhouse.sources.schemas import Field, TableSpec
@@ -44,27 +44,27 @@ class Level:
         return TableSpec(f"dim_{self.noun}", fields, parents, unique=() if self.qualifier else (self.label.name,))
 
 
-def build_level(level: Level, source: DataFrame, tables: Tables) -> DataFrame:
-    """A level's table, from the names in `source` and the stored tables of the levels above."""
-    if level.parent is None:
-        return assign_keys(source.select(level.label.name), level.key)
-    members = source.select(*level.parent.path, level.label.name).dropna(subset=level.parent.path)
-    return attach_key(assign_keys(members, level.key), level.parent, tables).select(*level.spec.columns)
+def keyed_members(level: Level, names: DataFrame, earlier: Tables | None = None) -> DataFrame:
+    """A level's distinct members among some names: the id, the name and the path of the parent.
 
+    Given the tables of an `earlier` build, a member that they hold keeps its id.
+    """
+    above = level.parent.path if level.parent else []
+    members = (names.dropna(subset=above) if above else names).select(*above, level.label.name)
+    if earlier is None:
+        return assign_keys(members, level.key)
+    known = with_names(earlier[level.spec], level.spec, earlier)
+    return extend_keys(members, known.select(level.key, *level.path), level.key)
 
-def attach_key(rows: DataFrame, level: Level, tables: Tables) -> DataFrame:
-    """Replace a level's path of names by its id. Rows with a null name drop out, and no row is multiplied.
 
-    The lookups are in stored tables, which Spark broadcasts if they are small and otherwise joins with skew handling.
-    """
-    natural_key = [level.label.name]
-    if level.qualifier:
-        rows = attach_key(rows, level.qualifier, tables)
-        natural_key.append(level.qualifier.key)
-    return rows.join(tables[level.spec].select(level.key, *natural_key), natural_key).drop(*natural_key)
+def attach_key(rows: DataFrame, level: Level, members: DataFrame) -> DataFrame:
+    """Replace a level's path of names by the member's id. Rows with a null name drop out, and none is multiplied."""
+    *above, name = level.path
+    return salted_join(rows, members.select(level.key, *level.path), name, also_on=above).drop(*level.path)
 
 
-def with_names(rows: DataFrame, level: Level, tables: Tables, up_to: Level | None = None) -> DataFrame:
-    """Follow a level's id in `rows` up the hierarchy, adding each level's name and parent id."""
-    named = salted_join(rows, tables[level.spec], level.key)
-    return named if level.parent is None or level == up_to else with_names(named, level.parent, tables, up_to)
+def with_names(rows: DataFrame, spec: TableSpec, tables: Tables) -> DataFrame:
+    """Follow the parent ids in some rows of a table to the top of its hierarchy, adding each level's columns."""
+    for parent in spec.parents:
+        rows = with_names(salted_join(rows, tables[parent], parent.key), parent, tables)
+    return rows

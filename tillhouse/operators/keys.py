@@ -21,11 +21,19 @@ def assign_keys(members: DataFrame, id_column: str) -> DataFrame:
     return number_rows(members.distinct(), _bucket(natural_key), natural_key, id_column).select(id_column, *natural_key)
 
 
-def with_group_id(dimension: DataFrame, labels: Sequence[str], id_column: str) -> DataFrame:
-    """Add a number that is equal exactly where the labels are, to stand in for long text in a large shuffle."""
-    bucket = _bucket(labels)
-    place = F.dense_rank().over(Window.partitionBy(bucket).orderBy(*labels))
-    return dimension.withColumn(id_column, place.cast("bigint") * HASH_BUCKETS + bucket)
+def new_keys(members: DataFrame, known: DataFrame, id_column: str) -> DataFrame:
+    """The distinct members that have no id yet, with ids above all known ones.
+
+    `known` has the id and the columns that identify a member. Null is a value like any other in them.
+    """
+    highest_id = known.agg(F.expr(f"coalesce(max(`{id_column}`), 0)")).scalar()
+    added = assign_keys(_looked_up(members, known, id_column, "left_anti"), id_column)
+    return added.withColumn(id_column, F.col(id_column) + highest_id)
+
+
+def extend_keys(members: DataFrame, known: DataFrame, id_column: str) -> DataFrame:
+    """All distinct members, each with its known id or else a new one."""
+    return new_keys(members, known, id_column).unionByName(_looked_up(members, known, id_column, "inner"))
 
 
 def add_members(key_table: Table, members: DataFrame, id_column: str) -> None:
@@ -33,11 +41,23 @@ def add_members(key_table: Table, members: DataFrame, id_column: str) -> None:
 
     The table has the id, the columns of `members` and `first_load`, the number of the load that brought the member.
     """
-    stored = key_table.read()
-    highest_id = stored.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
     load = len(key_table.batches()) + 1
-    added = assign_keys(members.distinct().subtract(stored.select(*members.columns)), id_column)
-    key_table.append(added.withColumns({id_column: F.col(id_column) + highest_id, "first_load": F.lit(load)}))
+    added = new_keys(members, key_table.read().drop("first_load"), id_column)
+    key_table.append(added.withColumn("first_load", F.lit(load)))
+
+
+def with_group_id(dimension: DataFrame, labels: Sequence[str], id_column: str) -> DataFrame:
+    """Add a number that is equal exactly where the labels are, to stand in for long text in a large shuffle."""
+    bucket = _bucket(labels)
+    place = F.dense_rank().over(Window.partitionBy(bucket).orderBy(*labels))
+    return dimension.withColumn(id_column, place.cast("bigint") * HASH_BUCKETS + bucket)
+
+
+def _looked_up(members: DataFrame, known: DataFrame, id_column: str, how: str) -> DataFrame:
+    """Join the distinct members to their known ids. Structs are compared, since nulls within them are equal."""
+    natural_key = F.struct(*known.drop(id_column).columns)
+    ids = known.select(id_column, natural_key.alias("_member"))
+    return members.distinct().withColumn("_member", natural_key).join(ids, "_member", how).drop("_member")
 
 
 def _bucket(columns: Sequence[str]) -> Column:

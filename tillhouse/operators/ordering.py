@@ -1,4 +1,4 @@
-"""Top lists, ranks and running totals over a whole table, none of which moves the table into one task."""
+"""Sorts, top lists, ranks and running totals over a whole table, none of which moves the table into one task."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,21 @@ from tillhouse.operators.ranges import RANGE, SLICE, SORT_KEY, earlier_ranges, w
 from tillhouse.operators.skew import is_small
 
 
+def sorted_by(rows: DataFrame, *order: Column | str, has_copies: bool = False) -> DataFrame:
+    """Sort rows so that a common value of the sort key is spread over many tasks.
+
+    A plain sort sends equal keys to one task, and a third of all customers may have placed the same number of orders.
+    So ties are broken by a hash of the row and, if the rows can be exact copies, of its input partition.
+    """
+    tied = rows.selectExpr("*", f"xxhash64(*{', spark_partition_id()' if has_copies else ''}) as _tie")
+    return tied.orderBy(*order, "_tie").drop("_tie")
+
+
+def greatest_first(rows: DataFrame, measure: str) -> DataFrame:
+    """Sort the rows of a report by a measure, descending with nulls last."""
+    return sorted_by(rows, F.desc_nulls_last(measure))
+
+
 def top_k(rows: DataFrame, measure: str, k: int, place: str | None = None) -> DataFrame:
     """The k rows with the greatest measure. The other columns break ties, ascending; nulls come last throughout.
 

@@ -1,10 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
 
+# Hot keys are sought in this share of the rows. Only the hottest are salted; all others are joined as usual.
 PROBE_FRACTION = 0.01
 MIN_SIGHTINGS = 10
 MAX_SALTED_KEYS = 1000
@@ -13,10 +16,10 @@ _KEEPS_UNMATCHED_LEFT = ("left", "left_anti", "full")
 _KEEPS_UNMATCHED_RIGHT = ("right", "full")
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within the session's broadcast threshold."""
+def is_small(rows: DataFrame, allowance: int = 1) -> bool:
+    """Whether Spark's own size estimate is within the session's broadcast threshold, or a multiple of it."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= allowance * threshold
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[object]:
@@ -35,7 +38,12 @@ def hot_keys(rows: DataFrame, key: str) -> list[object]:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", probe: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    probe: DataFrame | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """`rows.join(lookup, key, how)`, with each hot key of `rows` spread over many tasks.
 
@@ -43,23 +51,27 @@ def salted_join(
     copies. Only the lookup rows of hot keys are repeated per salt. If a side is small, this is the plain join.
 
     Hot keys are sought in `probe` if given: a cheaper frame with like keys, such as the start of a join chain. For a
-    right or full join, every key that is in both `probe` and `lookup` must also be in `rows`.
+    right or full join, every key that is in both `probe` and `lookup` must also be in `rows`. Other joins may match
+    `also_on` further columns.
     """
     keeps_lookup = how in _KEEPS_UNMATCHED_RIGHT
+    if keeps_lookup and also_on:
+        raise ValueError(f"a salted {how} join takes one key column")
+    columns = [key, *also_on]
     probe = rows if probe is None else probe
     if (not keeps_lookup and is_small(lookup)) or is_small(probe):
-        return rows.join(lookup, key, how)
+        return rows.join(lookup, columns, how)
     hot = hot_keys(probe, key)
     values = [value for value in hot if value is not None]
     if not (hot if how in _KEEPS_UNMATCHED_LEFT else values):
-        return rows.join(lookup, key, how)
+        return rows.join(lookup, columns, how)
 
     salts = shuffle_partitions(rows.sparkSession)
     is_hot = F.col(key).isin(values).eqNullSafe(True)
     salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
     salted = rows.withColumns({"_salt": salt, "_matched": F.lit(True)})
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    joined = salted.join(repeated, [key, "_salt"], how)
+    joined = salted.join(repeated, [*columns, "_salt"], how)
     if keeps_lookup:
         # A hot key is in `rows`, so its repeats under salts that no row drew are not unmatched lookup rows.
         joined = joined.where(F.col("_matched").isNotNull() | ~is_hot)

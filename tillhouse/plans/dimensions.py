@@ -5,22 +5,23 @@
     date -> month -> quarter -> year
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.hierarchy import Level, attach_key, build_level
+from tillhouse.operators.hierarchy import Level, attach_key, keyed_members
 from tillhouse.operators.quality import parent_conflicts
 from tillhouse.operators.skew import is_small
 from tillhouse.session import concurrently
 from tillhouse.sources.extracts import Tables
-from tillhouse.sources.schemas import BRANCHES, CALENDAR, CUSTOMERS, PRODUCTS, TEXT, Field, TableSpec
+from tillhouse.sources.schemas import BRANCHES, CALENDAR, CUSTOMERS, FACT_SALES, PRODUCTS, TEXT, Field, TableSpec
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Warehouse
 
+# The region of a branch that names none, and of a state that has only customers.
 DEFAULT_REGION = "Other"
 
 REGION = Level("region", Field("region_name", TEXT, 50))
@@ -64,33 +65,56 @@ DATE = Dimension(
 )
 DIMENSIONS = (CUSTOMER, PRODUCT, BRANCH, DATE)
 
+PARTS = {part.spec: part for part in (*LEVELS, *DIMENSIONS)}
+FACT = replace(FACT_SALES, parents=tuple(dimension.spec for dimension in DIMENSIONS))
+
 
 class NormalizedTables(dict[TableSpec, DataFrame]):
-    """The level and dimension tables. Each is derived from the flat sources and stored when first asked for."""
+    """The level and dimension tables. Each is derived from the flat sources and stored when first asked for.
+
+    Given the tables of an `earlier` build, members keep their ids and new members get higher ones.
+    """
 
-    def __init__(self, sources: Tables, warehouse: Warehouse):
+    def __init__(self, sources: Tables, warehouse: Warehouse, earlier: Tables | None = None):
         super().__init__()
         self.sources = sources
         self.warehouse = warehouse
-
-    def build_all(self) -> Self:
-        """Store all twelve tables. The three hierarchies are independent, so they are built side by side."""
-        for stage in ((CITY, BRAND, MONTH), DIMENSIONS):
-            concurrently(self.warehouse.spark, [partial(self.__getitem__, part.spec) for part in stage])
+        self.earlier = earlier
+        self._keyed: dict[Level, DataFrame] = {}
+
+    def build(self, *parts: Level | Dimension) -> Self:
+        """Store the tables of these parts and of the levels above them.
+
+        Ids follow from the members alone, so no table has to wait for its parent and all are written side by side.
+        """
+        wanted = {spec for part in parts for spec in part.spec.lineage}
+        derived = {spec: self._derive(part) for spec, part in PARTS.items() if spec in wanted and spec not in self}
+        writes = [partial(self.warehouse.replace, spec.name, rows) for spec, rows in derived.items()]
+        self.update(zip(derived, concurrently(self.warehouse.spark, writes)))
         return self
 
     def __missing__(self, spec: TableSpec) -> DataFrame:
-        part = {part.spec: part for part in (*LEVELS, *DIMENSIONS)}[spec]
+        return self.build(PARTS[spec])[spec]
+
+    def _derive(self, part: Level | Dimension) -> DataFrame:
         if isinstance(part, Level):
-            rows = build_level(part, self._members(part), self)
+            rows, parent = self._members(part), part.parent
         else:
-            rows = attach_key(labelled(self.sources[part.source]), part.level, self).select(*part.columns)
-        self[spec] = self.warehouse.replace(spec.name, rows)
-        return self[spec]
+            rows, parent = labelled(self.sources[part.source]), part.level
+        if parent:
+            rows = attach_key(rows, parent, self._members(parent))
+        return rows.select(*part.spec.columns)
 
     def _members(self, level: Level) -> DataFrame:
+        if level not in self._keyed:
+            members = keyed_members(level, self._names(level), self.earlier)
+            # Looking up earlier ids takes joins, after which Spark no longer knows how small a level is.
+            self._keyed[level] = members if self.earlier is None else materialize(members)
+        return self._keyed[level]
+
+    def _names(self, level: Level) -> DataFrame:
         if level in (CATEGORY, BRAND):
-            return labelled(self.sources[PRODUCTS])
+            return self._brands
         if level in (YEAR, QUARTER, MONTH):
             return self.sources[CALENDAR]
         if level == CITY:
@@ -103,9 +127,16 @@ class NormalizedTables(dict[TableSpec, DataFrame]):
 
     @cached_property
     def _places(self) -> DataFrame:
-        """Three levels start from the places, so a large customer table is boiled down just once."""
-        rows = places(self.sources)
-        return rows if is_small(rows) else materialize(rows.distinct())
+        return _boiled_down(places(self.sources))
+
+    @cached_property
+    def _brands(self) -> DataFrame:
+        return _boiled_down(labelled(self.sources[PRODUCTS]).select(*BRAND.path))
+
+
+def _boiled_down(names: DataFrame) -> DataFrame:
+    """Several tables start from the same names, so a large source is reduced to its distinct names just once."""
+    return names if is_small(names) else materialize(names.distinct())
 
 
 def labelled(source: DataFrame) -> DataFrame:

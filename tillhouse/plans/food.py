@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
 from tillhouse.functions.measures import revenue, transactions
-from tillhouse.operators.ordering import top_k
+from tillhouse.operators.ordering import greatest_first, sorted_by, top_k
 from tillhouse.operators.skew import salted_join
 from tillhouse.plans.model import Model
 from tillhouse.sources.schemas import FOOD_CUSTOMERS, FOOD_ITEMS
 
+# The status and the cut-off day that the two order lists use unless they are given others.
 DELIVERED = "Delivered"
 CUT_OFF_DAY = date(2026, 7, 12)
 
 
 def customer_spend(food: Model) -> DataFrame:
     """Total spend of each customer, by customer id."""
-    return _with_full_name(_per_customer(food, revenue("total_spent"))).orderBy("customer_id")
+    return sorted_by(_with_full_name(_per_customer(food, revenue("total_spent"))), "customer_id")
 
 
 def top_customer(food: Model) -> DataFrame:
@@ -33,12 +34,12 @@ def total_revenue(food: Model) -> DataFrame:
 
 def category_revenue(food: Model) -> DataFrame:
     """Revenue per menu category, greatest first."""
-    return food.per(FOOD_ITEMS).groupBy("category").agg(revenue("revenue")).orderBy(F.desc("revenue"))
+    return greatest_first(food.per(FOOD_ITEMS).groupBy("category").agg(revenue("revenue")), "revenue")
 
 
 def status_revenue(food: Model) -> DataFrame:
     """Revenue per order status, greatest first."""
-    return food.fact.rows.groupBy("status").agg(revenue("revenue")).orderBy(F.desc("revenue"))
+    return greatest_first(food.fact.rows.groupBy("status").agg(revenue("revenue")), "revenue")
 
 
 def top_customers(food: Model, k: int = 3) -> DataFrame:
@@ -48,7 +49,7 @@ def top_customers(food: Model, k: int = 3) -> DataFrame:
 
 def order_counts(food: Model) -> DataFrame:
     """Number of orders placed by each customer, greatest first."""
-    return _with_full_name(_per_customer(food, transactions("order_placed"))).orderBy(F.desc("order_placed"))
+    return greatest_first(_with_full_name(_per_customer(food, transactions("order_placed"))), "order_placed")
 
 
 def delivered_orders(food: Model, status: str = DELIVERED) -> DataFrame:
@@ -61,7 +62,8 @@ def orders_after_date(food: Model, after: date = CUT_OFF_DAY) -> DataFrame:
     """The orders placed once the given day was over, with the customer's name, in time order."""
     recent = food.fact.rows.where(F.col("order_date") >= instant(after + timedelta(days=1)))
     named = _with_full_name(salted_join(recent, food.tables[FOOD_CUSTOMERS], "customer_id"))
-    return named.select("order_id", "customer_name", "order_date", "status", "total_amount").orderBy("order_date")
+    listed = named.select("order_id", "customer_name", "order_date", "status", "total_amount")
+    return sorted_by(listed, "order_date", has_copies=True)
 
 
 def customer_sales_report(food: Model) -> DataFrame:

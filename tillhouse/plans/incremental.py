@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import sales_month
 from tillhouse.functions.measures import MONEY_TOTAL, revenue, transactions
 from tillhouse.operators.merge import upsert
+from tillhouse.operators.ordering import greatest_first
 from tillhouse.plans import retail
 from tillhouse.plans.model import Model
 from tillhouse.sources.schemas import BRANCHES, CUSTOMERS, PRODUCTS, SALES
@@ -27,19 +28,19 @@ def unmergeable(staged: DataFrame) -> DataFrame:
 def customer_revenue(merged: Model) -> DataFrame:
     """Revenue per customer, greatest first. Also offered as a view."""
     totals = merged.per(CUSTOMERS).groupBy("customer_id", "customer_name").agg(revenue("total_revenue"))
-    return totals.orderBy(F.desc("total_revenue"))
+    return greatest_first(totals, "total_revenue")
 
 
 def branch_revenue(merged: Model) -> DataFrame:
     """Revenue per branch with its state, greatest first."""
     totals = merged.per(BRANCHES).groupBy("branch_id", "branch_name", "state").agg(revenue("total_revenue"))
-    return totals.orderBy(F.desc("total_revenue"))
+    return greatest_first(totals, "total_revenue")
 
 
 def product_revenue(merged: Model) -> DataFrame:
     """Revenue per product with its category, greatest first."""
     totals = merged.per(PRODUCTS).groupBy("product_id", "product_name", "category").agg(revenue("total_revenue"))
-    return totals.orderBy(F.desc("total_revenue"))
+    return greatest_first(totals, "total_revenue")
 
 
 def monthly_revenue(merged: Model) -> DataFrame:
@@ -61,7 +62,7 @@ def top_products(merged: Model, k: int = 5) -> DataFrame:
 def purchase_frequency(merged: Model) -> DataFrame:
     """Number of purchases per customer name, greatest first."""
     totals = merged.per(CUSTOMERS).groupBy("customer_name").agg(transactions("total_purchases"))
-    return totals.orderBy(F.desc("total_purchases"))
+    return greatest_first(totals, "total_purchases")
 
 
 def running_revenue(merged: Model) -> DataFrame:
@@ -72,7 +73,7 @@ def running_revenue(merged: Model) -> DataFrame:
 def branch_report(summary: DataFrame, branches: DataFrame) -> DataFrame:
     """Each branch row with its revenue from a stored summary by branch_id, greatest first."""
     named = summary.join(branches, "branch_id").select("branch_name", "state", "total_revenue")
-    return named.orderBy(F.desc("total_revenue"))
+    return greatest_first(named, "total_revenue")
 
 
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:

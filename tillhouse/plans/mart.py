@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import distinct, revenue, transactions, units
-from tillhouse.operators.ordering import top_k
+from tillhouse.operators.ordering import greatest_first, top_k
 from tillhouse.plans import incremental, retail, star
 from tillhouse.plans.model import Model
 from tillhouse.sources.schemas import BRANCHES, CALENDAR, CUSTOMERS, PRODUCTS
@@ -12,7 +12,7 @@ from tillhouse.sources.schemas import BRANCHES, CALENDAR, CUSTOMERS, PRODUCTS
 
 def customer_sales(mart: Model) -> DataFrame:
     """Spend per customer with the membership tier, greatest first."""
-    return _per_customer(mart).orderBy(F.desc("total_spent"))
+    return greatest_first(_per_customer(mart), "total_spent")
 
 
 def monthly_revenue(mart: Model) -> DataFrame:
@@ -27,7 +27,7 @@ def state_revenue(mart: Model) -> DataFrame:
         mart.per(BRANCHES)
         .groupBy("state")
         .agg(distinct("branch_id", "total_branches"), units("total_quantity"), revenue("total_revenue"))
-        .orderBy(F.desc("total_revenue"))
+        .transform(greatest_first, "total_revenue")
     )
 
 
@@ -37,7 +37,7 @@ def category_revenue(mart: Model) -> DataFrame:
         mart.per(PRODUCTS)
         .groupBy("category")
         .agg(distinct("product_id", "distinct_products_sold"), units("total_units_sold"), revenue("category_revenue"))
-        .orderBy(F.desc("category_revenue"))
+        .transform(greatest_first, "category_revenue")
     )
 
 
@@ -49,7 +49,7 @@ def top_customers(mart: Model, k: int = 10) -> DataFrame:
 def branch_performance(mart: Model) -> DataFrame:
     """Revenue per branch with its city and state, greatest first."""
     totals = mart.per(BRANCHES).groupBy("branch_id", "branch_name", "city", "state").agg(revenue("total_revenue"))
-    return totals.orderBy(F.desc("total_revenue"))
+    return greatest_first(totals, "total_revenue")
 
 
 def daily_trend(mart: Model) -> DataFrame:

@@ -5,12 +5,14 @@ a dimension repeats counts once per copy. Text compares exactly, and null is a g
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.fact import Fact
+from tillhouse.operators.hierarchy import with_names
 from tillhouse.session import concurrently
 from tillhouse.sources.extracts import Tables
 from tillhouse.sources.schemas import TableSpec
@@ -20,12 +22,26 @@ from tillhouse.sources.tables import Warehouse
 
 @dataclass(frozen=True)
 class Model:
+    """A fact, and the dimension and level tables that describe it."""
+
     fact: Fact
     tables: Tables
+    kept_subtotals: Tables = field(default_factory=dict)
 
     def per(self, dimension: TableSpec) -> DataFrame:
-        """The rows of a dimension that have facts, each beside the subtotals of those facts."""
-        return self.fact.per(self.tables[dimension], dimension.key)
+        """The rows of a dimension that have facts, each with the subtotals of those facts and its level names."""
+        if dimension in self.kept_subtotals:
+            return self.kept_subtotals[dimension]
+        return with_names(self.fact.per(self.tables[dimension], dimension.key), dimension, self.tables)
+
+    def keeping_subtotals(self, dimensions: Sequence[TableSpec], scratch: Scratch) -> Self:
+        """Compute `per` for these dimensions now, so that many reports share one aggregation and one join."""
+
+        def keep(dimension: TableSpec) -> DataFrame:
+            return scratch.keep(self.per(dimension))
+
+        kept = concurrently(scratch.spark, [partial(keep, dimension) for dimension in dimensions])
+        return replace(self, kept_subtotals=dict(zip(dimensions, kept)))
 
 
 Report = Callable[[Model], DataFrame]
@@ -41,13 +57,13 @@ def register_view(view: Report, model: Model) -> DataFrame:
 def publish(reports: Sequence[Report], model: Model, warehouse: Warehouse) -> None:
     """Store each report as the table `reports/<function name>`.
 
-    The fact is aggregated once per dimension, and all reports on that dimension start from the result.
+    The fact is aggregated and joined once per dimension, and all reports on that dimension start from the result.
     """
 
     def store(report: Report, source: Model) -> None:
         warehouse.table(f"reports/{report.__name__}").replace(report(source))
 
-    keys = [spec.key for spec in model.tables if spec.key in model.fact.rows.columns]
+    dimensions = [spec for spec in model.tables if spec.key in model.fact.rows.columns]
     with Scratch(warehouse.spark) as scratch:
-        shared = replace(model, fact=model.fact.keeping_subtotals(keys, scratch))
+        shared = model.keeping_subtotals(dimensions, scratch)
         concurrently(warehouse.spark, [partial(store, report, shared) for report in reports])

@@ -5,31 +5,31 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import average_amount, distinct, revenue, transactions, units
 from tillhouse.operators.fact import Fact
-from tillhouse.operators.hierarchy import Level, with_names
+from tillhouse.operators.hierarchy import with_names
 from tillhouse.operators.keys import with_group_id
-from tillhouse.operators.ordering import top_k
+from tillhouse.operators.ordering import greatest_first, top_k
 from tillhouse.operators.skew import salted_join
-from tillhouse.plans.dimensions import BRANCH, CITY, CUSTOMER, DATE, MONTH, PRODUCT, STATE, Dimension
+from tillhouse.plans.dimensions import BRANCH, CUSTOMER, DATE, MONTH, PRODUCT
 from tillhouse.plans.model import Model
 
 
 def product_hierarchy(model: Model) -> DataFrame:
     """Units and revenue by category, brand and product name, greatest revenue first."""
     return (
-        _per(model, PRODUCT)
+        model.per(PRODUCT.spec)
         .groupBy("category_name", "brand_name", "product_name")
         .agg(units("total_units_sold"), revenue("total_revenue"))
-        .orderBy(F.desc("total_revenue"))
+        .transform(greatest_first, "total_revenue")
     )
 
 
 def geo_hierarchy(model: Model) -> DataFrame:
     """Revenue by region, state, city and branch name, greatest first."""
     return (
-        _per(model, BRANCH)
+        model.per(BRANCH.spec)
         .groupBy("region_name", "state_name", "city_name", "branch_name")
         .agg(revenue("total_revenue"))
-        .orderBy(F.desc("total_revenue"))
+        .transform(greatest_first, "total_revenue")
     )
 
 
@@ -42,32 +42,32 @@ def time_hierarchy(model: Model) -> DataFrame:
 def customer_sales(model: Model) -> DataFrame:
     """Units and revenue per customer with city and state, greatest revenue first."""
     return (
-        _per(model, CUSTOMER, up_to=STATE)
+        model.per(CUSTOMER.spec)
         .groupBy("customer_id", "customer_name", "membership", "city_name", "state_name")
         .agg(units("total_units_bought"), revenue("total_sales"))
-        .orderBy(F.desc("total_sales"))
+        .transform(greatest_first, "total_sales")
     )
 
 
 def product_revenue(model: Model) -> DataFrame:
     """Units and revenue per product with brand and category, greatest revenue first."""
-    return _product_totals(model, "total_units_sold").orderBy(F.desc("total_revenue"))
+    return greatest_first(_product_totals(model, "total_units_sold"), "total_revenue")
 
 
 def brand_revenue(model: Model) -> DataFrame:
     """Products sold, units and revenue per brand within its category, greatest revenue first."""
     return (
-        _per(model, PRODUCT)
+        model.per(PRODUCT.spec)
         .groupBy("brand_id", "brand_name", "category_name")
         .agg(distinct("product_id", "total_products"), units("total_units_sold"), revenue("total_revenue"))
-        .orderBy(F.desc("total_revenue"))
+        .transform(greatest_first, "total_revenue")
     )
 
 
 def category_revenue(model: Model) -> DataFrame:
     """Brands and products sold, units and revenue per category, greatest revenue first."""
     return (
-        _per(model, PRODUCT)
+        model.per(PRODUCT.spec)
         .groupBy("category_id", "category_name")
         .agg(
             distinct("brand_id", "total_brands"),
@@ -75,37 +75,37 @@ def category_revenue(model: Model) -> DataFrame:
             units("total_units_sold"),
             revenue("total_revenue"),
         )
-        .orderBy(F.desc("total_revenue"))
+        .transform(greatest_first, "total_revenue")
     )
 
 
 def city_sales(model: Model) -> DataFrame:
     """Distinct orders, units and revenue per city of the selling branch, greatest revenue first."""
-    totals = model.per(BRANCH.spec).groupBy("city_id").agg(units("total_units_sold"), revenue("total_revenue"))
-    orders = model.fact.distinct_ids(model.tables[BRANCH.spec], "branch_id", "city_id", "total_orders")
+    labels = ("city_id", "city_name", "state_name", "region_name")
     return (
-        with_names(totals.join(orders, "city_id"), CITY, model.tables)
-        .select(
-            "city_id", "city_name", "state_name", "region_name", "total_orders", "total_units_sold", "total_revenue"
-        )
-        .orderBy(F.desc("total_revenue"))
+        model.per(BRANCH.spec)
+        .groupBy(*labels)
+        .agg(units("total_units_sold"), revenue("total_revenue"))
+        .join(model.fact.distinct_ids(model.tables[BRANCH.spec], "branch_id", "city_id", "total_orders"), "city_id")
+        .select(*labels, "total_orders", "total_units_sold", "total_revenue")
+        .transform(greatest_first, "total_revenue")
     )
 
 
 def state_revenue(model: Model) -> DataFrame:
     """Selling branches, units and revenue per state, greatest revenue first."""
     return (
-        _per(model, BRANCH)
+        model.per(BRANCH.spec)
         .groupBy("state_id", "state_name", "region_name")
         .agg(distinct("branch_id", "total_branches"), units("total_units_sold"), revenue("total_revenue"))
-        .orderBy(F.desc("total_revenue"))
+        .transform(greatest_first, "total_revenue")
     )
 
 
 def region_revenue(model: Model) -> DataFrame:
     """States covered, selling branches, units and revenue per region, greatest revenue first."""
     return (
-        _per(model, BRANCH)
+        model.per(BRANCH.spec)
         .groupBy("region_id", "region_name")
         .agg(
             distinct("state_id", "states_covered"),
@@ -113,25 +113,28 @@ def region_revenue(model: Model) -> DataFrame:
             units("total_units_sold"),
             revenue("total_revenue"),
         )
-        .orderBy(F.desc("total_revenue"))
+        .transform(greatest_first, "total_revenue")
     )
 
 
 def monthly_revenue(model: Model) -> DataFrame:
     """Units and revenue per month, in the order of each month's earliest day."""
-    totals = model.per(DATE.spec).groupBy("month_id").agg(units("total_units_sold"), revenue("monthly_revenue"))
+    labels = ("year_number", "quarter_name", "month_id", "month_name")
     first_days = model.tables[DATE.spec].groupBy("month_id").agg(F.min("calendar_date").alias("first_day"))
     return (
-        with_names(totals.join(first_days, "month_id"), MONTH, model.tables)
+        model.per(DATE.spec)
+        .groupBy(*labels)
+        .agg(units("total_units_sold"), revenue("monthly_revenue"))
+        .join(first_days, "month_id")
         .orderBy(F.asc_nulls_last("first_day"))
-        .select("year_number", "quarter_name", "month_id", "month_name", "total_units_sold", "monthly_revenue")
+        .select(*labels, "total_units_sold", "monthly_revenue")
     )
 
 
 def quarterly_revenue(model: Model) -> DataFrame:
     """Units and revenue per quarter, in time order."""
     return (
-        _per(model, DATE)
+        model.per(DATE.spec)
         .groupBy("year_number", "quarter_id", "quarter_name")
         .agg(units("total_units_sold"), revenue("quarterly_revenue"))
         .orderBy("year_number", "quarter_name")
@@ -140,7 +143,7 @@ def quarterly_revenue(model: Model) -> DataFrame:
 
 def top_customers(model: Model, k: int = 10) -> DataFrame:
     """The k customers with the greatest spend."""
-    customers = _per(model, CUSTOMER, up_to=CITY).groupBy("customer_id", "customer_name", "membership", "city_name")
+    customers = model.per(CUSTOMER.spec).groupBy("customer_id", "customer_name", "membership", "city_name")
     return top_k(customers.agg(revenue("total_spent")), "total_spent", k)
 
 
@@ -152,7 +155,7 @@ def top_products(model: Model, k: int = 10) -> DataFrame:
 def top_branches(model: Model, k: int = 10) -> DataFrame:
     """The k branches with the greatest revenue, with their place and manager."""
     labels = ("branch_id", "branch_name", "city_name", "state_name", "region_name", "manager_name")
-    return top_k(_per(model, BRANCH).groupBy(*labels).agg(revenue("total_revenue")), "total_revenue", k)
+    return top_k(model.per(BRANCH.spec).groupBy(*labels).agg(revenue("total_revenue")), "total_revenue", k)
 
 
 def purchase_trend(model: Model) -> DataFrame:
@@ -170,17 +173,17 @@ def purchase_trend(model: Model) -> DataFrame:
             average_amount("avg_order_value"),
             revenue("total_revenue"),
         )
-        .orderBy(F.desc("total_revenue"))
+        .transform(greatest_first, "total_revenue")
     )
 
 
 def product_dashboard(model: Model) -> DataFrame:
     """Orders, units and revenue by category, brand, product name and list price, greatest revenue first."""
     return (
-        _per(model, PRODUCT)
+        model.per(PRODUCT.spec)
         .groupBy("category_name", "brand_name", "product_name", "price")
         .agg(transactions("total_orders"), units("volume_sold"), revenue("gross_sales"))
-        .orderBy(F.desc("gross_sales"))
+        .transform(greatest_first, "gross_sales")
     )
 
 
@@ -201,18 +204,14 @@ def regional_dashboard(model: Model) -> DataFrame:
     )
     labelled = totals.join(branches.select("group_id", *labels).distinct(), "group_id")
     return (
-        with_names(labelled, CITY, model.tables)
+        with_names(labelled, BRANCH.spec, model.tables)
         .select("region_name", "state_name", "city_name", "branch_name", "manager_name", *totals.columns[1:])
         .orderBy("region_name", F.desc("total_revenue"))
     )
 
 
-def _per(model: Model, dimension: Dimension, up_to: Level | None = None) -> DataFrame:
-    return with_names(model.per(dimension.spec), dimension.level, model.tables, up_to)
-
-
 def _product_totals(model: Model, units_name: str) -> DataFrame:
-    products = _per(model, PRODUCT).groupBy("product_id", "product_name", "brand_name", "category_name")
+    products = model.per(PRODUCT.spec).groupBy("product_id", "product_name", "brand_name", "category_name")
     return products.agg(units(units_name), revenue("total_revenue"))
 
 

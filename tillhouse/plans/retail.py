@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import revenue
-from tillhouse.operators.ordering import dense_rank, running_total, top_k, with_overall_average
+from tillhouse.operators.ordering import (
+    dense_rank,
+    greatest_first,
+    running_total,
+    sorted_by,
+    top_k,
+    with_overall_average,
+)
 from tillhouse.operators.skew import salted_join
 from tillhouse.plans.model import Model
 from tillhouse.sources.schemas import BRANCHES, CUSTOMERS, PRODUCTS
@@ -23,7 +30,7 @@ def customer_totals(retail: Model) -> DataFrame:
 
 def customer_sales(retail: Model) -> DataFrame:
     """Total spend of each customer, by customer id."""
-    return customer_totals(retail).orderBy("customer_id")
+    return sorted_by(customer_totals(retail), "customer_id")
 
 
 def branch_sales(retail: Model) -> DataFrame:
@@ -35,12 +42,12 @@ def branch_sales(retail: Model) -> DataFrame:
 def product_sales(retail: Model) -> DataFrame:
     """Revenue per product, greatest first."""
     totals = retail.per(PRODUCTS).groupBy("product_id", "product_name").agg(revenue("total_revenue"))
-    return totals.orderBy(F.desc("total_revenue"))
+    return greatest_first(totals, "total_revenue")
 
 
 def category_sales(retail: Model) -> DataFrame:
     """Revenue per product category, greatest first."""
-    return retail.per(PRODUCTS).groupBy("category").agg(revenue("total_revenue")).orderBy(F.desc("total_revenue"))
+    return greatest_first(retail.per(PRODUCTS).groupBy("category").agg(revenue("total_revenue")), "total_revenue")
 
 
 def top_branch(retail: Model) -> DataFrame:

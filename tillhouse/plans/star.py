@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import average_amount, distinct, revenue, transactions, units
 from tillhouse.operators.keys import with_group_id
-from tillhouse.operators.ordering import top_k
+from tillhouse.operators.ordering import greatest_first, top_k
 from tillhouse.plans.model import Model
 from tillhouse.sources.schemas import BRANCHES, CALENDAR, CUSTOMERS, PRODUCTS
 
@@ -16,7 +16,7 @@ def customer_sales(star: Model) -> DataFrame:
         star.per(CUSTOMERS)
         .groupBy("customer_id", "customer_name", "membership")
         .agg(units("total_units_bought"), revenue("total_sales"))
-        .orderBy(F.desc("total_sales"))
+        .transform(greatest_first, "total_sales")
     )
 
 
@@ -26,7 +26,7 @@ def product_revenue(star: Model) -> DataFrame:
         star.per(PRODUCTS)
         .groupBy("product_id", "product_name", "category", "brand")
         .agg(units("total_units_sold"), revenue("total_revenue"))
-        .orderBy(F.desc("total_revenue"))
+        .transform(greatest_first, "total_revenue")
     )
 
 
@@ -36,7 +36,7 @@ def branch_revenue(star: Model) -> DataFrame:
         star.per(BRANCHES)
         .groupBy("branch_id", "branch_name", "city", "state")
         .agg(units("total_units_sold"), revenue("total_revenue"))
-        .orderBy(F.desc("total_revenue"))
+        .transform(greatest_first, "total_revenue")
     )
 
 
@@ -46,7 +46,7 @@ def state_revenue(star: Model) -> DataFrame:
         star.per(BRANCHES)
         .groupBy("state")
         .agg(distinct("branch_id", "total_branches"), units("total_units_sold"), revenue("total_revenue"))
-        .orderBy(F.desc("total_revenue"))
+        .transform(greatest_first, "total_revenue")
     )
 
 
@@ -90,7 +90,7 @@ def category_revenue(star: Model) -> DataFrame:
         star.per(PRODUCTS)
         .groupBy("category")
         .agg(distinct("product_id", "total_products"), units("total_units_sold"), revenue("category_revenue"))
-        .orderBy(F.desc("category_revenue"))
+        .transform(greatest_first, "category_revenue")
     )
 
 
@@ -106,7 +106,7 @@ def membership_trend(star: Model) -> DataFrame:
             average_amount("avg_transaction"),
             revenue("total_revenue"),
         )
-        .orderBy(F.desc("total_revenue"))
+        .transform(greatest_first, "total_revenue")
     )
 
 
@@ -116,7 +116,7 @@ def product_dashboard(star: Model) -> DataFrame:
         star.per(PRODUCTS)
         .groupBy("category", "brand", "product_name", F.col("price").alias("unit_price"))
         .agg(units("total"), revenue("revenue"))
-        .orderBy(F.desc("revenue"))
+        .transform(greatest_first, "revenue")
     )
 
 
@@ -124,13 +124,15 @@ def branch_dashboard(star: Model) -> DataFrame:
     """Invoices, units and revenue by place, branch name and manager, greatest revenue first."""
     labels = ["region", "state", "city", "branch_name", "manager_name"]
     branches = with_group_id(star.tables[BRANCHES], labels, "group_id")
+    invoices = star.fact.distinct_ids(branches, "branch_id", "group_id", "invoices")
+    labelled_invoices = invoices.join(branches.select("group_id", *labels).distinct(), "group_id")
+    # Labels can be null, so the invoices meet the subtotals in a grouping and not in a join.
     return (
-        star.fact.per(branches, "branch_id")
-        .groupBy("group_id", *labels)
-        .agg(units("items_sold"), revenue("total_branch_revenue"))
-        .join(star.fact.distinct_ids(branches, "branch_id", "group_id", "total_invoices"), "group_id")
-        .select(*labels, "total_invoices", "items_sold", "total_branch_revenue")
-        .orderBy(F.desc("total_branch_revenue"))
+        star.per(BRANCHES)
+        .unionByName(labelled_invoices, allowMissingColumns=True)
+        .groupBy(*labels)
+        .agg(F.expr("sum(invoices) as total_invoices"), units("items_sold"), revenue("total_branch_revenue"))
+        .transform(greatest_first, "total_branch_revenue")
     )
 
 
@@ -140,7 +142,7 @@ def regional_sales(star: Model) -> DataFrame:
         star.per(BRANCHES)
         .groupBy("region")
         .agg(distinct("branch_id", "branch_count"), units("total_units_sold"), revenue("regional_revenue"))
-        .orderBy(F.desc("regional_revenue"))
+        .transform(greatest_first, "regional_revenue")
     )
 
 

@@ -7,7 +7,7 @@ from tillhouse.operators.hierarchy import with_names
 from tillhouse.operators.keys import add_members
 from tillhouse.plans import dimensions as dim
 from tillhouse.sources.extracts import SourceTables
-from tillhouse.sources.schemas import BRANCHES, CALENDAR, CUSTOMERS, RETAIL_SALES
+from tillhouse.sources.schemas import BRANCHES, CALENDAR, CUSTOMERS, RETAIL_SALES, TableSpec
 from tillhouse.sources.tables import Warehouse
 
 
@@ -15,6 +15,12 @@ def normalized_tables(spark: SparkSession, data_dir: str) -> dim.NormalizedTable
     return dim.NormalizedTables(SourceTables(spark, data_dir), Warehouse.temporary(spark))
 
 
+def _stored_with_names(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """Store a table and the levels above it, and read it back with the names that its ids lead to."""
+    tables = normalized_tables(spark, data_dir)
+    return with_names(tables[spec], spec, tables)
+
+
 _PLACES = """(
     SELECT region, state, city, 1 AS load FROM retail_branches
     UNION ALL SELECT NULL, state, city, 2 FROM retail_customers)"""
@@ -44,8 +50,7 @@ STATES_SQL = f"SELECT state AS state_name, coalesce(min(region), 'Other') AS reg
 
 def states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states of branches and customers, each with its one region."""
-    tables = normalized_tables(spark, data_dir)
-    named = with_names(tables[dim.STATE.spec], dim.REGION, tables)
+    named = _stored_with_names(spark, data_dir, dim.STATE.spec)
     return named.select("state_id", "state_name", "region_id", "region_name")
 
 
@@ -54,8 +59,7 @@ CITIES_SQL = f"SELECT DISTINCT city AS city_name, state AS state_name FROM {_PLA
 
 def cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities of branches and customers, each with its state."""
-    tables = normalized_tables(spark, data_dir)
-    named = with_names(tables[dim.CITY.spec], dim.STATE, tables, up_to=dim.STATE)
+    named = _stored_with_names(spark, data_dir, dim.CITY.spec)
     return named.select("city_id", "city_name", "state_id", "state_name")
 
 
@@ -73,8 +77,7 @@ SELECT DISTINCT brand AS brand_name, category AS category_name FROM retail_produ
 
 def brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brands, once for each category that they are sold in."""
-    tables = normalized_tables(spark, data_dir)
-    named = with_names(tables[dim.BRAND.spec], dim.CATEGORY, tables)
+    named = _stored_with_names(spark, data_dir, dim.BRAND.spec)
     return named.select("brand_id", "brand_name", "category_id", "category_name")
 
 
@@ -110,8 +113,7 @@ CUSTOMERS_SQL = f"SELECT customer_id, customer_name, membership, city_name, stat
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, with the city and state that each city_id leads to."""
-    tables = normalized_tables(spark, data_dir)
-    named = with_names(tables[dim.CUSTOMER.spec], dim.CITY, tables, up_to=dim.STATE)
+    named = _stored_with_names(spark, data_dir, dim.CUSTOMER.spec)
     return named.select(*dim.CUSTOMER.columns, "city_name", "state_name")
 
 
@@ -120,8 +122,7 @@ PRODUCTS_SQL = f"SELECT product_id, product_name, price, brand_name, category_na
 
 def products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension, with the brand and category that each brand_id leads to."""
-    tables = normalized_tables(spark, data_dir)
-    named = with_names(tables[dim.PRODUCT.spec], dim.BRAND, tables)
+    named = _stored_with_names(spark, data_dir, dim.PRODUCT.spec)
     return named.select(*dim.PRODUCT.columns, "brand_name", "category_name")
 
 
@@ -130,8 +131,7 @@ BRANCHES_SQL = f"SELECT * FROM {KEPT_BRANCHES}"
 
 def branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branch dimension, with the city, state and region that each city_id leads to."""
-    tables = normalized_tables(spark, data_dir)
-    named = with_names(tables[dim.BRANCH.spec], dim.CITY, tables)
+    named = _stored_with_names(spark, data_dir, dim.BRANCH.spec)
     return named.select(*dim.BRANCH.columns, "city_name", "state_name", "region_name")
 
 
@@ -142,10 +142,9 @@ FROM retail_calendar WHERE year_number IS NOT NULL AND quarter_name IS NOT NULL
 
 def dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension, with the id and name of each day's month, quarter and year."""
-    tables = normalized_tables(spark, data_dir)
     own = [column for column in dim.DATE.columns if column != dim.MONTH.key]
     levels = [column for level in (dim.MONTH, dim.QUARTER, dim.YEAR) for column in (level.key, level.label.name)]
-    return with_names(tables[dim.DATE.spec], dim.MONTH, tables).select(*own, *levels)
+    return _stored_with_names(spark, data_dir, dim.DATE.spec).select(*own, *levels)
 
 
 STABLE_CITY_KEYS_SQL = f"""

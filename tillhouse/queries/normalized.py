@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.fact import Fact
 from tillhouse.plans import normalized
+from tillhouse.plans.dimensions import BRANCH, CUSTOMER, DATE, Dimension
 from tillhouse.plans.model import Model
 from tillhouse.queries.dimensions import KEPT_BRANCHES, KEPT_CUSTOMERS, KEPT_PRODUCTS, normalized_tables
 from tillhouse.queries.sql_parts import AVERAGE, REVENUE, UNITS
 from tillhouse.sources.schemas import RETAIL_SALES
 
 
-def open_normalized(spark: SparkSession, data_dir: str) -> Model:
-    """The sales with their normalized dimensions. Only the tables that a report joins get built."""
+def open_normalized(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> Model:
+    """The sales with their normalized dimensions. Those named are built at once, others when a report joins them."""
     tables = normalized_tables(spark, data_dir)
-    return Model(Fact(tables.sources[RETAIL_SALES]), tables)
+    return Model(Fact(tables.sources[RETAIL_SALES]), tables.build(*dimensions))
 
 
 PRODUCT_HIERARCHY_SQL = f"""
@@ -184,7 +185,7 @@ GROUP BY ALL ORDER BY total_revenue DESC"""
 
 def purchase_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying behaviour per membership tier and month name."""
-    return normalized.purchase_trend(open_normalized(spark, data_dir))
+    return normalized.purchase_trend(open_normalized(spark, data_dir, CUSTOMER, DATE))
 
 
 PRODUCT_DASHBOARD_SQL = f"""
@@ -209,4 +210,4 @@ GROUP BY ALL ORDER BY region_name, total_revenue DESC"""
 
 def regional_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, orders, units and revenue by place, branch name and manager."""
-    return normalized.regional_dashboard(open_normalized(spark, data_dir))
+    return normalized.regional_dashboard(open_normalized(spark, data_dir, BRANCH, CUSTOMER))

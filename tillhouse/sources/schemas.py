@@ -44,6 +44,11 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
+    @property
+    def lineage(self) -> list["TableSpec"]:
+        """This table and all that it refers to, directly or through others."""
+        return [self, *(spec for parent in self.parents for spec in parent.lineage)]
+
     def select(self, *columns: str) -> Self:
         """The definition with only these columns, in this order."""
         by_name = {field.name: field for field in self.fields}

@@ -5,6 +5,7 @@ from collections import defaultdict
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
 from itertools import count
+from shutil import copytree
 
 import pytest
 
@@ -13,6 +14,7 @@ from tillhouse.operators.history import VersionedTable
 from tillhouse.operators.summary import RevenueSummary
 from tillhouse.plans.incremental import STAGING_ORDER
 from tillhouse.sources.schemas import SALES, SALES_STAGING
+from tillhouse.sources.tables import Warehouse
 
 START = datetime(2026, 8, 1)
 
@@ -136,7 +138,7 @@ def test_a_restore_brings_back_each_copy_once_and_spares_updated_rows(spark, sal
 def test_clones_copy_no_rows_and_go_their_own_way(spark, sales):
     sales.replace(frame(spark, SALES, [sale(1, "1"), sale(2, "2")]))
     clone = sales.clone("trial")
-    assert sales.warehouse.read("trial").columns == ["path", "version"]
+    assert sales.warehouse.read("trial").columns == ["table_name", "version"]
 
     sales.delete("sale_id = 1")
     merge(clone, (1, 0, sale(2, "20")))
@@ -151,6 +153,50 @@ def test_clones_copy_no_rows_and_go_their_own_way(spark, sales):
     assert bag(second.read()) == bag([sale(2, "20")])
 
 
+def test_a_clone_in_a_copied_warehouse_reads_only_from_the_copy(spark, sales, tmp_path):
+    sales.replace(frame(spark, SALES, [sale(1, "1")]))
+    sales.clone("trial")
+    backup = Warehouse(spark, str(copytree(sales.warehouse.path, tmp_path / "backup")))
+
+    rows = VersionedTable.find(backup, "trial").read()
+    assert bag(rows) == bag([sale(1, "1")])
+    assert all("/backup/" in path for path in rows.inputFiles())
+
+
+def test_only_a_table_with_history_is_found(spark, warehouse):
+    warehouse.replace("plain", frame(spark, SALES, [sale(1, "1")]))
+    assert VersionedTable.find(warehouse, "plain") is None
+    assert VersionedTable.find(warehouse, "missing") is None
+
+
+def test_a_split_or_repeated_load_is_one_version_in_the_audit_trail(spark, sales):
+    sales.replace(frame(spark, SALES, [sale(1, "10"), sale(1, "11"), sale(None, "12"), sale(3, "13")]))
+    merge(sales, (1, 1, sale(1, "20")), (4, 2, sale(1, "40")))
+    for _ in range(2):
+        merge(sales, (2, 1, sale(1, "30")), (3, 1, sale(2, "5")))
+    one, two = (START + timedelta(hours=hours) for hours in (1, 2))
+
+    assert bag(sales.audit_trail()) == bag(
+        [
+            (*sale(1, "10"), None, one, False),
+            (*sale(1, "11"), None, one, False),
+            (*sale(1, "30"), one, two, False),
+            (*sale(1, "40"), two, None, True),
+            (*sale(2, "5"), one, None, True),
+            (*sale(3, "13"), None, None, True),
+            (*sale(None, "12"), None, None, True),
+        ]
+    )
+
+
+def test_a_full_copy_is_not_compacted_again(spark, sales):
+    sales.replace(frame(spark, SALES, [sale(1, "1")]))
+    sales.compact()
+    merge(sales, (1, 0, sale(1, "2")))
+    assert sales.compact() == sales.compact()
+    assert sales.versions() == {0: "replace", 1: "merge", 2: "compact"}
+
+
 def test_an_unknown_version_is_an_error(spark, sales):
     sales.replace(frame(spark, SALES, []))
     with pytest.raises(ValueError, match="no version 1"):

@@ -7,7 +7,10 @@ import pytest
 
 from tests.helpers import bag, drop_file, frame, sale
 from tillhouse import cli
+from tillhouse.jobs import normalized
+from tillhouse.jobs.loading import load_summary
 from tillhouse.operators.history import VersionedTable
+from tillhouse.plans.dimensions import LEVELS
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.schemas import SALES, SALES_STAGING
 from tillhouse.streaming.inbox import Inbox
@@ -37,14 +40,27 @@ FOOD = {
 def run_job(spark, warehouse, tmp_path):
     landing = LandingFolder(spark, str(tmp_path / "landing"))
 
-    def run(command, feeds, *options):
+    def run(command, feeds, *options, delivery="today"):
         for feed, records in feeds.items():
-            drop_file(landing, "today", feed, f"{feed}.csv", "\r\n".join(["header", *records]))
+            drop_file(landing, delivery, feed, f"{feed}.csv", "\r\n".join(["header", *records]))
         cli.main([command, landing.path, warehouse.path, *options])
 
     return run
 
 
+@pytest.fixture
+def printed(capsys):
+    """Run a command and return the rows of the tables that it prints, without their headings."""
+
+    def run(*argv):
+        capsys.readouterr()
+        cli.main(argv)
+        lines = [line.strip("|") for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+        return [[cell.strip() for cell in line.split("|")] for line in lines[1:]]
+
+    return run
+
+
 def report_count(warehouse):
     return len(list(Path(warehouse.path, "reports").iterdir()))
 
@@ -121,3 +137,51 @@ def test_normalized_job_and_its_audit(warehouse, run_job, capsys):
 
     cli.main(["audit", warehouse.path])
     assert "fact_sales|customer_id|foreign_key|3|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_refresh_reads_only_new_files_and_keeps_every_surrogate_id(warehouse, run_job, tmp_path):
+    run_job("normalized", FULL)
+    before = {level: bag(warehouse.read(level.spec.name)) for level in LEVELS}
+    (tmp_path / "landing/today/feed=fact_sales/fact_sales.csv").write_text("header\nspoilt since it was loaded")
+    newcomers = [f"{number},New,Town {number},State {number},Gold" for number in range(9, 20)]
+    run_job("normalized", {"customers": newcomers, "fact_sales": ["4,9,1,1,1,1,5"]}, "--refresh", delivery="tomorrow")
+
+    assert all(members <= bag(warehouse.read(level.spec.name)) for level, members in before.items())
+    assert sorted(city.city_id for city in warehouse.read("dim_city").collect()) == list(range(1, 15))
+    assert bag(warehouse.read("checks/unmatched_counts")) == bag([(0, 0, 0, 0)])
+    assert bag(warehouse.read("reports/top_customers").select("city_name", "total_spent")) == bag(
+        [("Ford", 100), ("Town 9", 35), ("Cove", 15)]
+    )
+    assert ("staged_fact_sales", 2, 0, 4, 0) in bag(load_summary(normalized.LOADS, warehouse))
+
+
+def test_the_sales_can_be_deleted_queried_restored_and_refreshed(warehouse, run_job, printed, capsys):
+    run_job("incremental", COMPACT, "--compact")
+    cli.main(["clone", warehouse.path, "trial"])
+    cli.main(["delete", warehouse.path, "sale_id = 2", "--table", "trial"])
+    cli.main(["delete", warehouse.path, "sale_id in (1, 10)"])
+    cli.main(["versions", warehouse.path])
+    assert capsys.readouterr().out.endswith("4 append\n5 delete\n")
+    cli.main(["restore", warehouse.path, "sale_id = 1", "--before", "5"])
+    assert bag(warehouse.read("branch_revenue").select("branch_id", "total_revenue")) == bag([(1, 120)])
+
+    run_job("incremental", {"new_sales": ["11,1,1,1,1,2026-04-03,7"]}, "--compact", "--refresh", delivery="tomorrow")
+    assert bag(warehouse.read("checks/new_row_count")) == bag([(2, 1)])
+    totals = """select (select sum(total_amount) from sales), (select sum(total_amount) from trial),
+                       (select max(total_revenue) from customer_revenue), (select count(*) from reports_top_branch)"""
+    assert printed("sql", warehouse.path, totals, "--views", "incremental") == [["127.00", "190.00", "107.00", "1"]]
+    assert printed("sql", warehouse.path, "select sum(total_amount) from sales", "--at", "2000-01-01") == [["115.00"]]
+
+
+def test_landed_files_are_listed(spark, tmp_path, printed):
+    drop_file(LandingFolder(spark, str(tmp_path)), "today", "products", "spring.csv", "header")
+    ((_, name, feed, _, size, is_repeat),) = printed("files", str(tmp_path))
+    assert (name, feed, size, is_repeat) == ("spring.csv", "products", "6", "false")
+
+
+def test_a_mistyped_path_stops_a_command_before_it_writes(warehouse, tmp_path):
+    with pytest.raises(SystemExit, match="no landing folder"):
+        cli.main(["star", str(tmp_path / "nowhere"), warehouse.path])
+    with pytest.raises(SystemExit, match="no table with history"):
+        cli.main(["merge", str(tmp_path / "inbox"), warehouse.path])
+    assert warehouse.table_names() == []

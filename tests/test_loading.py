@@ -10,7 +10,8 @@ import pytest
 
 from tests.helpers import Outage, bag, drop_file, fail_once, files_under, frame
 from tillhouse.sources.landing import LandingFolder
-from tillhouse.sources.loader import Loader, OnError
+from tillhouse.sources.loader import Loader, OnError, refused_files
+from tillhouse.sources.records import CsvFormat
 from tillhouse.sources.schemas import LANDING_FILES, LANDING_LINES, TEXT, Field, TableSpec
 from tillhouse.sources.tables import Table
 from tillhouse.sources.uploads import Uploads
@@ -67,7 +68,7 @@ def test_one_bad_record_refuses_its_file_and_no_other(landing, warehouse):
     loader.load(landing)
 
     assert item_ids(warehouse) == [4]
-    assert bag(loader.refusals().select("file_name", "errors_seen", "line_no", "line_text")) == bag(
+    assert bag(refused_files(loader).select("file_name", "errors_seen", "line_no", "line_text")) == bag(
         [("faulty.csv", 2, 3, "x,b")]
     )
 
@@ -89,12 +90,34 @@ def test_a_name_loads_once_unless_forced_or_the_table_is_replaced(landing, wareh
     assert item_ids(warehouse) == [1, 3]
 
 
+def test_with_repeats_each_upload_loads_once_so_a_refused_file_can_be_sent_again(landing, warehouse):
+    loader = Loader(warehouse, "items", "items", ITEMS, OnError.REFUSE_FILE, repeats=True)
+    for delivery, text in (("monday", "header\n1,a\nx,b"), ("tuesday", "header\n1,a\n2,b")):
+        drop_file(landing, delivery, "items", "a.csv", text)
+        loader.load(landing)
+        loader.load(landing)
+
+    assert item_ids(warehouse) == [1, 2]
+    assert bag(loader.ledger.read().select("status", "rows_parsed")) == bag([("refused", 2), ("loaded", 2)])
+
+
+def test_without_a_header_the_first_line_is_a_record(spark, landing, warehouse):
+    drop_file(landing, "monday", "items", "a.csv", "x;a\n2;b")
+    loader = loader_for(warehouse)
+    loader.load(LandingFolder(spark, landing.path, CsvFormat(delimiter=";", has_header=False)))
+
+    assert item_ids(warehouse) == [2]
+    assert bag(loader.rejects.read().select("line_no")) == bag([(1,)])
+    assert bag(loader.ledger.read().select("rows_parsed", "errors_seen")) == bag([(2, 1)])
+
+
 @pytest.mark.parametrize("failing_table", ["items", "items_rejects", "items_ledger"])
 def test_a_load_cut_short_neither_loses_nor_repeats_a_file(landing, warehouse, monkeypatch, failing_table):
     drop_file(landing, "monday", "items", "a.csv", "header\n1,a\nx,b")
     fail_once(monkeypatch, Table, "write", when=lambda table, *_: table.path.endswith(failing_table))
     with pytest.raises(Outage):
         loader_for(warehouse).load(landing)
+    assert item_ids(warehouse) == []
     drop_file(landing, "tuesday", "items", "b.csv", "header\n2,b")
     loader_for(warehouse).load(landing)
 
@@ -119,3 +142,4 @@ def test_a_large_upload_is_written_and_read_by_many_tasks_in_order(spark, as_if_
     loader.load(landed)
     assert bag(loader.table.read().select("item_id", "line_no")) == bag((n, n) for n in range(2, 2001) if n % 97)
     assert bag(loader.rejects.read().select("line_no")) == bag((n,) for n in range(97, 2001, 97))
+    assert bag(loader.ledger.read().select("rows_parsed", "errors_seen")) == bag([(1999, 20)])

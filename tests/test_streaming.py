@@ -69,6 +69,17 @@ def test_the_merge_task_writes_nothing_when_nothing_is_pending(spark, warehouse,
     assert files_under(warehouse.path) == stored
 
 
+def test_a_table_that_starts_afresh_gets_the_whole_inbox_again(spark, warehouse, inbox):
+    sales = VersionedTable(warehouse, SALES)
+    for _ in range(2):
+        deliver(inbox, {1: sale(2, "2"), 2: sale(None, "3")})
+    for amount in ("1", "7"):
+        sales.replace(frame(spark, SALES, [sale(1, amount)]))
+        merge_task.run(inbox, sales)
+        assert bag(sales.read()) == bag([sale(1, amount), sale(2, "2")])
+        assert bag(warehouse.read("sales_rejects").select("staging_id")) == bag([(2,)])
+
+
 def test_each_change_reaches_the_log_exactly_once(warehouse, inbox, monkeypatch):
     first = {1: sale(1, "1"), 2: sale(1, "1"), 4: sale(None, None)}
     deliver(inbox, first)

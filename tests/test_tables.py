@@ -46,6 +46,27 @@ def test_a_batch_written_twice_counts_once(spark, warehouse):
     assert ids(table.read(through=0)) == [0]
 
 
+def test_a_follower_copies_each_batch_once_and_starts_afresh_with_its_source(spark, warehouse):
+    source, copy = warehouse.table("source", "id bigint, note string"), warehouse.table("copy", "id bigint")
+    for start in (0, 1):
+        source.append(spark.range(start, start + 1))
+        copy.follow(source)
+        copy.follow(source)
+    assert ids(copy.read()) == [0, 1]
+
+    source.replace(spark.range(5, 6).selectExpr("id", "'fresh' as note"))
+    source.append(spark.range(6, 7))
+    copy.follow(source)
+    assert bag(warehouse.read("copy")) == bag([(5,), (6,)])
+
+
+def test_only_written_tables_are_listed(spark, warehouse):
+    for name in ("items", "reports/totals"):
+        warehouse.replace(name, spark.range(1))
+    Path(warehouse.path, "unfinished", "000000-1-replace").mkdir(parents=True)
+    assert warehouse.table_names() == ["items", "reports/totals"]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     table = warehouse.table("items")
     table.replace(spark.range(2))

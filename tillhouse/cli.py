@@ -1,12 +1,18 @@
-"""Command line for the jobs and the recurring tasks. Under `spark-submit` it uses the cluster's settings."""
+"""Build, maintain and query a sales warehouse. Under `spark-submit`, the cluster's settings apply."""
 
-import argparse
-from collections.abc import Sequence
+import logging
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse import catalog
 from tillhouse.jobs import food, incremental, mart, normalized, retail, star
+from tillhouse.jobs.loading import load_summary
 from tillhouse.operators.history import VersionedTable
+from tillhouse.plans import validation
+from tillhouse.plans.model import register_view
 from tillhouse.session import session_builder
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.schemas import FEEDS, SALES
@@ -23,63 +29,170 @@ JOBS = {
     "normalized": normalized,
 }
 
+ARGUMENTS = {
+    "landing": "path or URI of the folder where CSV files land",
+    "inbox": "path or URI of the folder where staged sales arrive as Parquet files",
+    "warehouse": "path or URI of the folder that holds the tables",
+    "condition": "a SQL condition, such as 'sale_id = 10'",
+    "name": "the name of the new table",
+    "statement": "a Spark SQL statement; 'show tables' lists what there is",
+}
+
+Action = Callable[[SparkSession, Namespace], DataFrame | None]
+
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and print the first rows of its result."""
     arguments = _parser().parse_args(argv)
-    warehouse = Warehouse(session_builder().getOrCreate(), arguments.warehouse)
-    result = arguments.action(arguments, warehouse)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
+    result = arguments.action(session_builder().getOrCreate(), arguments)
     if result is not None:
-        result.show()
+        result.show(arguments.rows, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, action: object, summary: str, source: str | None = None) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=summary, description=summary)
-        if source:
-            command.add_argument(source, help=f"path or URI of the {source} folder")
-        command.add_argument("warehouse", help="path or URI of the folder that holds the tables")
+    def add(name: str, action: Action, *positional: str, about: str | None = None) -> ArgumentParser:
+        about = about or action.__doc__
+        command = commands.add_parser(
+            name, help=about.splitlines()[0], description=about, formatter_class=RawDescriptionHelpFormatter
+        )
+        for argument in positional:
+            command.add_argument(argument, help=ARGUMENTS[argument])
+        command.add_argument("--rows", type=int, default=20, help="how many rows of a result to print")
         command.set_defaults(action=action)
         return command
 
     for name, job in JOBS.items():
-        command = add(name, _build, job.__doc__, "landing")
-        command.set_defaults(job=job, layouts=FEEDS)
+        build = add(name, _build, "landing", "warehouse", about=job.__doc__)
+        build.set_defaults(job=job, layouts=FEEDS)
+        build.add_argument("--refresh", action="store_true", help="keep what is loaded and read only the new files")
         if compact := getattr(job, "COMPACT_LAYOUTS", None):
             summary = "the dimension files have only the columns that this job's reports need"
-            command.add_argument("--compact", dest="layouts", action="store_const", const=compact, help=summary)
-    add("merge", _merge, "Merge newly staged sales into a warehouse built by `incremental`.", "inbox")
-    add("screen", _screen, "Check newly staged sales against the dimensions of such a warehouse.", "inbox")
-    add("log-changes", _log_changes, "Append newly staged sales to the change log, each exactly once.", "inbox")
-    add("ingest-orders", _ingest_orders, "Load newly landed food orders and update their totals.", "landing")
-    add("audit", _audit, "Audit the keys of a warehouse built by `normalized`.")
+            build.add_argument("--compact", dest="layouts", action="store_const", const=compact, help=summary)
+
+    add("screen", _screen, "inbox", "warehouse")
+    add("log-changes", _log_changes, "inbox", "warehouse")
+    add("ingest-orders", _ingest_orders, "landing", "warehouse")
+
+    on_history = {
+        "merge": add("merge", _merge, "inbox", "warehouse"),
+        "versions": add("versions", _versions, "warehouse"),
+        "delete": add("delete", _delete, "warehouse", "condition"),
+        "restore": add("restore", _restore, "warehouse", "condition"),
+        "clone": add("clone", _clone, "warehouse", "name"),
+    }
+    for command in on_history.values():
+        command.add_argument("--table", default=SALES.name, help="a table with history, by default %(default)s")
+    on_history["restore"].add_argument("--before", type=int, required=True, help="the version that the delete made")
+
+    add("files", _files, "landing")
+    add("audit", _audit, "warehouse")
+    sql = add("sql", _sql, "warehouse", "statement")
+    sql.add_argument("--at", type=datetime.fromisoformat, help="read the tables with history as of this time, in UTC")
+    with_views = [name for name, job in JOBS.items() if job.VIEWS]
+    sql.add_argument("--views", choices=with_views, help="also offer the views of this job, on the current rows")
     return parser
 
 
-def _build(arguments: argparse.Namespace, warehouse: Warehouse) -> DataFrame:
-    return arguments.job.run(LandingFolder(warehouse.spark, arguments.landing), warehouse, arguments.layouts)
-
+def _build(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, arguments.warehouse)
+    result = arguments.job.run(_landing(spark, arguments), warehouse, arguments.layouts, arguments.refresh)
+    load_summary(arguments.job.LOADS, warehouse).show()
+    return result
 
-def _merge(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
-    inbox = Inbox(warehouse.spark, arguments.inbox)
-    merge_task.run(inbox, VersionedTable(warehouse, SALES), [incremental.branch_summary(warehouse)])
 
-
-def _screen(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
+def _screen(spark: SparkSession, arguments: Namespace) -> None:
+    """Check newly staged sales against the dimensions of a warehouse built by `incremental` or `retail`."""
+    warehouse = Warehouse(spark, arguments.warehouse)
     dimensions = {FEEDS[name]: warehouse.read(name) for name in ("customers", "products", "branches")}
-    screening.run(Inbox(warehouse.spark, arguments.inbox), dimensions, warehouse)
+    screening.run(Inbox(spark, arguments.inbox), dimensions, warehouse)
 
 
-def _log_changes(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
-    change_log.run(Inbox(warehouse.spark, arguments.inbox), warehouse)
+def _log_changes(spark: SparkSession, arguments: Namespace) -> None:
+    """Append newly staged sales to the change log, each exactly once."""
+    change_log.run(Inbox(spark, arguments.inbox), Warehouse(spark, arguments.warehouse))
 
 
-def _ingest_orders(arguments: argparse.Namespace, warehouse: Warehouse) -> DataFrame:
-    order_ingest.run(LandingFolder(warehouse.spark, arguments.landing), warehouse)
+def _ingest_orders(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Load newly landed food orders and update their totals."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    order_ingest.run(_landing(spark, arguments), warehouse)
     return order_ingest.current_totals(warehouse)
 
 
-def _audit(_arguments: argparse.Namespace, warehouse: Warehouse) -> DataFrame:
-    return normalized.audit_model(warehouse).orderBy("violations", ascending=False)
+def _merge(spark: SparkSession, arguments: Namespace) -> None:
+    """Merge newly staged sales into a warehouse built by `incremental`, and refresh its branch summary."""
+    table = _with_history(spark, arguments)
+    merge_task.run(Inbox(spark, arguments.inbox), table)
+    _refresh_summary(table)
+
+
+def _versions(spark: SparkSession, arguments: Namespace) -> None:
+    """List the versions of the sales, and the kind of change that made each."""
+    for version, kind in _with_history(spark, arguments).versions().items():
+        print(version, kind)
+
+
+def _delete(spark: SparkSession, arguments: Namespace) -> None:
+    """Delete the sales that meet a condition. They stay in the earlier versions."""
+    table = _with_history(spark, arguments)
+    print(f"Deleted in version {table.delete(arguments.condition)}.")
+    _refresh_summary(table)
+
+
+def _restore(spark: SparkSession, arguments: Namespace) -> None:
+    """Bring back deleted sales that meet a condition, as they were just before a version."""
+    table = _with_history(spark, arguments)
+    print(f"Restored in version {table.restore(arguments.condition, arguments.before)}.")
+    _refresh_summary(table)
+
+
+def _clone(spark: SparkSession, arguments: Namespace) -> None:
+    """Clone the sales for testing, without copying any rows."""
+    _with_history(spark, arguments).clone(arguments.name)
+
+
+def _files(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """List the landed files, newest first, with their size and whether their name has been seen before."""
+    return _landing(spark, arguments).inventory().drop("parts").orderBy("arrived_at", ascending=False)
+
+
+def _audit(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Audit the keys of a warehouse built by `normalized`."""
+    model = normalized.open_model(Warehouse(spark, arguments.warehouse))
+    return validation.normalized_audit(model).orderBy("violations", ascending=False)
+
+
+def _sql(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Query the stored tables and reports with Spark SQL."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    catalog.register_tables(warehouse, arguments.at)
+    if job := JOBS.get(arguments.views):
+        model = job.open_model(warehouse)
+        for view in job.VIEWS:
+            register_view(view, model)
+    return spark.sql(arguments.statement)
+
+
+def _landing(spark: SparkSession, arguments: Namespace) -> LandingFolder:
+    """A mistyped path must not pass for an empty folder, from which a job would build empty tables."""
+    landing = LandingFolder(spark, arguments.landing)
+    if not landing.exists:
+        raise SystemExit(f"there is no landing folder at {arguments.landing}")
+    return landing
+
+
+def _with_history(spark: SparkSession, arguments: Namespace) -> VersionedTable:
+    table = VersionedTable.find(Warehouse(spark, arguments.warehouse), arguments.table)
+    if table is None:
+        raise SystemExit(f"{arguments.warehouse} has no table with history named {arguments.table}")
+    return table
+
+
+def _refresh_summary(table: VersionedTable) -> None:
+    if table.spec.name == SALES.name:
+        incremental.branch_summary(table.warehouse).follow(table)

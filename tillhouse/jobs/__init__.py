@@ -1 +1,9 @@
-"""End-to-end jobs that turn a landing folder into a warehouse with published reports."""
+"""End-to-end jobs that turn a landing folder into a warehouse with published reports.
+
+The modules `food`, `retail`, `incremental`, `mart`, `star` and `normalized` all offer the same four things:
+
+    LOADS        which feed goes to which table, and what happens to faulty and repeated files
+    VIEWS        the reports that are offered as views
+    run          builds the warehouse afresh or, with `refresh=True`, reads only the files that are new
+    open_model   opens the stored tables as a model, for reports of your own
+"""

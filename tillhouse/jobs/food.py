@@ -1,21 +1,33 @@
-"""Load the food business's files into typed tables, then publish its reports and its customer sales view."""
+"""Load the food business's files into typed tables, then publish its reports and its customer sales view.
+
+Order files come in all day, and one garbled line shouldn't hold up the rest. So bad records are set aside while the
+good ones load, and a file name loads only once, so that sending a file again doesn't count its orders twice.
+
+Stores `customers`, `food_items` and `orders`, each with its rejects and ledger, and nine reports on who spends what.
+"""
 
 from pyspark.sql import DataFrame
 
-from tillhouse.jobs.loading import Load, dimensions_of, reload
-from tillhouse.operators.fact import Fact
+from tillhouse.jobs.loading import Load, load_feeds, loaded_model
 from tillhouse.plans import food
 from tillhouse.plans.model import Model, publish, register_view
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.schemas import FEEDS, Layouts
 from tillhouse.sources.tables import Warehouse
 
-LOADS = (Load("food_customers", "customers"), Load("food_items", "food_items"), Load("food_orders", "orders"))
+ORDERS = Load("food_orders", "orders")
+LOADS = (Load("food_customers", "customers"), Load("food_items", "food_items"), ORDERS)
+VIEWS = (food.customer_sales_report,)
 
 
-def run(landing: LandingFolder, warehouse: Warehouse, layouts: Layouts = FEEDS) -> DataFrame:
-    """Load each file name once, skipping bad records. Returns the view `customer_sales_report`."""
-    loaders = reload(LOADS, landing, warehouse, layouts)
-    model = Model(Fact(loaders["food_orders"].rows(), "order_id"), dimensions_of("food_orders", loaders))
+def run(landing: LandingFolder, warehouse: Warehouse, layouts: Layouts = FEEDS, refresh: bool = False) -> DataFrame:
+    """Load and publish. Returns the view `customer_sales_report`."""
+    load_feeds(LOADS, landing, warehouse, layouts, refresh)
+    model = open_model(warehouse)
     publish(food.REPORTS, model, warehouse)
     return register_view(food.customer_sales_report, model)
+
+
+def open_model(warehouse: Warehouse) -> Model:
+    """The stored orders with their customers and menu items."""
+    return loaded_model(LOADS, ORDERS, warehouse)

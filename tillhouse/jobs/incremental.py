@@ -1,11 +1,24 @@
-"""Load the sales history, merge newly landed sales, validate, rehearse recovery and cloning, and publish reports."""
+"""Load the sales history, merge newly landed sales, validate, rehearse recovery and cloning, and publish reports.
 
+Sales arrive late and get corrected, so this job keeps them in a table with history, where a mistake can be undone:
+
+1. Load the dimensions and the history, and stage the new sales.
+2. Start the table `sales` from the history, and merge the staged sales into it, each once.
+3. Delete and restore one sale, and try out a clone, to prove that recovery works before it is needed.
+4. Store repeated ids, orphans and the number of new sales under `checks/`.
+5. Publish ten reports and the summary `branch_revenue`.
+
+A refresh keeps `sales` and merges only the new files into it. It doesn't read the history feed or repeat the drills.
+"""
+
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.jobs.loading import Load, dimensions_of, reload
+from tillhouse.jobs import recovery
+from tillhouse.jobs.loading import Load, load_feeds, loaded_model
 from tillhouse.operators import quality
 from tillhouse.operators.cursor import ChangeCursor
 from tillhouse.operators.fact import Fact
@@ -27,15 +40,18 @@ from tillhouse.sources.schemas import (
     SALES,
     Layouts,
 )
-from tillhouse.sources.tables import Warehouse, literal_rows
+from tillhouse.sources.tables import Warehouse
 
-LOADS = (
-    Load("customers", "customers", OnError.REFUSE_FILE, force=True),
-    Load("products", "products", OnError.REFUSE_FILE, force=True),
+HISTORY = Load("sales_history", "sales_history")
+STAGING = Load("new_sales", "sales_staging", repeats=True)
+RECURRING_LOADS = (
+    Load("customers", "customers", OnError.REFUSE_FILE, repeats=True),
+    Load("products", "products", OnError.REFUSE_FILE, repeats=True),
     Load("branches", "branches"),
-    Load("sales_history", "sales_history"),
-    Load("new_sales", "sales_staging", force=True),
+    STAGING,
 )
+LOADS = (HISTORY, *RECURRING_LOADS)
+VIEWS = (incremental.customer_revenue,)
 COMPACT_LAYOUTS = {
     **FEEDS,
     "customers": COMPACT_CUSTOMERS,
@@ -43,37 +59,40 @@ COMPACT_LAYOUTS = {
     "branches": BRANCHES.select("branch_id", "branch_name", "state"),
 }
 
-# The sale that the recovery drill deletes and restores, and the sale that is tried out on the clone.
-DRILL_SALE_ID = 10
-TEST_SALE = (99, 1, 101, 1, 1, "2026-07-15", 60000)
-
 
-def run(landing: LandingFolder, warehouse: Warehouse, layouts: Layouts = FEEDS) -> DataFrame:
-    """Build the table `sales`, register the view `customer_revenue` and return the branch report of the summary."""
-    loaders = reload(LOADS, landing, warehouse, layouts)
-    history = loaders["sales_history"].rows()
+def run(landing: LandingFolder, warehouse: Warehouse, layouts: Layouts = FEEDS, refresh: bool = False) -> DataFrame:
+    """Run the five steps, register the view `customer_revenue` and return the branch report of the summary."""
     sales = VersionedTable(warehouse, SALES)
-    sales.replace(history)
-    merge_staged(loaders["new_sales"], sales)
+    rebuild = not (refresh and sales.exists)
+    load_feeds(LOADS if rebuild else RECURRING_LOADS, landing, warehouse, layouts, refresh)
+    if rebuild:
+        sales.replace(HISTORY.loader(warehouse).rows())
+    earlier_sales = sales.read()
+    merge_staged(STAGING.loader(warehouse), sales)
+    # The checks and reports read the sales a dozen times, so the merge is applied once beforehand.
     sales.compact()
-    rehearse_recovery(sales, DRILL_SALE_ID)
+    if rebuild:
+        recovery.rehearse_restore(sales)
 
-    model = Model(Fact(sales.read()), dimensions_of("sales_history", loaders))
+    model = open_model(warehouse)
     summary = branch_summary(warehouse)
-    concurrently(
-        warehouse.spark,
-        [
-            partial(validate, model, history, warehouse),
-            partial(clone_for_testing, sales),
-            partial(publish, incremental.REPORTS, model, warehouse),
-            partial(summary.build, model.fact.rows, sales.version),
-        ],
-    )
+    steps = [
+        partial(validate, model, earlier_sales, warehouse),
+        partial(publish, incremental.REPORTS, model, warehouse),
+        partial(summary.build, model.fact.rows, sales.version),
+    ]
+    concurrently(warehouse.spark, [*steps, partial(recovery.clone_for_testing, sales)] if rebuild else steps)
     register_view(incremental.customer_revenue, model)
     return incremental.branch_report(summary.read(), model.tables[BRANCHES])
 
 
+def open_model(warehouse: Warehouse) -> Model:
+    """The current sales with their customers, products and branches."""
+    return replace(loaded_model(LOADS, HISTORY, warehouse), fact=Fact(VersionedTable(warehouse, SALES).read()))
+
+
 def branch_summary(warehouse: Warehouse) -> RevenueSummary:
+    """The stored revenue per branch id."""
     return RevenueSummary(warehouse.table("branch_revenue"), ["branch_id"])
 
 
@@ -82,13 +101,17 @@ def merge_staged(staging: Loader, sales: VersionedTable) -> bool:
 
     The table `unmergeable_sales` keeps the staged records that have no sale id.
     """
+    warehouse = sales.warehouse
 
     def merge(pending: DataFrame) -> None:
         arrivals = staging.ledger.read().groupBy("file_id").agg(F.max("arrived_at").alias("arrived_at"))
-        sales.merge(salted_join(pending, arrivals, "file_id"), "arrived_at", "file_id", "line_no")
-        sales.warehouse.table("unmergeable_sales").replace(incremental.unmergeable(staging.table.read()))
+        writes = [
+            partial(sales.merge, salted_join(pending, arrivals, "file_id"), "arrived_at", "file_id", "line_no"),
+            partial(warehouse.table("unmergeable_sales").replace, incremental.unmergeable(staging.table.read())),
+        ]
+        concurrently(warehouse.spark, writes)
 
-    return ChangeCursor(staging.table, sales.warehouse.table("sales_staging_position")).consume(merge)
+    return ChangeCursor(staging.table, warehouse.table("sales_staging_position")).consume(merge)
 
 
 def validate(model: Model, earlier_sales: DataFrame, warehouse: Warehouse) -> None:
@@ -102,33 +125,3 @@ def validate(model: Model, earlier_sales: DataFrame, warehouse: Warehouse) -> No
         "new_row_count": quality.count_above(sales, "sale_id", high_water),
     }
     concurrently(warehouse.spark, [partial(warehouse.replace, f"checks/{name}", rows) for name, rows in checks.items()])
-
-
-def rehearse_recovery(sales: VersionedTable, sale_id: int) -> None:
-    """Delete a sale and restore it from the state before the delete, checking both steps."""
-    chosen = f"sale_id = {sale_id}"
-    copies = _count(sales, chosen)
-    deletion = sales.delete(chosen)
-    expect_rows(sales, chosen, 0)
-    sales.restore(chosen, before=deletion)
-    expect_rows(sales, chosen, copies)
-
-
-def clone_for_testing(sales: VersionedTable) -> VersionedTable:
-    """Clone the sales as `sales_test`, add the test sale to the clone and check that only the clone has it."""
-    chosen = f"sale_id = {TEST_SALE[0]}"
-    copies = _count(sales, chosen)
-    clone = sales.clone("sales_test")
-    clone.insert(literal_rows(sales.warehouse.spark, SALES, [TEST_SALE]))
-    expect_rows(clone, chosen, copies + 1)
-    expect_rows(sales, chosen, copies)
-    return clone
-
-
-def expect_rows(table: VersionedTable, condition: str, expected: int) -> None:
-    if (found := _count(table, condition)) != expected:
-        raise RuntimeError(f"{table.spec.name} has {found} rows with {condition}, expected {expected}")
-
-
-def _count(table: VersionedTable, condition: str) -> int:
-    return table.read().where(condition).count()

@@ -1,40 +1,65 @@
-"""The load step that the jobs share."""
+"""The load step that the jobs share: from the CSV files of some feeds to a model of typed tables."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tillhouse.operators.fact import Fact
+from tillhouse.plans.model import Model
 from tillhouse.session import concurrently
-from tillhouse.sources.extracts import Tables
 from tillhouse.sources.landing import LandingFolder
-from tillhouse.sources.loader import Loader, OnError
+from tillhouse.sources.loader import Loader, OnError, refused_files
 from tillhouse.sources.schemas import FEEDS, Layouts
 from tillhouse.sources.tables import Warehouse
 
 
-class Load(NamedTuple):
-    """How a job fills one table from one feed."""
+@dataclass(frozen=True)
+class Load:
+    """How a job fills one table from one feed. With `repeats`, a file name that is uploaded again loads again."""
 
     feed: str
     table: str
     on_error: OnError = OnError.SKIP_RECORD
-    force: bool = False
+    repeats: bool = False
 
+    def loader(self, warehouse: Warehouse, layouts: Layouts = FEEDS) -> Loader:
+        return Loader(warehouse, self.table, self.feed, layouts[self.feed], self.on_error, self.repeats)
 
-def reload(loads: Sequence[Load], landing: LandingFolder, warehouse: Warehouse, layouts: Layouts) -> dict[str, Loader]:
-    """Create or replace each table from its feed, and return the loaders by feed.
+
+def load_feeds(
+    loads: Sequence[Load], landing: LandingFolder, warehouse: Warehouse, layouts: Layouts, refresh: bool = False
+) -> None:
+    """Create or replace each table from its feed or, with `refresh`, add just the files that are new to it.
 
     If some load refuses faulty files, the table `refused_files` lists them with their first error.
     """
-    loaders = {load.feed: Loader(warehouse, load.table, load.feed, layouts[load.feed], load.on_error) for load in loads}
-    concurrently(warehouse.spark, [partial(loaders[load.feed].load, landing, load.force, replace=True) for load in loads])
-    if refusals := [loader.refusals() for loader in loaders.values() if loader.on_error is OnError.REFUSE_FILE]:
-        warehouse.table("refused_files").replace(reduce(DataFrame.unionByName, refusals))
-    return loaders
+    loaders = [load.loader(warehouse, layouts) for load in loads]
+    concurrently(warehouse.spark, [partial(loader.load, landing, replace=not refresh) for loader in loaders])
+    if strict := [loader for loader in loaders if loader.on_error is OnError.REFUSE_FILE]:
+        warehouse.table("refused_files").replace(refused_files(*strict))
+
+
+def loaded_model(loads: Sequence[Load], facts: Load, warehouse: Warehouse) -> Model:
+    """The table that one load filled as the fact, with the loaded tables that it refers to."""
+    spec = FEEDS[facts.feed]
+    dimensions = {FEEDS[load.feed]: load.loader(warehouse).rows() for load in loads if FEEDS[load.feed] in spec.parents}
+    return Model(Fact(facts.loader(warehouse).rows(), spec.key), dimensions)
 
 
-def dimensions_of(fact_feed: str, loaders: dict[str, Loader]) -> Tables:
-    """The loaded tables that a feed of facts refers to."""
-    return {FEEDS[feed]: loader.rows() for feed, loader in loaders.items() if FEEDS[feed] in FEEDS[fact_feed].parents}
+def load_summary(loads: Sequence[Load], warehouse: Warehouse) -> DataFrame:
+    """One row per table, from its ledger: the files loaded and refused, the rows loaded and the bad records."""
+    summaries = (
+        load.loader(warehouse)
+        .ledger.read()
+        .selectExpr(
+            f"'{load.table}' as table_name",
+            "count_if(status = 'loaded') as files_loaded",
+            "count_if(status = 'refused') as files_refused",
+            "coalesce(sum(rows_parsed - errors_seen) filter (where status = 'loaded'), 0) as rows_loaded",
+            "coalesce(sum(errors_seen), 0) as bad_records",
+        )
+        for load in loads
+    )
+    return reduce(DataFrame.unionByName, summaries)

@@ -1,19 +1,30 @@
-"""Build the small star from CSV files, skipping bad records, and publish its reports."""
+"""Build the small star from CSV files, skipping bad records, and publish its reports.
+
+The mart prefers fresh figures to perfect files: every upload loads, also under a name seen before, and a bad record
+costs only itself. Use `star` where a file must count wholly or not at all.
+
+Stores `fact_sales` and four `dim_` tables, each with its rejects and ledger, and eleven reports.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.jobs import star
-from tillhouse.jobs.loading import dimensions_of, reload
-from tillhouse.operators.fact import Fact
+from tillhouse.jobs.loading import Load, load_feeds, loaded_model
 from tillhouse.plans import mart
 from tillhouse.plans.model import Model, publish
 from tillhouse.sources.landing import LandingFolder
-from tillhouse.sources.loader import OnError
 from tillhouse.sources.schemas import BRANCHES, CALENDAR, CUSTOMERS, FEEDS, Layouts
 from tillhouse.sources.tables import Warehouse
 
-LOADS = tuple(load._replace(on_error=OnError.SKIP_RECORD) for load in star.LOADS)
+FACTS = Load("fact_sales", "fact_sales", repeats=True)
+LOADS = (
+    Load("customers", "dim_customer", repeats=True),
+    Load("products", "dim_product", repeats=True),
+    Load("branches", "dim_branch", repeats=True),
+    Load("calendar", "dim_date", repeats=True),
+    FACTS,
+)
+VIEWS = ()
 COMPACT_LAYOUTS = {
     **FEEDS,
     "customers": CUSTOMERS.with_widths(customer_name=50),
@@ -22,9 +33,13 @@ COMPACT_LAYOUTS = {
 }
 
 
-def run(landing: LandingFolder, warehouse: Warehouse, layouts: Layouts = FEEDS) -> DataFrame:
-    """Load every file, repeated names too. Returns the daily trend."""
-    loaders = reload(LOADS, landing, warehouse, layouts)
-    model = Model(Fact(loaders["fact_sales"].rows()), dimensions_of("fact_sales", loaders))
-    publish(mart.REPORTS, model, warehouse)
+def run(landing: LandingFolder, warehouse: Warehouse, layouts: Layouts = FEEDS, refresh: bool = False) -> DataFrame:
+    """Load and publish. Returns the daily trend."""
+    load_feeds(LOADS, landing, warehouse, layouts, refresh)
+    publish(mart.REPORTS, open_model(warehouse), warehouse)
     return warehouse.read("reports/daily_trend").orderBy(F.asc_nulls_last("calendar_date"))
+
+
+def open_model(warehouse: Warehouse) -> Model:
+    """The stored fact with its four dimensions."""
+    return loaded_model(LOADS, FACTS, warehouse)

@@ -1,4 +1,15 @@
-"""Stage CSV files, derive the normalized model from them, validate it and publish its reports."""
+"""Stage CSV files, derive the normalized model from them, validate it and publish its reports.
+
+The flat files repeat each place, brand and month name on every row. Here each is stored once, under its parent, so
+that revenue rolls up the same way in every report:
+
+1. Stage the five feeds as `staged_<feed>`, refusing any file with a bad record.
+2. Derive eight level tables and four dimensions from them, and copy the staged sales to `fact_sales`.
+3. Count the facts that miss a dimension, and the fact's distinct keys, under `checks/`.
+4. Publish eighteen reports.
+
+The same files always give the same surrogate ids, and a refresh keeps the ids that are already stored.
+"""
 
 from dataclasses import replace
 from functools import partial, reduce
@@ -6,45 +17,59 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from tillhouse.jobs import star
-from tillhouse.jobs.loading import dimensions_of, reload
+from tillhouse.jobs.loading import load_feeds, loaded_model
 from tillhouse.operators.fact import Fact
-from tillhouse.operators.quality import audit
 from tillhouse.plans import normalized, validation
-from tillhouse.plans.dimensions import DIMENSIONS, LEVELS, NormalizedTables
+from tillhouse.plans.dimensions import DIMENSIONS, FACT, PARTS, NormalizedTables
 from tillhouse.plans.model import Model, publish
 from tillhouse.session import concurrently
 from tillhouse.sources.landing import LandingFolder
-from tillhouse.sources.schemas import FACT_SALES, FEEDS, Layouts
+from tillhouse.sources.schemas import FEEDS, Layouts
 from tillhouse.sources.tables import Warehouse
 
-LOADS = tuple(load._replace(table=f"staged_{load.feed}") for load in star.LOADS)
-FACT = replace(FACT_SALES, parents=tuple(dimension.spec for dimension in DIMENSIONS))
+STAGING = {load.feed: replace(load, table=f"staged_{load.feed}") for load in star.LOADS}
+LOADS = tuple(STAGING.values())
+VIEWS = ()
 
 
-def run(landing: LandingFolder, warehouse: Warehouse, layouts: Layouts = FEEDS) -> DataFrame:
-    """Stage every faultless file. Returns the row count of each table, and of the facts that each dimension misses."""
-    loaders = reload(LOADS, landing, warehouse, layouts)
-    tables = NormalizedTables(dimensions_of("fact_sales", loaders), warehouse)
-    _, sales = concurrently(
-        warehouse.spark, [partial(tables.build, *DIMENSIONS), partial(warehouse.replace, FACT.name, loaders["fact_sales"].rows())]
-    )
-    model = Model(Fact(sales), tables)
+def run(landing: LandingFolder, warehouse: Warehouse, layouts: Layouts = FEEDS, refresh: bool = False) -> DataFrame:
+    """Run the four steps. Returns the row count of each table, and of the facts that each dimension misses."""
+    load_feeds(LOADS, landing, warehouse, layouts, refresh)
+    model = derive_model(warehouse, keep_ids=refresh)
     unmatched, *_ = concurrently(
         warehouse.spark,
         [
             partial(warehouse.replace, "checks/unmatched_counts", validation.unmatched_counts(model, FACT.parents)),
-            partial(warehouse.replace, "checks/fact_profile", validation.fact_profile(sales)),
+            partial(warehouse.replace, "checks/fact_profile", validation.fact_profile(model.fact.rows)),
             partial(publish, normalized.REPORTS, model, warehouse),
         ],
     )
     counts = [
         rows.selectExpr(f"'{spec.name}' as item", "count(*) as row_count")
-        for spec, rows in (*tables.items(), (FACT, sales))
+        for spec, rows in (*model.tables.items(), (FACT, model.fact.rows))
     ]
     return reduce(DataFrame.unionByName, [*counts, unmatched.unpivot([], unmatched.columns, "item", "row_count")])
 
 
-def audit_model(warehouse: Warehouse) -> DataFrame:
-    """Audit every primary, unique and foreign key of a normalized model that `run` has stored."""
-    specs = [*(part.spec for part in (*LEVELS, *DIMENSIONS)), FACT]
-    return audit({spec: warehouse.table(spec.name, spec.ddl).read() for spec in specs})
+def derive_model(warehouse: Warehouse, keep_ids: bool = False) -> Model:
+    """Derive the levels and dimensions from the staging tables, and bring the fact up to date with its own."""
+    staged_facts = STAGING["fact_sales"]
+    sources = loaded_model(LOADS, staged_facts, warehouse).tables
+    tables = NormalizedTables(sources, warehouse, open_model(warehouse).tables if keep_ids else None)
+    concurrently(
+        warehouse.spark,
+        [
+            partial(tables.build, *DIMENSIONS),
+            partial(warehouse.table(FACT.name, FACT.ddl).follow, staged_facts.loader(warehouse).table),
+        ],
+    )
+    return Model(_stored_fact(warehouse), tables)
+
+
+def open_model(warehouse: Warehouse) -> Model:
+    """The stored fact with its dimensions and levels."""
+    return Model(_stored_fact(warehouse), {spec: warehouse.table(spec.name, spec.ddl).read() for spec in PARTS})
+
+
+def _stored_fact(warehouse: Warehouse) -> Fact:
+    return Fact(warehouse.table(FACT.name, FACT.ddl).read())

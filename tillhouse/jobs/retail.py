@@ -1,21 +1,23 @@
-"""Load the retail files into typed tables, then publish the revenue, ranking and running-total reports."""
+"""Load the retail files into typed tables, then publish the revenue, ranking and running-total reports.
+
+This is the shortest way from sales files to the question of which customers, products and branches bring the revenue.
+Bad records are set aside, and a file name loads only once. Sales are never corrected here; `incremental` does that.
+
+Stores `customers`, `products`, `branches` and `sales`, each with its rejects and ledger, and fifteen reports.
+"""
 
 from pyspark.sql import DataFrame
 
-from tillhouse.jobs.loading import Load, dimensions_of, reload
-from tillhouse.operators.fact import Fact
+from tillhouse.jobs.loading import Load, load_feeds, loaded_model
 from tillhouse.plans import retail
 from tillhouse.plans.model import Model, publish, register_view
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.schemas import BRANCHES, COMPACT_CUSTOMERS, COMPACT_PRODUCTS, FEEDS, Layouts
 from tillhouse.sources.tables import Warehouse
 
-LOADS = (
-    Load("customers", "customers"),
-    Load("products", "products"),
-    Load("branches", "branches"),
-    Load("sales_history", "sales"),
-)
+SALES = Load("sales_history", "sales")
+LOADS = (Load("customers", "customers"), Load("products", "products"), Load("branches", "branches"), SALES)
+VIEWS = (retail.customer_totals, retail.sales_report)
 COMPACT_LAYOUTS = {
     **FEEDS,
     "customers": COMPACT_CUSTOMERS,
@@ -24,10 +26,15 @@ COMPACT_LAYOUTS = {
 }
 
 
-def run(landing: LandingFolder, warehouse: Warehouse, layouts: Layouts = FEEDS) -> DataFrame:
-    """Load each file name once, skipping bad records. Registers `customer_totals` and returns `sales_report`."""
-    loaders = reload(LOADS, landing, warehouse, layouts)
-    model = Model(Fact(loaders["sales_history"].rows()), dimensions_of("sales_history", loaders))
+def run(landing: LandingFolder, warehouse: Warehouse, layouts: Layouts = FEEDS, refresh: bool = False) -> DataFrame:
+    """Load and publish. Registers the view `customer_totals` and returns the view `sales_report`."""
+    load_feeds(LOADS, landing, warehouse, layouts, refresh)
+    model = open_model(warehouse)
     publish(retail.REPORTS, model, warehouse)
     register_view(retail.customer_totals, model)
     return register_view(retail.sales_report, model)
+
+
+def open_model(warehouse: Warehouse) -> Model:
+    """The stored sales with their customers, products and branches."""
+    return loaded_model(LOADS, SALES, warehouse)

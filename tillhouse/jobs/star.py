@@ -1,4 +1,10 @@
-"""Build the full star from CSV files, refusing any file with a bad record, and publish its reports."""
+"""Build the full star from CSV files, refusing any file with a bad record, and publish its reports.
+
+Its totals are meant to be reconciled with the senders', so a file counts wholly or not at all. `refused_files` names
+the first fault of each refused file. The sender uploads a corrected copy, which loads although its name is not new.
+
+Stores `fact_sales` and four `dim_` tables, each with its rejects and ledger, and fifteen reports and dashboards.
+"""
 
 from functools import reduce
 
@@ -6,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import revenue, units
-from tillhouse.jobs.loading import Load, dimensions_of, reload
-from tillhouse.operators.fact import Fact
+from tillhouse.jobs.loading import Load, load_feeds, loaded_model
 from tillhouse.plans import star
 from tillhouse.plans.model import Model, publish
 from tillhouse.sources.landing import LandingFolder
@@ -15,24 +20,30 @@ from tillhouse.sources.loader import OnError
 from tillhouse.sources.schemas import FEEDS, Layouts
 from tillhouse.sources.tables import Warehouse
 
+FACTS = Load("fact_sales", "fact_sales", OnError.REFUSE_FILE, repeats=True)
 LOADS = (
-    Load("customers", "dim_customer", OnError.REFUSE_FILE, force=True),
-    Load("products", "dim_product", OnError.REFUSE_FILE, force=True),
-    Load("branches", "dim_branch", OnError.REFUSE_FILE, force=True),
-    Load("calendar", "dim_date", OnError.REFUSE_FILE, force=True),
-    Load("fact_sales", "fact_sales", OnError.REFUSE_FILE, force=True),
+    Load("customers", "dim_customer", OnError.REFUSE_FILE, repeats=True),
+    Load("products", "dim_product", OnError.REFUSE_FILE, repeats=True),
+    Load("branches", "dim_branch", OnError.REFUSE_FILE, repeats=True),
+    Load("calendar", "dim_date", OnError.REFUSE_FILE, repeats=True),
+    FACTS,
 )
+VIEWS = ()
 
 
-def run(landing: LandingFolder, warehouse: Warehouse, layouts: Layouts = FEEDS) -> DataFrame:
-    """Load every faultless file, repeated names too. Returns each table's row count, and the totals of the fact."""
-    loaders = reload(LOADS, landing, warehouse, layouts)
-    model = Model(Fact(loaders["fact_sales"].rows()), dimensions_of("fact_sales", loaders))
-    publish(star.REPORTS, model, warehouse)
-    totals = (_control_totals(load.table, loaders[load.feed].rows()) for load in LOADS)
+def run(landing: LandingFolder, warehouse: Warehouse, layouts: Layouts = FEEDS, refresh: bool = False) -> DataFrame:
+    """Load and publish. Returns the control totals: each table's row count, and the fact's units and revenue."""
+    load_feeds(LOADS, landing, warehouse, layouts, refresh)
+    publish(star.REPORTS, open_model(warehouse), warehouse)
+    totals = (_control_totals(load.table, load.loader(warehouse).rows()) for load in LOADS)
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), totals)
 
 
+def open_model(warehouse: Warehouse) -> Model:
+    """The stored fact with its four dimensions."""
+    return loaded_model(LOADS, FACTS, warehouse)
+
+
 def _control_totals(table_name: str, rows: DataFrame) -> DataFrame:
     sums = [units("total_quantity"), revenue("total_revenue")] if "total_amount" in rows.columns else []
     return rows.agg(F.lit(table_name).alias("table_name"), F.expr("count(*) as row_count"), *sums)

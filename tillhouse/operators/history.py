@@ -17,23 +17,39 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import instant
 from tillhouse.operators.merge import SIGN, newest, upsert, upsert_effects
 from tillhouse.operators.ordering import next_value
+from tillhouse.operators.skew import salted_join
 from tillhouse.sources.schemas import TEXT, Field, TableSpec
-from tillhouse.sources.tables import APPEND, REPLACE, Batch, Table, Warehouse, conform, from_last, literal_rows
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import (
+    APPEND,
+    NO_BATCH,
+    REPLACE,
+    Batch,
+    Warehouse,
+    conform,
+    from_last,
+    gathered,
+    literal_rows,
+)
 
 MERGE = "merge"
 DELETE = "delete"
 COMPACT = "compact"
 CLONE = "clone"
 
-# Beside its values, a stored row has the version that wrote it and the time from which it shows, ...
-_WRITTEN = "row_version bigint, _visible_at timestamp_ntz"
-# ... the age of the merged change that it came from, ...
+# What a stored row carries beside its values.
+_BOOKKEEPING = {
+    "row_version": "bigint",  # the version that wrote it
+    "_visible_at": "timestamp_ntz",  # the time from which that write shows; null for the rows of a fresh start
+    "changed_at": "timestamp_ntz",  # the time of the merged change that its values came from, if any
+    "_sequence": "bigint",  # that change's place among those of the same time
+    "_origin": "bigint",  # the version that inserted it; -1 if a merge did, since its key then identifies it
+    "_ordinal": "bigint",  # a number that tells it from its copies in that version
+}
 _AGE = ("changed_at", "_sequence", "row_version")
-# ... and an identity that tells it from its copies. Rows that a merge inserted need none beyond their key.
 _IDENTITY = ("_origin", "_ordinal")
-_BOOKKEEPING = f"{_WRITTEN}, changed_at timestamp_ntz, _sequence bigint, _origin bigint, _ordinal bigint"
 
-_CLONE_ORIGIN = TableSpec("clone_origin", (Field("path", TEXT), Field("version")))
+_CLONE_ORIGIN = TableSpec("clone_origin", (Field("table_name", TEXT), Field("version")))
 
 
 class VersionedTable:
@@ -42,12 +58,38 @@ class VersionedTable:
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.warehouse = warehouse
         self.spec = spec
-        self._table = warehouse.table(spec.name, f"{spec.ddl}, {_BOOKKEEPING}")
+        bookkeeping = ", ".join(f"{column} {sql_type}" for column, sql_type in _BOOKKEEPING.items())
+        self._table = warehouse.table(spec.name, f"{spec.ddl}, {bookkeeping}")
+
+    @classmethod
+    def find(cls, warehouse: Warehouse, name: str) -> Self | None:
+        """The stored table of this name with the columns that it has, or None unless it is a table with history."""
+        table = warehouse.table(name)
+        batches = _with_cloned_past(warehouse, name, table.last_batch())
+        columns = dict(table.scan(batches[-1:]).dtypes) if batches else {}
+        if not columns.keys() >= set(_IDENTITY):
+            return None
+        fields = (Field(column, sql_type) for column, sql_type in columns.items() if column not in _BOOKKEEPING)
+        return cls(warehouse, TableSpec(name, tuple(fields)))
+
+    @property
+    def exists(self) -> bool:
+        return self.version != NO_BATCH
 
     @property
     def version(self) -> int:
+        """The current version. Versions count up from 0 and are never reused."""
         return self._table.last_batch()
 
+    @property
+    def first_version(self) -> int:
+        """The version at which the table was last started afresh or cloned."""
+        return max((batch.number for batch in self._table.batches() if batch.kind in (REPLACE, CLONE)), default=0)
+
+    def versions(self) -> dict[int, str]:
+        """The kind of change that made each version, oldest first."""
+        return {batch.number: batch.kind for batch in self._batches()}
+
     def replace(self, rows: DataFrame) -> int:
         """Create the table, or start it afresh, from these rows. Other columns than the table's are left out."""
         return self._write(self._identified(rows.select(*self.spec.columns)), REPLACE)
@@ -73,7 +115,7 @@ class VersionedTable:
 
     def delete(self, condition: Column | str, at: datetime | None = None) -> int:
         """Delete the rows for which the condition is true. They stay in the earlier versions."""
-        return self._write(_visible_from(self._state().where(condition), at), DELETE)
+        return self._write(_visible_from(gathered(self._state().where(condition)), at), DELETE)
 
     def restore(self, condition: Column | str, before: int, at: datetime | None = None) -> int:
         """Bring back the rows that met the condition just before a version, were deleted since and are still gone."""
@@ -81,19 +123,20 @@ class VersionedTable:
         last_events = newest(self._table.scan(later), [self.spec.key, *_IDENTITY], ["row_version"])
         gone = last_events.where(F.col("row_version").isin([batch.number for batch in later if batch.kind == DELETE]))
         chosen = self._matched(self._state(before - 1).where(condition), gone, "left_semi")
-        return self._write(_visible_from(chosen, at), APPEND)
+        return self._write(_visible_from(gathered(chosen), at), APPEND)
 
     def compact(self) -> int:
-        """Store the current rows as a full copy, so that reading them needs no join."""
-        return self._table.write(self._state(), COMPACT)
+        """Store the current rows as a full copy, unless they are one, so that reading them needs no join."""
+        return self._table.write(self._state(), COMPACT) if self.versions_since_compaction() else self.version
 
     def versions_since_compaction(self) -> int:
+        """How many versions a read has to apply to the last full copy."""
         return len(from_last(self._batches(), REPLACE, COMPACT)[1:])
 
     def clone(self, name: str) -> Self:
         """Create or replace a table with the same rows and past, without copying them. Later writes stay apart."""
         clone = type(self)(self.warehouse, self.spec.named(name))
-        origin = literal_rows(self.warehouse.spark, _CLONE_ORIGIN, [(self._table.path, self.version)])
+        origin = literal_rows(self.warehouse.spark, _CLONE_ORIGIN, [(self.spec.name, self.version)])
         clone._table.write(origin, CLONE, max(self.version, clone.version) + 1)
         return clone
 
@@ -126,11 +169,25 @@ class VersionedTable:
         return self._table.scan(merges).select(self.spec.key, "row_version")
 
     def audit_trail(self) -> DataFrame:
-        """Each first and each merged version of a row, valid from `valid_from` until just before `valid_to`."""
-        batches = [batch for batch in from_last(self._batches(), REPLACE) if batch.kind in (REPLACE, MERGE)]
-        versions = self._table.scan(batches).select(*self.spec.columns, F.col("changed_at").alias("valid_from"))
-        closed = next_value(versions, self.spec.key, "valid_from", "valid_to")
-        return closed.withColumn("is_current", F.col("valid_to").isNull())
+        """Each first and each merged version of a row, valid from `valid_from` until just before `valid_to`.
+
+        Only the merged versions are put in order. A first version, of which there are far more, just ends at the
+        earliest change of its key. Inserts and deletes are not part of the trail; `changes` lists those.
+        """
+        key, batches = self.spec.key, from_last(self._batches(), REPLACE)
+        merges = [batch for batch in batches if batch.kind == MERGE]
+        changes = self._table.scan(merges)
+        if len(merges) > 1:
+            # A load that was split over several merges, or sent twice, is still one version.
+            changes = materialize(newest(changes, [key, "changed_at"], _AGE))
+        merged = changes.select(*self.spec.columns, F.col("changed_at").alias("valid_from"))
+        earliest_changes = merged.groupBy(key).agg(F.min("valid_from").alias("valid_to"))
+        first = self._table.scan([batch for batch in batches if batch.kind == REPLACE]).select(*self.spec.columns)
+        return (
+            next_value(merged, key, "valid_from", "valid_to")
+            .unionByName(salted_join(first, earliest_changes, key, "left"), allowMissingColumns=True)
+            .withColumn("is_current", F.col("valid_to").isNull())
+        )
 
     def _write(self, rows: DataFrame, kind: str) -> int:
         version = self.version + 1
@@ -142,7 +199,7 @@ class VersionedTable:
         )
 
     def _batches(self) -> list[Batch]:
-        return _with_cloned_past(self._table, self.version)
+        return _with_cloned_past(self.warehouse, self.spec.name, self.version)
 
     def _state(self, version: int | None = None) -> DataFrame:
         if version is not None and not 0 <= version <= self.version:
@@ -152,16 +209,18 @@ class VersionedTable:
 
     def _replay(self, batches: Sequence[Batch], visible: Column | None = None) -> DataFrame:
         """The rows that a full copy and the changes after it add up to."""
-        state = None
+        state = self._table.scan([])
         for kind, run in _runs(batches):
             stored = self._table.scan(run) if visible is None else self._table.scan(run).where(visible)
-            state = stored if kind in (REPLACE, COMPACT) else self._apply(state or self._table.scan([]), kind, stored)
-        return state or self._table.scan([])
+            state = self._apply(state, kind, stored)
+        return state
 
     def _apply(self, state: DataFrame, kind: str, stored: DataFrame) -> DataFrame:
         if kind == MERGE:
             return upsert(state, stored, self.spec.key, _AGE, preserve=_IDENTITY).drop("merge_action")
-        return self._matched(state, stored, "left_anti") if kind == DELETE else state.unionByName(stored)
+        if kind == DELETE:
+            return self._matched(state, stored, "left_anti")
+        return state.unionByName(stored) if kind == APPEND else stored
 
     def _effects(self, passed: Sequence[Batch], kind: str, applied: Sequence[Batch], stored: DataFrame) -> DataFrame:
         """The signed rows of the stored changes, which follow the `applied` ones of their run and all `passed` runs."""
@@ -185,13 +244,14 @@ def _runs(batches: Sequence[Batch]) -> Iterator[tuple[str, list[Batch]]]:
         yield kind, list(run)
 
 
-def _with_cloned_past(table: Table, version: int) -> list[Batch]:
+def _with_cloned_past(warehouse: Warehouse, name: str, version: int) -> list[Batch]:
     """A table's batches up to a version. For a clone, those of its origin come first."""
+    table = warehouse.table(name, _CLONE_ORIGIN.ddl)
     own = from_last([batch for batch in table.batches() if batch.number <= version], CLONE)
     if not own or own[0].kind != CLONE:
         return own
-    origin = Table(table.spark, table.path, _CLONE_ORIGIN.ddl).scan(own[:1]).first()
-    return [*_with_cloned_past(Table(table.spark, origin.path), origin.version), *own[1:]]
+    origin = table.scan(own[:1]).first()
+    return [*_with_cloned_past(warehouse, origin.table_name, origin.version), *own[1:]]
 
 
 def _visible_from(rows: DataFrame, moment: datetime | None) -> DataFrame:

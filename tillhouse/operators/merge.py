@@ -2,21 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ordering import first_per_key
 from tillhouse.operators.skew import is_small, salted_join
 
 SIGN = "sign"
 
 
 def newest(changes: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The whole row with the greatest `order_by` per key.
-
-    Spark runs this as a top-1 per key on each side of the shuffle, so a hot key sends one row per task.
-    """
-    window = Window.partitionBy(*keys).orderBy(*map(F.desc, order_by))
-    return changes.withColumn("_age", F.row_number().over(window)).where("_age = 1").drop("_age")
+    """The whole row with the greatest `order_by` per key."""
+    return first_per_key(changes, keys, [F.desc(column) for column in order_by])
 
 
 def upsert(

@@ -36,6 +36,15 @@ def top_k(rows: DataFrame, measure: str, k: int, place: str | None = None) -> Da
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias(place), "*")
 
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The whole row that comes first in the given order, for each key.
+
+    Spark runs this as a top-1 per key on each side of the shuffle, so a hot key sends one row per task.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
 def dense_rank(rows: DataFrame, measure: str, name: str) -> DataFrame:
     """Add a rank that is 1 for the greatest measure. Ties share a rank, no rank is skipped and nulls rank last."""
     order = [f"`{measure}` is null", f"-`{measure}`"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import MONEY_TOTAL
 from tillhouse.operators import quality
-from tillhouse.plans.dimensions import DIMENSIONS, Dimension, labelled
+from tillhouse.plans.dimensions import DIMENSIONS, FACT, PARTS, Dimension, labelled
 from tillhouse.plans.model import Model
 from tillhouse.sources.schemas import TableSpec
 
@@ -28,6 +28,11 @@ def fact_profile(sales: DataFrame) -> DataFrame:
     return quality.key_profile(sales, "total_sales_records", keys)
 
 
+def normalized_audit(model: Model) -> DataFrame:
+    """The violations of every primary, unique and foreign key of the normalized model."""
+    return quality.audit({**{spec: model.tables[spec] for spec in PARTS}, FACT: model.fact.rows})
+
+
 def reconciliation(star: Model) -> DataFrame:
     """Per dimension, the rows and revenue of the fact alone, joined in the star and joined in the normalized model.
 

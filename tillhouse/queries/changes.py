@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import backfill
-from tillhouse.jobs.incremental import TEST_SALE, branch_summary, expect_rows
+from tillhouse.jobs.incremental import branch_summary
+from tillhouse.jobs.recovery import TEST_SALE, expect_rows
 from tillhouse.operators.cursor import ChangeCursor
 from tillhouse.operators.history import VersionedTable
+from tillhouse.operators.merge import SIGN
 from tillhouse.plans import incremental
 from tillhouse.queries.sql_parts import REVENUE, SALE_COLUMNS, merged
 from tillhouse.session import concurrently
@@ -117,6 +119,21 @@ def sales_before_last_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.read(max(sales.version - 1, 0), lineage=["row_version"])
 
 
+CHANGES_OF_LAST_MERGE_SQL = f"""
+SELECT {SALE_COLUMNS}, 'left' AS change
+FROM ({SALES_BEFORE_LAST_MERGE_SQL}) SEMI JOIN ({PENDING_CHANGES_SQL}) USING (sale_id)
+UNION ALL SELECT {SALE_COLUMNS}, 'entered' FROM {merged()} WHERE loaded_at::DATE = {_LAST_LOAD_DAY}"""
+
+
+def changes_of_last_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge day by day, then list the rows that left and entered in the last version, for copies kept elsewhere."""
+    sources = SourceTables(spark, data_dir)
+    sales = stored_sales(sources)
+    backfill.merge_by_day(sales, sources[SALES_STAGING])
+    changes = sales.changes(since=max(sales.version - 1, 0))
+    return changes.selectExpr(*SALES.columns, f"if({SIGN} < 0, 'left', 'entered') as change")
+
+
 SALES_AT_SAVED_MOMENT_SQL = f"""
 SELECT {SALE_COLUMNS}, loaded_at AS changed_at
 FROM {merged(staged=f"(SELECT * FROM sales_staging WHERE loaded_at <= TIMESTAMP '{SAVED_MOMENT}')")}"""

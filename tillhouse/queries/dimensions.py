@@ -147,6 +147,22 @@ def dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_with_names(spark, data_dir, dim.DATE.spec).select(*own, *levels)
 
 
+# A subquery with the rows of each table of the normalized model.
+NORMALIZED_TABLES = {
+    dim.REGION.spec: f"({REGIONS_SQL})",
+    dim.STATE.spec: f"({STATES_SQL})",
+    dim.CITY.spec: f"({CITIES_SQL})",
+    dim.CATEGORY.spec: f"({CATEGORIES_SQL})",
+    dim.BRAND.spec: f"({BRANDS_SQL})",
+    dim.YEAR.spec: f"({YEARS_SQL})",
+    dim.QUARTER.spec: f"({QUARTERS_SQL})",
+    dim.MONTH.spec: f"({MONTHS_SQL})",
+    dim.CUSTOMER.spec: KEPT_CUSTOMERS,
+    dim.PRODUCT.spec: KEPT_PRODUCTS,
+    dim.BRANCH.spec: KEPT_BRANCHES,
+    dim.DATE.spec: f"({DATES_SQL})",
+}
+
 STABLE_CITY_KEYS_SQL = f"""
 SELECT state, city, min(load)::BIGINT AS first_load
 FROM {_PLACES} WHERE state IS NOT NULL AND city IS NOT NULL GROUP BY ALL"""

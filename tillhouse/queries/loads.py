@@ -11,7 +11,6 @@ from tillhouse.session import concurrently
 from tillhouse.sources.extracts import SourceTables
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.loader import Loader, OnError, replace_checked
-from tillhouse.sources.records import parse_lines
 from tillhouse.sources.schemas import COMPACT_CUSTOMERS, CUSTOMERS, FACT_SALES, FEEDS, RETAIL_SALES, SALES
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Warehouse
@@ -66,18 +65,12 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This loads the captured lines themselves, so that a bad record is reported under its captured line number.
     """
-    uploads = Uploads.read(spark, data_dir).of_feeds(*FEEDS)
     warehouse = Warehouse.temporary(spark)
+    loaders = [Loader(warehouse, feed, feed, spec) for feed, spec in FEEDS.items()]
     with Scratch(spark) as scratch:
-        lines = uploads.record_lines(scratch)
-
-        def load(feed: str) -> DataFrame:
-            loader = Loader(warehouse, feed, feed, FEEDS[feed])
-            checked = parse_lines(lines.where(F.col("feed") == feed).drop("feed"), loader.spec, UPLOAD_FORMAT)
-            loader.store(uploads.of_feeds(feed).files, scratch.keep(checked), scratch)
-            return loader.rejects.read()
-
-        return reduce(DataFrame.unionByName, concurrently(spark, [partial(load, feed) for feed in FEEDS]))
+        checked = Uploads.read(spark, data_dir).check(FEEDS, scratch)
+        concurrently(spark, [partial(loader.store, checked[loader.feed]) for loader in loaders])
+    return reduce(DataFrame.unionByName, (loader.rejects.read() for loader in loaders))
 
 
 LOAD_WHOLE_FILES_SQL = f"""

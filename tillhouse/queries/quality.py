@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import quality
 from tillhouse.plans import dimensions, validation
-from tillhouse.queries.dimensions import KEPT_BRANCHES, KEPT_CUSTOMERS, KEPT_PRODUCTS
+from tillhouse.queries.dimensions import KEPT_BRANCHES, KEPT_CUSTOMERS, KEPT_PRODUCTS, NORMALIZED_TABLES
+from tillhouse.queries.normalized import open_normalized
 from tillhouse.queries.retail import open_retail
 from tillhouse.queries.sql_parts import REVENUE, merged
 from tillhouse.sources.extracts import SourceTables
@@ -96,6 +97,29 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit({spec: tables[spec] for spec in AUDITED})
 
 
+def _normalized_audit_sql() -> str:
+    """Keys that the model hands out itself are never violated. Those that it takes over can be."""
+    kept = ", ".join(f"{spec.name} AS {rows}" for spec, rows in NORMALIZED_TABLES.items())
+    checks = [_PRIMARY_KEY.format(spec) for spec in (dimensions.FACT, *dimensions.FACT.parents)]
+    checks += [_FOREIGN_KEY.format(dimensions.FACT, parent) for parent in dimensions.FACT.parents]
+    for spec in NORMALIZED_TABLES:
+        handed_out = {} if spec in dimensions.FACT.parents else {spec.key: "primary_key"}
+        handed_out |= dict.fromkeys(spec.unique, "unique") | {parent.key: "foreign_key" for parent in spec.parents}
+        checks += [
+            f"SELECT '{spec.name}', '{column}', '{kind}', count(*), 0 FROM {spec.name}"
+            for column, kind in handed_out.items()
+        ]
+    return f"WITH fact_sales AS (FROM retail_sales), {kept} {' UNION ALL '.join(checks)}"
+
+
+NORMALIZED_AUDIT_SQL = _normalized_audit_sql()
+
+
+def normalized_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the normalized model, and count the violations of each of its primary, unique and foreign keys."""
+    return validation.normalized_audit(open_normalized(spark, data_dir, *dimensions.DIMENSIONS))
+
+
 HIERARCHY_CONFLICTS_SQL = """
 SELECT level_name, member_name, count(DISTINCT parent) AS parent_count, count(*) AS source_rows
 FROM (SELECT 'state' AS level_name, state AS member_name, coalesce(region, 'Other') AS parent FROM retail_branches

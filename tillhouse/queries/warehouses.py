@@ -1,17 +1,22 @@
 """Run the end-to-end jobs on the captured uploads."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.jobs import food, incremental, mart, normalized, retail, star
 from tillhouse.jobs.loading import Load
-from tillhouse.queries import dimensions
+from tillhouse.plans.dimensions import FACT
+from tillhouse.plans.validation import MEMBERS
+from tillhouse.queries.dimensions import NORMALIZED_TABLES
 from tillhouse.queries.food import CUSTOMER_SALES_VIEW_SQL
 from tillhouse.queries.loads import land
 from tillhouse.queries.mart import DAILY_TREND_SQL
 from tillhouse.queries.retail import SALES_REPORT_VIEW_SQL
 from tillhouse.queries.sql_parts import REVENUE, UNITS, loaded, merged
 from tillhouse.sources.landing import LandingFolder
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Warehouse
+from tillhouse.sources.uploads import Uploads
 
 
 def _landed(spark: SparkSession, data_dir: str, loads: tuple[Load, ...]) -> LandingFolder:
@@ -82,28 +87,28 @@ def full_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.run(_landed(spark, data_dir, star.LOADS), Warehouse.temporary(spark))
 
 
-NORMALIZED_WAREHOUSE_SQL = f"WITH {_FAULTLESS_FILES} " + " UNION ALL ".join(
-    f"SELECT '{item}' AS item, count(*) AS row_count FROM {rows}"
-    for item, rows in {
-        "dim_region": f"({dimensions.REGIONS_SQL})",
-        "dim_state": f"({dimensions.STATES_SQL})",
-        "dim_city": f"({dimensions.CITIES_SQL})",
-        "dim_category": f"({dimensions.CATEGORIES_SQL})",
-        "dim_brand": f"({dimensions.BRANDS_SQL})",
-        "dim_year": f"({dimensions.YEARS_SQL})",
-        "dim_quarter": f"({dimensions.QUARTERS_SQL})",
-        "dim_month": f"({dimensions.MONTHS_SQL})",
-        "dim_customer": dimensions.KEPT_CUSTOMERS,
-        "dim_product": dimensions.KEPT_PRODUCTS,
-        "dim_branch": dimensions.KEPT_BRANCHES,
-        "dim_date": f"({dimensions.DATES_SQL})",
-        "fact_sales": "retail_sales",
-        "unmatched_customers": f"retail_sales ANTI JOIN {dimensions.KEPT_CUSTOMERS} USING (customer_id)",
-        "unmatched_products": f"retail_sales ANTI JOIN {dimensions.KEPT_PRODUCTS} USING (product_id)",
-        "unmatched_branches": f"retail_sales ANTI JOIN {dimensions.KEPT_BRANCHES} USING (branch_id)",
-        "unmatched_dates": f"retail_sales ANTI JOIN ({dimensions.DATES_SQL}) USING (date_id)",
-    }.items()
-)
+REFRESHED_STAR_SQL = FULL_STAR_SQL
+
+
+def refreshed_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the full star before the last day of arrivals, then refresh it with just that day's files.
+
+    Returns the control totals, which equal those of a star built from all files at once.
+    """
+    uploads = Uploads.read(spark, data_dir).of_feeds(*(load.feed for load in star.LOADS))
+    on_last_day = F.to_date("arrived_at") == uploads.files.agg(F.expr("date(max(arrived_at))")).first()[0]
+    landing_path, warehouse = Scratch(spark).path, Warehouse.temporary(spark)
+    star.run(uploads.where(~on_last_day).deliver(landing_path), warehouse)
+    return star.run(uploads.where(on_last_day).deliver(landing_path), warehouse, refresh=True)
+
+
+_COUNTED = {spec.name: rows for spec, rows in NORMALIZED_TABLES.items()} | {
+    f"unmatched_{MEMBERS[spec.key]}": f"retail_sales ANTI JOIN {NORMALIZED_TABLES[spec]} USING ({spec.key})"
+    for spec in FACT.parents
+}
+NORMALIZED_WAREHOUSE_SQL = f"""
+WITH {_FAULTLESS_FILES} SELECT 'fact_sales' AS item, count(*) AS row_count FROM retail_sales
+{" ".join(f"UNION ALL SELECT '{item}', count(*) FROM {rows}" for item, rows in _COUNTED.items())}"""
 
 
 def normalized_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ Deliveries are named freely. Files of any size are read in parallel splits, and
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import is_small
 from tillhouse.sources import filesystem
-from tillhouse.sources.records import CsvFormat, is_blank, parse_lines
+from tillhouse.sources.records import CheckedFiles, CsvFormat, is_blank, parse_lines
 from tillhouse.sources.schemas import LANDING_FILES, TableSpec
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import empty_rows
@@ -19,6 +20,9 @@ from tillhouse.sources.tables import empty_rows
 RECEIPTS = "receipts"
 PART_LINE_END = "\r\n"
 
+# The table of splits may exceed the broadcast threshold this many times, since the other way is to shuffle every line.
+SPLITS_ALLOWANCE = 8
+
 _PART_ID = "xxhash64(_metadata.file_path) as part_id"
 
 
@@ -30,6 +34,10 @@ class LandingFolder:
         self.path = path.rstrip("/")
         self.csv_format = csv_format
 
+    @property
+    def exists(self) -> bool:
+        return bool(filesystem.glob(self.spark, filesystem.escape(self.path)))
+
     def inventory(self, feed: str | None = None) -> DataFrame:
         """One row per landed file: file_id, file_name, feed, arrived_at, size_bytes, parts and is_repeat.
 
@@ -56,7 +64,7 @@ class LandingFolder:
         return files.withColumn("is_repeat", F.row_number().over(same_name) > 1)
 
     def lines(self, files: DataFrame) -> DataFrame:
-        """The lines of some files of the inventory. Other files are not opened."""
+        """The lines of some files of the inventory. Only their paths are collected; other files aren't opened."""
         paths = [filesystem.escape(row.path) for row in files.selectExpr("explode(parts.path) as path").collect()]
         if not paths:
             return empty_rows(self.spark, "part_id bigint, split_start bigint, line_text string")
@@ -77,35 +85,59 @@ class LandingFolder:
         read_parts = parsed.select("part_id").distinct()
         return files.join(read_parts, F.expr("get(parts.part_id, 0) = part_id"), "left_semi")
 
-    def records(self, files: DataFrame, spec: TableSpec, scratch: Scratch) -> DataFrame:
-        """The good and bad records of some files of the inventory, each with its file_id and line_no."""
+    def check(self, files: DataFrame, spec: TableSpec, scratch: Scratch) -> CheckedFiles:
+        """Read some files of the inventory into good and bad records, each with its file_id and line_no."""
         return self.number(self.parse(self.lines(files), spec, scratch), files, scratch)
 
-    def number(self, parsed: DataFrame, files: DataFrame, scratch: Scratch) -> DataFrame:
+    def number(self, parsed: DataFrame, files: DataFrame, scratch: Scratch) -> CheckedFiles:
         """Give the parsed lines of these files their file_id and line_no, then drop headers and blank lines.
 
         A task sees one split and cannot know how many lines precede it, so the splits are counted first.
         """
-        parts = files.selectExpr("file_id", "posexplode(parts.part_id) as (part_no, part_id)")
-        splits = parsed.groupBy("part_id", "split_start").agg(
-            F.expr("count(*) as line_count"), F.expr("max(read_order) as last_read")
-        )
-        last_line_no = "sum(line_count) over (partition by file_id order by part_no, split_start)"
-        shifts = splits.join(parts, "part_id").selectExpr(
-            "part_id", "split_start", "file_id", f"{last_line_no} - last_read as shift"
-        )
-        return (
-            parsed.join(scratch.keep(shifts), ["part_id", "split_start"])
+        splits = scratch.keep(self._count_splits(parsed, files))
+        shifts = splits.select("part_id", "split_start", "file_id", "shift")
+        if is_small(splits, SPLITS_ALLOWANCE):
+            shifts = F.broadcast(shifts)
+        records = (
+            parsed.join(shifts, ["part_id", "split_start"])
             .withColumn("line_no", F.expr("read_order + shift"))
-            .where(F.expr(f"line_no > {self.csv_format.header_lines}") & ~is_blank())
+            .where(F.expr(f"line_no > {int(self.csv_format.has_header)}") & ~is_blank())
             .drop("part_id", "split_start", "read_order", "shift")
         )
+        counts = splits.where("opens_file").select("file_id", "rows_parsed", "errors_seen")
+        return CheckedFiles(files, records, counts)
 
     def scan(self, feed: str, spec: TableSpec) -> DataFrame:
         """The good records of all files of a feed, with their file_id, without loading them into a table."""
         scratch = Scratch(self.spark)
-        records = self.records(scratch.keep(self.inventory(feed)), spec, scratch)
-        return records.where("reason is null").select("file_id", *spec.columns)
+        checked = self.check(scratch.keep(self.inventory(feed)), spec, scratch)
+        return checked.records.where("reason is null").select("file_id", *spec.columns)
+
+    def _count_splits(self, parsed: DataFrame, files: DataFrame) -> DataFrame:
+        """One row per split: the `shift` from read order to line number, and the record counts of its whole file."""
+        lines = parsed.withColumns({"is_record": ~is_blank(), "is_bad": ~is_blank() & F.col("reason").isNotNull()})
+        splits = lines.groupBy("part_id", "split_start").agg(
+            F.expr("count(*) as line_count"),
+            F.expr("count_if(is_record) as record_count"),
+            F.expr("count_if(is_bad) as bad_count"),
+            F.expr("min(read_order) as first_read"),
+            F.expr("min_by(is_record, read_order) as first_is_record"),
+            F.expr("min_by(is_bad, read_order) as first_is_bad"),
+        )
+        parts = files.selectExpr("file_id", "posexplode(parts.part_id) as (part_no, part_id)")
+        lines_so_far = F.sum("line_count").over(Window.partitionBy("file_id").orderBy("part_no", "split_start"))
+        placed = splits.join(parts, "part_id").withColumn("lines_before", lines_so_far - F.col("line_count"))
+        # A header was parsed like any other line, so it is taken out of the counts again.
+        header = "lines_before = 0" if self.csv_format.has_header else "false"
+        return placed.selectExpr(
+            "part_id",
+            "split_start",
+            "file_id",
+            "lines_before + 1 - first_read as shift",
+            "lines_before = 0 as opens_file",
+            f"sum(record_count - int({header} and first_is_record)) over (partition by file_id) as rows_parsed",
+            f"sum(bad_count - int({header} and first_is_bad)) over (partition by file_id) as errors_seen",
+        )
 
     def _folders(self, feed: str) -> str:
         return f"{filesystem.escape(self.path)}/*/feed={feed}"

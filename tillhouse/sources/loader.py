@@ -1,28 +1,30 @@
 """Load the CSV files of a feed into a typed table, with a quarantine for bad records and a ledger of files."""
 
 from enum import Enum
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import text_literal, too_long
+from tillhouse.operators.ordering import first_per_key
 from tillhouse.operators.skew import salted_join
 from tillhouse.session import concurrently
 from tillhouse.sources.landing import LandingFolder
-from tillhouse.sources.records import TOO_LONG
+from tillhouse.sources.records import TOO_LONG, CheckedFiles
 from tillhouse.sources.schemas import TableSpec
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import APPEND, REPLACE, Warehouse, conform
+from tillhouse.sources.tables import APPEND, REPLACE, Warehouse, conform, gathered
 
 REJECTS_SCHEMA = "file_id bigint, line_no bigint, feed string, reason string, column_name string, line_text string"
 LEDGER_SCHEMA = (
-    "file_id bigint, file_name string, arrived_at timestamp_ntz, status string, rows_parsed bigint, "
-    "errors_seen bigint, first_error_line bigint"
+    "file_id bigint, file_name string, arrived_at timestamp_ntz, status string, rows_parsed bigint, errors_seen bigint"
 )
 
 
 class OnError(Enum):
+    """What a bad record costs: only itself, or its whole file."""
+
     SKIP_RECORD = "skip_record"
     REFUSE_FILE = "refuse_file"
 
@@ -30,8 +32,10 @@ class OnError(Enum):
 class Loader:
     """Keeps three tables: `<name>` for good records, `<name>_rejects` for bad ones and `<name>_ledger` for files.
 
-    One load is one batch number in all three, and the ledger is written last. A load that was cut short is therefore
-    run again under the same number, which supersedes whatever it had stored: no file is lost and none is repeated.
+    A file is known by its name, so one that is uploaded again is ignored. With `repeats`, each upload counts.
+
+    One load is one batch number in all three tables, and the ledger is written last. A load that was cut short is
+    therefore run again under the same number, which supersedes whatever it had stored: no file is lost or repeated.
     """
 
     def __init__(
@@ -41,77 +45,75 @@ class Loader:
         feed: str,
         spec: TableSpec,
         on_error: OnError = OnError.SKIP_RECORD,
+        repeats: bool = False,
     ):
         self.spark = warehouse.spark
         self.feed = feed
         self.spec = spec
         self.on_error = on_error
+        self.repeats = repeats
         self.table = warehouse.table(name, f"{spec.ddl}, file_id bigint, line_no bigint")
         self.rejects = warehouse.table(f"{name}_rejects", REJECTS_SCHEMA)
         self.ledger = warehouse.table(f"{name}_ledger", LEDGER_SCHEMA)
 
     def load(self, landing: LandingFolder, force: bool = False, replace: bool = False) -> None:
-        """Load the first file of each name that is new to the table, or with `force` every file.
+        """Load the files that are new to the table, or with `force` every file once more.
 
         With `replace`, the table, its rejects and its ledger start afresh.
         """
         files = landing.inventory(self.feed)
         if not force:
-            files = files.where("not is_repeat") if replace else self.unloaded(files)
+            files = self._counting(files) if replace else self.unloaded(files)
         with Scratch(self.spark) as scratch:
             files = scratch.keep(files)
             if replace or not files.isEmpty():
-                self.store(files, landing.records(files, self.spec, scratch), scratch, replace)
+                self.store(landing.check(files, self.spec, scratch), replace)
 
     def unloaded(self, files: DataFrame) -> DataFrame:
         """The files of an inventory that an ordinary load would take."""
-        return files.where("not is_repeat").join(self.ledger.read(), "file_name", "left_anti")
+        return self._counting(files).join(self.ledger.read(), "file_id" if self.repeats else "file_name", "left_anti")
 
-    def store(self, files: DataFrame, records: DataFrame, scratch: Scratch, replace: bool = False) -> None:
-        """Store the checked records of these files as one load."""
-        outcomes = self._outcomes(files, records)
-        good = records.where("reason is null")
+    def store(self, checked: CheckedFiles, replace: bool = False) -> None:
+        """Store checked files as one load."""
+        good = checked.records.where("reason is null")
         if self.on_error is OnError.REFUSE_FILE:
-            outcomes = scratch.keep(outcomes)
-            good = salted_join(good, outcomes.where("status = 'refused'").select("file_id"), "file_id", "left_anti")
+            good = salted_join(good, checked.counts.where("errors_seen > 0"), "file_id", "left_anti")
         good = good.select(*self.spec.columns, "file_id", "line_no")
-        bad = records.where("reason is not null").selectExpr(
+        bad = checked.records.where("reason is not null").selectExpr(
             "file_id", "line_no", f"{text_literal(self.feed)} as feed", "reason", "column_name", "line_text"
         )
         kind, batch = REPLACE if replace else APPEND, self.ledger.last_batch() + 1
-        concurrently(
-            self.spark, [partial(self.table.write, good, kind, batch), partial(self.rejects.write, bad, kind, batch)]
-        )
-        self.ledger.write(outcomes, kind, batch)
+        writes = [partial(self.table.write, good, kind, batch), partial(self.rejects.write, gathered(bad), kind, batch)]
+        concurrently(self.spark, writes)
+        self.ledger.write(self._outcomes(checked), kind, batch)
 
     def rows(self) -> DataFrame:
-        """The loaded rows, without the file and line that they came from."""
-        return self.table.read().drop("file_id", "line_no")
-
-    def refusals(self) -> DataFrame:
-        """Each refused file with its first bad record."""
-        refused = self.ledger.read().where("status = 'refused'")
-        first_errors = refused.selectExpr("file_id", "first_error_line as line_no", "file_name", "errors_seen")
-        return first_errors.join(self.rejects.read(), ["file_id", "line_no"]).distinct()
-
-    def _outcomes(self, files: DataFrame, records: DataFrame) -> DataFrame:
-        counts = records.groupBy("file_id").agg(
-            F.expr("count(*) as rows_parsed"),
-            F.expr("count(reason) as errors_seen"),
-            F.expr("min(line_no) filter (where reason is not null) as first_error_line"),
-        )
+        """The rows of all finished loads, without the file and line that they came from."""
+        return self.table.read(through=self.ledger.last_batch()).drop("file_id", "line_no")
+
+    def _counting(self, files: DataFrame) -> DataFrame:
+        return files if self.repeats else files.where("not is_repeat")
+
+    def _outcomes(self, checked: CheckedFiles) -> DataFrame:
         refused = "errors_seen > 0" if self.on_error is OnError.REFUSE_FILE else "false"
-        return files.join(counts, "file_id", "left").selectExpr(
+        return checked.files.join(checked.counts, "file_id", "left").selectExpr(
             "file_id",
             "file_name",
             "arrived_at",
             f"if({refused}, 'refused', 'loaded') as status",
             "coalesce(rows_parsed, 0) as rows_parsed",
             "coalesce(errors_seen, 0) as errors_seen",
-            "first_error_line",
         )
 
 
+def refused_files(*loaders: Loader) -> DataFrame:
+    """Each file that one of these loaders has refused, with its first bad record."""
+    ledgers = reduce(DataFrame.unionByName, (loader.ledger.read() for loader in loaders))
+    rejects = reduce(DataFrame.unionByName, (loader.rejects.read() for loader in loaders))
+    refused = ledgers.where("status = 'refused'").select("file_id", "file_name", "errors_seen")
+    return refused.join(first_per_key(rejects, ["file_id"], [F.asc("line_no")]), "file_id").distinct()
+
+
 def replace_checked(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Replace a table by the definition `spec`, filled from `rows`, and return the stored rows.
 

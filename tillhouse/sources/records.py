@@ -6,6 +6,7 @@ files are read as text and checked here, with built-in expressions only.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +23,11 @@ TOO_LONG = "too_long"
 class CsvFormat:
     """How the files of a landing folder are written. Without `line_end`, a line ends at LF, CR or CRLF."""
 
+    # The defaults are the format that all feeds use: a header line, optional quotes and three spellings of null.
     delimiter: str = ","
     quote: str = '"'
     null_tokens: tuple[str, ...] = ("NULL", "null", "")
-    header_lines: int = 1
+    has_header: bool = True
     line_end: str | None = None
 
     def __post_init__(self) -> None:
@@ -33,6 +35,14 @@ class CsvFormat:
             raise ValueError("the delimiter and the quote must be two different characters")
 
 
+class CheckedFiles(NamedTuple):
+    """Some files, their good and bad `records`, and the `counts` rows_parsed and errors_seen of those with lines."""
+
+    files: DataFrame
+    records: DataFrame
+    counts: DataFrame
+
+
 def parse_lines(lines: DataFrame, spec: TableSpec, csv_format: CsvFormat) -> DataFrame:
     """Split `line_text` into the typed columns of `spec`, bound by position.
 

@@ -6,7 +6,9 @@ batch number again supersedes the earlier attempt instead of repeating its rows.
 removed. A table has one writer at a time.
 """
 
+import logging
 import re
+import time
 from collections.abc import Sequence
 from typing import NamedTuple, Self
 
@@ -22,6 +24,8 @@ REPLACE = "replace"
 APPEND = "append"
 NO_BATCH = -1
 
+_log = logging.getLogger(__name__)
+
 _FINISHED_BATCH = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<attempt>\d+)-(?P<kind>[a-z]+))/_SUCCESS")
 
 
@@ -67,6 +71,11 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     )
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Regroup what a filter has left of a large scan, which would otherwise be stored as a tiny file per task."""
+    return rows.hint("rebalance")
+
+
 class Table:
     """A table that can be replaced and appended to. With a declared schema it reads as empty until written."""
 
@@ -86,6 +95,7 @@ class Table:
         return list({batch.number: batch for batch in finished}.values())
 
     def last_batch(self) -> int:
+        """The number of the newest finished batch, or NO_BATCH."""
         return max((batch.number for batch in self.batches()), default=NO_BATCH)
 
     def read(self, after: int = NO_BATCH, through: int | None = None) -> DataFrame:
@@ -96,6 +106,7 @@ class Table:
         return self.scan([batch for batch in from_last(batches, REPLACE) if batch.number > after])
 
     def scan(self, batches: Sequence[Batch]) -> DataFrame:
+        """The rows stored in exactly these batches, under this table's schema."""
         if batches:
             reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
             return reader.parquet(*(filesystem.escape(batch.path) for batch in batches))
@@ -113,13 +124,20 @@ class Table:
         """Add rows by column name. Appending twice under the same `batch` number adds them once."""
         return self.write(conform(rows, self.schema or self.read().schema), APPEND, batch)
 
+    def follow(self, source: "Table") -> None:
+        """Copy this table's columns from the batches that a source has gained, afresh if the source was replaced."""
+        copied = self.last_batch()
+        if news := from_last([batch for batch in source.batches() if batch.number > copied], REPLACE):
+            self.write(self.scan(news), news[0].kind, news[-1].number)
+
     def write(self, rows: DataFrame, kind: str, batch: int | None = None) -> int:
         """Store rows as the given batch, by default the next one, and return its number."""
         number = self.last_batch() + 1 if batch is None else batch
         earlier = filesystem.glob(self.spark, f"{filesystem.escape(self.path)}/{number:06d}-*-*")
         attempt = max((int(path.rsplit("-", 2)[1]) for path in earlier), default=0) + 1
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number:06d}-{attempt}-{kind}")
+        path, started = f"{self.path}/{number:06d}-{attempt}-{kind}", time.monotonic()
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        _log.info("stored %s in %.1f s", path, time.monotonic() - started)
         return number
 
 
@@ -138,6 +156,14 @@ class Warehouse:
     def table(self, name: str, schema: StructType | str | None = None) -> Table:
         return Table(self.spark, f"{self.path}/{name}", schema)
 
+    def table_names(self) -> list[str]:
+        """The tables that have been written, also those in a group such as `reports/`."""
+        names = set()
+        for depth in (1, 2):
+            markers = filesystem.glob(self.spark, f"{filesystem.escape(self.path)}{'/*' * depth}/*-*-*/_SUCCESS")
+            names.update("/".join(marker.split("/")[-2 - depth : -2]) for marker in markers)
+        return sorted(names)
+
     def create(self, spec: TableSpec) -> Table:
         """Create or replace a typed table without rows."""
         table = self.table(spec.name)
@@ -151,4 +177,5 @@ class Warehouse:
         return table.read()
 
     def read(self, name: str) -> DataFrame:
+        """The rows of a table without history."""
         return self.table(name).read()

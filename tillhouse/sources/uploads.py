@@ -1,6 +1,7 @@
 """Uploads that were captured as tables: one row per file and one row per line."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 from uuid import uuid4
 
@@ -8,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import salted_join
+from tillhouse.session import concurrently
 from tillhouse.sources import filesystem
 from tillhouse.sources.extracts import SourceTables
 from tillhouse.sources.landing import PART_LINE_END, RECEIPTS, LandingFolder
-from tillhouse.sources.records import CsvFormat, is_blank
-from tillhouse.sources.schemas import LANDING_FILES, LANDING_LINES
+from tillhouse.sources.records import CheckedFiles, CsvFormat, is_blank, parse_lines
+from tillhouse.sources.schemas import LANDING_FILES, LANDING_LINES, Layouts
 from tillhouse.sources.scratch import Scratch
 
 UPLOAD_FORMAT = CsvFormat(line_end=PART_LINE_END)
@@ -20,6 +22,8 @@ UPLOAD_FORMAT = CsvFormat(line_end=PART_LINE_END)
 
 @dataclass(frozen=True)
 class Uploads:
+    """The files with their names, feeds and arrival times, and the numbered lines of those files."""
+
     files: DataFrame
     lines: DataFrame
 
@@ -51,19 +55,36 @@ class Uploads:
         delivery = f"delivery-{uuid4().hex}"
         incoming = f"{landing_path}/_incoming/{delivery}"
         folders = self.files.selectExpr("file_id", r"if(feed rlike r'\A[\w-]{1,100}\z', feed, '.other') as feed")
-        (
+        parts = (
             salted_join(self.lines, folders, "file_id")
             .repartitionByRange("file_id", "line_no")
             .sortWithinPartitions("feed", "file_id", "line_no")
             .select("feed", "file_id", "line_text")
             .write.partitionBy("feed", "file_id")
-            .text(incoming, compression="none", lineSep=PART_LINE_END)
         )
-        self.files.write.parquet(f"{incoming}/{RECEIPTS}")
+        writes = [
+            partial(parts.mode("append").text, incoming, compression="none", lineSep=PART_LINE_END),
+            partial(self.files.write.parquet, f"{incoming}/{RECEIPTS}"),
+        ]
+        concurrently(spark, writes)
         filesystem.rename(spark, incoming, f"{landing_path}/{delivery}")
         return LandingFolder(spark, landing_path, UPLOAD_FORMAT)
 
-    def record_lines(self, scratch: Scratch) -> DataFrame:
+    def check(self, layouts: Layouts, scratch: Scratch) -> dict[str, CheckedFiles]:
+        """Check each feed's records without landing them, so that they keep their captured line numbers."""
+        lines = self.of_feeds(*layouts)._record_lines(scratch)
+
+        def check_feed(feed: str) -> CheckedFiles:
+            own_lines = lines.where(F.col("feed") == feed).drop("feed")
+            records = scratch.keep(parse_lines(own_lines, layouts[feed], UPLOAD_FORMAT))
+            counts = records.groupBy("file_id").agg(
+                F.expr("count(*) as rows_parsed"), F.expr("count(reason) as errors_seen")
+            )
+            return CheckedFiles(self.of_feeds(feed).files, records, counts)
+
+        return dict(zip(layouts, concurrently(scratch.spark, [partial(check_feed, feed) for feed in layouts])))
+
+    def _record_lines(self, scratch: Scratch) -> DataFrame:
         """The lines that are records, with their captured line_no, stored by feed so that each reads only its own."""
         headers = self.lines.groupBy("file_id").agg(F.min("line_no").alias("header_no"))
         files = scratch.keep(self.files.select("file_id", "feed").join(headers, "file_id"))

@@ -24,6 +24,11 @@ class Inbox:
         return filesystem.file_stream(self.spark, SALES_STAGING.ddl).parquet(self.path)
 
 
+def unseen(staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The staged rows that are not stored yet, each once. A row that is delivered again is known by its staging_id."""
+    return staged.dropDuplicates(["staging_id"]).join(stored, "staging_id", "left_anti")
+
+
 def drain(stream: DataFrame, warehouse: Warehouse, task: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand whatever has arrived since the task's last run to `handle`, then stop.
 

@@ -1,14 +1,16 @@
 """The recurring task that merges staged sales into the sales table and keeps its summaries current."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.history import VersionedTable
 from tillhouse.operators.summary import RevenueSummary
 from tillhouse.plans.incremental import STAGING_ORDER, unmergeable
+from tillhouse.session import concurrently
 from tillhouse.sources.schemas import SALES_STAGING
-from tillhouse.streaming.inbox import Inbox, drain
+from tillhouse.streaming.inbox import Inbox, drain, unseen
 
 COMPACT_EVERY = 30
 
@@ -19,18 +21,23 @@ def run(
     """Merge what has arrived and stop; meant for a daily scheduler. With nothing pending, nothing is written.
 
     Rows without a sale id go to `<table>_rejects`. Deliveries may come in any order, and a repeated one changes no
-    sale, since an older row never replaces a newer one.
+    sale, since an older row never replaces a newer one. A table that has been started afresh has lost its merges, so
+    it gets a new position and with that the whole inbox again.
     """
-    rejects = sales.warehouse.table(f"{sales.spec.name}_rejects", SALES_STAGING.ddl)
+    warehouse = sales.warehouse
+    rejects = warehouse.table(f"{sales.spec.name}_rejects", SALES_STAGING.ddl)
 
-    def merge(staged: DataFrame, batch_no: int) -> None:
+    def merge(staged: DataFrame, _batch_no: int) -> None:
         if staged.isEmpty():
             return
-        rejects.append(unmergeable(staged), batch_no)
-        sales.merge(staged, *STAGING_ORDER)
+        writes = [
+            partial(sales.merge, staged, *STAGING_ORDER),
+            partial(rejects.append, unseen(unmergeable(staged), rejects.read())),
+        ]
+        concurrently(warehouse.spark, writes)
         if sales.versions_since_compaction() >= compact_every:
             sales.compact()
         for summary in summaries:
             summary.follow(sales)
 
-    drain(inbox.stream(), sales.warehouse, f"merge_{sales.spec.name}", merge)
+    drain(inbox.stream(), warehouse, f"merge_{sales.spec.name}_from_{sales.first_version}", merge)

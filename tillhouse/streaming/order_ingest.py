@@ -39,7 +39,7 @@ def run(landing: LandingFolder, warehouse: Warehouse) -> None:
         with Scratch(warehouse.spark) as scratch:
             parsed = landing.parse(lines, FOOD_ORDERS, scratch)
             files = scratch.keep(landing.among(loader.unloaded(landing.inventory(FEED)), parsed))
-            loader.store(files, landing.number(parsed, files, scratch), scratch)
+            loader.store(landing.number(parsed, files, scratch))
         loaded = loader.ledger.last_batch()
         totals.refresh(loader.table.read(after=totals.version, through=loaded).withColumn(SIGN, F.lit(1)), loaded)
 

@@ -14,7 +14,7 @@ from tillhouse.sources.loader import Loader, OnError, refused_files
 from tillhouse.sources.records import CsvFormat
 from tillhouse.sources.schemas import LANDING_FILES, LANDING_LINES, TEXT, Field, TableSpec
 from tillhouse.sources.tables import Table
-from tillhouse.sources.uploads import Uploads
+from tillhouse.sources.uploads import UPLOAD_FORMAT, Uploads
 
 ITEMS = TableSpec("items", (Field("item_id"), Field("label", TEXT, 5)))
 
@@ -143,3 +143,19 @@ def test_a_large_upload_is_written_and_read_by_many_tasks_in_order(spark, as_if_
     assert bag(loader.table.read().select("item_id", "line_no")) == bag((n, n) for n in range(2, 2001) if n % 97)
     assert bag(loader.rejects.read().select("line_no")) == bag((n,) for n in range(97, 2001, 97))
     assert bag(loader.ledger.read().select("rows_parsed", "errors_seen")) == bag([(1999, 20)])
+
+
+def test_uploads_land_day_by_day_with_their_lines_in_order(spark, as_if_large, landing):
+    days = {7: 9, 8: 10, 9: 11}
+    files = [(file_id, f"{file_id}.csv", "items", datetime(2026, 8, day)) for file_id, day in days.items()]
+    lines = [(file_id, line_no, str(line_no)) for file_id in (7, 9) for line_no in range(500)]
+    random.Random(1).shuffle(lines)
+    uploads = Uploads(frame(spark, LANDING_FILES, files), frame(spark, LANDING_LINES, lines))
+
+    listed = [
+        sorted(file.file_id for file in landed.inventory().collect())
+        for landed in uploads.deliver_by_day(LandingFolder(spark, landing.path, UPLOAD_FORMAT))
+    ]
+    assert listed == [[7], [7, 8], [7, 8, 9]]
+    parts = sorted(Path(landing.path).glob("*/feed=items/file_id=9/part-*"))
+    assert [int(line) for part in parts for line in part.read_text().split()] == list(range(500))

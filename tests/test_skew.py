@@ -1,6 +1,7 @@
 import pytest
 
 from tests.helpers import bag, largest_share, plan_of
+from tillhouse.operators.fact import Fact, weighted_join
 from tillhouse.operators.merge import newest
 from tillhouse.operators.skew import hot_keys, salted_join
 
@@ -37,6 +38,14 @@ def test_a_salted_join_can_match_further_columns(spark, as_if_large):
         salted_join(rows, others, "key", "full", also_on=["payload"])
 
 
+def test_copies_in_a_dimension_multiply_subtotals_and_not_rows(spark):
+    sales = spark.range(300).selectExpr(
+        "id as sale_id", "1L as key", "id % 100 as branch_id", "2L as quantity", "1.50 as total_amount"
+    )
+    joined = weighted_join(Fact(sales).subtotals("key", "branch_id"), spark.range(1000).selectExpr("1L as key"), "key")
+    assert bag(joined.select("total_amount", "quantity", "id_count")) == bag([(4500, 6000, 3000)] * 100)
+
+
 def test_only_keys_with_a_large_share_are_hot(spark, as_if_large):
     assert hot_keys(skewed(spark, "7"), "key") == [7]
     assert hot_keys(spark.range(4000).selectExpr("id % 100 as key"), "key") == []

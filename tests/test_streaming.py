@@ -121,3 +121,19 @@ def test_order_totals_count_each_file_once(spark, warehouse, tmp_path, monkeypat
     expected = [(date(2026, 7, 1), "Delivered", 2, 15), (None, None, 1, None)]
     assert bag(order_ingest.current_totals(warehouse)) == bag(expected)
     assert order_ingest.orders(warehouse).rejects.read().count() == 1
+
+
+def test_a_file_that_lands_during_a_run_is_left_for_the_next(spark, warehouse, tmp_path, monkeypatch):
+    landing = LandingFolder(spark, str(tmp_path / "landing"))
+    drop_file(landing, "monday", "food_orders", "a.csv", "header\n1,,,,,,10")
+    list_files = landing.inventory
+
+    def land_and_list(feed):
+        drop_file(landing, "monday", "food_orders", "b.csv", "header\n2,,,,,,5")
+        monkeypatch.undo()
+        return list_files(feed)
+
+    monkeypatch.setattr(landing, "inventory", land_and_list)
+    for expected in ((None, None, 1, 10), (None, None, 2, 15)):
+        order_ingest.run(landing, warehouse)
+        assert bag(order_ingest.current_totals(warehouse)) == bag([expected])

@@ -17,6 +17,13 @@ def subtotals(id_column: str) -> list[Column]:
     ]
 
 
+def multiplied(factor: str) -> dict[str, Column]:
+    """The subtotals of as many copies of the same fact rows as the column `factor` says."""
+    counts = ("quantity", "id_count", "amount_count", "row_count")
+    amount = F.expr(f"cast(total_amount * {factor} as {MONEY_TOTAL})")
+    return {"total_amount": amount, **{name: F.expr(f"{name} * {factor}") for name in counts}}
+
+
 def revenue(name: str) -> Column:
     """The exact sum of the amounts charged; null if there is no amount."""
     return F.expr(f"cast(sum(total_amount) as {MONEY_TOTAL}) as `{name}`")

@@ -3,7 +3,8 @@ analysis", ICDE 2020).
 
 In each pass, every node joins the member of its neighbourhood that comes first in a pseudo-random order, and the graph
 of those leaders takes the place of the graph. It shrinks by a constant factor per pass whatever its shape, so a long
-chain needs only a logarithmic number of passes, and a hub is reduced by aggregation.
+chain needs only a logarithmic number of passes, and a hub is reduced by aggregation. The first pass goes by the node
+ids instead, so that a star around its smallest node, however large, is gone at once.
 """
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     passes = []
     edges = scratch.keep(_simplified(edges))
     while not edges.isEmpty():
-        leaders = scratch.keep(_leaders(edges, seed=len(passes)))
+        leaders = scratch.keep(_leaders(edges, pass_no=len(passes)))
         passes.append(leaders)
         contracted = edges
         for end in ("one", "other"):
@@ -41,10 +42,13 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return ordered.distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
     """Each edge offers its first end to both of its ends, and each node takes the first of its offers."""
+
+    def place(node: str) -> str:
+        return f"xxhash64({node}, {pass_no})" if pass_no else node
+
     offers = edges.selectExpr(
-        "explode(array(one, other)) as node",
-        f"if(xxhash64(one, {seed}) < xxhash64(other, {seed}), one, other) as offer",
+        "explode(array(one, other)) as node", f"if({place('one')} < {place('other')}, one, other) as offer"
     )
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64(offer, {seed})) as component"))
+    return offers.groupBy("node").agg(F.expr(f"min_by(offer, {place('offer')}) as component"))

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions import measures
 from tillhouse.operators.skew import salted_join
@@ -19,13 +20,13 @@ class Fact:
         """The additive measures per key. A hot key shrinks to one row per task before anything is shuffled."""
         return self.rows.groupBy(*keys).agg(*measures.subtotals(self.id_column))
 
-    def per(self, dimension: DataFrame, key: str, *finer_by: str) -> DataFrame:
-        """Each dimension row beside the subtotals of its key, optionally split by more columns of the fact.
+    def per(self, dimension: DataFrame, key: str) -> DataFrame:
+        """Each dimension row beside the subtotals of its key.
 
         Adding these up equals aggregating the inner join of fact and dimension, also where the dimension repeats a
         key, but the pairs of that join are never formed.
         """
-        return salted_join(dimension, self.subtotals(key, *finer_by), key)
+        return salted_join(dimension, self.subtotals(key), key)
 
     def distinct_ids(self, dimension: DataFrame, key: str, group: str, name: str) -> DataFrame:
         """The number of distinct fact ids per `group`, an id column of the dimension.
@@ -34,3 +35,14 @@ class Fact:
         """
         grouped = salted_join(self.rows.select(key, self.id_column), dimension.select(key, group).distinct(), key)
         return grouped.groupBy(group).agg(measures.distinct(self.id_column, name))
+
+
+def weighted_join(subtotals: DataFrame, dimension: DataFrame, key: str, probe: DataFrame | None = None) -> DataFrame:
+    """Join subtotals that have several rows per key to a dimension, which should have only the columns needed.
+
+    Copies of a dimension row multiply the subtotals instead of repeating them, so a key that both sides have many
+    times doesn't yield all pairs. If a key can hold a large share of the subtotals, give a `probe` to find it in.
+    """
+    counted = dimension.groupBy(*dimension.columns).agg(F.expr("count(*) as _copies"))
+    joined = subtotals.join(counted, key) if probe is None else salted_join(subtotals, counted, key, probe=probe)
+    return joined.withColumns(measures.multiplied("_copies")).drop("_copies")

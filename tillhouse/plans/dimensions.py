@@ -80,37 +80,39 @@ class NormalizedTables(dict[TableSpec, DataFrame]):
         self.sources = sources
         self.warehouse = warehouse
         self.earlier = earlier
-        self._keyed: dict[Level, DataFrame] = {}
+        self._members: dict[Level, DataFrame] = {}
 
     def build(self, *parts: Level | Dimension) -> Self:
         """Store the tables of these parts and of the levels above them.
 
         Ids follow from the members alone, so no table has to wait for its parent and all are written side by side.
         """
-        wanted = {spec for part in parts for spec in part.spec.lineage}
-        derived = {spec: self._derive(part) for spec, part in PARTS.items() if spec in wanted and spec not in self}
-        writes = [partial(self.warehouse.replace, spec.name, rows) for spec, rows in derived.items()]
-        self.update(zip(derived, concurrently(self.warehouse.spark, writes)))
+        wanted = {spec for part in parts for spec in part.spec.lineage} - self.keys()
+        missing = [part for spec, part in PARTS.items() if spec in wanted]
+        levels = [part for part in missing if isinstance(part, Level)]
+        spark = self.warehouse.spark
+        keyed = concurrently(spark, [partial(self._key, level, self._names(level)) for level in levels])
+        self._members.update(zip(levels, keyed))
+        stored = concurrently(spark, [partial(self._store, part) for part in missing])
+        self.update(zip((part.spec for part in missing), stored))
         return self
 
     def __missing__(self, spec: TableSpec) -> DataFrame:
         return self.build(PARTS[spec])[spec]
 
-    def _derive(self, part: Level | Dimension) -> DataFrame:
+    def _key(self, level: Level, names: DataFrame) -> DataFrame:
+        members = keyed_members(level, names, self.earlier)
+        # Looking up earlier ids takes joins, after which Spark no longer knows how small a level is.
+        return members if self.earlier is None else materialize(members)
+
+    def _store(self, part: Level | Dimension) -> DataFrame:
         if isinstance(part, Level):
-            rows, parent = self._members(part), part.parent
+            rows, parent = self._members[part], part.parent
         else:
             rows, parent = labelled(self.sources[part.source]), part.level
         if parent:
-            rows = attach_key(rows, parent, self._members(parent))
-        return rows.select(*part.spec.columns)
-
-    def _members(self, level: Level) -> DataFrame:
-        if level not in self._keyed:
-            members = keyed_members(level, self._names(level), self.earlier)
-            # Looking up earlier ids takes joins, after which Spark no longer knows how small a level is.
-            self._keyed[level] = members if self.earlier is None else materialize(members)
-        return self._keyed[level]
+            rows = attach_key(rows, parent, self._members[parent])
+        return self.warehouse.replace(part.spec.name, rows.select(*part.spec.columns))
 
     def _names(self, level: Level) -> DataFrame:
         if level in (CATEGORY, BRAND):

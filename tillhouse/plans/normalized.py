@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import average_amount, distinct, revenue, transactions, units
-from tillhouse.operators.fact import Fact
+from tillhouse.operators.fact import Fact, weighted_join
 from tillhouse.operators.hierarchy import with_names
 from tillhouse.operators.keys import with_group_id
 from tillhouse.operators.ordering import greatest_first, top_k
@@ -162,9 +162,9 @@ def purchase_trend(model: Model) -> DataFrame:
     """Buying behaviour per membership tier and month name, all years together, greatest revenue first."""
     dated = salted_join(model.fact.rows, model.tables[DATE.spec].select("date_id", "month_id"), "date_id")
     named = salted_join(dated, model.tables[MONTH.spec].select("month_id", "month_name"), "month_id")
+    tiers = model.tables[CUSTOMER.spec].select("customer_id", "membership")
     return (
-        Fact(named)
-        .per(model.tables[CUSTOMER.spec], "customer_id", "month_name")
+        weighted_join(Fact(named).subtotals("customer_id", "month_name"), tiers, "customer_id")
         .groupBy("membership", "month_name")
         .agg(
             distinct("customer_id", "customer_count"),
@@ -191,9 +191,10 @@ def regional_dashboard(model: Model) -> DataFrame:
     """Known customers, their orders, units and revenue by place, branch name and manager; by region, then revenue."""
     labels = ["city_id", "branch_name", "manager_name"]
     branches = with_group_id(model.tables[BRANCH.spec], labels, "group_id")
-    visits = model.fact.per(model.tables[CUSTOMER.spec].select("customer_id"), "customer_id", "branch_id")
+    customers = model.tables[CUSTOMER.spec].select("customer_id")
+    visits = weighted_join(model.fact.subtotals("customer_id", "branch_id"), customers, "customer_id")
     totals = (
-        salted_join(visits, branches.select("branch_id", "group_id"), "branch_id", probe=model.fact.rows)
+        weighted_join(visits, branches.select("branch_id", "group_id"), "branch_id", probe=model.fact.rows)
         .groupBy("group_id")
         .agg(
             distinct("customer_id", "distinct_customers"),

@@ -99,8 +99,7 @@ def load_each_file_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sales fact load after each day of arrivals and once more, and return what became of each file."""
     loader = Loader(Warehouse.temporary(spark), "fact_sales", "fact_sales", FACT_SALES)
     landing = LandingFolder(spark, Scratch(spark).path, UPLOAD_FORMAT)
-    for arrivals in Uploads.read(spark, data_dir).of_feeds(loader.feed).by_day():
-        arrivals.deliver(landing.path)
+    for _ in Uploads.read(spark, data_dir).of_feeds(loader.feed).deliver_by_day(landing):
         loader.load(landing)
     loader.load(landing)
     recorded = landing.inventory(loader.feed).join(loader.ledger.read().select("file_id", "status"), "file_id", "left")

@@ -91,7 +91,6 @@ def landed_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the food order files after each day of arrivals, and return revenue per order day and status."""
     warehouse = Warehouse.temporary(spark)
     landing = LandingFolder(spark, Scratch(spark).path, UPLOAD_FORMAT)
-    for arrivals in Uploads.read(spark, data_dir).of_feeds(order_ingest.FEED).by_day():
-        arrivals.deliver(landing.path)
+    for _ in Uploads.read(spark, data_dir).of_feeds(order_ingest.FEED).deliver_by_day(landing):
         order_ingest.run(landing, warehouse)
     return order_ingest.current_totals(warehouse)

@@ -7,6 +7,8 @@
 Deliveries are named freely. Files of any size are read in parallel splits, and their lines are never shuffled.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,10 @@ class LandingFolder:
     def exists(self) -> bool:
         return bool(filesystem.glob(self.spark, filesystem.escape(self.path)))
 
+    def receive(self, delivery: str) -> None:
+        """Move a finished delivery folder in, under a new name. With one rename, all of its files appear at once."""
+        filesystem.rename(self.spark, delivery, f"{self.path}/delivery-{uuid4().hex}")
+
     def inventory(self, feed: str | None = None) -> DataFrame:
         """One row per landed file: file_id, file_name, feed, arrived_at, size_bytes, parts and is_repeat.
 
@@ -80,11 +86,6 @@ class LandingFolder:
         in_order = lines.withColumn("read_order", F.monotonically_increasing_id())
         return scratch.keep(parse_lines(in_order, spec, self.csv_format))
 
-    def among(self, files: DataFrame, parsed: DataFrame) -> DataFrame:
-        """The files of an inventory that the parsed lines came from."""
-        read_parts = parsed.select("part_id").distinct()
-        return files.join(read_parts, F.expr("get(parts.part_id, 0) = part_id"), "left_semi")
-
     def check(self, files: DataFrame, spec: TableSpec, scratch: Scratch) -> CheckedFiles:
         """Read some files of the inventory into good and bad records, each with its file_id and line_no."""
         return self.number(self.parse(self.lines(files), spec, scratch), files, scratch)

@@ -1,7 +1,9 @@
 """Uploads that were captured as tables: one row per file and one row per line."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from posixpath import basename
 from typing import Self
 from uuid import uuid4
 
@@ -19,6 +21,9 @@ from tillhouse.sources.scratch import Scratch
 
 UPLOAD_FORMAT = CsvFormat(line_end=PART_LINE_END)
 
+# Feeds whose names are unfit for a path share one folder. Their receipts keep the true name.
+_FEED_FOLDER = r"if(feed rlike r'\A[\w-]{1,100}\z', feed, '.other')"
+
 
 @dataclass(frozen=True)
 class Uploads:
@@ -39,36 +44,19 @@ class Uploads:
     def of_feeds(self, *feeds: str) -> Self:
         return self.where(F.col("feed").isin(*feeds))
 
-    def by_day(self) -> list[Self]:
-        """The uploads of each day of arrivals, in order."""
-        arrival_day = F.to_date("arrived_at")
-        days = self.files.select(arrival_day).distinct().collect()
-        return [self.where(arrival_day == day) for (day,) in sorted(days)]
-
     def deliver(self, landing_path: str) -> LandingFolder:
-        """Place the uploads as CSV files in a new delivery of a landing folder.
-
-        Lines are cut into even ranges, so a large file is written as consecutive parts by many tasks. The delivery
-        is assembled out of sight and then appears with one rename.
-        """
-        spark = self.files.sparkSession
-        delivery = f"delivery-{uuid4().hex}"
-        incoming = f"{landing_path}/_incoming/{delivery}"
-        folders = self.files.selectExpr("file_id", r"if(feed rlike r'\A[\w-]{1,100}\z', feed, '.other') as feed")
-        parts = (
-            salted_join(self.lines, folders, "file_id")
-            .repartitionByRange("file_id", "line_no")
-            .sortWithinPartitions("feed", "file_id", "line_no")
-            .select("feed", "file_id", "line_text")
-            .write.partitionBy("feed", "file_id")
-        )
-        writes = [
-            partial(parts.mode("append").text, incoming, compression="none", lineSep=PART_LINE_END),
-            partial(self.files.write.parquet, f"{incoming}/{RECEIPTS}"),
-        ]
-        concurrently(spark, writes)
-        filesystem.rename(spark, incoming, f"{landing_path}/{delivery}")
-        return LandingFolder(spark, landing_path, UPLOAD_FORMAT)
+        """Place the uploads as CSV files in one new delivery of a landing folder."""
+        landing = LandingFolder(self.files.sparkSession, landing_path, UPLOAD_FORMAT)
+        _hand_over(landing, *self._assemble(landing))
+        return landing
+
+    def deliver_by_day(self, landing: LandingFolder) -> Iterator[LandingFolder]:
+        """Place the uploads in a landing folder of UPLOAD_FORMAT, pausing after each day of arrivals."""
+        dated = replace(self, files=self.files.withColumn("day", F.to_date("arrived_at")))
+        files, receipts = dated._assemble(landing, "day")
+        for day in sorted(map(basename, filesystem.glob(landing.spark, f"{filesystem.escape(receipts)}/day=*"))):
+            _hand_over(landing, f"{files}/{day}", f"{receipts}/{day}")
+            yield landing
 
     def check(self, layouts: Layouts, scratch: Scratch) -> dict[str, CheckedFiles]:
         """Check each feed's records without landing them, so that they keep their captured line numbers."""
@@ -84,9 +72,38 @@ class Uploads:
 
         return dict(zip(layouts, concurrently(scratch.spark, [partial(check_feed, feed) for feed in layouts])))
 
+    def _assemble(self, landing: LandingFolder, *split_by: str) -> tuple[str, str]:
+        """Write the files and their receipts to two folders where no load looks, in one pass, and return the two.
+
+        Lines are cut into even ranges, so a large file is written as consecutive parts by many tasks.
+        """
+        incoming = f"{landing.path}/_incoming/{uuid4().hex}"
+        files, receipts = f"{incoming}/files", f"{incoming}/{RECEIPTS}"
+        folders = self.files.selectExpr(*split_by, f"{_FEED_FOLDER} as feed", "file_id")
+        # The writer keeps this order only if it starts with the folder columns, none of which may be a constant.
+        in_order = (
+            salted_join(self.lines, folders, "file_id")
+            .repartitionByRange("file_id", "line_no")
+            .sortWithinPartitions(*folders.columns, "line_no")
+        )
+        writer = in_order.select(*folders.columns, "line_text").write.partitionBy(folders.columns)
+        writes = [
+            partial(writer.text, files, compression="none", lineSep=PART_LINE_END),
+            partial(self.files.write.partitionBy(split_by).parquet, receipts),
+        ]
+        concurrently(landing.spark, writes)
+        return files, receipts
+
     def _record_lines(self, scratch: Scratch) -> DataFrame:
         """The lines that are records, with their captured line_no, stored by feed so that each reads only its own."""
         headers = self.lines.groupBy("file_id").agg(F.min("line_no").alias("header_no"))
         files = scratch.keep(self.files.select("file_id", "feed").join(headers, "file_id"))
         records = salted_join(self.lines, files, "file_id").where(F.expr("line_no > header_no") & ~is_blank())
         return scratch.keep(records.select("file_id", "line_no", "line_text", "feed"), partition_by="feed")
+
+
+def _hand_over(landing: LandingFolder, files: str, receipts: str) -> None:
+    """Put the receipts beside their files, of which there are none if all uploads were empty, and deliver both."""
+    filesystem.make_folder(landing.spark, files)
+    filesystem.rename(landing.spark, receipts, f"{files}/{RECEIPTS}")
+    landing.receive(files)

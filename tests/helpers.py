@@ -54,7 +54,8 @@ def bag(rows):
 
 def write_extracts(folder, rows_by_spec):
     for spec in EXTRACTS:
-        pq.write_table(arrow_table(spec, rows_by_spec.get(spec, [])), folder / f"{spec.name}.parquet", row_group_size=100)
+        table = arrow_table(spec, rows_by_spec.get(spec, []))
+        pq.write_table(table, folder / f"{spec.name}.parquet", row_group_size=100)
     return str(folder)
 
 

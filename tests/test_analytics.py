@@ -20,7 +20,9 @@ MONDAY = date(2026, 1, 5)
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
 def data_dir(request, sample_dir, tmp_path_factory):
-    return sample_dir if request.param == "sample" else write_extracts(tmp_path_factory.mktemp("awkward"), awkward_rows())
+    if request.param == "sample":
+        return sample_dir
+    return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_rows())
 
 
 def sql_rows(data_dir, sql):
@@ -36,9 +38,14 @@ def test_empty_tables_give_empty_answers(spark, tmp_path):
 
 def test_distinct_counts_are_estimated_within_five_percent(spark):
     sales = spark.range(300_000).selectExpr(
-        "id as sale_id", "id % 40000 as customer_id", "id % 900 as product_id", "1L as branch_id", "bigint(null) as date_id"
+        "id as sale_id",
+        "id % 40000 as customer_id",
+        "id % 900 as product_id",
+        "1L as branch_id",
+        "bigint(null) as date_id",
     )
-    assert tuple(sketches.estimated_profile(sales).first()) == pytest.approx((300_000, 300_000, 40_000, 900, 1, 0), 0.05)
+    profile = sketches.estimated_profile(sales).first()
+    assert tuple(profile) == pytest.approx((300_000, 300_000, 40_000, 900, 1, 0), 0.05)
 
 
 def test_reach_counts_a_buyer_once_in_each_wider_group(spark, data_dir):
@@ -52,7 +59,8 @@ def test_reach_counts_a_buyer_once_in_each_wider_group(spark, data_dir):
 
     assert len(reach) == len(exact)
     for branch_id, month, sale_rows, buyers in exact:
-        grain = "_".join(name for name, value in (("branch", branch_id), ("month", month)) if value is not None) or "all"
+        keys = {"branch": branch_id, "month": month}
+        grain = "_".join(name for name, value in keys.items() if value is not None) or "all"
         estimate = pytest.approx(buyers, rel=0.05, abs=2)
         assert tuple(reach[branch_id, month]) == (grain, branch_id, month, sale_rows, estimate)
 
@@ -86,7 +94,8 @@ def linked_by_brute_force(customers, orders):
     for customer_id, _, _, email, phone, _ in (row for row in customers if row[0] is not None):
         contacts = {("email", (email or "").strip(" ").encode().lower()), ("phone", (phone or "").strip(" "))}
         own = {customer_id, *(contact for contact in contacts if contact[1])}
-        groups = [*(group for group in groups if not group & own), own.union(*(group for group in groups if group & own))]
+        joined = own.union(*(group for group in groups if group & own))
+        groups = [*(group for group in groups if not group & own), joined]
     for group in groups:
         ids = {member for member in group if isinstance(member, int)}
         amounts = [order[-1] for order in orders if order[1] in ids and order[-1] is not None]
@@ -140,10 +149,13 @@ def test_too_few_training_days_give_no_forecast(spark, offsets):
     assert [row.forecast_revenue for row in rows] == [None] * 28
 
 
-def test_segments_are_tight_and_do_not_depend_on_the_cluster(spark, data_dir):
+@pytest.mark.parametrize("min_cells", [10, 10**9], ids=["grid cells", "distinct points"])
+def test_segments_are_tight_and_do_not_depend_on_the_cluster(spark, data_dir, monkeypatch, min_cells):
+    monkeypatch.setattr(segments, "MIN_CELLS", min_cells)
     rows = analytics.customer_segments(spark, data_dir).collect()
-    features = """SELECT customer_id, max(max(sale_date)) OVER () - max(sale_date), count(*), coalesce(sum(total_amount), 0)
-                  FROM retail_sales WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY 1"""
+    features = """
+        SELECT customer_id, max(max(sale_date)) OVER () - max(sale_date), count(*), coalesce(sum(total_amount), 0)
+        FROM retail_sales WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY 1"""
     assert bag(row[:-1] for row in rows) == bag(sql_rows(data_dir, features))
 
     points = np.log1p(np.array([row[1:4] for row in rows], float).clip(0))
@@ -159,7 +171,9 @@ def test_segments_are_tight_and_do_not_depend_on_the_cluster(spark, data_dir):
     assert bag(analytics.customer_segments(spark, data_dir)) == bag(rows)
 
 
-@pytest.mark.parametrize("amounts", [[], ["2", "3"], ["2", "3", "4", "99999999"], ["1.01", "1.02", "1.03", "1.04", "9999999"]])
+@pytest.mark.parametrize(
+    "amounts", [[], ["2", "3"], ["2", "3", "4", "99999999"], ["1.01", "1.02", "1.03", "1.04", "9999999"]]
+)
 def test_few_distinct_points_use_as_many_segments_as_they_can(spark, warehouse, amounts):
     rows = [sale(1, amount, customer_id=number, sale_date=MONDAY) for number, amount in enumerate(["1"] * 50 + amounts)]
     assigned = segments.segment_customers(frame(spark, SALES, rows), warehouse).collect()

@@ -83,7 +83,12 @@ def test_the_stored_model_keeps_its_keys_and_tells_namesakes_apart(tables):
 
     cities = with_names(tables[dim.CITY.spec], dim.CITY.spec, tables).select("city_name", "state_name", "region_name")
     assert bag(cities) == bag(
-        [("Ford", "Upland", "East"), (None, "Upland", "East"), ("Ford", "Lowland", "Other"), ("Cove", "Island", "Other")]
+        [
+            ("Ford", "Upland", "East"),
+            (None, "Upland", "East"),
+            ("Ford", "Lowland", "Other"),
+            ("Cove", "Island", "Other"),
+        ]
     )
     assert {row.region_name for row in tables[dim.REGION.spec].collect()} == {"East", "West", "North", "Other"}
     assert tables[dim.MONTH.spec].count() == 2

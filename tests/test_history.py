@@ -5,11 +5,13 @@ from collections import defaultdict
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
 from itertools import count
+from pathlib import Path
 from shutil import copytree
 
 import pytest
 
 from tests.helpers import bag, frame, sale
+from tillhouse.catalog import read_table, superseded_folders
 from tillhouse.operators.history import VersionedTable
 from tillhouse.operators.summary import RevenueSummary
 from tillhouse.plans.incremental import STAGING_ORDER
@@ -51,7 +53,9 @@ def after_merge(held, changes):
         if key is not None and all(row.values[0] != key for row in held):
             held = [*held, Held(("merged", key), values, age)]
         elif key is not None:
-            held = [replace(row, values=values, age=age) if row.values[0] == key and row.age <= age else row for row in held]
+            held = [
+                replace(row, values=values, age=age) if row.values[0] == key and row.age <= age else row for row in held
+            ]
     return held
 
 
@@ -153,6 +157,14 @@ def test_clones_copy_no_rows_and_go_their_own_way(spark, sales):
     assert bag(second.read()) == bag([sale(2, "20")])
 
 
+def test_a_clone_replaces_no_table_but_an_earlier_clone(spark, sales, warehouse):
+    sales.replace(frame(spark, SALES, [sale(1, "1")]))
+    warehouse.replace("customers", spark.range(1))
+    for name in ("customers", "sales"):
+        with pytest.raises(ValueError, match="not a clone"):
+            sales.clone(name)
+
+
 def test_a_clone_in_a_copied_warehouse_reads_only_from_the_copy(spark, sales, tmp_path):
     sales.replace(frame(spark, SALES, [sale(1, "1")]))
     sales.clone("trial")
@@ -163,6 +175,26 @@ def test_a_clone_in_a_copied_warehouse_reads_only_from_the_copy(spark, sales, tm
     assert all("/backup/" in path for path in rows.inputFiles())
 
 
+def test_no_table_version_or_clone_needs_a_superseded_folder(spark, sales, warehouse, tmp_path):
+    sales.replace(frame(spark, SALES, [sale(1, "1")]))
+    for number in (2, 3):
+        warehouse.replace("plain", spark.range(number))
+        merge(sales, (number, 0, sale(number, "1")))
+        sales.compact()
+        sales.clone(f"trial_{number}")
+    superseded = [Path(folder.removeprefix("file:")) for folder in superseded_folders(warehouse)]
+    assert [folder.name for folder in superseded] == ["000000-1-replace", "000002-1-compact"]
+
+    def left_out(parent, names):
+        return [name for name in names if Path(parent, name) in superseded]
+
+    trimmed = Warehouse(spark, str(copytree(warehouse.path, tmp_path / "trimmed", ignore=left_out)))
+    for name in warehouse.table_names():
+        assert bag(read_table(trimmed, name)) == bag(read_table(warehouse, name)), name
+    for version in sales.versions():
+        assert bag(VersionedTable(trimmed, SALES).read(version)) == bag(sales.read(version)), version
+
+
 def test_only_a_table_with_history_is_found(spark, warehouse):
     warehouse.replace("plain", frame(spark, SALES, [sale(1, "1")]))
     assert VersionedTable.find(warehouse, "plain") is None
@@ -204,7 +236,8 @@ def test_an_unknown_version_is_an_error(spark, sales):
 
 
 def test_a_summary_tells_an_emptied_group_from_a_zero_or_null_total(spark, sales):
-    sales.replace(frame(spark, SALES, [sale(1, "5", branch_id=1), sale(2, "-5", branch_id=2), sale(3, "4", branch_id=3)]))
+    rows = [sale(1, "5", branch_id=1), sale(2, "-5", branch_id=2), sale(3, "4", branch_id=3)]
+    sales.replace(frame(spark, SALES, rows))
     summary = RevenueSummary(sales.warehouse.table("summary"), ["branch_id"])
     summary.follow(sales)
     version = merge(sales, (1, 0, sale(1, "5", branch_id=2)), (2, 0, sale(3, None, branch_id=3)))

@@ -179,9 +179,18 @@ def test_landed_files_are_listed(spark, tmp_path, printed):
     assert (name, feed, size, is_repeat) == ("spring.csv", "products", "6", "false")
 
 
+def test_a_ready_made_query_runs_by_name(spark, sample_dir, tmp_path):
+    cli.main(["query", "star.top_customers", sample_dir, "--output", str(tmp_path / "top")])
+    assert spark.read.parquet(str(tmp_path / "top")).count() == 10
+    with pytest.raises(SystemExit, match="choose from .*analytics.branch_forecast"):
+        cli.main(["query", "loads.land", sample_dir])
+
+
 def test_a_mistyped_path_stops_a_command_before_it_writes(warehouse, tmp_path):
     with pytest.raises(SystemExit, match="no landing folder"):
         cli.main(["star", str(tmp_path / "nowhere"), warehouse.path])
     with pytest.raises(SystemExit, match="no table with history"):
         cli.main(["merge", str(tmp_path / "inbox"), warehouse.path])
+    with pytest.raises(SystemExit, match="no table dim_branch"):
+        cli.main(["audit", warehouse.path])
     assert warehouse.table_names() == []

@@ -56,7 +56,11 @@ def test_every_line_is_a_header_blank_loaded_or_rejected(landing, warehouse):
 
     assert item_ids(warehouse) == [1, 2, 3, 5]
     assert bag(loader.rejects.read().drop("file_id", "feed")) == bag(
-        [(4, "field_count", None, "\t"), (5, "bad_value", "item_id", "item_id,label"), (3, "too_long", "label", "4,too long")]
+        [
+            (4, "field_count", None, "\t"),
+            (5, "bad_value", "item_id", "item_id,label"),
+            (3, "too_long", "label", "4,too long"),
+        ]
     )
     assert bag(loader.ledger.read().select("rows_parsed", "errors_seen")) == bag([(4, 2), (2, 1), (0, 0), (1, 0)])
 

@@ -94,6 +94,16 @@ def test_each_change_reaches_the_log_exactly_once(warehouse, inbox, monkeypatch)
     assert bag(logged) == bag([(1, 0), (2, 0), (4, 0), (3, 1)])
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, warehouse, inbox):
+    for number in (1, 2, 3):
+        deliver(inbox, {number: sale(number, "1")})
+    change_log.run(Inbox(spark, inbox.path, batch_bytes=1), warehouse)
+
+    logged = change_log.table(warehouse).read().collect()
+    assert sorted(change.staging_id for change in logged) == [1, 2, 3]
+    assert len({change.batch_no for change in logged}) == 3
+
+
 def test_screening_puts_each_sale_in_exactly_one_table(spark, warehouse, inbox, monkeypatch):
     dimensions = {spec: spark.sql("values (1L), (1L), (null)").toDF(spec.key) for spec in SALES.parents}
     deliver(inbox, {1: sale(1, "1"), 2: sale(None, "1"), 3: sale(3, "1", customer_id=None, branch_id=9)})

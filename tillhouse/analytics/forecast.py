@@ -34,7 +34,10 @@ def fit(sales: DataFrame, calendar: DataFrame) -> DataFrame:
         .agg(F.expr("sum(y) as y"), F.expr("sum(t * y) as ty"))
         .withColumn("weekday", F.expr("explode(sequence(0, 6))"))
         .groupBy("branch_id", "weekday")
-        .agg(*(F.expr(f"coalesce(sum({term}) filter (where sold_on = weekday), 0) as sum_{term}") for term in ("y", "ty")))
+        .agg(
+            F.expr("coalesce(sum(y) filter (where sold_on = weekday), 0) as sum_y"),
+            F.expr("coalesce(sum(ty) filter (where sold_on = weekday), 0) as sum_ty"),
+        )
     )
     branch = "over (partition by branch_id)"
     covariation = f"sum(double(n * sum_ty - sum_t * sum_y) / n) {branch}"

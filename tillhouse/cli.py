@@ -7,11 +7,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse import catalog
+from tillhouse import catalog, queries
 from tillhouse.jobs import food, incremental, mart, normalized, retail, star
 from tillhouse.jobs.loading import load_summary
 from tillhouse.operators.history import VersionedTable
 from tillhouse.plans import validation
+from tillhouse.plans.dimensions import FACT
 from tillhouse.plans.model import register_view
 from tillhouse.session import session_builder
 from tillhouse.sources.landing import LandingFolder
@@ -35,6 +36,8 @@ ARGUMENTS = {
     "warehouse": "path or URI of the folder that holds the tables",
     "condition": "a SQL condition, such as 'sale_id = 10'",
     "name": "the name of the new table",
+    "query": "a function of `tillhouse.queries`, such as analytics.branch_forecast",
+    "data_dir": "path or URI of the folder that holds the source tables as <name>.parquet",
     "statement": "a Spark SQL statement; 'show tables' lists what there is",
 }
 
@@ -77,20 +80,21 @@ def _parser() -> ArgumentParser:
     add("screen", _screen, "inbox", "warehouse")
     add("log-changes", _log_changes, "inbox", "warehouse")
     add("ingest-orders", _ingest_orders, "landing", "warehouse")
-
-    on_history = {
-        "merge": add("merge", _merge, "inbox", "warehouse"),
-        "versions": add("versions", _versions, "warehouse"),
-        "delete": add("delete", _delete, "warehouse", "condition"),
-        "restore": add("restore", _restore, "warehouse", "condition"),
-        "clone": add("clone", _clone, "warehouse", "name"),
-    }
-    for command in on_history.values():
+    merge = add("merge", _merge, "inbox", "warehouse")
+
+    versions = add("versions", _versions, "warehouse")
+    delete = add("delete", _delete, "warehouse", "condition")
+    restore = add("restore", _restore, "warehouse", "condition")
+    restore.add_argument("--before", type=int, required=True, help="the version that the delete made")
+    clone = add("clone", _clone, "warehouse", "name")
+    for command in (merge, versions, delete, restore, clone):
         command.add_argument("--table", default=SALES.name, help="a table with history, by default %(default)s")
-    on_history["restore"].add_argument("--before", type=int, required=True, help="the version that the delete made")
 
     add("files", _files, "landing")
     add("audit", _audit, "warehouse")
+    add("superseded", _superseded, "warehouse")
+    query = add("query", _query, "query", "data_dir")
+    query.add_argument("--output", help="write all rows as Parquet to this new folder instead of printing some")
     sql = add("sql", _sql, "warehouse", "statement")
     sql.add_argument("--at", type=datetime.fromisoformat, help="read the tables with history as of this time, in UTC")
     with_views = [name for name, job in JOBS.items() if job.VIEWS]
@@ -163,8 +167,28 @@ def _files(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _audit(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Audit the keys of a warehouse built by `normalized`."""
-    model = normalized.open_model(Warehouse(spark, arguments.warehouse))
-    return validation.normalized_audit(model).orderBy("violations", ascending=False)
+    warehouse = Warehouse(spark, arguments.warehouse)
+    if missing := {spec.name for spec in FACT.lineage} - set(warehouse.table_names()):
+        raise SystemExit(f"{arguments.warehouse} has no table {', '.join(sorted(missing))}")
+    return validation.normalized_audit(normalized.open_model(warehouse)).orderBy("violations", ascending=False)
+
+
+def _superseded(spark: SparkSession, arguments: Namespace) -> None:
+    """List the folders of a warehouse that are no longer needed. Removing them is left to you."""
+    for folder in catalog.superseded_folders(Warehouse(spark, arguments.warehouse)):
+        print(folder)
+
+
+def _query(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
+    """Run one of the ready-made reports, checks or models on a folder of Parquet extracts."""
+    available = queries.by_name()
+    if arguments.query not in available:
+        raise SystemExit(f"there is no query {arguments.query}; choose from {', '.join(available)}")
+    rows = available[arguments.query](spark, arguments.data_dir)
+    if arguments.output is None:
+        return rows
+    rows.write.parquet(arguments.output)
+    return None
 
 
 def _sql(spark: SparkSession, arguments: Namespace) -> DataFrame:

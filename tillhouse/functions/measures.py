@@ -30,6 +30,7 @@ def revenue(name: str) -> Column:
 
 
 def units(name: str) -> Column:
+    """The number of items sold, less those returned."""
     return F.expr(f"sum(quantity) as `{name}`")
 
 

@@ -18,6 +18,7 @@ SHAPES = {
 
 
 def text_literal(text: str) -> str:
+    """Any text as a SQL string constant."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 

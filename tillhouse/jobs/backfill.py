@@ -19,9 +19,11 @@ def days_with_changes(staged: DataFrame) -> list[date]:
 
 def merge_by_day(sales: VersionedTable, staged: DataFrame) -> None:
     """Make one version of the sales per load day. A day without pending changes costs no work and makes none."""
+    loaded_at = F.col("loaded_at")
     for day in days_with_changes(staged):
-        loaded_at = F.col("loaded_at")
-        sales.merge(staged.where((loaded_at >= instant(day)) & (loaded_at < instant(day + timedelta(1)))), *STAGING_ORDER)
+        # A range of times, unlike a date computed from them, lets the scan skip the files of other days.
+        on_day = (loaded_at >= instant(day)) & (loaded_at < instant(day + timedelta(days=1)))
+        sales.merge(staged.where(on_day), *STAGING_ORDER)
 
 
 def run(sales: VersionedTable, staged: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ class Load:
     repeats: bool = False
 
     def loader(self, warehouse: Warehouse, layouts: Layouts = FEEDS) -> Loader:
+        """The loader of this table in a warehouse."""
         return Loader(warehouse, self.table, self.feed, layouts[self.feed], self.on_error, self.repeats)
 
 

@@ -39,6 +39,7 @@ class Level:
 
     @property
     def spec(self) -> TableSpec:
+        """The definition of the level's table: id, parent id and name."""
         parents = (self.parent.spec,) if self.parent else ()
         fields = (Field(self.key), *(Field(parent.key) for parent in parents), self.label)
         return TableSpec(f"dim_{self.noun}", fields, parents, unique=() if self.qualifier else (self.label.name,))

@@ -134,8 +134,13 @@ class VersionedTable:
         return len(from_last(self._batches(), REPLACE, COMPACT)[1:])
 
     def clone(self, name: str) -> Self:
-        """Create or replace a table with the same rows and past, without copying them. Later writes stay apart."""
+        """Make a table with the same rows and past, without copying them. Later writes stay apart.
+
+        The name may be that of an earlier clone, which is replaced, but not that of any other table.
+        """
         clone = type(self)(self.warehouse, self.spec.named(name))
+        if any(first.kind != CLONE for first in clone._table.batches()[:1]):
+            raise ValueError(f"table {name} exists and is not a clone")
         origin = literal_rows(self.warehouse.spark, _CLONE_ORIGIN, [(self.spec.name, self.version)])
         clone._table.write(origin, CLONE, max(self.version, clone.version) + 1)
         return clone

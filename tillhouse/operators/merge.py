@@ -1,4 +1,12 @@
-"""Merge changes into a table whose key may repeat or be null."""
+"""Merge changes into a table whose key may repeat or be null.
+
+A merge is one join on the key. In the joined row, each side's columns carry its name as a prefix, and a column of just
+that name is null if the side has no row:
+
+    stored     a row of the target
+    incoming   the newest change for its key
+    earlier    the newest change that was merged before, where those are kept apart from the target
+"""
 
 from collections.abc import Sequence
 
@@ -25,19 +33,18 @@ def upsert(
     Nothing is deleted, and an update leaves the `preserve` columns alone. If the target has the `order_by` columns
     too, a change never replaces a newer row.
     """
-    source = _newest_as("new", changes, key, order_by)
-    pairs = _paired(target, source, changes, key, "full")
-    applies = "new is not null"
+    pairs = _join_target(target, _newest_as("incoming", changes, key, order_by), changes.select(key), "full")
+    applies = "incoming is not null"
     if set(order_by) <= set(target.columns):
-        applies += f" and {_age('new', order_by)} >= {_age('old', order_by)}"
+        applies += f" and {_not_older('incoming', 'stored', order_by)}"
 
     def merged(column: str) -> str:
-        takes_new = "old is null" if column in preserve else "_applies"
-        return f"if({takes_new}, `new_{column}`, `old_{column}`) as `{column}`"
+        takes_change = "stored is null" if column in preserve else "_applies"
+        return f"if({takes_change}, `incoming_{column}`, `stored_{column}`) as `{column}`"
 
     return pairs.withColumn("_applies", F.expr(applies)).selectExpr(
         *(f"`{key}`" if column == key else merged(column) for column in target.columns),
-        "case when old is null then 'inserted' when _applies then 'updated' else 'kept' end as merge_action",
+        "case when stored is null then 'inserted' when _applies then 'updated' else 'kept' end as merge_action",
     )
 
 
@@ -48,29 +55,37 @@ def upsert_effects(
 
     Returns the rows that leave, with SIGN -1, and those that enter, with SIGN 1. The inputs have the same columns.
     """
-    earlier = _newest_as("mid", applied, key, order_by)
-    source = _newest_as("new", changes, key, order_by).join(earlier, key, "left")
-    old, mid, new = (_age(side, order_by) for side in ("old", "mid", "new"))
-    pairs = _paired(target, source, changes, key, "right").where(f"{new} >= {old} and {new} >= {mid}")
-    signed = pairs.selectExpr(
-        "*",
-        f"mid is not null and {mid} >= {old} as _was_updated",
-        f"explode(if(old is null and mid is null, array(1), array(-1, 1))) as {SIGN}",
+    earlier = _newest_as("earlier", applied, key, order_by)
+    source = _newest_as("incoming", changes, key, order_by).join(earlier, key, "left")
+    takes_effect = " and ".join(_not_older("incoming", side, order_by) for side in ("stored", "earlier"))
+    signed = (
+        _join_target(target, source, changes.select(key), "right")
+        .where(takes_effect)
+        .selectExpr(
+            "*",
+            f"earlier is not null and {_not_older('earlier', 'stored', order_by)} as _was_updated",
+            # An insert is only a row that enters. An update is also one that leaves.
+            f"explode(if(stored is null and earlier is null, array(1), array(-1, 1))) as {SIGN}",
+        )
     )
 
     def value(column: str) -> str:
-        return f"if({SIGN} = 1, `new_{column}`, if(_was_updated, `mid_{column}`, `old_{column}`)) as `{column}`"
+        leaving = f"if(_was_updated, `earlier_{column}`, `stored_{column}`)"
+        return f"if({SIGN} = 1, `incoming_{column}`, {leaving}) as `{column}`"
 
     return signed.selectExpr(*(f"`{key}`" if column == key else value(column) for column in target.columns), SIGN)
 
 
 def upsert_counts(target: DataFrame, changes: DataFrame, key: str, step: str) -> DataFrame:
     """Per `step` of successive merges into the target: inserted_rows, and updated_rows counting every copy of a key."""
+    keyed = changes.where(f"`{key}` is not null").select(key, step)
+    if is_small(keyed):
+        target = target.join(keyed, key, "left_semi")
     copies = target.groupBy(key).agg(F.expr("count(*) as _copies"))
-    touched = changes.where(F.col(key).isNotNull()).select(key, step).distinct()
     inserts = f"_copies is null and `{step}` = min(`{step}`) over (partition by `{key}`)"
     return (
-        touched.join(copies, key, "left")
+        keyed.distinct()
+        .join(copies, key, "left")
         .withColumn("_inserts", F.expr(inserts))
         .groupBy(step)
         .agg(
@@ -80,29 +95,35 @@ def upsert_counts(target: DataFrame, changes: DataFrame, key: str, step: str) ->
     )
 
 
-def _paired(target: DataFrame, source: DataFrame, changes: DataFrame, key: str, how: str) -> DataFrame:
-    """The right or full join of the target with the source, which has the keys of the changes.
+def _join_target(target: DataFrame, source: DataFrame, changed_keys: DataFrame, how: str) -> DataFrame:
+    """The right or full join of the target with the source, which has one row for each of the changed keys.
 
     Such a join shuffles both sides. So if the changed keys are few enough to broadcast, only the target rows that
     they touch go through it.
     """
-    old, keys = _side("old", target, key), changes.select(key)
-    if not is_small(keys) or is_small(old):
-        return salted_join(old, source, key, how)
-    pairs = salted_join(old.join(keys, key, "left_semi"), source, key, "right", probe=old)
-    return pairs.unionByName(old.join(keys, key, "left_anti"), allowMissingColumns=True) if how == "full" else pairs
+    (key,) = changed_keys.columns
+    stored = _prefixed("stored", target, key)
+    if not is_small(changed_keys) or is_small(stored):
+        return salted_join(stored, source, key, how)
+    pairs = salted_join(stored.join(changed_keys, key, "left_semi"), source, key, "right", probe=stored)
+    if how == "right":
+        return pairs
+    return pairs.unionByName(stored.join(changed_keys, key, "left_anti"), allowMissingColumns=True)
 
 
-def _side(side: str, rows: DataFrame, key: str) -> DataFrame:
-    """Prefix all columns but the key, and add a marker that is null where an outer join finds no row on this side."""
-    prefixed = (f"`{column}` as `{side}_{column}`" for column in rows.columns if column != key)
-    return rows.selectExpr(f"`{key}`", f"true as {side}", *prefixed)
+def _prefixed(side: str, rows: DataFrame, key: str) -> DataFrame:
+    values = (f"`{column}` as `{side}_{column}`" for column in rows.columns if column != key)
+    return rows.selectExpr(f"`{key}`", f"true as {side}", *values)
 
 
 def _newest_as(side: str, changes: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    return _side(side, newest(changes.where(f"`{key}` is not null"), [key], order_by), key)
+    return _prefixed(side, newest(changes.where(f"`{key}` is not null"), [key], order_by), key)
+
+
+def _not_older(side: str, other: str, order_by: Sequence[str]) -> str:
+    """Whether one side is at least as new as the other. Nulls compare as oldest, so a missing row loses to any."""
 
+    def age(prefix: str) -> str:
+        return "struct(" + ", ".join(f"`{prefix}_{column}` as `{column}`" for column in order_by) + ")"
 
-def _age(side: str, order_by: Sequence[str]) -> str:
-    """A side's order columns as a struct. Nulls compare as oldest, so a missing row loses to any change."""
-    return "struct(" + ", ".join(f"`{side}_{column}` as `{column}`" for column in order_by) + ")"
+    return f"{age(side)} >= {age(other)}"

@@ -33,13 +33,19 @@ def with_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     parts = ", ".join(f"{expression} as part{position}" for position, expression in enumerate(order))
     keyed = rows.selectExpr("*", f"struct({parts}) as {SORT_KEY}", "0 as _passed")
-    bounds, count = _draw_bounds(keyed.select(SORT_KEY))
+    bounds = _draw_bounds(keyed.select(SORT_KEY))
     key, passed = F.col(SORT_KEY), F.col("_passed")
-    # A binary search for the number of bounds at or below the key, unrolled so that it stays in generated code.
-    for step in (2**bit for bit in reversed(range(count.bit_length()))):
-        reached = F.get(bounds, F.expr(f"_passed + {step - 1}")) <= key
+    array_type = ArrayType(keyed.schema[SORT_KEY].dataType)
+
+    def pick(choices: Sequence[str], index: str) -> Column:
+        return F.get(F.from_json(F.lit(f"[{','.join(choices)}]"), array_type, _MICROSECONDS), F.expr(index))
+
+    # A binary search for the number of bounds at or below the key, unrolled so that it stays in generated code. Each
+    # step carries only the bounds that it can reach, which keeps the tasks small.
+    for step in (2**bit for bit in reversed(range(len(bounds).bit_length()))):
+        reached = pick(bounds[step - 1 :: 2 * step], f"int(_passed div {2 * step})") <= key
         keyed = keyed.withColumn("_passed", passed + F.when(reached, step).otherwise(0))
-    on_bound = F.get(bounds, passed - 1).eqNullSafe(key).cast("int")
+    on_bound = pick(bounds, "_passed - 1").eqNullSafe(key).cast("int")
     ranged = keyed.withColumn(RANGE, 2 * passed - on_bound).drop("_passed")
     return ranged.withColumn(SLICE, F.expr(f"if({RANGE} % 2 = 1, spark_partition_id(), 0)"))
 
@@ -54,14 +60,12 @@ def earlier_ranges() -> WindowSpec:
     return Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _draw_bounds(keys: DataFrame) -> tuple[Column, int]:
-    """A literal array of evenly spaced sort keys, and its length."""
-    array_type = ArrayType(keys.schema[SORT_KEY].dataType)
+def _draw_bounds(keys: DataFrame) -> list[str]:
+    """At most MAX_BOUNDS evenly spaced sort keys in order. They are JSON, which can hold any date that Spark can."""
     total = keys.count()
     useful = BOUNDS_PER_PARTITION * shuffle_partitions(keys.sparkSession)
     draws = SAMPLES_PER_BOUND * min(MAX_BOUNDS, useful, 2 + total // MIN_ROWS_PER_BOUND)
     sample = keys.sample(draws / max(total, draws), seed=0)
     spaced = f"filter(sort_array(collect_list({SORT_KEY})), (drawn, place) -> place % {SAMPLES_PER_BOUND} = 0)"
-    bounds = sample.agg(F.expr(f"slice({spaced}, 1, {MAX_BOUNDS}) as bounds"))
-    ((text, count),) = bounds.select(F.to_json("bounds", _MICROSECONDS), F.size("bounds")).collect()
-    return F.from_json(F.lit(text), array_type, _MICROSECONDS), count
+    bounds = sample.selectExpr(f"explode(slice({spaced}, 1, {MAX_BOUNDS})) as bound")
+    return [bound for (bound,) in bounds.select(F.to_json("bound", _MICROSECONDS)).collect()]

@@ -27,9 +27,11 @@ class RevenueSummary:
         return self.version != NO_BATCH
 
     def read(self) -> DataFrame:
+        """The stored groups."""
         return self.table.read().drop("amount_count")
 
     def summarize(self, rows: DataFrame) -> DataFrame:
+        """The summary of some rows, without storing it."""
         return _settled(self._net(rows.withColumn(SIGN, F.lit(1))))
 
     def build(self, rows: DataFrame, version: int) -> None:

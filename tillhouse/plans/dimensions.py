@@ -46,6 +46,7 @@ class Dimension:
 
     @property
     def spec(self) -> TableSpec:
+        """The definition of the dimension's table."""
         fields = (*self.source.fields, Field(self.level.key))
         return TableSpec(f"dim_{self.noun}", fields, (self.level.spec,)).select(*self.columns)
 

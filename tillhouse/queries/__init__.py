@@ -3,3 +3,28 @@
 Tables that a query stores go to a temporary warehouse on shared storage. Beside most queries stands a constant ending
 in `_SQL` that states the same result in plain DuckDB SQL; the tests hold the two against each other.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction, signature
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """All queries under `<module>.<function>`, such as `star.top_customers`."""
+    found = {}
+    for module_name in (module.name for module in iter_modules(__path__)):
+        module = import_module(f"{__name__}.{module_name}")
+        for name, function in getmembers(module, isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_") and _is_query(function):
+                found[f"{module_name}.{name}"] = function
+    return found
+
+
+def _is_query(function: Callable) -> bool:
+    shape = signature(function)
+    return list(shape.parameters)[:2] == ["spark", "data_dir"] and shape.return_annotation is DataFrame

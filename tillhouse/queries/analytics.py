@@ -9,35 +9,57 @@ from tillhouse.sources.tables import Warehouse
 
 
 def estimated_fact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cheap estimates of the distinct values of each key of the sales, for routine checks after a load."""
+    """Cheap estimates of the distinct values of each key of the sales, for routine checks after a load.
+
+    One scan that shuffles only small sketches, at the price of an error of about one percent.
+    """
     return sketches.estimated_profile(SourceTables(spark, data_dir)[RETAIL_SALES])
 
 
 def customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of the buyers per branch and month, and estimate distinct buyers at four grains from it."""
+    """Store a sketch of the buyers per branch and month, and estimate distinct buyers at four grains from it.
+
+    Distinct counts can't be added up, but sketches can be merged, so branches, months and the whole business are
+    answered without reading the sales again. sale_rows is exact.
+    """
     buyers = sketches.buyer_sketches(SourceTables(spark, data_dir)[RETAIL_SALES])
     return sketches.customer_reach(Warehouse.temporary(spark).replace("buyer_sketches", buyers))
 
 
 def amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of sale amounts per product category."""
+    """The estimated median, 90th and 99th percentile of sale amounts per product category.
+
+    A few large sales pull an average far from the typical one. Each estimate is an amount that occurs in the category.
+    """
     sources = SourceTables(spark, data_dir)
     return sketches.amount_quantiles(sources[RETAIL_SALES], sources[PRODUCTS])
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each food account with the group of accounts that shared contacts tie it to, and that group's spend."""
+    """Each food account with the group of accounts that shared contacts tie it to, and that group's spend.
+
+    One household often has several accounts, which hides what it spends. Accounts are linked by an email or a phone,
+    directly or through a chain of others.
+    """
     sources = SourceTables(spark, data_dir)
     return linking.linked_accounts(sources[FOOD_CUSTOMERS], sources[FOOD_ORDERS])
 
 
 def branch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and store each branch's trend and weekday pattern, and forecast the four weeks after the calendar ends."""
+    """Fit and store each branch's trend and weekday pattern, and forecast the four weeks after the calendar ends.
+
+    A baseline for planning, and for noticing a branch that falls behind. A calendar day without sales counts as no
+    revenue.
+    """
     sources = SourceTables(spark, data_dir)
     models = forecast.fit(sources[RETAIL_SALES], sources[CALENDAR])
     return forecast.forecast(Warehouse.temporary(spark).replace("branch_models", models))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer with one of five segments learned from recency, purchase frequency and spend."""
+    """Each customer with one of five segments learned from recency, purchase frequency and spend.
+
+    Segments tell regulars from lapsed and one-off buyers. They are numbered from 0 by rising spend, and the scaling and
+    the centres are stored, so that later customers can be placed.
+    """
     return segments.segment_customers(SourceTables(spark, data_dir)[RETAIL_SALES], Warehouse.temporary(spark))

@@ -37,7 +37,11 @@ PENDING_CHANGES_SQL = f"SELECT * FROM sales_staging WHERE loaded_at::DATE = {_LA
 
 
 def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage and consume all but the last day's changes, stage those too, and show what is pending."""
+    """Stage and consume all but the last day's changes, stage those too, and show what is pending.
+
+    This is the look at the backlog before a merge. It leaves the consumer's position where it is, and shows every
+    change, also superseded ones and those without a sale id.
+    """
     staged = SourceTables(spark, data_dir)[SALES_STAGING]
     on_last_day = F.to_date("loaded_at") == staged.agg(F.expr("date(max(loaded_at))")).first()[0]
     warehouse = Warehouse.temporary(spark)
@@ -53,7 +57,11 @@ MERGE_STAGED_SALES_SQL = f"SELECT * EXCLUDE (loaded_at) FROM {merged()}"
 
 
 def merge_staged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the sales with the staged changes merged in, and those without a sale id as rejects."""
+    """Store the sales with the staged changes merged in, and those without a sale id as rejects.
+
+    The newest staged row of a sale overwrites all its values, nulls included, or is inserted. merge_action says whether
+    each row was 'updated', 'inserted' or 'kept'.
+    """
     sources = SourceTables(spark, data_dir)
     staged = sources[SALES_STAGING]
     warehouse = Warehouse.temporary(spark)
@@ -89,7 +97,11 @@ FROM runs WINDOW so_far AS (ORDER BY load_day)"""
 
 
 def merge_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged changes day by day, and return each day's counts."""
+    """Merge the staged changes day by day, and return each day's counts.
+
+    The log lets an operator account for every staged row and for the growth of the table. A day on which nothing was
+    staged is 'skipped' and makes no version.
+    """
     sources = SourceTables(spark, data_dir)
     return backfill.run(stored_sales(sources), sources[SALES_STAGING])
 
@@ -98,7 +110,10 @@ DELETE_RETURNS_AND_VOIDS_SQL = f"SELECT {SALE_COLUMNS} FROM retail_sales WHERE q
 
 
 def delete_returns_and_voids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales after returns and voids have been deleted as a new version."""
+    """The sales after returns and voids have been deleted as a new version.
+
+    Each row is judged alone, and one with an unknown quantity stays. The version before still has them all.
+    """
     sales = stored_sales(SourceTables(spark, data_dir))
     sales.delete(RETURNS_AND_VOIDS)
     return sales.read()
@@ -112,7 +127,11 @@ ON day = loaded_at::DATE"""
 
 
 def sales_before_last_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged changes day by day, then read the table as it stood just before the last version."""
+    """Merge the staged changes day by day, then read the table as it stood just before the last version.
+
+    That is the state to compare with when a merge is under suspicion. row_version is the version that last wrote the
+    row, and 0 for one that no merge has touched.
+    """
     sources = SourceTables(spark, data_dir)
     sales = stored_sales(sources)
     backfill.merge_by_day(sales, sources[SALES_STAGING])
@@ -126,7 +145,10 @@ UNION ALL SELECT {SALE_COLUMNS}, 'entered' FROM {merged()} WHERE loaded_at::DATE
 
 
 def changes_of_last_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge day by day, then list the rows that left and entered in the last version, for copies kept elsewhere."""
+    """Merge day by day, then list the rows that left and entered in the last version, for copies kept elsewhere.
+
+    An update is a row that 'left' and one that 'entered', so applying both to the version before gives the current one.
+    """
     sources = SourceTables(spark, data_dir)
     sales = stored_sales(sources)
     backfill.merge_by_day(sales, sources[SALES_STAGING])
@@ -140,7 +162,11 @@ FROM {merged(staged=f"(SELECT * FROM sales_staging WHERE loaded_at <= TIMESTAMP
 
 
 def sales_at_saved_moment(spark: SparkSession, data_dir: str, moment: datetime = SAVED_MOMENT) -> DataFrame:
-    """Merge all staged changes, then read the table as it stood at a moment in between."""
+    """Merge all staged changes, then read the table as it stood at a moment in between.
+
+    This reproduces what a report would have seen then. A change counts from its loaded_at, which is returned as
+    changed_at and is null for rows that were still untouched.
+    """
     sources = SourceTables(spark, data_dir)
     sales = stored_sales(sources)
     sales.merge(sources[SALES_STAGING], *incremental.STAGING_ORDER)
@@ -152,7 +178,11 @@ SELECT {SALE_COLUMNS}, (quantity < 0) IS TRUE AS restored FROM retail_sales WHER
 
 
 def restore_deleted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete returns and voids, then bring back the returns from the state before the delete."""
+    """Delete returns and voids, then bring back the returns from the state before the delete.
+
+    This undoes part of a delete that went too far. Every deleted copy comes back exactly once, marked as restored, and
+    the voids stay deleted.
+    """
     sales = stored_sales(SourceTables(spark, data_dir))
     deletion = sales.delete(RETURNS_AND_VOIDS)
     expect_rows(sales, RETURNS_AND_VOIDS, 0)
@@ -167,7 +197,11 @@ UNION ALL SELECT 'clone', {", ".join(f"'{value}'::{field.type}" for value, field
 
 
 def clone_and_diverge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clone the sales, add the test sale to the clone, delete from the source, and return the rows of both."""
+    """Clone the sales, add the test sale to the clone, delete from the source, and return the rows of both.
+
+    A clone is for trying things out on real data. table_name tells the two apart, and shows that neither write has
+    reached the other table.
+    """
     source = stored_sales(SourceTables(spark, data_dir))
     clone = source.clone("sales_test")
     clone.insert(literal_rows(spark, SALES, [TEST_SALE]))
@@ -187,7 +221,11 @@ SELECT *, valid_to IS NULL AS is_current FROM (
 
 
 def sale_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the audit trail: every version of each sale, and when it was valid."""
+    """Store and return the audit trail: every version of each sale, and when it was valid.
+
+    It answers what a sale looked like before each correction. valid_from is null for the original rows, and valid_to
+    for the current ones.
+    """
     sources = SourceTables(spark, data_dir)
     sales = stored_sales(sources)
     sales.merge(sources[SALES_STAGING], *incremental.STAGING_ORDER)
@@ -211,7 +249,10 @@ FROM retail_branches JOIN ({BRANCH_REVENUE_SUMMARY_SQL}) USING (branch_id) ORDER
 
 
 def branch_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the branch report from the stored summary."""
+    """Serve the branch report from the stored summary.
+
+    Reading it costs one row per branch instead of a pass over the sales. Greatest revenue comes first.
+    """
     return incremental.branch_report(branch_revenue_summary(spark, data_dir), SourceTables(spark, data_dir)[BRANCHES])
 
 
@@ -221,7 +262,11 @@ FROM {merged()} WHERE quantity > 0 OR quantity IS NULL GROUP BY ALL"""
 
 
 def refreshed_branch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the branch summary, and keep it current through a merge and then a delete of returns and voids."""
+    """Build the branch summary, and keep it current through a merge and then a delete of returns and voids.
+
+    Each refresh applies only the rows that left and entered, and the result equals a summary built afresh. A branch
+    that loses its last sale disappears.
+    """
     sources = SourceTables(spark, data_dir)
     sales = stored_sales(sources)
     summary = branch_summary(sales.warehouse)

@@ -12,6 +12,7 @@ from tillhouse.sources.tables import Warehouse
 
 
 def normalized_tables(spark: SparkSession, data_dir: str) -> dim.NormalizedTables:
+    """The normalized model of a folder of extracts, to be stored in a new warehouse as it is needed."""
     return dim.NormalizedTables(SourceTables(spark, data_dir), Warehouse.temporary(spark))
 
 
@@ -49,7 +50,11 @@ STATES_SQL = f"SELECT state AS state_name, coalesce(min(region), 'Other') AS reg
 
 
 def states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The states of branches and customers, each with its one region."""
+    """The states of branches and customers, each with its one region.
+
+    A state under two regions would count its sales twice, so it goes under the smallest of those that its branches
+    name, or else under the default region.
+    """
     named = _stored_with_names(spark, data_dir, dim.STATE.spec)
     return named.select("state_id", "state_name", "region_id", "region_name")
 
@@ -58,7 +63,10 @@ CITIES_SQL = f"SELECT DISTINCT city AS city_name, state AS state_name FROM {_PLA
 
 
 def cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cities of branches and customers, each with its state."""
+    """The cities of branches and customers, each with its state.
+
+    One city name in two states makes two members.
+    """
     named = _stored_with_names(spark, data_dir, dim.CITY.spec)
     return named.select("city_id", "city_name", "state_id", "state_name")
 
@@ -112,7 +120,10 @@ CUSTOMERS_SQL = f"SELECT customer_id, customer_name, membership, city_name, stat
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dimension, with the city and state that each city_id leads to."""
+    """The customer dimension, with the city and state that each city_id leads to.
+
+    Customers without a city or a state drop out. Repeats stay, and a shared city name multiplies nobody.
+    """
     named = _stored_with_names(spark, data_dir, dim.CUSTOMER.spec)
     return named.select(*dim.CUSTOMER.columns, "city_name", "state_name")
 
@@ -121,7 +132,10 @@ PRODUCTS_SQL = f"SELECT product_id, product_name, price, brand_name, category_na
 
 
 def products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product dimension, with the brand and category that each brand_id leads to."""
+    """The product dimension, with the brand and category that each brand_id leads to.
+
+    Products without a brand or a category drop out. Repeats stay, and a brand in several categories multiplies none.
+    """
     named = _stored_with_names(spark, data_dir, dim.PRODUCT.spec)
     return named.select(*dim.PRODUCT.columns, "brand_name", "category_name")
 
@@ -130,7 +144,11 @@ BRANCHES_SQL = f"SELECT * FROM {KEPT_BRANCHES}"
 
 
 def branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The branch dimension, with the city, state and region that each city_id leads to."""
+    """The branch dimension, with the city, state and region that each city_id leads to.
+
+    Branches without a city or a state drop out. The region is that of the state, which may differ from the one that the
+    branch names.
+    """
     named = _stored_with_names(spark, data_dir, dim.BRANCH.spec)
     return named.select(*dim.BRANCH.columns, "city_name", "state_name", "region_name")
 
@@ -169,7 +187,11 @@ FROM {_PLACES} WHERE state IS NOT NULL AND city IS NOT NULL GROUP BY ALL"""
 
 
 def stable_city_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key the cities of the branches and, in a second load, those of the customers. previous_id is the earlier id."""
+    """Key the cities of the branches and, in a second load, those of the customers. previous_id is the earlier id.
+
+    Other tables hold these ids, so a later load may add members but never renumber one. first_load says which load
+    brought the city.
+    """
     sources = SourceTables(spark, data_dir)
     keys = Warehouse.temporary(spark).table("city_keys", "city_id bigint, state string, city string, first_load bigint")
     add_members(keys, sources[BRANCHES].select("state", "city").dropna(), "city_id")
@@ -198,7 +220,11 @@ FROM ({SALES_CALENDAR_SQL}) ANTI JOIN retail_calendar USING (calendar_date)"""
 
 
 def extend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the days that the date dimension lacks for the span of the sales, and return them."""
+    """Append the days that the date dimension lacks for the span of the sales, and return them.
+
+    That gives late and stray sales a day to refer to. Existing days keep their ids, and the new ones are numbered on
+    from the greatest, in date order.
+    """
     sources = SourceTables(spark, data_dir)
     calendar = Warehouse.temporary(spark).table("dim_date")
     original = calendar.replace(sources[CALENDAR])

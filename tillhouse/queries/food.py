@@ -11,6 +11,7 @@ from tillhouse.sources.schemas import FOOD_ORDERS
 
 
 def open_food(spark: SparkSession, data_dir: str) -> Model:
+    """The food orders of a folder of extracts, with their customers and menu items."""
     tables = SourceTables(spark, data_dir)
     return Model(Fact(tables[FOOD_ORDERS], "order_id"), tables)
 

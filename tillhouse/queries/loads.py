@@ -30,7 +30,11 @@ FROM {FILES} LEFT JOIN landing_lines USING (file_id) GROUP BY ALL"""
 
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landed file with its size, and whether its name has been seen before."""
+    """Each landed file with its size, and whether its name has been seen before.
+
+    Shows what is waiting before any load runs. Files of every feed are listed, also empty ones and those of unknown
+    feeds. is_repeat marks the files that an ordinary load would ignore.
+    """
     return land(spark, data_dir).inventory().drop("parts")
 
 
@@ -39,7 +43,11 @@ SELECT file_id, * EXCLUDE (file_id, line_no, loaded_at) FROM {loaded("food_order
 
 
 def scan_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good records of all food order files, typed by position."""
+    """The good records of all food order files, typed by position.
+
+    A look into the files without storing a table, so repeated file names are read too. Each row has its file_id. A bad
+    record gives no row, whichever columns are selected afterwards.
+    """
     return land(spark, data_dir, "food_orders").scan("food_orders", FEEDS["food_orders"])
 
 
@@ -48,7 +56,11 @@ SELECT file_id, * EXCLUDE (file_id, line_no, loaded_at) FROM {loaded("food_custo
 
 
 def scan_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good records of all food customer files, whose text has quotes, commas and several spellings of null."""
+    """The good records of all food customer files, whose text has quotes, commas and several spellings of null.
+
+    Addresses and names must come through unharmed: enclosing quotes go, and case, outer spaces and leading zeros stay.
+    Each row has its file_id.
+    """
     return land(spark, data_dir, "food_customers").scan("food_customers", FEEDS["food_customers"])
 
 
@@ -82,7 +94,11 @@ USING (file_id) WHERE feed = 'fact_sales'"""
 
 
 def load_whole_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each sales fact file all or nothing, and return what became of it."""
+    """Load each sales fact file all or nothing, and return what became of it.
+
+    A partly loaded file could not be sent again without counting some sales twice. So one bad record makes its file
+    'refused', and the other files still load. rows_loaded is counted in the stored table.
+    """
     loader = Loader(Warehouse.temporary(spark), "fact_sales", "fact_sales", FACT_SALES, OnError.REFUSE_FILE)
     loader.load(land(spark, data_dir, loader.feed), force=True)
     outcomes = loader.ledger.read().select("file_id", "file_name", "status", "rows_parsed", "errors_seen")
@@ -96,7 +112,11 @@ FROM {FILES} LEFT JOIN {loaded("fact_sales")} USING (file_id) WHERE feed = 'fact
 
 
 def load_each_file_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the sales fact load after each day of arrivals and once more, and return what became of each file."""
+    """Run the sales fact load after each day of arrivals and once more, and return what became of each file.
+
+    The load can be scheduled as often as one likes, because its ledger remembers the file names. Only the first file of
+    a name is 'loaded'; later ones are 'skipped'. Rows and amounts are counted in the stored table.
+    """
     loader = Loader(Warehouse.temporary(spark), "fact_sales", "fact_sales", FACT_SALES)
     landing = LandingFolder(spark, Scratch(spark).path, UPLOAD_FORMAT)
     for _ in Uploads.read(spark, data_dir).of_feeds(loader.feed).deliver_by_day(landing):
@@ -113,7 +133,11 @@ FROM ({loaded("new_sales")} UNION ALL {loaded("new_sales", force=True)}) GROUP B
 
 
 def force_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the new sales, force all their files in again, and return each distinct row with its number of copies."""
+    """Load the new sales, force all their files in again, and return each distinct row with its number of copies.
+
+    A forced load ignores the ledger and only appends, which is safe for a staging table that is merged by key. The
+    copies show what it costs: most rows are there twice.
+    """
     loader = Loader(Warehouse.temporary(spark), "sales_staging", "new_sales", SALES)
     landing = land(spark, data_dir, loader.feed)
     loader.load(landing)
@@ -127,7 +151,10 @@ WHERE (length(customer_name) > 50 OR length(city) > 50 OR length(membership) > 2
 
 
 def replace_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the customers, replace that table by a narrower definition and return what it then holds."""
+    """Store the customers, replace that table by a narrower definition and return what it then holds.
+
+    Nothing of the first table survives. A customer whose name no longer fits is rejected instead of being cut short.
+    """
     warehouse = Warehouse.temporary(spark)
     customers = SourceTables(spark, data_dir)[CUSTOMERS]
     warehouse.table("customers").replace(customers)
@@ -138,7 +165,10 @@ APPEND_SALES_FACTS_SQL = f"SELECT {', '.join(FACT_SALES.columns)} FROM retail_sa
 
 
 def append_sales_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the fact table, append the sales to it by column name and return the stored rows."""
+    """Create the fact table, append the sales to it by column name and return the stored rows.
+
+    Nothing is cleaned on the way, so the fact's totals equal the source's and the audits can find its faults.
+    """
     facts = Warehouse.temporary(spark).create(FACT_SALES)
     facts.append(SourceTables(spark, data_dir)[RETAIL_SALES].drop("sale_date"))
     return facts.read()

@@ -19,7 +19,10 @@ SELECT sale_id, count(*) AS count_occurrences FROM retail_sales GROUP BY ALL HAV
 
 
 def duplicate_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sale ids that occur more than once."""
+    """The sale ids that occur more than once.
+
+    Nothing enforces the key, and each repeat adds to revenue. Rows without an id count as one group.
+    """
     return quality.duplicates(SourceTables(spark, data_dir)[RETAIL_SALES], "sale_id")
 
 
@@ -27,7 +30,10 @@ ORPHAN_CUSTOMERS_SQL = "SELECT * FROM retail_sales ANTI JOIN retail_customers US
 
 
 def orphan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales that refer to no known customer."""
+    """The sales that refer to no known customer.
+
+    These are the sales that every report by customer leaves out. A null customer_id counts as unknown.
+    """
     tables = SourceTables(spark, data_dir)
     return quality.orphans(tables[RETAIL_SALES], tables[CUSTOMERS], "customer_id")
 
@@ -36,7 +42,10 @@ ORPHAN_PRODUCTS_SQL = "SELECT * FROM retail_sales ANTI JOIN retail_products USIN
 
 
 def orphan_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales that refer to no known product."""
+    """The sales that refer to no known product.
+
+    These are the sales that every report by product leaves out. A null product_id counts as unknown.
+    """
     tables = SourceTables(spark, data_dir)
     return quality.orphans(tables[RETAIL_SALES], tables[PRODUCTS], "product_id")
 
@@ -64,7 +73,10 @@ SELECT (SELECT count(*) FROM retail_sales ANTI JOIN retail_customers USING (cust
 
 
 def unmatched_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of sales without a match in each of the four dimensions."""
+    """The number of sales without a match in each of the four dimensions.
+
+    A quick check after a load that no dimension file is missing. One sale can be in several counts.
+    """
     return validation.unmatched_counts(open_retail(spark, data_dir), RETAIL_SALES.parents)
 
 
@@ -74,7 +86,10 @@ FACT_PROFILE_SQL = "SELECT count(*) AS total_sales_records, {} FROM retail_sales
 
 
 def fact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of sales and the exact number of distinct values of each foreign key."""
+    """The number of sales and the exact number of distinct values of each foreign key.
+
+    A sudden change from one load to the next points to a lost or a doubled file. Unknown ids count too.
+    """
     return validation.fact_profile(SourceTables(spark, data_dir)[RETAIL_SALES])
 
 
@@ -92,7 +107,11 @@ CONSTRAINT_AUDIT_SQL = " UNION ALL ".join(
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The violations of every declared primary and foreign key of the retail and food models."""
+    """The violations of every declared primary and foreign key of the retail and food models.
+
+    Storage enforces none of them. A primary key is violated by every row whose key is null or shared, a foreign key by
+    every row whose value is null or unknown. A key that holds is listed with 0.
+    """
     tables = SourceTables(spark, data_dir)
     return quality.audit({spec: tables[spec] for spec in AUDITED})
 
@@ -130,7 +149,10 @@ WHERE member_name IS NOT NULL AND parent IS NOT NULL GROUP BY ALL HAVING parent_
 
 
 def hierarchy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state, city and brand names that have several parents."""
+    """The state, city and brand names that have several parents.
+
+    Looking one of them up by name alone would multiply rows and revenue, so they are worth a look before any such join.
+    """
     return dimensions.hierarchy_conflicts(SourceTables(spark, data_dir))
 
 
@@ -153,5 +175,9 @@ POSITIONAL JOIN (
 
 
 def reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and revenue that each dimension loses or multiplies, in the star and in the normalized model."""
+    """The rows and revenue that each dimension loses or multiplies, in the star and in the normalized model.
+
+    It explains why a report's total differs from the fact's: unknown keys lose sales, repeated keys multiply them, and
+    the normalized model also drops members without a place or a brand.
+    """
     return validation.reconciliation(open_retail(spark, data_dir))

@@ -33,7 +33,11 @@ DAILY_MERGE_SQL = f"SELECT {SALE_COLUMNS} FROM {merged()}"
 
 
 def daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the merge task after each delivery of staged sales, and return the final sales table."""
+    """Run the merge task after each delivery of staged sales, and return the final sales table.
+
+    Each run is a new stream that resumes from the saved position, as it would under a daily scheduler. The result
+    equals one merge of all staged sales, however they are cut into deliveries.
+    """
     sources = SourceTables(spark, data_dir)
     sales = stored_sales(sources)
     inbox = Inbox(spark, Scratch(spark).path)
@@ -49,7 +53,11 @@ FROM {merged()} GROUP BY ALL"""
 
 
 def branch_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep revenue per branch and month current through each delivery of new and corrected sales."""
+    """Keep revenue per branch and month current through each delivery of new and corrected sales.
+
+    A correction takes the sale out of its old branch and month and puts it into its new ones, so it counts only in its
+    final form. Returns the stored summary.
+    """
     sources = SourceTables(spark, data_dir)
     sales = stored_sales(sources)
     summary = RevenueSummary(sales.warehouse.table("branch_month_revenue"), ["branch_id", sales_month()])
@@ -72,7 +80,11 @@ WHERE missing_sale_id OR unknown_customer OR unknown_product OR unknown_branch""
 
 
 def quarantined_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen each delivery against the dimensions, and return the quarantined sales with their faults."""
+    """Screen each delivery against the dimensions, and return the quarantined sales with their faults.
+
+    This stops sales that the reports would silently drop: those without an id, or with a customer, product or branch
+    that is null or unknown. All others go to the accepted table.
+    """
     sources = SourceTables(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
     inbox = Inbox(spark, Scratch(spark).path)
@@ -88,7 +100,11 @@ FROM {loaded("food_orders")} GROUP BY ALL"""
 
 
 def landed_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the food order files after each day of arrivals, and return revenue per order day and status."""
+    """Ingest the food order files after each day of arrivals, and return revenue per order day and status.
+
+    The totals are current after every delivery. A file name that has been seen is ignored, bad records are set aside,
+    and a late order counts on the day it was placed.
+    """
     warehouse = Warehouse.temporary(spark)
     landing = LandingFolder(spark, Scratch(spark).path, UPLOAD_FORMAT)
     for _ in Uploads.read(spark, data_dir).of_feeds(order_ingest.FEED).deliver_by_day(landing):

@@ -29,7 +29,11 @@ WITH food_orders AS {loaded("food_orders")}, food_customers AS {loaded("food_cus
 
 
 def food_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the food warehouse and return its customer sales view."""
+    """Build the food warehouse and return its customer sales view.
+
+    Loads the three food feeds, skipping bad records and repeated file names, and publishes nine reports. The view has
+    each customer's total spend.
+    """
     return food.run(_landed(spark, data_dir, food.LOADS), Warehouse.temporary(spark))
 
 
@@ -40,7 +44,11 @@ retail_products AS {loaded("products")}, retail_branches AS {loaded("branches")}
 
 
 def retail_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the retail warehouse and return its sales report view."""
+    """Build the retail warehouse and return its sales report view.
+
+    Loads four feeds, skipping bad records and repeated file names, and publishes fifteen reports. The view has every
+    sale with the names of its customer, product and branch.
+    """
     return retail.run(_landed(spark, data_dir, retail.LOADS), Warehouse.temporary(spark))
 
 
@@ -54,7 +62,11 @@ JOIN {loaded("branches")} USING (branch_id) ORDER BY total_revenue DESC"""
 
 
 def incremental_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse with merged sales and return its branch report."""
+    """Build the warehouse with merged sales and return its branch report.
+
+    Loads the history, merges the new sales, rehearses a restore and a clone, validates and publishes ten reports. The
+    branch report is served from the stored summary.
+    """
     return incremental.run(_landed(spark, data_dir, incremental.LOADS), Warehouse.temporary(spark))
 
 
@@ -64,7 +76,10 @@ WITH retail_sales AS {loaded("fact_sales", force=True)}, retail_calendar AS {loa
 
 
 def small_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the small star and return its daily trend."""
+    """Build the small star and return its daily trend.
+
+    Loads every upload of five feeds, skipping bad records, and publishes eleven reports.
+    """
     return mart.run(_landed(spark, data_dir, mart.LOADS), Warehouse.temporary(spark))
 
 
@@ -83,7 +98,11 @@ UNION ALL SELECT 'dim_date', count(*), NULL, NULL FROM retail_calendar"""
 
 
 def full_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the full star and return the control totals of its tables."""
+    """Build the full star and return the control totals of its tables.
+
+    Loads every faultless upload of five feeds and publishes fifteen reports. The totals are each table's row count, and
+    the fact's units and revenue.
+    """
     return star.run(_landed(spark, data_dir, star.LOADS), Warehouse.temporary(spark))
 
 
@@ -112,5 +131,9 @@ WITH {_FAULTLESS_FILES} SELECT 'fact_sales' AS item, count(*) AS row_count FROM
 
 
 def normalized_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the normalized model and return its row counts and unmatched keys."""
+    """Build the normalized model and return its row counts and unmatched keys.
+
+    Stages every faultless upload of five feeds, derives three hierarchies and four dimensions, validates the fact
+    against them and publishes eighteen reports.
+    """
     return normalized.run(_landed(spark, data_dir, normalized.LOADS), Warehouse.temporary(spark))

@@ -27,6 +27,7 @@ def session_builder(app_name: str = "tillhouse") -> SparkSession.Builder:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, from which the numbers of salts and ranges follow."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -24,11 +24,13 @@ def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern."""
     file_system, hadoop_path = resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that doesn't exist yet."""
     file_system, source_path = resolve(spark, source)
     if not file_system.rename(source_path, resolve(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")

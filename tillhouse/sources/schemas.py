@@ -57,6 +57,7 @@ class TableSpec:
         return replace(self, fields=tuple(by_name[column] for column in columns), parents=parents, unique=unique)
 
     def with_widths(self, **widths: int) -> Self:
+        """The definition with other widths for the named columns."""
         fields = tuple(replace(field, width=widths.get(field.name, field.width)) for field in self.fields)
         return replace(self, fields=fields)
 

@@ -30,6 +30,8 @@ _FINISHED_BATCH = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<attempt>\d+)-(?P<
 
 
 class Batch(NamedTuple):
+    """One finished write. Its kind says how its rows relate to those before."""
+
     number: int
     attempt: int
     kind: str
@@ -43,6 +45,7 @@ def from_last(batches: Sequence[Batch], *kinds: str) -> list[Batch]:
 
 
 def empty_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = ", ".join(f"cast(null as {field.dataType.simpleString()}) as `{field.name}`" for field in fields)
     return spark.sql(f"select {columns} where false")
@@ -154,6 +157,7 @@ class Warehouse:
         return cls(spark, Scratch(spark).path)
 
     def table(self, name: str, schema: StructType | str | None = None) -> Table:
+        """The table of this name, whether or not it has been written."""
         return Table(self.spark, f"{self.path}/{name}", schema)
 
     def table_names(self) -> list[str]:

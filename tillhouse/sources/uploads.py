@@ -34,6 +34,7 @@ class Uploads:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
+        """The uploads in a folder of extracts."""
         tables = SourceTables(spark, data_dir)
         return cls(tables[LANDING_FILES], tables[LANDING_LINES])
 

@@ -10,18 +10,25 @@ from tillhouse.sources.tables import Warehouse
 
 
 class Inbox:
-    """An append-only folder of Parquet files with staged sales."""
+    """An append-only folder of Parquet files with staged sales.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A backlog is read in batches of about `batch_bytes`, so that a failure late in a long run repeats only one batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, batch_bytes: int = 2**40):
         self.spark = spark
         self.path = path
+        self.batch_bytes = batch_bytes
 
     def deliver(self, staged: DataFrame) -> None:
+        """Add staged sales, as a sender does."""
         staged.select(*SALES_STAGING.columns).write.mode("append").parquet(self.path)
 
     def stream(self) -> DataFrame:
+        """The staged sales as a stream with their declared schema."""
         filesystem.make_folder(self.spark, self.path)
-        return filesystem.file_stream(self.spark, SALES_STAGING.ddl).parquet(self.path)
+        reader = filesystem.file_stream(self.spark, SALES_STAGING.ddl).option("maxBytesPerTrigger", self.batch_bytes)
+        return reader.parquet(self.path)
 
 
 def unseen(staged: DataFrame, stored: DataFrame) -> DataFrame:

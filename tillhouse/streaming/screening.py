@@ -10,7 +10,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources.extracts import Tables
 from tillhouse.sources.schemas import BRANCHES, CUSTOMERS, PRODUCTS, SALES_STAGING
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import Table, Warehouse
+from tillhouse.sources.tables import Table, Warehouse, gathered
 from tillhouse.streaming.inbox import Inbox, drain
 
 UNKNOWN = {"unknown_customer": CUSTOMERS, "unknown_product": PRODUCTS, "unknown_branch": BRANCHES}
@@ -18,10 +18,12 @@ FLAGS = ("missing_sale_id", *UNKNOWN)
 
 
 def accepted(warehouse: Warehouse) -> Table:
+    """The staged sales that have an id and refer only to known customers, products and branches."""
     return warehouse.table("accepted_sales", SALES_STAGING.ddl)
 
 
 def quarantine(warehouse: Warehouse) -> Table:
+    """All other staged sales, with the FLAGS that say what is wrong."""
     return warehouse.table("quarantined_sales", ", ".join([SALES_STAGING.ddl, *(f"{flag} boolean" for flag in FLAGS)]))
 
 
@@ -43,7 +45,7 @@ def run(inbox: Inbox, dimensions: Tables, warehouse: Warehouse) -> None:
             flagged = scratch.keep(with_flags(staged, dimensions))
             writes = [
                 partial(accepted(warehouse).append, flagged.where(~faulty).drop(*FLAGS), batch_no),
-                partial(quarantine(warehouse).append, flagged.where(faulty), batch_no),
+                partial(quarantine(warehouse).append, gathered(flagged.where(faulty)), batch_no),
             ]
             concurrently(warehouse.spark, writes)
 

@@ -12,6 +12,7 @@ import pytest
 
 from tests.helpers import bag, frame, sale
 from tillhouse.catalog import read_table, superseded_folders
+from tillhouse.operators import history
 from tillhouse.operators.history import VersionedTable
 from tillhouse.operators.summary import RevenueSummary
 from tillhouse.plans.incremental import STAGING_ORDER
@@ -60,16 +61,19 @@ def after_merge(held, changes):
 
 
 @pytest.mark.parametrize(
-    ("steps", "large"),
+    ("steps", "size"),
     [
-        ("merge merge delete merge restore insert compact merge", False),
-        ("delete insert merge delete compact restore restore merge", False),
-        ("merge merge delete merge replace merge", True),
+        ("merge merge delete merge restore insert compact merge", "small"),
+        ("delete insert merge delete compact restore restore merge", "small"),
+        ("merge merge delete merge replace merge", "large"),
+        ("insert merge delete merge restore merge", "large with few changes"),
     ],
 )
-def test_every_version_and_summary_equals_the_list(request, spark, sales, steps, large):
-    if large:
+def test_every_version_and_summary_equals_the_list(request, spark, sales, monkeypatch, steps, size):
+    if size == "large":
         request.getfixturevalue("as_if_large")
+    elif size == "large with few changes":
+        monkeypatch.setattr(history, "can_spare_untouched", lambda *_: True)
     rng, serial = random.Random(steps), count()
 
     def some_sales(size):
@@ -99,7 +103,7 @@ def test_every_version_and_summary_equals_the_list(request, spark, sales, steps,
             held = held + [row for row in states[deletion - 1] if row.values[4] == -1 and row.identity not in present]
         else:
             sales.compact()
-        states.append(held)
+        states += [held] * (sales.version + 1 - len(states))
         for summary in [each_step] if len(states) > 1 else [each_step, at_the_end]:
             summary.follow(sales)
         assert bag(each_step.read()) == branch_totals(row.values for row in held), step

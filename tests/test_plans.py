@@ -1,17 +1,21 @@
 """The shape of the report plans, which decides whether they hold up on large data."""
 
 import re
+from datetime import datetime
 
 import pytest
 
-from tests.helpers import bag, plan_of
+from tests.helpers import bag, frame, plan_of, sale
+from tillhouse.operators.history import VersionedTable
+from tillhouse.operators.quality import orphans
 from tillhouse.plans import food, incremental, mart, normalized, retail, star
 from tillhouse.queries.food import open_food
 from tillhouse.queries.incremental import open_merged
 from tillhouse.queries.normalized import open_normalized
 from tillhouse.queries.retail import open_retail
-from tillhouse.sources.schemas import CUSTOMERS
+from tillhouse.sources.schemas import CUSTOMERS, SALES, SALES_STAGING
 from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.tables import conform
 
 
 def columns_read(rows):
@@ -61,6 +65,39 @@ def test_few_changes_are_merged_without_shuffling_the_untouched_sales(spark, sam
     assert bag(merged) == in_one_join
 
 
+@pytest.fixture
+def many_sales(spark, warehouse):
+    """A table with history that is too large to broadcast, although a few changes to it are not."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    sales = VersionedTable(warehouse, SALES)
+    sales.replace(conform(spark.range(50_000).selectExpr("id as sale_id", "id as customer_id"), SALES.ddl))
+    return sales
+
+
+def test_a_history_scans_its_full_copy_twice_however_merges_and_deletes_alternate(spark, many_sales):
+    for number in range(3):
+        change = frame(spark, SALES_STAGING, [(number, datetime(2026, 8, 1), *sale(number, "1"))])
+        many_sales.merge(change, *incremental.STAGING_ORDER)
+        many_sales.delete(f"sale_id = {100 + number}")
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    assert plan_of(many_sales.read()).count("000000-1-replace") == 2
+
+
+def test_a_large_delete_leaves_a_table_that_reads_without_a_join(many_sales):
+    deletion = many_sales.delete("sale_id % 2 = 0")
+
+    assert "Join" not in plan_of(many_sales.read())
+    assert [many_sales.read(version).count() for version in (deletion - 1, deletion, None)] == [50_000, 25_000, 25_000]
+
+
+def test_few_orphans_are_found_without_shuffling_the_rows(spark, many_sales):
+    found = orphans(many_sales.read(), spark.range(2, 50_000).toDF("customer_id"), "customer_id")
+
+    assert "Exchange hashpartitioning" not in plan_of(found)
+    assert sorted(row.sale_id for row in found.collect()) == [0, 1]
+
+
 def test_filters_reach_the_scan(spark, sample_dir):
     assert "EqualTo(status,Delivered)" in plan_of(food.delivered_orders(open_food(spark, sample_dir)))
 

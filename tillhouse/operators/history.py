@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
-from tillhouse.operators.merge import SIGN, newest, upsert, upsert_effects
+from tillhouse.operators.merge import SIGN, can_spare_untouched, newest, upsert_effects, upsert_in_one_join
 from tillhouse.operators.ordering import next_value
-from tillhouse.operators.skew import salted_join
+from tillhouse.operators.skew import is_small, salted_join
 from tillhouse.sources.schemas import TEXT, Field, TableSpec
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import (
@@ -114,8 +114,18 @@ class VersionedTable:
         return self._write(stored, MERGE)
 
     def delete(self, condition: Column | str, at: datetime | None = None) -> int:
-        """Delete the rows for which the condition is true. They stay in the earlier versions."""
-        return self._write(_visible_from(gathered(self._state().where(condition)), at), DELETE)
+        """Delete the rows for which the condition, which must not be random, is true. They stay in earlier versions.
+
+        If they are too many to broadcast, leaving them out would make every read shuffle the table. So the rows that
+        remain are then stored as a compaction, which takes only a filter.
+        """
+        state = self._state()
+        chosen = F.expr(condition) if isinstance(condition, str) else condition
+        version = self._write(_visible_from(gathered(state.where(chosen)), at), DELETE)
+        deleted = self._table.scan(self._table.batches()[-1:])
+        if not is_small(deleted.select(self.spec.key, *_IDENTITY)):
+            self._table.write(state.where(~chosen.eqNullSafe(True)), COMPACT)
+        return version
 
     def restore(self, condition: Column | str, before: int, at: datetime | None = None) -> int:
         """Bring back the rows that met the condition just before a version, were deleted since and are still gone."""
@@ -213,20 +223,36 @@ class VersionedTable:
         return self._replay(from_last(reached, REPLACE, COMPACT))
 
     def _replay(self, batches: Sequence[Batch], visible: Column | None = None) -> DataFrame:
-        """The rows that a full copy and the changes after it add up to."""
+        """The rows that a full copy and the changes after it add up to.
+
+        Keys don't affect each other. So the rows that no merge touches are set apart once, however many merges there
+        are, and only the inserts and deletes apply to them.
+        """
+        key = self.spec.key
+        steps = [(kind, self._table.scan(run)) for kind, run in _runs(batches)]
+        if visible is not None:
+            steps = [(kind, rows.where(visible)) for kind, rows in steps]
+        merges = [batch for batch in batches if batch.kind == MERGE]
+        if not merges:
+            return self._apply(steps)
+        merged_keys, (_, full_copy) = self._table.scan(merges).select(key), steps[0]
+        if not can_spare_untouched(full_copy, merged_keys):
+            return self._apply(steps)
+        touched = [(kind, rows if kind == MERGE else rows.join(merged_keys, key, "left_semi")) for kind, rows in steps]
+        untouched = [(kind, rows.join(merged_keys, key, "left_anti")) for kind, rows in steps if kind != MERGE]
+        return self._apply(untouched).unionByName(self._apply(touched))
+
+    def _apply(self, steps: Sequence[tuple[str, DataFrame]]) -> DataFrame:
         state = self._table.scan([])
-        for kind, run in _runs(batches):
-            stored = self._table.scan(run) if visible is None else self._table.scan(run).where(visible)
-            state = self._apply(state, kind, stored)
+        for kind, rows in steps:
+            if kind == MERGE:
+                state = upsert_in_one_join(state, rows, self.spec.key, _AGE, preserve=_IDENTITY).drop("merge_action")
+            elif kind == DELETE:
+                state = self._matched(state, rows, "left_anti")
+            else:
+                state = state.unionByName(rows) if kind == APPEND else rows
         return state
 
-    def _apply(self, state: DataFrame, kind: str, stored: DataFrame) -> DataFrame:
-        if kind == MERGE:
-            return upsert(state, stored, self.spec.key, _AGE, preserve=_IDENTITY).drop("merge_action")
-        if kind == DELETE:
-            return self._matched(state, stored, "left_anti")
-        return state.unionByName(stored) if kind == APPEND else stored
-
     def _effects(self, passed: Sequence[Batch], kind: str, applied: Sequence[Batch], stored: DataFrame) -> DataFrame:
         """The signed rows of the stored changes, which follow the `applied` ones of their run and all `passed` runs."""
         if kind == MERGE:

@@ -33,19 +33,25 @@ def upsert(
     Nothing is deleted, and an update leaves the `preserve` columns alone. If the target has the `order_by` columns
     too, a change never replaces a newer row.
     """
-    pairs = _join_target(target, _newest_as("incoming", changes, key, order_by), changes.select(key), "full")
-    applies = "incoming is not null"
-    if set(order_by) <= set(target.columns):
-        applies += f" and {_not_older('incoming', 'stored', order_by)}"
+    keys = changes.select(key)
+    if not can_spare_untouched(target, keys):
+        return upsert_in_one_join(target, changes, key, order_by, preserve)
+    pairs = _matches(target, _newest_as("incoming", changes, key, order_by), keys)
+    untouched = target.join(keys, key, "left_anti").select(*target.columns, F.lit("kept").alias("merge_action"))
+    return untouched.unionByName(_resolved(pairs, target.columns, key, order_by, preserve))
 
-    def merged(column: str) -> str:
-        takes_change = "stored is null" if column in preserve else "_applies"
-        return f"if({takes_change}, `incoming_{column}`, `stored_{column}`) as `{column}`"
 
-    return pairs.withColumn("_applies", F.expr(applies)).selectExpr(
-        *(f"`{key}`" if column == key else merged(column) for column in target.columns),
-        "case when stored is null then 'inserted' when _applies then 'updated' else 'kept' end as merge_action",
-    )
+def can_spare_untouched(target: DataFrame, changed_keys: DataFrame) -> bool:
+    """Whether to pick out the rows that a merge touches with a broadcast of its keys, and shuffle only those."""
+    return is_small(changed_keys) and not is_small(target)
+
+
+def upsert_in_one_join(
+    target: DataFrame, changes: DataFrame, key: str, order_by: Sequence[str], preserve: Sequence[str] = ()
+) -> DataFrame:
+    """The same as `upsert`, as a full join that reads the target just once but shuffles all of it."""
+    pairs = salted_join(_prefixed("stored", target, key), _newest_as("incoming", changes, key, order_by), key, "full")
+    return _resolved(pairs, target.columns, key, order_by, preserve)
 
 
 def upsert_effects(
@@ -59,7 +65,7 @@ def upsert_effects(
     source = _newest_as("incoming", changes, key, order_by).join(earlier, key, "left")
     takes_effect = " and ".join(_not_older("incoming", side, order_by) for side in ("stored", "earlier"))
     signed = (
-        _join_target(target, source, changes.select(key), "right")
+        _matches(target, source, changes.select(key))
         .where(takes_effect)
         .selectExpr(
             "*",
@@ -95,20 +101,29 @@ def upsert_counts(target: DataFrame, changes: DataFrame, key: str, step: str) ->
     )
 
 
-def _join_target(target: DataFrame, source: DataFrame, changed_keys: DataFrame, how: str) -> DataFrame:
-    """The right or full join of the target with the source, which has one row for each of the changed keys.
-
-    Such a join shuffles both sides. So if the changed keys are few enough to broadcast, only the target rows that
-    they touch go through it.
-    """
+def _matches(target: DataFrame, source: DataFrame, changed_keys: DataFrame) -> DataFrame:
+    """Each row of the source, which has one per changed key, beside the stored rows of that key if there are any."""
     (key,) = changed_keys.columns
-    stored = _prefixed("stored", target, key)
-    if not is_small(changed_keys) or is_small(stored):
-        return salted_join(stored, source, key, how)
-    pairs = salted_join(stored.join(changed_keys, key, "left_semi"), source, key, "right", probe=stored)
-    if how == "right":
-        return pairs
-    return pairs.unionByName(stored.join(changed_keys, key, "left_anti"), allowMissingColumns=True)
+    touched = target.join(changed_keys, key, "left_semi") if is_small(changed_keys) else target
+    return salted_join(_prefixed("stored", touched, key), source, key, "right", probe=target)
+
+
+def _resolved(
+    pairs: DataFrame, columns: Sequence[str], key: str, order_by: Sequence[str], preserve: Sequence[str]
+) -> DataFrame:
+    """Turn each pair of a stored row and an incoming change into the row that the merge leaves."""
+    applies = "incoming is not null"
+    if set(order_by) <= set(columns):
+        applies += f" and {_not_older('incoming', 'stored', order_by)}"
+
+    def merged(column: str) -> str:
+        takes_change = "stored is null" if column in preserve else "_applies"
+        return f"if({takes_change}, `incoming_{column}`, `stored_{column}`) as `{column}`"
+
+    return pairs.withColumn("_applies", F.expr(applies)).selectExpr(
+        *(f"`{key}`" if column == key else merged(column) for column in columns),
+        "case when stored is null then 'inserted' when _applies then 'updated' else 'kept' end as merge_action",
+    )
 
 
 def _prefixed(side: str, rows: DataFrame, key: str) -> DataFrame:

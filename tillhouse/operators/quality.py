@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import distinct
-from tillhouse.operators.skew import salted_join
+from tillhouse.operators.skew import is_small, salted_join
 from tillhouse.sources.extracts import Tables
+from tillhouse.sources.scratch import materialize
 
 
 def duplicates(rows: DataFrame, *keys: str) -> DataFrame:
@@ -17,8 +18,17 @@ def duplicates(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is null or not in the parent."""
-    return salted_join(rows, parent.select(key).distinct(), key, "left_anti").select(*rows.columns)
+    """The rows whose key is null or not in the parent.
+
+    Against a large parent, the unknown keys are found first. They are usually few enough to broadcast, and then the
+    rows themselves are never shuffled.
+    """
+    known = parent.select(key).distinct()
+    if is_small(known) or is_small(rows):
+        return rows.join(known, key, "left_anti").select(*rows.columns)
+    unknown = materialize(rows.select(key).distinct().join(known, key, "left_anti"))
+    marked = salted_join(rows, unknown.withColumn("_unknown", F.lit(True)), key, "left")
+    return marked.where(f"_unknown or `{key}` is null").select(*rows.columns)
 
 
 def count_above(rows: DataFrame, key: str, high_water: Column | int | None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import is_small
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources import filesystem
 from tillhouse.sources.records import CheckedFiles, CsvFormat, is_blank, parse_lines
 from tillhouse.sources.schemas import LANDING_FILES, TableSpec
@@ -157,7 +158,9 @@ class LandingFolder:
                 self.spark, "path string, length bigint, part_id bigint, file_id bigint, modified_at timestamp_ntz"
             )
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        return reader.load([filesystem.escape(folder) for folder in folders]).selectExpr(
+        listing = reader.load([filesystem.escape(folder) for folder in folders])
+        # Spark plans a task per large file, although no content is read here.
+        return listing.coalesce(shuffle_partitions(self.spark)).selectExpr(
             "path",
             "length",
             _PART_ID,

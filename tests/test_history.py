@@ -143,6 +143,15 @@ def test_a_restore_brings_back_each_copy_once_and_spares_updated_rows(spark, sal
     assert bag(sales.read()) == bag([*returned, sale(1, "5"), sale(2, "9")])
 
 
+def test_nothing_is_restored_into_a_table_that_has_since_started_afresh(spark, sales):
+    rows = frame(spark, SALES, [sale(1, "1")])
+    sales.replace(rows)
+    deletion = sales.delete("true")
+    sales.replace(rows)
+    with pytest.raises(ValueError, match="started afresh"):
+        sales.restore("true", before=deletion)
+
+
 def test_clones_copy_no_rows_and_go_their_own_way(spark, sales):
     sales.replace(frame(spark, SALES, [sale(1, "1"), sale(2, "2")]))
     clone = sales.clone("trial")

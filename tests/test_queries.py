@@ -4,16 +4,15 @@ import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
-from pkgutil import iter_modules
 
 import pyarrow as pa
 import pytest
 
-import tillhouse.queries
 from tests.awkward import awkward_rows
 from tests.helpers import run_sql, write_extracts
 from tillhouse.operators import ranges, skew
 from tillhouse.plans.dimensions import LEVELS
+from tillhouse.queries import by_name
 
 ARBITRARY_COLUMNS = {"previous_id", *(level.key for level in LEVELS)}
 
@@ -31,11 +30,9 @@ SETTINGS = {
 
 
 def queries_with_sql():
-    for module_name in (found.name for found in iter_modules(tillhouse.queries.__path__)):
-        module = import_module(f"tillhouse.queries.{module_name}")
-        for name, query in vars(module).items():
-            if getattr(query, "__module__", None) == module.__name__ and hasattr(module, f"{name.upper()}_SQL"):
-                yield pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=f"{module_name}.{name}")
+    for name, query in by_name().items():
+        if sql := getattr(import_module(query.__module__), f"{query.__name__.upper()}_SQL", None):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.fixture(scope="module")

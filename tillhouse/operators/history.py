@@ -129,7 +129,9 @@ class VersionedTable:
 
     def restore(self, condition: Column | str, before: int, at: datetime | None = None) -> int:
         """Bring back the rows that met the condition just before a version, were deleted since and are still gone."""
-        later = [batch for batch in self._batches() if batch.number >= before and batch.kind in (APPEND, MERGE, DELETE)]
+        later = [batch for batch in self._batches() if batch.number >= before and batch.kind != COMPACT]
+        if any(batch.kind == REPLACE for batch in later):
+            raise ValueError(f"table {self.spec.name} was started afresh at or after version {before}")
         last_events = newest(self._table.scan(later), [self.spec.key, *_IDENTITY], ["row_version"])
         gone = last_events.where(F.col("row_version").isin([batch.number for batch in later if batch.kind == DELETE]))
         chosen = self._matched(self._state(before - 1).where(condition), gone, "left_semi")

@@ -163,3 +163,14 @@ def test_uploads_land_day_by_day_with_their_lines_in_order(spark, as_if_large, l
     assert listed == [[7], [7, 8], [7, 8, 9]]
     parts = sorted(Path(landing.path).glob("*/feed=items/file_id=9/part-*"))
     assert [int(line) for part in parts for line in part.read_text().split()] == list(range(500))
+
+
+def test_stray_line_end_characters_in_an_upload_stay_data_at_any_split(spark, as_if_large, landing):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "101")
+    rng = random.Random(2)
+    labels = ["".join(rng.choices(["a", "\r", "a\n", "é"], k=rng.randrange(1, 3))) for _ in range(1000)]
+    files = frame(spark, LANDING_FILES, [(8, "odd.csv", "items", datetime(2026, 8, 1))])
+    lines = frame(spark, LANDING_LINES, [(8, number, f"{number},{label}") for number, label in enumerate(labels)])
+
+    records = Uploads(files, lines).deliver(landing.path).scan("items", ITEMS)
+    assert bag(records) == bag((8, number, label) for number, label in enumerate(labels) if number)

@@ -77,7 +77,8 @@ class Loader:
         """Store checked files as one load."""
         good = checked.records.where("reason is null")
         if self.on_error is OnError.REFUSE_FILE:
-            good = salted_join(good, checked.counts.where("errors_seen > 0"), "file_id", "left_anti")
+            faulty_files = checked.counts.where("errors_seen > 0").select("file_id")
+            good = salted_join(good, faulty_files, "file_id", "left_anti")
         good = good.select(*self.spec.columns, "file_id", "line_no")
         bad = checked.records.where("reason is not null").selectExpr(
             "file_id", "line_no", f"{text_literal(self.feed)} as feed", "reason", "column_name", "line_text"

@@ -47,7 +47,8 @@ def test_copies_in_a_dimension_multiply_subtotals_and_not_rows(spark):
 
 
 def test_only_keys_with_a_large_share_are_hot(spark, as_if_large):
-    assert hot_keys(skewed(spark, "7"), "key") == [7]
+    assert hot_keys(skewed(spark, "7"), "key") == [(7, 8)]
+    assert hot_keys(spark.range(4000).selectExpr("if(id < 700, 0, id) as key"), "key") == [(0, 3)]
     assert hot_keys(spark.range(4000).selectExpr("id % 100 as key"), "key") == []
     assert hot_keys(spark.range(0), "id") == []
 

@@ -1,9 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillhouse.session import shuffle_partitions
 
@@ -16,16 +18,22 @@ _KEEPS_UNMATCHED_LEFT = ("left", "left_anti", "full")
 _KEEPS_UNMATCHED_RIGHT = ("right", "full")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own size estimate, by which it decides on broadcasts."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(rows: DataFrame, allowance: int = 1) -> bool:
-    """Whether Spark's own size estimate is within the session's broadcast threshold, or a multiple of it."""
+    """Whether the estimated size is within the session's broadcast threshold, or a multiple of it."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= allowance * threshold
+    return estimated_bytes(rows) <= allowance * threshold
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[object]:
-    """The key values, null included, that alone would fill over half of an even shuffle partition.
+def hot_keys(rows: DataFrame, key: str) -> list[tuple[object, int]]:
+    """The key values, null included, that alone would fill over half of an even shuffle partition, hottest first.
 
-    They are spotted in a sample. A value that is missed costs balance, never rows.
+    Each comes with the number of salts that brings it down to that size. They are spotted in a sample, and a value that
+    is missed costs balance, never rows.
     """
     sightings = rows.select(key).sample(PROBE_FRACTION, seed=0).rollup(key).agg(
         F.expr("count(*) as _seen"), F.expr("grouping_id() as _is_total")
@@ -33,8 +41,10 @@ def hot_keys(rows: DataFrame, key: str) -> list[object]:
     leaders = sightings.orderBy(F.desc("_is_total"), F.desc("_seen")).take(MAX_SALTED_KEYS + 1)
     if not leaders:
         return []
-    enough = max(MIN_SIGHTINGS, leaders[0]["_seen"] / (2 * shuffle_partitions(rows.sparkSession)))
-    return [leader[key] for leader in leaders[1:] if leader["_seen"] >= enough]
+    partitions = shuffle_partitions(rows.sparkSession)
+    per_salt = leaders[0]["_seen"] / (2 * partitions)
+    hot = (leader for leader in leaders[1:] if leader["_seen"] >= max(MIN_SIGHTINGS, per_salt))
+    return [(leader[key], min(partitions, math.ceil(leader["_seen"] / per_salt))) for leader in hot]
 
 
 def salted_join(
@@ -48,7 +58,9 @@ def salted_join(
     """`rows.join(lookup, key, how)`, with each hot key of `rows` spread over many tasks.
 
     A hot row is salted with its input partition, which a retried task reproduces and which also separates exact
-    copies. Only the lookup rows of hot keys are repeated per salt. If a side is small, this is the plain join.
+    copies. A key gets salts in proportion to its share, about three per shuffle partition for all keys together, and
+    only the lookup rows of hot keys are repeated. If a side is small, this is the plain join, so pass only the columns
+    that are needed.
 
     Hot keys are sought in `probe` if given: a cheaper frame with like keys, such as the start of a join chain. For a
     right or full join, every key that is in both `probe` and `lookup` must also be in `rows`. Other joins may match
@@ -62,15 +74,19 @@ def salted_join(
     if (not keeps_lookup and is_small(lookup)) or is_small(probe):
         return rows.join(lookup, columns, how)
     hot = hot_keys(probe, key)
-    values = [value for value in hot if value is not None]
+    values = [value for value, _ in hot if value is not None]
     if not (hot if how in _KEEPS_UNMATCHED_LEFT else values):
         return rows.join(lookup, columns, how)
 
-    salts = shuffle_partitions(rows.sparkSession)
     is_hot = F.col(key).isin(values).eqNullSafe(True)
-    salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
+    counts = F.lit([count for value, count in hot if value is not None]).cast("array<int>")
+    by_value = F.map_from_arrays(F.lit(values).cast(ArrayType(rows.schema[key].dataType)), counts)
+    salts = F.when(is_hot, by_value[F.col(key)]).otherwise(1)
+    null_salts = next((count for value, count in hot if value is None), 1)
+    salt = F.spark_partition_id() % F.when(F.isnull(key), null_salts).otherwise(salts)
     salted = rows.withColumns({"_salt": salt, "_matched": F.lit(True)})
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    # Spark's size estimate overlooks the repeats, so it must not be left to choose a broadcast.
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
     joined = salted.join(repeated, [*columns, "_salt"], how)
     if keeps_lookup:
         # A hot key is in `rows`, so its repeats under salts that no row drew are not unmatched lookup rows.

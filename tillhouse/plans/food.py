@@ -61,7 +61,8 @@ def delivered_orders(food: Model, status: str = DELIVERED) -> DataFrame:
 def orders_after_date(food: Model, after: date = CUT_OFF_DAY) -> DataFrame:
     """The orders placed once the given day was over, with the customer's name, in time order."""
     recent = food.fact.rows.where(F.col("order_date") >= instant(after + timedelta(days=1)))
-    named = _with_full_name(salted_join(recent, food.tables[FOOD_CUSTOMERS], "customer_id"))
+    names = food.tables[FOOD_CUSTOMERS].select("customer_id", "first_name", "last_name")
+    named = _with_full_name(salted_join(recent, names, "customer_id"))
     listed = named.select("order_id", "customer_name", "order_date", "status", "total_amount")
     return sorted_by(listed, "order_date", has_copies=True)
 

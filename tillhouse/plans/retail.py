@@ -103,8 +103,10 @@ def above_average_customers(retail: Model) -> DataFrame:
 def sales_report(retail: Model) -> DataFrame:
     """The view of every sale with its customer, product and branch names."""
     sales = retail.fact.rows
-    for dimension in (CUSTOMERS, PRODUCTS, BRANCHES):
-        sales = salted_join(sales, retail.tables[dimension], dimension.key, probe=retail.fact.rows)
+    labels = {CUSTOMERS: ["customer_name"], PRODUCTS: ["product_name", "category"], BRANCHES: ["branch_name"]}
+    for dimension, columns in labels.items():
+        names = retail.tables[dimension].select(dimension.key, *columns)
+        sales = salted_join(sales, names, dimension.key, probe=retail.fact.rows)
     return sales.select(
         "sale_id", "sale_date", "customer_name", "product_name", "category", "branch_name", "quantity", "total_amount"
     )

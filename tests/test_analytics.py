@@ -149,9 +149,17 @@ def test_too_few_training_days_give_no_forecast(spark, offsets):
     assert [row.forecast_revenue for row in rows] == [None] * 28
 
 
-@pytest.mark.parametrize("min_cells", [10, 10**9], ids=["grid cells", "distinct points"])
-def test_segments_are_tight_and_do_not_depend_on_the_cluster(spark, data_dir, monkeypatch, min_cells):
-    monkeypatch.setattr(segments, "MIN_CELLS", min_cells)
+def test_segments_are_fitted_on_every_distinct_point_however_many(spark, warehouse, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(segments, "_learn_centres", lambda points, k: fitted.append(points.count()) or [(0, 0, 0)])
+    sales = spark.range(20_000).selectExpr(
+        "id as customer_id", "date '2026-01-01' + int(id % 300) as sale_date", "decimal(id) as total_amount"
+    )
+    segments.segment_customers(sales, warehouse)
+    assert fitted == [20_000]
+
+
+def test_segments_are_tight_and_do_not_depend_on_the_cluster(spark, data_dir):
     rows = analytics.customer_segments(spark, data_dir).collect()
     features = """
         SELECT customer_id, max(max(sale_date)) OVER () - max(sale_date), count(*), coalesce(sum(total_amount), 0)

@@ -21,10 +21,6 @@ MAX_STARTS = 10
 POINTS_PER_TASK = 50_000
 MAX_TASKS = 20_000
 
-# Centres are learned from grid cells of this width, in standard deviations, provided that enough cells are occupied.
-CELL_WIDTH = 0.05
-MIN_CELLS = 1000
-
 # Learned numbers are rounded, so that the order in which tasks finish cannot show in their last bits.
 DIGITS = 9
 
@@ -47,14 +43,15 @@ def customer_features(sales: DataFrame) -> DataFrame:
 def segment_customers(sales: DataFrame, warehouse: Warehouse, k: int = SEGMENTS) -> DataFrame:
     """Each customer's features and segment, numbered from 0 by rising spend.
 
-    Features are put on a log scale and standardized. The tables `segment_scaling` and `segment_centres` keep the model.
+    Features are put on a log scale and standardized, and the centres are fitted on all distinct points, weighted by
+    their customers. The tables `segment_scaling` and `segment_centres` keep the model.
     """
     features = customer_features(sales)
     scaling = warehouse.replace("segment_scaling", _scaling(features)).first()
     coordinates = _coordinates(scaling)
     points = features.selectExpr(*(f"{value} as {name}" for name, value in zip(FEATURES, coordinates)))
     with Scratch(warehouse.spark) as scratch:
-        centres = _learn_centres(_weighted(points, scratch), k)
+        centres = _learn_centres(scratch.keep(points.groupBy(*FEATURES).count()), k)
     numbered = [(segment, *centre) for segment, centre in enumerate(centres)]
     warehouse.table(CENTRES.name).replace(literal_rows(warehouse.spark, CENTRES, numbered))
     return features.withColumn("segment", _nearest(coordinates, centres))
@@ -81,17 +78,6 @@ def _coordinates(scaling: Row) -> list[str]:
     ]
 
 
-def _weighted(points: DataFrame, scratch: Scratch) -> DataFrame:
-    """The mean and `count` of the points in each grid cell, so that an iteration's cost stops growing with customers.
-
-    Every customer counts in full. Averaging whole millionths is exact, and so the same in any order.
-    """
-    cells = points.groupBy(*(F.expr(f"floor({name} / {CELL_WIDTH}d) as {name}_cell") for name in FEATURES))
-    means = (F.expr(f"avg(rint({name} * 1e6)) / 1e6 as {name}") for name in FEATURES)
-    gridded = scratch.keep(cells.agg(*means, F.expr("count(*) as count")).select(*FEATURES, "count"))
-    return gridded if gridded.count() >= MIN_CELLS else scratch.keep(points.groupBy(*FEATURES).count())
-
-
 def _learn_centres(points: DataFrame, k: int) -> list[tuple[float, ...]]:
     """Centres for distinct points that are weighted by their `count`, in order of spend."""
     total = points.count()
@@ -107,6 +93,8 @@ def _learn_centres(points: DataFrame, k: int) -> list[tuple[float, ...]]:
             model = learner.setWeightCol("count").fit(training)
             if sum(size > 0 for size in model.summary.clusterSizes) == k:
                 break
+        else:
+            raise RuntimeError(f"k-means left a segment empty in each of {MAX_STARTS} starts")
         centres = [tuple(round(float(value), DIGITS) for value in centre) for centre in model.clusterCenters()]
     return sorted(centres, key=lambda centre: centre[::-1])
 

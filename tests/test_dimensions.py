@@ -33,6 +33,8 @@ def test_later_loads_add_members_above_all_stored_ids(spark, warehouse):
     keys = warehouse.table("keys", "id bigint, parent bigint, name string, first_load bigint")
     add_members(keys, names(spark, 5, 10), "id")
     first = bag(keys.read())
+    add_members(keys, names(spark, 5, 10), "id")
+    assert bag(keys.read()) == first
     for _ in range(2):
         add_members(keys, names(spark, 0, 8), "id")
 

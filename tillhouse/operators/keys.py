@@ -36,14 +36,15 @@ def extend_keys(members: DataFrame, known: DataFrame, id_column: str) -> DataFra
     return new_keys(members, known, id_column).unionByName(_looked_up(members, known, id_column, "inner"))
 
 
-def add_members(key_table: Table, members: DataFrame, id_column: str) -> None:
+def add_members(key_table: Table, members: DataFrame, id_column: str, load: int | None = None) -> None:
     """Append the members that a key table lacks, with ids above all earlier ones. No stored id ever changes.
 
     The table has the id, the columns of `members` and `first_load`, the number of the load that brought the member.
+    Unless `load` gives that number, only the loads that brought a member are counted.
     """
-    load = len(key_table.batches()) + 1
-    added = new_keys(members, key_table.read().drop("first_load"), id_column)
-    key_table.append(added.withColumn("first_load", F.lit(load)))
+    known = key_table.read()
+    number = known.agg(F.expr("coalesce(max(first_load), 0) + 1")).scalar() if load is None else F.lit(load)
+    key_table.append(new_keys(members, known.drop("first_load"), id_column).withColumn("first_load", number))
 
 
 def with_group_id(dimension: DataFrame, labels: Sequence[str], id_column: str) -> DataFrame:

@@ -194,9 +194,9 @@ def stable_city_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sources = SourceTables(spark, data_dir)
     keys = Warehouse.temporary(spark).table("city_keys", "city_id bigint, state string, city string, first_load bigint")
-    add_members(keys, sources[BRANCHES].select("state", "city").dropna(), "city_id")
+    add_members(keys, sources[BRANCHES].select("state", "city").dropna(), "city_id", load=1)
     earlier = keys.read().selectExpr("state", "city", "city_id as previous_id")
-    add_members(keys, sources[CUSTOMERS].select("state", "city").dropna(), "city_id")
+    add_members(keys, sources[CUSTOMERS].select("state", "city").dropna(), "city_id", load=2)
     compared = keys.read().join(earlier, ["state", "city"], "left")
     return compared.select("city_id", "state", "city", "first_load", "previous_id")
 

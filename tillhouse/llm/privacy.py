@@ -46,8 +46,9 @@ def replace_personal_data(docs: DataFrame, key: str, scripts: Sequence[Script] =
         replacements = stored(rebuilt.groupBy("document").agg(_in_order("place").alias("replacements")))
 
     pieces = F.zip_with(detector.gaps(F.col("text")), "replacements", lambda gap, new: F.concat_ws("", gap, new))
+    # The replacements grow with the corpus, so they are never broadcast.
     return carrier.restore(
-        keyed.join(replacements, "document", "left"),
+        keyed.join(replacements.hint("merge"), "document", "left"),
         text=F.when(F.isnull("replacements"), F.col("text")).otherwise(F.array_join(pieces, "")),
         n_replaced=F.coalesce(F.array_size("replacements"), F.lit(0)).cast("bigint"),
     )

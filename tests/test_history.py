@@ -5,14 +5,12 @@ from collections import defaultdict
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
 from itertools import count
-from pathlib import Path
 from shutil import copytree
 
 import pytest
 
-from tests.helpers import bag, frame, sale
-from tillhouse.catalog import read_table, superseded_folders
-from tillhouse.operators import history
+from tests.helpers import bag, files_under, frame, sale
+from tillhouse.catalog import register_tables
 from tillhouse.operators.history import VersionedTable
 from tillhouse.operators.summary import RevenueSummary
 from tillhouse.plans.incremental import STAGING_ORDER
@@ -48,11 +46,12 @@ class Held:
     age: tuple = (-1, -1)
 
 
-def after_merge(held, changes):
+def after_merge(held, deleted, changes):
     for staging_id, hours, values in changes:
         age, key = (hours, staging_id), values[0]
         if key is not None and all(row.values[0] != key for row in held):
-            held = [*held, Held(("merged", key), values, age)]
+            if all(row.age < age for row in deleted if row.values[0] == key):
+                held = [*held, Held(("merged", key), values, age)]
         elif key is not None:
             held = [
                 replace(row, values=values, age=age) if row.values[0] == key and row.age <= age else row for row in held
@@ -66,14 +65,12 @@ def after_merge(held, changes):
         ("merge merge delete merge restore insert compact merge", "small"),
         ("delete insert merge delete compact restore restore merge", "small"),
         ("merge merge delete merge replace merge", "large"),
-        ("insert merge delete merge restore merge", "large with few changes"),
+        ("insert merge delete merge restore compact merge", "large"),
     ],
 )
-def test_every_version_and_summary_equals_the_list(request, spark, sales, monkeypatch, steps, size):
+def test_every_version_and_summary_equals_the_list(request, spark, sales, steps, size):
     if size == "large":
         request.getfixturevalue("as_if_large")
-    elif size == "large with few changes":
-        monkeypatch.setattr(history, "can_spare_untouched", lambda *_: True)
     rng, serial = random.Random(steps), count()
 
     def some_sales(size):
@@ -84,7 +81,7 @@ def test_every_version_and_summary_equals_the_list(request, spark, sales, monkey
         ]
 
     each_step, at_the_end = (RevenueSummary(sales.warehouse.table(name), ["branch_id"]) for name in ("each", "end"))
-    states, held, deletion = [], [], None
+    states, held, deleted, deletion = [], [], [], None
     for step in ["replace", *steps.split()]:
         if step in ("replace", "insert"):
             rows = some_sales(40 if step == "replace" else 4)
@@ -93,9 +90,10 @@ def test_every_version_and_summary_equals_the_list(request, spark, sales, monkey
         elif step == "merge":
             changes = [(next(serial), rng.randrange(3), row) for row in [*some_sales(6), sale(50, "1", quantity=-1)]]
             merge(sales, *changes)
-            held = after_merge(held, changes)
+            held = after_merge(held, deleted, changes)
         elif step == "delete":
             deletion = sales.delete("quantity <= 0")
+            deleted += [row for row in held if row.values[4] in (-1, 0)]
             held = [row for row in held if row.values[4] is None or row.values[4] > 0]
         elif step == "restore":
             sales.restore("quantity < 0", before=deletion)
@@ -103,7 +101,8 @@ def test_every_version_and_summary_equals_the_list(request, spark, sales, monkey
             held = held + [row for row in states[deletion - 1] if row.values[4] == -1 and row.identity not in present]
         else:
             sales.compact()
-        states += [held] * (sales.version + 1 - len(states))
+        states += [] if step == "compact" else [held]
+        assert list(sales.versions()) == list(range(len(states)))
         for summary in [each_step] if len(states) > 1 else [each_step, at_the_end]:
             summary.follow(sales)
         assert bag(each_step.read()) == branch_totals(row.values for row in held), step
@@ -188,24 +187,63 @@ def test_a_clone_in_a_copied_warehouse_reads_only_from_the_copy(spark, sales, tm
     assert all("/backup/" in path for path in rows.inputFiles())
 
 
-def test_no_table_version_or_clone_needs_a_superseded_folder(spark, sales, warehouse, tmp_path):
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_a_replayed_delivery_does_not_undo_a_delete(spark, sales, threshold):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    first, second = (1, 0, sale(1, "5")), (2, 1, sale(1, "9"))
+    sales.replace(frame(spark, SALES, []))
+    merge(sales, first)
+    merge(sales, second)
+    assert sales.delete("sale_id = 1") == 3
+    sales.compact()
+    assert merge(sales, first, second) == 4
+    assert sales.read().isEmpty() and sales.changes(since=3).isEmpty()
+
+    sales.restore("true", before=3)
+    assert bag(sales.read()) == bag(sales.read(2)) == bag([sale(1, "9")])
+
+
+def test_a_moment_before_a_rebuild_gives_the_earlier_rows(spark, sales):
     sales.replace(frame(spark, SALES, [sale(1, "1")]))
-    for number in (2, 3):
-        warehouse.replace("plain", spark.range(number))
-        merge(sales, (number, 0, sale(number, "1")))
-        sales.compact()
-        sales.clone(f"trial_{number}")
-    superseded = [Path(folder.removeprefix("file:")) for folder in superseded_folders(warehouse)]
-    assert [folder.name for folder in superseded] == ["000000-1-replace", "000002-1-compact"]
+    merge(sales, (1, 1, sale(2, "2")))
+    sales.compact()
+    sales.replace(frame(spark, SALES, [sale(3, "3")]), at=START + timedelta(hours=5))
+
+    assert bag(sales.read_at(START + timedelta(hours=4))) == bag([sale(1, "1"), sale(2, "2")])
+    assert bag(sales.read_at(START + timedelta(hours=5))) == bag([sale(3, "3")])
+    assert not any("-replace" in path for path in sales.read_at(START + timedelta(hours=4)).inputFiles())
 
-    def left_out(parent, names):
-        return [name for name in names if Path(parent, name) in superseded]
 
-    trimmed = Warehouse(spark, str(copytree(warehouse.path, tmp_path / "trimmed", ignore=left_out)))
-    for name in warehouse.table_names():
-        assert bag(read_table(trimmed, name)) == bag(read_table(warehouse, name)), name
-    for version in sales.versions():
-        assert bag(VersionedTable(trimmed, SALES).read(version)) == bag(sales.read(version)), version
+def test_undoing_a_merge_gives_each_copy_its_own_values_and_spares_later_writes(spark, sales):
+    sales.replace(frame(spark, SALES, [sale(1, "1"), sale(1, "2"), sale(2, "3"), sale(None, "4")]))
+    bad = merge(sales, (1, 0, sale(1, "66")), (2, 0, sale(2, "66")), (3, 0, sale(3, "66")), (4, 0, sale(4, "66")))
+    sales.compact()
+    merge(sales, (5, 1, sale(2, "7")), (6, 1, sale(4, "8")))
+    spoilt = bag(sales.read())
+    assert sales.undo(bad, at=START + timedelta(hours=2)) == sales.undo(bad) == 3
+
+    expected = bag([sale(1, "1"), sale(1, "2"), sale(2, "7"), sale(4, "8"), sale(None, "4")])
+    assert bag(sales.read()) == bag(sales.read_at(START + timedelta(hours=2))) == expected
+    assert bag(sales.read(2)) == bag(sales.read_at(START + timedelta(hours=1))) == spoilt
+    with pytest.raises(ValueError, match="no version 4"):
+        sales.undo(4)
+
+
+def test_a_view_shows_later_writes_and_a_reading_does_not(spark, sales, warehouse):
+    sales.replace(frame(spark, SALES, [sale(1, "1")]))
+    register_tables(warehouse)
+    earlier_reading = spark.table("sales")
+    merge(VersionedTable(warehouse, SALES), (1, 0, sale(1, "2")))
+
+    assert bag(spark.sql("select * from sales")) == bag([sale(1, "2")])
+    assert bag(earlier_reading) == bag([sale(1, "1")])
+
+
+def test_a_table_with_history_may_lie_under_an_awkward_path(spark, tmp_path):
+    sales = VersionedTable(Warehouse(spark, str(tmp_path / "q[1] {a,b} 100% it's")), SALES)
+    sales.replace(frame(spark, SALES, [sale(1, "1")]))
+    assert bag(sales.read()) == bag([sale(1, "1")])
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
 def test_only_a_table_with_history_is_found(spark, warehouse):
@@ -234,12 +272,17 @@ def test_a_split_or_repeated_load_is_one_version_in_the_audit_trail(spark, sales
     )
 
 
-def test_a_full_copy_is_not_compacted_again(spark, sales):
+def test_a_full_copy_takes_no_version_and_is_not_made_twice(spark, sales):
     sales.replace(frame(spark, SALES, [sale(1, "1")]))
     sales.compact()
     merge(sales, (1, 0, sale(1, "2")))
-    assert sales.compact() == sales.compact()
-    assert sales.versions() == {0: "replace", 1: "merge", 2: "compact"}
+    sales.compact()
+    stored = files_under(sales.warehouse.path)
+    sales.compact()
+
+    assert files_under(sales.warehouse.path) == stored
+    assert sales.versions() == {0: "replace", 1: "merge"} and sales.versions_since_compaction() == 0
+    assert sales.warehouse.table_names() == ["sales"]
 
 
 def test_an_unknown_version_is_an_error(spark, sales):

@@ -100,6 +100,7 @@ def test_incremental_job_and_the_daily_tasks_after_it(spark, warehouse, run_job,
         cli.main([task, inbox.path, warehouse.path])
 
     assert bag(warehouse.read("branch_revenue").select("branch_id", "total_revenue")) == bag([(1, 121)])
+    assert bag(spark.table("customer_revenue")) == bag([(1, "Ada", 101), (2, "Bo", 20)])
     clone = VersionedTable(warehouse, SALES.named("sales_test")).read()
     assert bag(clone.select("sale_id", "total_amount")) == bag([(1, 100), (2, 20), (10, 90), (99, 60000)])
     assert warehouse.read("accepted_sales").count() == warehouse.read("change_log").count() == 1
@@ -155,17 +156,20 @@ def test_a_refresh_reads_only_new_files_and_keeps_every_surrogate_id(warehouse,
     assert ("staged_fact_sales", 2, 0, 4, 0) in bag(load_summary(normalized.LOADS, warehouse))
 
 
-def test_the_sales_can_be_deleted_queried_restored_and_refreshed(warehouse, run_job, printed, capsys):
+def test_the_sales_can_be_deleted_queried_restored_and_refreshed(spark, warehouse, run_job, printed, capsys, tmp_path):
     run_job("incremental", COMPACT, "--compact")
     cli.main(["clone", warehouse.path, "trial"])
     cli.main(["delete", warehouse.path, "sale_id = 2", "--table", "trial"])
     cli.main(["delete", warehouse.path, "sale_id in (1, 10)"])
     cli.main(["versions", warehouse.path])
-    assert capsys.readouterr().out.endswith("4 append\n5 delete\n")
-    cli.main(["restore", warehouse.path, "sale_id = 1", "--before", "5"])
+    assert capsys.readouterr().out.endswith("3 append\n4 delete\n")
+    cli.main(["restore", warehouse.path, "sale_id = 1", "--before", "4"])
     assert bag(warehouse.read("branch_revenue").select("branch_id", "total_revenue")) == bag([(1, 120)])
 
-    run_job("incremental", {"new_sales": ["11,1,1,1,1,2026-04-03,7"]}, "--compact", "--refresh", delivery="tomorrow")
+    late = {"new_sales": ["11,1,1,1,1,2026-04-03,7"]}
+    drop_file(LandingFolder(spark, str(tmp_path / "landing")), "tomorrow", "sales_history", "older.csv", "header\n5")
+    run_job("incremental", late, "--compact", "--refresh", delivery="tomorrow")
+    assert bag(warehouse.read("checks/skipped_history").select("file_name")) == bag([("older.csv",)])
     assert bag(warehouse.read("checks/new_row_count")) == bag([(2, 1)])
     totals = """select (select sum(total_amount) from sales), (select sum(total_amount) from trial),
                        (select max(total_revenue) from customer_revenue), (select count(*) from reports_top_branch)"""
@@ -173,6 +177,26 @@ def test_the_sales_can_be_deleted_queried_restored_and_refreshed(warehouse, run_
     assert printed("sql", warehouse.path, "select sum(total_amount) from sales", "--at", "2000-01-01") == [["115.00"]]
 
 
+def test_one_file_is_staged_shown_as_pending_and_a_trial_row_is_added_and_undone(spark, warehouse, printed, tmp_path):
+    landing = LandingFolder(spark, str(tmp_path / "landing"))
+    drop_file(landing, "today", "new_sales", "late.csv", "header\n7,1,1,1,1,2026-04-03,7\nbroken")
+    load = ["load", landing.path, warehouse.path, "new_sales", "late.csv"]
+    with pytest.raises(SystemExit, match="refused at line 3: field_count"):
+        cli.main([*load, "--on-error", "refuse_file"])
+    for options in ([], [], ["--force"]):
+        cli.main([*load, *options])
+    for _ in range(2):
+        assert [row[0] for row in printed("pending", warehouse.path)] == ["7", "7"]
+
+    sales = VersionedTable(warehouse, SALES)
+    sales.replace(frame(spark, SALES, []))
+    trial = sales.clone("trial")
+    cli.main(["insert", warehouse.path, "99", "1", "1", "1", "1", "NULL", "5", "--table", "trial"])
+    assert bag(trial.read()) == bag([sale(99, "5")]) and sales.read().isEmpty()
+    cli.main(["undo", warehouse.path, str(trial.version), "--table", "trial"])
+    assert trial.read().isEmpty()
+
+
 def test_landed_files_are_listed(spark, tmp_path, printed):
     drop_file(LandingFolder(spark, str(tmp_path)), "today", "products", "spring.csv", "header")
     ((_, name, feed, _, size, is_repeat),) = printed("files", str(tmp_path))

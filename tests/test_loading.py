@@ -5,10 +5,11 @@ import os
 import random
 from datetime import datetime
 from pathlib import Path
+from shutil import copytree
 
 import pytest
 
-from tests.helpers import Outage, bag, drop_file, fail_once, files_under, frame
+from tests.helpers import Outage, bag, drop_file, fail_once, files_under, frame, plan_of
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.loader import Loader, OnError, refused_files
 from tillhouse.sources.records import CsvFormat
@@ -105,6 +106,49 @@ def test_with_repeats_each_upload_loads_once_so_a_refused_file_can_be_sent_again
     assert bag(loader.ledger.read().select("status", "rows_parsed")) == bag([("refused", 2), ("loaded", 2)])
 
 
+def test_a_copied_landing_folder_has_no_new_files(spark, landing, warehouse, tmp_path):
+    drop_file(landing, "monday", "items", "a.csv", "header\n1,a")
+    loader = Loader(warehouse, "items", "items", ITEMS, repeats=True)
+    loader.load(landing)
+    loader.load(LandingFolder(spark, str(copytree(landing.path, tmp_path / "elsewhere"))))
+    assert item_ids(warehouse) == [1]
+
+
+def test_an_empty_file_is_listed_and_is_the_first_of_its_name(landing, warehouse):
+    os.utime(drop_file(landing, "monday", "items", "a.csv", ""), (0, 0))
+    drop_file(landing, "tuesday", "items", "a.csv", "header\n1,a")
+    drop_file(landing, "tuesday", "items", "_unfinished.csv", "header\n2,b")
+    drop_file(landing, "tuesday", "items", "nested/é.csv", "header\n3,c")
+    loader_for(warehouse).load(landing)
+
+    listed = landing.inventory().select("file_name", "size_bytes", "is_repeat")
+    assert bag(listed) == bag([("a.csv", 0, False), ("a.csv", 10, True), ("nested/é.csv", 10, False)])
+    assert item_ids(warehouse) == [3]
+
+
+def test_a_named_file_is_loaded_refused_skipped_or_forced_by_itself(landing, warehouse):
+    drop_file(landing, "monday", "items", "faulty.csv", "header\n1,a\nx,b")
+    drop_file(landing, "monday", "items", "other.csv.gz", "not gzip, so opening it would fail")
+    strict, lenient = loader_for(warehouse, OnError.REFUSE_FILE), loader_for(warehouse)
+
+    assert strict.load_file(landing, "faulty.csv")[1:] == ("refused", 0, "line 3: bad_value in item_id")
+    assert lenient.load_file(landing, "faulty.csv")[1:] == ("loaded", 1, None)
+    assert lenient.load_file(landing, "faulty.csv")[1:] == ("skipped", 0, None)
+    assert lenient.load_file(landing, "faulty.csv", force=True)[1:] == ("loaded", 1, None)
+    assert item_ids(warehouse) == [1, 1]
+    with pytest.raises(FileNotFoundError, match="no file named"):
+        lenient.load_file(landing, "missing.csv")
+
+
+def test_a_scan_reads_the_landed_files_themselves_without_a_shuffle(landing):
+    for number in range(12):
+        drop_file(landing, "monday", "items", f"{number}.csv", f"99,z\n{number},a\nx,b")
+    records = landing.scan("items", ITEMS)
+
+    assert sorted(row.item_id for row in records.collect()) == list(range(12))
+    assert "Exchange" not in plan_of(records) and all(path.endswith(".csv") for path in records.inputFiles())
+
+
 def test_without_a_header_the_first_line_is_a_record(spark, landing, warehouse):
     drop_file(landing, "monday", "items", "a.csv", "x;a\n2;b")
     loader = loader_for(warehouse)

@@ -5,15 +5,16 @@ from datetime import datetime
 
 import pytest
 
-from tests.helpers import bag, frame, plan_of, sale
+from tests.helpers import bag, frame, largest_share, plan_of, sale
 from tillhouse.operators.history import VersionedTable
 from tillhouse.operators.quality import orphans
+from tillhouse.operators.skew import estimated_bytes
 from tillhouse.plans import food, incremental, mart, normalized, retail, star
 from tillhouse.queries.food import open_food
 from tillhouse.queries.incremental import open_merged
 from tillhouse.queries.normalized import open_normalized
 from tillhouse.queries.retail import open_retail
-from tillhouse.sources.schemas import CUSTOMERS, SALES, SALES_STAGING
+from tillhouse.sources.schemas import CUSTOMERS, PRODUCTS, SALES, SALES_STAGING
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import conform
 
@@ -74,22 +75,68 @@ def many_sales(spark, warehouse):
     return sales
 
 
-def test_a_history_scans_its_full_copy_twice_however_merges_and_deletes_alternate(spark, many_sales):
+def operators_above_full_copy(rows):
+    """For each scan of a full copy, the names of the operators between it and the result."""
+    paths, above = [], []
+    for line in plan_of(rows).splitlines():
+        if node := re.search(r"\w+", line):
+            above = [*((indent, name) for indent, name in above if indent < node.start()), (node.start(), node[0])]
+            paths += [[name for _, name in above]] if re.search(r"FileScan .*\[_home#", line) else []
+    return paths
+
+
+def test_a_history_reads_its_full_copy_once_and_never_shuffles_it(spark, many_sales):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     for number in range(3):
-        change = frame(spark, SALES_STAGING, [(number, datetime(2026, 8, 1), *sale(number, "1"))])
+        change = frame(spark, SALES_STAGING, [(number, datetime(2026, 8, 1 + number), *sale(number, "1"))])
         many_sales.merge(change, *incremental.STAGING_ORDER)
         many_sales.delete(f"sale_id = {100 + number}")
 
-    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    assert plan_of(many_sales.read()).count("000000-1-replace") == 2
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    for rows in (many_sales.read(), many_sales.read_at(datetime(2026, 8, 2))):
+        (above,) = operators_above_full_copy(rows)
+        assert "SortMergeJoin" in above and "Exchange" not in above
 
 
-def test_a_large_delete_leaves_a_table_that_reads_without_a_join(many_sales):
-    deletion = many_sales.delete("sale_id % 2 = 0")
+def test_null_and_repeated_ids_are_spread_over_the_buckets(spark, as_if_large, warehouse):
+    sales = VersionedTable(warehouse, SALES)
+    ids = spark.range(9000).selectExpr("case id % 3 when 0 then id when 1 then 7 end as sale_id")
+    sales.replace(conform(ids, SALES.ddl))
+    assert largest_share(sales.read()) < 0.2
+
+    sales.merge(frame(spark, SALES_STAGING, [(1, datetime(2026, 8, 1), *sale(7, "1"))]), *incremental.STAGING_ORDER)
+    assert largest_share(sales.read()) < 0.2
+    assert sales.read().selectExpr("count(*)", "sum(total_amount)").first() == (9000, 3000)
 
-    assert "Join" not in plan_of(many_sales.read())
+
+def test_a_large_delete_is_one_version_and_after_a_compaction_reads_without_a_join(many_sales):
+    deletion = many_sales.delete("sale_id % 2 = 0")
+    assert many_sales.versions() == {0: "replace", 1: "delete"}
     assert [many_sales.read(version).count() for version in (deletion - 1, deletion, None)] == [50_000, 25_000, 25_000]
 
+    many_sales.compact()
+    assert "Join" not in plan_of(many_sales.read()) and many_sales.read().count() == 25_000
+
+
+def test_the_changes_that_refresh_a_summary_come_without_a_scan_of_the_table(spark, many_sales):
+    change = frame(spark, SALES_STAGING, [(1, datetime(2026, 8, 1), *sale(1, "1"))])
+    many_sales.merge(change, *incremental.STAGING_ORDER)
+    many_sales.delete("sale_id = 2")
+    changes = many_sales.changes(since=0)
+
+    assert bag(changes.select("sale_id", "sign")) == bag([(1, -1), (1, 1), (2, -1)])
+    assert "Join" not in plan_of(changes) and not any("-replace" in path for path in changes.inputFiles())
+
+
+def test_a_salted_lookup_is_never_broadcast_and_a_narrow_one_is_not_salted(spark, as_if_large, sample_dir):
+    spark.conf.set("spark.sql.shuffle.partitions", "8000")
+    model = open_retail(spark, sample_dir)
+    for dimension in (CUSTOMERS, PRODUCTS):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", estimated_bytes(model.tables[dimension]) - 1)
+        plan = plan_of(retail.sales_report(model))
+        assert not re.search("BroadcastHashJoin .*_salt", plan)
+        assert f"BroadcastHashJoin [{dimension.key}#" in plan
+
 
 def test_few_orphans_are_found_without_shuffling_the_rows(spark, many_sales):
     found = orphans(many_sales.read(), spark.range(2, 50_000).toDF("customer_id"), "customer_id")

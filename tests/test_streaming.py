@@ -52,6 +52,7 @@ def test_the_merge_task_survives_a_crash_and_a_late_delivery(spark, warehouse, i
     assert bag(summary.read()) == bag([(1, 3, 34), (2, 2, 20)])
     assert bag(warehouse.read("sales_rejects").select("staging_id")) == bag([(6,)])
     assert sales.versions_since_compaction() < 2
+    assert sales.versions() == {0: "replace", 1: "merge", 2: "merge"}
 
 
 def test_the_merge_task_writes_nothing_when_nothing_is_pending(spark, warehouse, inbox):
@@ -108,6 +109,7 @@ def test_screening_puts_each_sale_in_exactly_one_table(spark, warehouse, inbox,
     dimensions = {spec: spark.sql("values (1L), (1L), (null)").toDF(spec.key) for spec in SALES.parents}
     deliver(inbox, {1: sale(1, "1"), 2: sale(None, "1"), 3: sale(3, "1", customer_id=None, branch_id=9)})
     crash_after_writing(monkeypatch, "accepted_sales", lambda: screening.run(inbox, dimensions, warehouse))
+    deliver(inbox, {4: sale(1, "1"), 1: sale(1, "1"), 2: sale(None, "1")})
     deliver(inbox, {4: sale(1, "1")})
     screening.run(inbox, dimensions, warehouse)
 

@@ -1,13 +1,13 @@
-"""The stored tables of a warehouse as a whole: offered to Spark SQL, and searched for storage that can be freed."""
+"""The stored tables of a warehouse, offered to Spark SQL."""
 
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.history import COMPACT, VersionedTable
-from tillhouse.session import concurrently
-from tillhouse.sources.tables import REPLACE, Warehouse, from_last
+from tillhouse.operators.history import VersionedTable
+from tillhouse.sources.tables import Warehouse
+from tillhouse.sources.views import define_view
 
 
 def read_table(warehouse: Warehouse, name: str, at: datetime | None = None) -> DataFrame:
@@ -19,28 +19,7 @@ def read_table(warehouse: Warehouse, name: str, at: datetime | None = None) -> D
 
 
 def register_tables(warehouse: Warehouse, at: datetime | None = None) -> None:
-    """Make each stored table a temporary view of the session, such as `sales` or `reports_daily_trend`.
-
-    A view shows the table as it is now; register again to see later writes.
-    """
-
-    def register(name: str) -> None:
-        read_table(warehouse, name, at).createOrReplaceTempView(f"`{name.replace('/', '_')}`")
-
-    concurrently(warehouse.spark, [partial(register, name) for name in warehouse.table_names()])
-
-
-def superseded_folders(warehouse: Warehouse) -> list[str]:
-    """The batch folders that an operator can remove without changing what any table, version or clone holds.
-
-    These are the replaced contents of plain tables, and all compactions but the last of the tables with history.
-    """
-    folders = []
+    """Make each stored table a view that follows this session's writes, such as `sales` or `reports_daily_trend`."""
     for name in warehouse.table_names():
-        batches = warehouse.table(name).batches()
-        if VersionedTable.find(warehouse, name) is None:
-            superseded = batches[: -len(from_last(batches, REPLACE))]
-        else:
-            superseded = [batch for batch in batches if batch.kind == COMPACT][:-1]
-        folders += [batch.path for batch in superseded]
-    return folders
+        rows = partial(read_table, warehouse, name, at)
+        define_view(warehouse.spark, name.replace("/", "_"), rows, [warehouse.table(name).path])

@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,10 @@ from tillhouse.plans import validation
 from tillhouse.plans.dimensions import FACT
 from tillhouse.plans.model import register_view
 from tillhouse.session import session_builder
-from tillhouse.sources.landing import LandingFolder
+from tillhouse.sources.landing import LOCATION, LandingFolder
+from tillhouse.sources.loader import OnError
 from tillhouse.sources.schemas import FEEDS, SALES
-from tillhouse.sources.tables import Warehouse
+from tillhouse.sources.tables import Warehouse, literal_rows
 from tillhouse.streaming import change_log, merge_task, order_ingest, screening
 from tillhouse.streaming.inbox import Inbox
 
@@ -36,6 +38,8 @@ ARGUMENTS = {
     "warehouse": "path or URI of the folder that holds the tables",
     "condition": "a SQL condition, such as 'sale_id = 10'",
     "name": "the name of the new table",
+    "feed": "the feed that the file belongs to, such as new_sales",
+    "file": "the name of the file; of several with that name, the first to arrive is meant",
     "query": "a function of `tillhouse.queries`, such as analytics.branch_forecast",
     "data_dir": "path or URI of the folder that holds the source tables as <name>.parquet",
     "statement": "a Spark SQL statement; 'show tables' lists what there is",
@@ -77,6 +81,14 @@ def _parser() -> ArgumentParser:
             summary = "the dimension files have only the columns that this job's reports need"
             build.add_argument("--compact", dest="layouts", action="store_const", const=compact, help=summary)
 
+    load = add("load", _load, "landing", "warehouse", "feed", "file")
+    load.add_argument("--job", choices=JOBS, default="incremental", help="the warehouse's job, by default %(default)s")
+    load.add_argument("--compact", action="store_true", help="the warehouse was built with --compact")
+    policies = [policy.value for policy in OnError]
+    load.add_argument("--on-error", choices=policies, help="what a bad record costs; by default, as in the job")
+    load.add_argument("--force", action="store_true", help="load the file although it has been loaded")
+    add("pending", _pending, "warehouse")
+
     add("screen", _screen, "inbox", "warehouse")
     add("log-changes", _log_changes, "inbox", "warehouse")
     add("ingest-orders", _ingest_orders, "landing", "warehouse")
@@ -87,12 +99,15 @@ def _parser() -> ArgumentParser:
     restore = add("restore", _restore, "warehouse", "condition")
     restore.add_argument("--before", type=int, required=True, help="the version that the delete made")
     clone = add("clone", _clone, "warehouse", "name")
-    for command in (merge, versions, delete, restore, clone):
+    insert = add("insert", _insert, "warehouse")
+    insert.add_argument("values", nargs="+", help="one value for each column, in order; NULL stands for none")
+    undo = add("undo", _undo, "warehouse")
+    undo.add_argument("version", type=int, help="the version to undo")
+    for command in (merge, versions, delete, restore, clone, insert, undo):
         command.add_argument("--table", default=SALES.name, help="a table with history, by default %(default)s")
 
     add("files", _files, "landing")
     add("audit", _audit, "warehouse")
-    add("superseded", _superseded, "warehouse")
     query = add("query", _query, "query", "data_dir")
     query.add_argument("--output", help="write all rows as Parquet to this new folder instead of printing some")
     sql = add("sql", _sql, "warehouse", "statement")
@@ -109,6 +124,29 @@ def _build(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return result
 
 
+def _load(spark: SparkSession, arguments: Namespace) -> None:
+    """Load one named file into its feed's table, leaving the other files alone. `--refresh` then publishes it."""
+    job = JOBS[arguments.job]
+    load = next((load for load in job.LOADS if load.feed == arguments.feed), None)
+    if load is None:
+        raise SystemExit(f"job {arguments.job} has no feed {arguments.feed}")
+    layouts = getattr(job, "COMPACT_LAYOUTS", FEEDS) if arguments.compact else FEEDS
+    load = replace(load, on_error=OnError(arguments.on_error or load.on_error))
+    loader = load.loader(Warehouse(spark, arguments.warehouse), layouts)
+    try:
+        outcome = loader.load_file(_landing(spark, arguments), arguments.file, arguments.force)
+    except FileNotFoundError as error:
+        raise SystemExit(error) from None
+    if outcome.error:
+        raise SystemExit(f"{arguments.file} was refused at {outcome.error}")
+    print(f"{arguments.file} was {outcome.status}, adding {outcome.rows_added} rows.")
+
+
+def _pending(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Show the staged sales that have not been merged yet, without consuming them."""
+    return incremental.staging_cursor(Warehouse(spark, arguments.warehouse)).pending()
+
+
 def _screen(spark: SparkSession, arguments: Namespace) -> None:
     """Check newly staged sales against the dimensions of a warehouse built by `incremental` or `retail`."""
     warehouse = Warehouse(spark, arguments.warehouse)
@@ -155,6 +193,23 @@ def _restore(spark: SparkSession, arguments: Namespace) -> None:
     _refresh_summary(table)
 
 
+def _insert(spark: SparkSession, arguments: Namespace) -> None:
+    """Add one row, for instance a test sale to a clone, whether or not its id exists."""
+    table = _with_history(spark, arguments)
+    if len(arguments.values) != len(table.spec.columns):
+        raise SystemExit(f"give one value for each of {', '.join(table.spec.columns)}")
+    row = [None if value == "NULL" else value for value in arguments.values]
+    print(f"Inserted in version {table.insert(literal_rows(spark, table.spec, [row]))}.")
+    _refresh_summary(table)
+
+
+def _undo(spark: SparkSession, arguments: Namespace) -> None:
+    """Back out one version, such as the merge of a bad load, and keep what later versions did."""
+    table = _with_history(spark, arguments)
+    print(f"Undone in version {table.undo(arguments.version)}.")
+    _refresh_summary(table)
+
+
 def _clone(spark: SparkSession, arguments: Namespace) -> None:
     """Clone the sales for testing, without copying any rows."""
     _with_history(spark, arguments).clone(arguments.name)
@@ -162,7 +217,7 @@ def _clone(spark: SparkSession, arguments: Namespace) -> None:
 
 def _files(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """List the landed files, newest first, with their size and whether their name has been seen before."""
-    return _landing(spark, arguments).inventory().drop("parts").orderBy("arrived_at", ascending=False)
+    return _landing(spark, arguments).inventory().drop(*LOCATION).orderBy("arrived_at", ascending=False)
 
 
 def _audit(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -173,12 +228,6 @@ def _audit(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return validation.normalized_audit(normalized.open_model(warehouse)).orderBy("violations", ascending=False)
 
 
-def _superseded(spark: SparkSession, arguments: Namespace) -> None:
-    """List the folders of a warehouse that are no longer needed. Removing them is left to you."""
-    for folder in catalog.superseded_folders(Warehouse(spark, arguments.warehouse)):
-        print(folder)
-
-
 def _query(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
     """Run one of the ready-made reports, checks or models on a folder of Parquet extracts."""
     available = queries.by_name()

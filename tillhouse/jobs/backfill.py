@@ -1,63 +1,78 @@
-"""Catch up on a staging feed day by day, as the daily merge would have, and log each run."""
+"""Catch up on a staging feed day by day, as the daily merge would have, and log each run.
 
+The log is also the saved position: a day is pending while the feed has more rows for it than the log. So the job can be
+run again after a failure, or when the feed has grown, and no change makes a second version.
+"""
+
+from collections import Counter
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
-from tillhouse.operators.calendar_days import days_spanned
 from tillhouse.operators.history import VersionedTable
-from tillhouse.operators.merge import upsert_counts
+from tillhouse.operators.merge import SIGN
 from tillhouse.plans.incremental import STAGING_ORDER
+from tillhouse.sources.schemas import DATE, TEXT, Field, TableSpec
+from tillhouse.sources.tables import literal_rows
 
-
-def days_with_changes(staged: DataFrame) -> list[date]:
-    """The days on which something was staged, in order."""
-    return sorted(day for (day,) in staged.selectExpr("date(loaded_at)").distinct().collect())
+_COUNTS = ("staged_rows", "rejected_rows", "inserted_rows", "updated_rows", "table_rows")
+RUN_LOG = TableSpec(
+    "merge_run_log", (Field("load_day", DATE), Field("status", TEXT), Field("table_version"), *map(Field, _COUNTS))
+)
 
 
 def merge_by_day(sales: VersionedTable, staged: DataFrame) -> None:
-    """Make one version of the sales per load day. A day without pending changes costs no work and makes none."""
-    loaded_at = F.col("loaded_at")
-    for day in days_with_changes(staged):
-        # A range of times, unlike a date computed from them, lets the scan skip the files of other days.
-        on_day = (loaded_at >= instant(day)) & (loaded_at < instant(day + timedelta(days=1)))
-        sales.merge(staged.where(on_day), *STAGING_ORDER)
+    """Make one version of the sales per load day that hasn't been merged yet, without a log."""
+    for day, (rows, _) in _arrivals(staged).items():
+        _merge_day(sales, staged, day, rows)
 
 
 def run(sales: VersionedTable, staged: DataFrame) -> DataFrame:
-    """Merge day by day, then store and return the table `merge_run_log`, with a row for each day of the feed's span."""
-    start = sales.version
-    merge_by_day(sales, staged)
-    return sales.warehouse.replace("merge_run_log", _run_log(sales, start, staged))
-
-
-def _run_log(sales: VersionedTable, start: int, staged: DataFrame) -> DataFrame:
-    """The counts of all runs come from one pass over the stored keys. The windows see one row per day."""
-    initial = sales.read(start)
-    arrivals = staged.groupBy(F.expr("date(loaded_at) as load_day")).agg(
-        F.expr("count(*) as staged_rows"), F.expr("count_if(sale_id is null) as rejected_rows")
-    )
-    effects = upsert_counts(initial, sales.merged_keys(since=start), "sale_id", "row_version")
-    so_far = Window.orderBy("load_day")
-    return (
-        days_spanned(arrivals, "load_day")
-        .toDF("load_day")
-        .join(arrivals, "load_day", "left")
-        .withColumn("status", F.expr("if(staged_rows is null, 'skipped', 'merged')"))
-        .withColumn("table_version", start + F.count("staged_rows").over(so_far))
-        .join(effects, F.expr("table_version = row_version and status = 'merged'"), "left")
-        .fillna(0)
-        .withColumn("table_rows", initial.agg(F.count("*")).scalar() + F.sum("inserted_rows").over(so_far))
-        .select(
-            "load_day",
-            "status",
-            "table_version",
-            "staged_rows",
-            "rejected_rows",
-            "inserted_rows",
-            "updated_rows",
-            "table_rows",
-        )
-    )
+    """Merge the pending days in order, and return the table `merge_run_log`, which gains a row for each run.
+
+    A day without changes is logged as skipped, and makes no version. A day that gains rows after its run gets another.
+    Only the runs since the sales were last started afresh count.
+    """
+    spark = sales.warehouse.spark
+    log = sales.warehouse.table(RUN_LOG.name, RUN_LOG.ddl)
+    is_current = F.col("table_version") >= sales.first_version
+    consumed, rejected = Counter(), Counter()
+    for entry in log.read().where(is_current).collect():
+        consumed[entry.load_day] += entry.staged_rows
+        rejected[entry.load_day] += entry.rejected_rows
+
+    arrivals, idle_days, version = _arrivals(staged), [], sales.version
+    table_rows = sales.read().count()
+    for day in _days_spanned(list(arrivals)):
+        rows, without_id = arrivals.get(day, (0, 0))
+        if rows > consumed[day]:
+            before, version = version, _merge_day(sales, staged, day, rows)
+            effects = sales.changes(since=version - 1, through=version)
+            inserted, updated = effects.selectExpr(f"coalesce(sum({SIGN}), 0)", f"count_if({SIGN} < 0)").first()
+            # After a failure between a merge and its entry, the merge is found rather than made.
+            table_rows = table_rows + inserted if version == before + 1 else sales.read(version).count()
+            idle = [(idle_day, "skipped", version - 1, 0, 0, 0, 0, table_rows - inserted) for idle_day in idle_days]
+            counts = rows - consumed[day], without_id - rejected[day], inserted, updated, table_rows
+            log.append(literal_rows(spark, RUN_LOG, [*idle, (day, "merged", version, *counts)]).coalesce(1))
+            idle_days = []
+        elif day not in consumed:
+            idle_days.append(day)
+    return log.read().where(is_current)
+
+
+def _arrivals(staged: DataFrame) -> dict[date, tuple[int, int]]:
+    """For each load day in order, its number of rows and of those without a sale id."""
+    days = staged.groupBy(F.expr("date(loaded_at)")).agg(F.count("*"), F.count_if(F.isnull("sale_id")))
+    return {day: (rows, without_id) for day, rows, without_id in sorted(days.collect())}
+
+
+def _days_spanned(days: list[date]) -> list[date]:
+    return [days[0] + timedelta(step) for step in range((days[-1] - days[0]).days + 1)] if days else []
+
+
+def _merge_day(sales: VersionedTable, staged: DataFrame, day: date, rows: int) -> int:
+    # A range of times, unlike a date computed from them, lets the scan skip the files of other days.
+    on_day = (F.col("loaded_at") >= instant(day)) & (F.col("loaded_at") < instant(day + timedelta(days=1)))
+    return sales.merge(staged.where(on_day), *STAGING_ORDER, delivery=f"{day:%Y%m%d}_{rows}_rows")

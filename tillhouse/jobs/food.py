@@ -8,9 +8,9 @@ Stores `customers`, `food_items` and `orders`, each with its rejects and ledger,
 
 from pyspark.sql import DataFrame
 
-from tillhouse.jobs.loading import Load, load_feeds, loaded_model
+from tillhouse.jobs.loading import Load, ledgers, load_feeds, loaded_model
 from tillhouse.plans import food
-from tillhouse.plans.model import Model, publish, register_view
+from tillhouse.plans.model import Model, publish, register_live_view
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.schemas import FEEDS, Layouts
 from tillhouse.sources.tables import Warehouse
@@ -23,9 +23,8 @@ VIEWS = (food.customer_sales_report,)
 def run(landing: LandingFolder, warehouse: Warehouse, layouts: Layouts = FEEDS, refresh: bool = False) -> DataFrame:
     """Load and publish. Returns the view `customer_sales_report`."""
     load_feeds(LOADS, landing, warehouse, layouts, refresh)
-    model = open_model(warehouse)
-    publish(food.REPORTS, model, warehouse)
-    return register_view(food.customer_sales_report, model)
+    publish(food.REPORTS, open_model(warehouse), warehouse)
+    return register_live_view(food.customer_sales_report, open_model, warehouse, ledgers(LOADS))
 
 
 def open_model(warehouse: Warehouse) -> Model:

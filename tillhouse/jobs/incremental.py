@@ -8,9 +8,11 @@ Sales arrive late and get corrected, so this job keeps them in a table with hist
 4. Store repeated ids, orphans and the number of new sales under `checks/`.
 5. Publish ten reports and the summary `branch_revenue`.
 
-A refresh keeps `sales` and merges only the new files into it. It doesn't read the history feed or repeat the drills.
+A refresh keeps `sales` and merges only the new files into it, without the drills. History can't be added beneath
+merges that have been made, so new history files are listed in `checks/skipped_history` until the next full build.
 """
 
+import logging
 from dataclasses import replace
 from functools import partial
 
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import recovery
-from tillhouse.jobs.loading import Load, load_feeds, loaded_model
+from tillhouse.jobs.loading import Load, ledgers, load_feeds, loaded_model
 from tillhouse.operators import quality
 from tillhouse.operators.cursor import ChangeCursor
 from tillhouse.operators.fact import Fact
@@ -26,7 +28,7 @@ from tillhouse.operators.history import VersionedTable
 from tillhouse.operators.skew import salted_join
 from tillhouse.operators.summary import RevenueSummary
 from tillhouse.plans import incremental
-from tillhouse.plans.model import Model, publish, register_view
+from tillhouse.plans.model import Model, publish, register_live_view
 from tillhouse.session import concurrently
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.loader import Loader, OnError
@@ -59,12 +61,15 @@ COMPACT_LAYOUTS = {
     "branches": BRANCHES.select("branch_id", "branch_name", "state"),
 }
 
+_log = logging.getLogger(__name__)
+
 
 def run(landing: LandingFolder, warehouse: Warehouse, layouts: Layouts = FEEDS, refresh: bool = False) -> DataFrame:
     """Run the five steps, register the view `customer_revenue` and return the branch report of the summary."""
     sales = VersionedTable(warehouse, SALES)
     rebuild = not (refresh and sales.exists)
     load_feeds(LOADS if rebuild else RECURRING_LOADS, landing, warehouse, layouts, refresh)
+    report_skipped_history(landing, warehouse)
     if rebuild:
         sales.replace(HISTORY.loader(warehouse).rows())
     earlier_sales = sales.read()
@@ -82,7 +87,7 @@ def run(landing: LandingFolder, warehouse: Warehouse, layouts: Layouts = FEEDS,
         partial(summary.build, model.fact.rows, sales.version),
     ]
     concurrently(warehouse.spark, [*steps, partial(recovery.clone_for_testing, sales)] if rebuild else steps)
-    register_view(incremental.customer_revenue, model)
+    register_live_view(incremental.customer_revenue, open_model, warehouse, [SALES.name, *ledgers(LOADS)])
     return incremental.branch_report(summary.read(), model.tables[BRANCHES])
 
 
@@ -96,6 +101,19 @@ def branch_summary(warehouse: Warehouse) -> RevenueSummary:
     return RevenueSummary(warehouse.table("branch_revenue"), ["branch_id"])
 
 
+def staging_cursor(warehouse: Warehouse) -> ChangeCursor:
+    """How far the staged records have been merged into the sales."""
+    return ChangeCursor(STAGING.loader(warehouse).table, warehouse.table("sales_staging_position"))
+
+
+def report_skipped_history(landing: LandingFolder, warehouse: Warehouse) -> None:
+    """Store the history files that have landed but are not in the sales, and warn if there are any."""
+    waiting = HISTORY.loader(warehouse).unloaded(landing.inventory(HISTORY.feed))
+    skipped = warehouse.replace("checks/skipped_history", waiting.select("file_id", "file_name", "arrived_at"))
+    if not skipped.isEmpty():
+        _log.warning("new history files were skipped; see checks/skipped_history, and build afresh to load them")
+
+
 def merge_staged(staging: Loader, sales: VersionedTable) -> bool:
     """Merge the staged records that are still pending, if any. Per sale, the last line of the last file wins.
 
@@ -111,7 +129,7 @@ def merge_staged(staging: Loader, sales: VersionedTable) -> bool:
         ]
         concurrently(warehouse.spark, writes)
 
-    return ChangeCursor(staging.table, warehouse.table("sales_staging_position")).consume(merge)
+    return staging_cursor(warehouse).consume(merge)
 
 
 def validate(model: Model, earlier_sales: DataFrame, warehouse: Warehouse) -> None:

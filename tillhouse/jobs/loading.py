@@ -49,6 +49,11 @@ def loaded_model(loads: Sequence[Load], facts: Load, warehouse: Warehouse) -> Mo
     return Model(Fact(facts.loader(warehouse).rows(), spec.key), dimensions)
 
 
+def ledgers(loads: Sequence[Load]) -> list[str]:
+    """The tables that these loads write last, and that a view on their rows must therefore follow."""
+    return [f"{load.table}_ledger" for load in loads]
+
+
 def load_summary(loads: Sequence[Load], warehouse: Warehouse) -> DataFrame:
     """One row per table, from its ledger: the files loaded and refused, the rows loaded and the bad records."""
     summaries = (

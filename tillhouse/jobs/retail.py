@@ -8,9 +8,9 @@ Stores `customers`, `products`, `branches` and `sales`, each with its rejects an
 
 from pyspark.sql import DataFrame
 
-from tillhouse.jobs.loading import Load, load_feeds, loaded_model
+from tillhouse.jobs.loading import Load, ledgers, load_feeds, loaded_model
 from tillhouse.plans import retail
-from tillhouse.plans.model import Model, publish, register_view
+from tillhouse.plans.model import Model, publish, register_live_view
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.schemas import BRANCHES, COMPACT_CUSTOMERS, COMPACT_PRODUCTS, FEEDS, Layouts
 from tillhouse.sources.tables import Warehouse
@@ -29,10 +29,9 @@ COMPACT_LAYOUTS = {
 def run(landing: LandingFolder, warehouse: Warehouse, layouts: Layouts = FEEDS, refresh: bool = False) -> DataFrame:
     """Load and publish. Registers the view `customer_totals` and returns the view `sales_report`."""
     load_feeds(LOADS, landing, warehouse, layouts, refresh)
-    model = open_model(warehouse)
-    publish(retail.REPORTS, model, warehouse)
-    register_view(retail.customer_totals, model)
-    return register_view(retail.sales_report, model)
+    publish(retail.REPORTS, open_model(warehouse), warehouse)
+    register_live_view(retail.customer_totals, open_model, warehouse, ledgers(LOADS))
+    return register_live_view(retail.sales_report, open_model, warehouse, ledgers(LOADS))
 
 
 def open_model(warehouse: Warehouse) -> Model:

@@ -1,32 +1,34 @@
 """A table with history: merges, deletes, reading the past, restores and clones, as queries over stored changes.
 
-Each version stores only what changed: the rows inserted, the rows merged in or the rows deleted. Any state is those
-changes applied to the last full copy, where consecutive merges take one join together. `compact` stores a new full
-copy to keep reads cheap; earlier versions stay readable.
+Every write makes one version, which stores the rows that left and entered. They are worked out once, and serve reads,
+summaries, restores and undos alike. `compact` stores the current rows as a full copy, which makes no version.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
-from functools import reduce
-from itertools import groupby
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
-from tillhouse.operators.merge import SIGN, can_spare_untouched, newest, upsert_effects, upsert_in_one_join
+from tillhouse.operators.merge import SIGN, newest
 from tillhouse.operators.ordering import next_value
-from tillhouse.operators.skew import is_small, salted_join
+from tillhouse.operators.signed_rows import AGE, BOOKKEEPING, HOME, ORIGIN, State, identity, with_homes
+from tillhouse.operators.skew import salted_join
+from tillhouse.sources.buckets import read_buckets
 from tillhouse.sources.schemas import TEXT, Field, TableSpec
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Scratch, materialize
 from tillhouse.sources.tables import (
     APPEND,
     NO_BATCH,
     REPLACE,
     Batch,
+    Table,
     Warehouse,
     conform,
+    empty_rows,
     from_last,
     gathered,
     literal_rows,
@@ -34,21 +36,10 @@ from tillhouse.sources.tables import (
 
 MERGE = "merge"
 DELETE = "delete"
+UNDO = "undo"
 COMPACT = "compact"
 CLONE = "clone"
 
-# What a stored row carries beside its values.
-_BOOKKEEPING = {
-    "row_version": "bigint",  # the version that wrote it
-    "_visible_at": "timestamp_ntz",  # the time from which that write shows; null for the rows of a fresh start
-    "changed_at": "timestamp_ntz",  # the time of the merged change that its values came from, if any
-    "_sequence": "bigint",  # that change's place among those of the same time
-    "_origin": "bigint",  # the version that inserted it; -1 if a merge did, since its key then identifies it
-    "_ordinal": "bigint",  # a number that tells it from its copies in that version
-}
-_AGE = ("changed_at", "_sequence", "row_version")
-_IDENTITY = ("_origin", "_ordinal")
-
 _CLONE_ORIGIN = TableSpec("clone_origin", (Field("table_name", TEXT), Field("version")))
 
 
@@ -58,18 +49,18 @@ class VersionedTable:
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.warehouse = warehouse
         self.spec = spec
-        bookkeeping = ", ".join(f"{column} {sql_type}" for column, sql_type in _BOOKKEEPING.items())
-        self._table = warehouse.table(spec.name, f"{spec.ddl}, {bookkeeping}")
+        self._ddl = ", ".join([spec.ddl, *(f"{column} {sql_type}" for column, sql_type in BOOKKEEPING.items())])
+        self._table = warehouse.table(spec.name, self._ddl)
 
     @classmethod
     def find(cls, warehouse: Warehouse, name: str) -> Self | None:
         """The stored table of this name with the columns that it has, or None unless it is a table with history."""
         table = warehouse.table(name)
         batches = _with_cloned_past(warehouse, name, table.last_batch())
-        columns = dict(table.scan(batches[-1:]).dtypes) if batches else {}
-        if not columns.keys() >= set(_IDENTITY):
+        columns = dict(table.scan(batches[-1:]).drop(HOME).dtypes) if batches else {}
+        if not columns.keys() >= set(ORIGIN):
             return None
-        fields = (Field(column, sql_type) for column, sql_type in columns.items() if column not in _BOOKKEEPING)
+        fields = (Field(column, sql_type) for column, sql_type in columns.items() if column not in BOOKKEEPING)
         return cls(warehouse, TableSpec(name, tuple(fields)))
 
     @property
@@ -88,58 +79,73 @@ class VersionedTable:
 
     def versions(self) -> dict[int, str]:
         """The kind of change that made each version, oldest first."""
-        return {batch.number: batch.kind for batch in self._batches()}
+        return {batch.number: batch.kind for batch in self._batches() if batch.kind != COMPACT}
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, at: datetime | None = None) -> int:
         """Create the table, or start it afresh, from these rows. Other columns than the table's are left out."""
-        return self._write(self._identified(rows.select(*self.spec.columns)), REPLACE)
+        version = self.version + 1
+        stored = self._stamped(self._identified(rows.select(*self.spec.columns)), 1, at)
+        return self._write_full_copy(self._table, stored, REPLACE, version, _time_label(at) if version else "")
 
     def insert(self, rows: DataFrame, at: datetime | None = None) -> int:
         """Add rows by column name, whether or not their key exists."""
-        return self._write(_visible_from(self._identified(rows), at), APPEND)
+        return self._table.write(self._stamped(self._identified(rows), 1, at), APPEND)
 
-    def merge(self, changes: DataFrame, time: str, sequence: str, *tie_breakers: str) -> int:
+    def merge(self, changes: DataFrame, time: str, sequence: str, *tie_breakers: str, delivery: str = "") -> int:
         """Overwrite every row with the key of a change, or insert the change. Changes without a key are left out.
 
         A change takes effect at its `time`, and of two at the same time the greater `sequence` wins. That also holds
-        across versions, so changes may arrive late or twice. The cost depends on the changes alone, not on the table.
+        across versions and deletes, so changes may arrive late or twice. A `delivery`, named in letters, digits and
+        underscores, is merged only once; asking again returns the version that it made.
         """
+        if (earlier := self._labelled(MERGE, delivery)) is not None:
+            return earlier
         keyed = changes.where(f"`{self.spec.key}` is not null")
-        stored = newest(keyed, [self.spec.key, time], [sequence, *tie_breakers]).selectExpr(
-            *(f"cast(`{field.name}` as {field.type})" for field in self.spec.fields),
-            *(f"cast(`{time}` as timestamp_ntz) as {column}" for column in ("changed_at", "_visible_at")),
-            f"bigint(`{sequence}`) as _sequence",
-            *(f"bigint(-1) as {column}" for column in _IDENTITY),
+        received = newest(keyed, [self.spec.key, time], [sequence, *tie_breakers]).selectExpr(
+            *(f"`{column}`" for column in self.spec.columns),
+            *(f"`{time}` as {column}" for column in ("changed_at", "_visible_at")),
+            *(f"-1 as {column}" for column in ORIGIN),
+            f"`{sequence}` as _sequence",
+            f"{self.version + 1} as row_version",
+            f"0 as {SIGN}",
         )
-        return self._write(stored, MERGE)
+        received = conform(received, self._ddl)
+        return self._table.write(self._state().merge_effects(received).union(received), MERGE, label=delivery)
 
     def delete(self, condition: Column | str, at: datetime | None = None) -> int:
-        """Delete the rows for which the condition, which must not be random, is true. They stay in earlier versions.
-
-        If they are too many to broadcast, leaving them out would make every read shuffle the table. So the rows that
-        remain are then stored as a compaction, which takes only a filter.
-        """
-        state = self._state()
-        chosen = F.expr(condition) if isinstance(condition, str) else condition
-        version = self._write(_visible_from(gathered(state.where(chosen)), at), DELETE)
-        deleted = self._table.scan(self._table.batches()[-1:])
-        if not is_small(deleted.select(self.spec.key, *_IDENTITY)):
-            self._table.write(state.where(~chosen.eqNullSafe(True)), COMPACT)
-        return version
+        """Delete the rows for which the condition is true. They stay in earlier versions."""
+        return self._table.write(self._stamped(gathered(self._state().rows().where(condition)), -1, at), DELETE)
 
     def restore(self, condition: Column | str, before: int, at: datetime | None = None) -> int:
         """Bring back the rows that met the condition just before a version, were deleted since and are still gone."""
-        later = [batch for batch in self._batches() if batch.number >= before and batch.kind != COMPACT]
-        if any(batch.kind == REPLACE for batch in later):
-            raise ValueError(f"table {self.spec.name} was started afresh at or after version {before}")
-        last_events = newest(self._table.scan(later), [self.spec.key, *_IDENTITY], ["row_version"])
-        gone = last_events.where(F.col("row_version").isin([batch.number for batch in later if batch.kind == DELETE]))
-        chosen = self._matched(self._state(before - 1).where(condition), gone, "left_semi")
-        return self._write(_visible_from(gathered(chosen), at), APPEND)
+        later = self._batches_from(before)
+        event = F.struct("row_version", SIGN, F.struct("*").alias("row"))
+        fates = self._signed(later).groupBy(identity(self.spec.key))
+        fates = fates.agg(F.min(event).alias("first"), F.max("row_version").alias("last"))
+        deletes = [batch.number for batch in later if batch.kind == DELETE]
+        gone = fates.where((F.col(f"first.{SIGN}") < 0) & F.col("last").isin(deletes)).select("first.row.*")
+        return self._table.write(self._stamped(gone.where(condition), 1, at), APPEND)
+
+    def undo(self, version: int, at: datetime | None = None) -> int:
+        """Reverse what one version did, as a new version, except to rows that have been written since.
+
+        Overwritten and deleted rows come back with their earlier values, and inserted ones go. A version is undone
+        only once; asking again returns the version that did it.
+        """
+        if (earlier := self._labelled(UNDO, str(version))) is not None:
+            return earlier
+        batches = self._batches_from(version)
+        if not batches or batches[0].number != version:
+            raise ValueError(f"table {self.spec.name} has no version {version}")
+        row = identity(self.spec.key).alias("_row")
+        standing = self._signed(batches[:1]).select("*", row).join(self._signed(batches[1:]).select(row), "_row", "anti")
+        return self._table.write(self._stamped(standing.drop("_row"), -F.col(SIGN), at), UNDO, label=str(version))
 
-    def compact(self) -> int:
+    def compact(self) -> None:
         """Store the current rows as a full copy, unless they are one, so that reading them needs no join."""
-        return self._table.write(self._state(), COMPACT) if self.versions_since_compaction() else self.version
+        if self.versions_since_compaction():
+            copies = _full_copies(self.warehouse, self.spec.name)
+            self._write_full_copy(copies, self._state().rows(), COMPACT, self.version)
 
     def versions_since_compaction(self) -> int:
         """How many versions a read has to apply to the last full copy."""
@@ -159,137 +165,129 @@ class VersionedTable:
 
     def read(self, version: int | None = None, lineage: Sequence[str] = ()) -> DataFrame:
         """The rows of a version, by default the current one. `lineage` may add `row_version` and `changed_at`."""
-        return self._state(version).select(*self.spec.columns, *lineage)
+        return self._state(version).rows().select(*self.spec.columns, *lineage)
 
     def read_at(self, moment: datetime, lineage: Sequence[str] = ()) -> DataFrame:
-        """The rows as they stood at a moment, that instant included."""
-        batches = [batch for batch in from_last(self._batches(), REPLACE) if batch.kind != COMPACT]
-        visible = F.coalesce(F.col("_visible_at") <= instant(moment), F.lit(True))
-        return self._replay(batches, visible).select(*self.spec.columns, *lineage)
-
-    def changes(self, since: int) -> DataFrame:
-        """The rows that left after a version, with SIGN -1, and those that entered, with SIGN 1."""
-        batches = self._batches()
-        known = from_last([batch for batch in batches if batch.number <= since], REPLACE, COMPACT)
-        later = [batch for batch in batches if batch.number > since and batch.kind != COMPACT]
-        effects, passed = [], []
-        for kind, run in _runs([*known, *later]):
-            if news := [batch for batch in run if batch.number > since]:
-                effects.append(self._effects(passed, kind, run[: -len(news)], self._table.scan(news)))
-            passed += run
-        effects = effects or [_signed(self._table.scan([]), 1)]
-        return reduce(DataFrame.unionByName, effects).select(*self.spec.columns, SIGN)
-
-    def merged_keys(self, since: int) -> DataFrame:
-        """The key and `row_version` of each change that was merged after a version."""
-        merges = [batch for batch in self._batches() if batch.kind == MERGE and batch.number > since]
-        return self._table.scan(merges).select(self.spec.key, "row_version")
+        """The rows as they stood at a moment, that instant included, also if the table has been started afresh since.
+
+        A merge may hold changes from both sides of the moment, so those up to it are merged again, into the last
+        full copy that holds nothing later.
+        """
+        batches, label = self._batches(), _time_label(moment)
+        end = min((batch.number for batch in batches if batch.kind == REPLACE and batch.label > label), default=None)
+        in_force = from_last([batch for batch in batches if end is None or batch.number < end], REPLACE)
+        visible = F.col("_visible_at") <= instant(moment)
+        if any(batch.kind == COMPACT for batch in in_force):
+            (hidden,) = self._scan(in_force, MERGE, APPEND, DELETE, UNDO).where(~visible).agg(F.min("row_version")).first()
+            in_force = [batch for batch in in_force if batch.kind != COMPACT or hidden is None or batch.number < hidden]
+
+        state = self._assemble([batch for batch in in_force if batch.kind != MERGE])
+        state = replace(state, signed=state.signed.where(visible), removed=state.removed.where(visible))
+        received = self._scan(from_last(in_force, COMPACT), MERGE).where(f"{SIGN} = 0").where(visible)
+        merged = replace(state, signed=state.signed.union(materialize(state.merge_effects(received))))
+        return merged.rows().select(*self.spec.columns, *lineage)
+
+    def changes(self, since: int, through: int | None = None) -> DataFrame:
+        """The rows that left after a version, with SIGN -1, and those that entered, with SIGN 1.
+
+        Only the stored changes are read, unless the table was started afresh meanwhile.
+        """
+        later = [batch for batch in self._batches(through) if batch.number > since]
+        if not any(batch.kind == REPLACE for batch in later):
+            return self._signed(later).select(*self.spec.columns, SIGN)
+        before = self._assemble(self._batches(since)).rows().select(*self.spec.columns)
+        return before.withColumn(SIGN, F.lit(-1)).union(self.read(through).withColumn(SIGN, F.lit(1)))
 
     def audit_trail(self) -> DataFrame:
         """Each first and each merged version of a row, valid from `valid_from` until just before `valid_to`.
 
         Only the merged versions are put in order. A first version, of which there are far more, just ends at the
-        earliest change of its key. Inserts and deletes are not part of the trail; `changes` lists those.
+        earliest change of its key. Inserts, deletes and undos are not part of the trail; `changes` lists those.
         """
         key, batches = self.spec.key, from_last(self._batches(), REPLACE)
-        merges = [batch for batch in batches if batch.kind == MERGE]
-        changes = self._table.scan(merges)
-        if len(merges) > 1:
+        changes = self._scan(batches, MERGE).where(f"{SIGN} = 0")
+        if sum(batch.kind == MERGE for batch in batches) > 1:
             # A load that was split over several merges, or sent twice, is still one version.
-            changes = materialize(newest(changes, [key, "changed_at"], _AGE))
+            changes = materialize(newest(changes, [key, "changed_at"], AGE))
         merged = changes.select(*self.spec.columns, F.col("changed_at").alias("valid_from"))
         earliest_changes = merged.groupBy(key).agg(F.min("valid_from").alias("valid_to"))
-        first = self._table.scan([batch for batch in batches if batch.kind == REPLACE]).select(*self.spec.columns)
+        first = self._scan(batches, REPLACE).select(*self.spec.columns)
         return (
             next_value(merged, key, "valid_from", "valid_to")
             .unionByName(salted_join(first, earliest_changes, key, "left"), allowMissingColumns=True)
             .withColumn("is_current", F.col("valid_to").isNull())
         )
 
-    def _write(self, rows: DataFrame, kind: str) -> int:
-        version = self.version + 1
-        return self._table.write(rows.withColumn("row_version", F.expr(f"bigint({version})")), kind, version)
-
     def _identified(self, rows: DataFrame) -> DataFrame:
-        return conform(rows, self.spec.ddl).selectExpr(
-            "*", f"bigint({self.version + 1}) as _origin", "monotonically_increasing_id() as _ordinal"
-        )
-
-    def _batches(self) -> list[Batch]:
-        return _with_cloned_past(self.warehouse, self.spec.name, self.version)
+        origin = f"{self.version + 1} as _origin", "monotonically_increasing_id() as _ordinal"
+        return conform(rows, self.spec.ddl).selectExpr("*", *origin)
+
+    def _stamped(self, rows: DataFrame, sign: Column | int, at: datetime | None) -> DataFrame:
+        """Rows as the next version stores them."""
+        stamp = {SIGN: sign, "row_version": self.version + 1, "_visible_at": instant(at or datetime.now(UTC))}
+        return conform(rows.withColumns({column: F.lit(value) for column, value in stamp.items()}), self._ddl)
+
+    def _write_full_copy(self, table: Table, rows: DataFrame, kind: str, version: int, label: str = "") -> int:
+        with Scratch(self.warehouse.spark) as scratch:
+            return table.write(with_homes(rows, self.spec.key, scratch), kind, version, label, bucketed=True)
+
+    def _labelled(self, kind: str, label: str) -> int | None:
+        """The version of this kind and label since the table was last started afresh, if there is one."""
+        current = from_last(self._batches(), REPLACE) if label else []
+        return next((batch.number for batch in current if (batch.kind, batch.label) == (kind, label)), None)
+
+    def _batches(self, through: int | None = None) -> list[Batch]:
+        batches = _with_cloned_past(self.warehouse, self.spec.name, self.version)
+        return [batch for batch in batches if through is None or batch.number <= through]
+
+    def _batches_from(self, version: int) -> list[Batch]:
+        self._expect(version - 1)
+        later = [batch for batch in self._batches() if batch.number >= version and batch.kind != COMPACT]
+        if any(batch.kind == REPLACE for batch in later):
+            raise ValueError(f"table {self.spec.name} was started afresh at or after version {version}")
+        return later
 
-    def _state(self, version: int | None = None) -> DataFrame:
+    def _expect(self, version: int | None) -> None:
         if version is not None and not 0 <= version <= self.version:
             raise ValueError(f"table {self.spec.name} has no version {version}")
-        reached = [batch for batch in self._batches() if version is None or batch.number <= version]
-        return self._replay(from_last(reached, REPLACE, COMPACT))
 
-    def _replay(self, batches: Sequence[Batch], visible: Column | None = None) -> DataFrame:
-        """The rows that a full copy and the changes after it add up to.
+    def _scan(self, batches: Sequence[Batch], *kinds: str) -> DataFrame:
+        return self._table.scan([batch for batch in batches if batch.kind in kinds])
 
-        Keys don't affect each other. So the rows that no merge touches are set apart once, however many merges there
-        are, and only the inserts and deletes apply to them.
-        """
-        key = self.spec.key
-        steps = [(kind, self._table.scan(run)) for kind, run in _runs(batches)]
-        if visible is not None:
-            steps = [(kind, rows.where(visible)) for kind, rows in steps]
-        merges = [batch for batch in batches if batch.kind == MERGE]
-        if not merges:
-            return self._apply(steps)
-        merged_keys, (_, full_copy) = self._table.scan(merges).select(key), steps[0]
-        if not can_spare_untouched(full_copy, merged_keys):
-            return self._apply(steps)
-        touched = [(kind, rows if kind == MERGE else rows.join(merged_keys, key, "left_semi")) for kind, rows in steps]
-        untouched = [(kind, rows.join(merged_keys, key, "left_anti")) for kind, rows in steps if kind != MERGE]
-        return self._apply(untouched).unionByName(self._apply(touched))
-
-    def _apply(self, steps: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-        state = self._table.scan([])
-        for kind, rows in steps:
-            if kind == MERGE:
-                state = upsert_in_one_join(state, rows, self.spec.key, _AGE, preserve=_IDENTITY).drop("merge_action")
-            elif kind == DELETE:
-                state = self._matched(state, rows, "left_anti")
-            else:
-                state = state.unionByName(rows) if kind == APPEND else rows
-        return state
-
-    def _effects(self, passed: Sequence[Batch], kind: str, applied: Sequence[Batch], stored: DataFrame) -> DataFrame:
-        """The signed rows of the stored changes, which follow the `applied` ones of their run and all `passed` runs."""
-        if kind == MERGE:
-            return upsert_effects(self._replay(passed), self._table.scan(applied), stored, self.spec.key, _AGE)
-        if kind == REPLACE:
-            return _signed(self._replay(passed), -1).unionByName(_signed(stored, 1))
-        return _signed(stored, -1 if kind == DELETE else 1)
-
-    def _matched(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        """A semi or anti join on the identity of rows. Identities are unique, so it has no hot key."""
-        key = self.spec.key
-        renamed = others.selectExpr(*(f"`{column}` as `other_{column}`" for column in (key, *_IDENTITY)))
-        same_row = [f"`{key}` <=> `other_{key}`", *(f"{column} = other_{column}" for column in _IDENTITY)]
-        return rows.join(renamed, F.expr(" and ".join(same_row)), how)
-
-
-def _runs(batches: Sequence[Batch]) -> Iterator[tuple[str, list[Batch]]]:
-    """Consecutive batches that can be applied as one. Each replacement stands alone."""
-    for (kind, _), run in groupby(batches, lambda batch: (batch.kind, batch.kind == REPLACE and batch.path)):
-        yield kind, list(run)
+    def _signed(self, batches: Sequence[Batch]) -> DataFrame:
+        return self._scan(batches, MERGE, APPEND, DELETE, UNDO).where(f"{SIGN} != 0")
+
+    def _state(self, version: int | None = None) -> State:
+        self._expect(version)
+        return self._assemble(self._batches(version))
+
+    def _assemble(self, batches: Sequence[Batch]) -> State:
+        spark, ddl = self.warehouse.spark, f"{HOME} bigint, {self._ddl}"
+        recent = from_last(batches, REPLACE, COMPACT)
+        start = next((batch for batch in recent if batch.buckets), None)
+        full_copy = read_buckets(spark, start.path, ddl, start.buckets) if start else empty_rows(spark, ddl)
+        removed = self._scan(from_last(batches, REPLACE), DELETE, UNDO).where(f"{SIGN} < 0")
+        return State(self.spec.key, full_copy, self._signed(recent), removed)
+
+
+def _full_copies(warehouse: Warehouse, name: str) -> Table:
+    """A table's compactions, each numbered like the version that it holds."""
+    return warehouse.table(f"{name}/_full_copies")
 
 
 def _with_cloned_past(warehouse: Warehouse, name: str, version: int) -> list[Batch]:
-    """A table's batches up to a version. For a clone, those of its origin come first."""
+    """A table's batches up to a version, each followed by its compaction. For a clone, its origin's come first."""
     table = warehouse.table(name, _CLONE_ORIGIN.ddl)
-    own = from_last([batch for batch in table.batches() if batch.number <= version], CLONE)
+    stored = sorted([*table.batches(), *_full_copies(warehouse, name).batches()], key=lambda batch: batch.number)
+    own = from_last([batch for batch in stored if batch.number <= version], CLONE)
     if not own or own[0].kind != CLONE:
         return own
     origin = table.scan(own[:1]).first()
     return [*_with_cloned_past(warehouse, origin.table_name, origin.version), *own[1:]]
 
 
-def _visible_from(rows: DataFrame, moment: datetime | None) -> DataFrame:
-    return rows.withColumn("_visible_at", instant(moment or datetime.now(UTC)))
-
-
-def _signed(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.withColumn(SIGN, F.lit(sign))
+def _time_label(moment: datetime | None) -> str:
+    """A time in UTC, by default the present, as digits that sort like it."""
+    moment = moment or datetime.now(UTC)
+    utc = moment.astimezone(UTC) if moment.tzinfo else moment
+    return f"{utc.year:04d}{utc:%m%d%H%M%S%f}"

@@ -5,7 +5,6 @@ that name is null if the side has no row:
 
     stored     a row of the target
     incoming   the newest change for its key
-    earlier    the newest change that was merged before, where those are kept apart from the target
 """
 
 from collections.abc import Sequence
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.ordering import first_per_key
 from tillhouse.operators.skew import is_small, salted_join
 
+# In a list of changes, this column is -1 for a row that leaves a table and 1 for one that enters it.
 SIGN = "sign"
 
 
@@ -24,121 +24,34 @@ def newest(changes: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
     return first_per_key(changes, keys, [F.desc(column) for column in order_by])
 
 
-def upsert(
-    target: DataFrame, changes: DataFrame, key: str, order_by: Sequence[str], preserve: Sequence[str] = ()
-) -> DataFrame:
+def upsert(target: DataFrame, changes: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """The target after a merge, with a `merge_action` of 'updated', 'inserted' or 'kept' for each row.
 
     Per non-null key, the newest change overwrites every target row with that key, nulls included, or is inserted once.
-    Nothing is deleted, and an update leaves the `preserve` columns alone. If the target has the `order_by` columns
-    too, a change never replaces a newer row.
+    Nothing is deleted. If the changed keys can be broadcast, only the rows that they touch are shuffled.
     """
     keys = changes.select(key)
-    if not can_spare_untouched(target, keys):
-        return upsert_in_one_join(target, changes, key, order_by, preserve)
-    pairs = _matches(target, _newest_as("incoming", changes, key, order_by), keys)
+    incoming = _prefixed("incoming", newest(changes.where(f"`{key}` is not null"), [key], order_by), key)
+    if is_small(target) or not is_small(keys):
+        return _resolved(salted_join(_prefixed("stored", target, key), incoming, key, "full"), target.columns, key)
+    touched = _prefixed("stored", target.join(keys, key, "left_semi"), key)
+    pairs = salted_join(touched, incoming, key, "right", probe=target)
     untouched = target.join(keys, key, "left_anti").select(*target.columns, F.lit("kept").alias("merge_action"))
-    return untouched.unionByName(_resolved(pairs, target.columns, key, order_by, preserve))
+    return untouched.unionByName(_resolved(pairs, target.columns, key))
 
 
-def can_spare_untouched(target: DataFrame, changed_keys: DataFrame) -> bool:
-    """Whether to pick out the rows that a merge touches with a broadcast of its keys, and shuffle only those."""
-    return is_small(changed_keys) and not is_small(target)
-
-
-def upsert_in_one_join(
-    target: DataFrame, changes: DataFrame, key: str, order_by: Sequence[str], preserve: Sequence[str] = ()
-) -> DataFrame:
-    """The same as `upsert`, as a full join that reads the target just once but shuffles all of it."""
-    pairs = salted_join(_prefixed("stored", target, key), _newest_as("incoming", changes, key, order_by), key, "full")
-    return _resolved(pairs, target.columns, key, order_by, preserve)
-
-
-def upsert_effects(
-    target: DataFrame, applied: DataFrame, changes: DataFrame, key: str, order_by: Sequence[str]
-) -> DataFrame:
-    """What merging `changes` does to a target into which `applied` has been merged, in one pass over the target.
-
-    Returns the rows that leave, with SIGN -1, and those that enter, with SIGN 1. The inputs have the same columns.
-    """
-    earlier = _newest_as("earlier", applied, key, order_by)
-    source = _newest_as("incoming", changes, key, order_by).join(earlier, key, "left")
-    takes_effect = " and ".join(_not_older("incoming", side, order_by) for side in ("stored", "earlier"))
-    signed = (
-        _matches(target, source, changes.select(key))
-        .where(takes_effect)
-        .selectExpr(
-            "*",
-            f"earlier is not null and {_not_older('earlier', 'stored', order_by)} as _was_updated",
-            # An insert is only a row that enters. An update is also one that leaves.
-            f"explode(if(stored is null and earlier is null, array(1), array(-1, 1))) as {SIGN}",
-        )
-    )
-
-    def value(column: str) -> str:
-        leaving = f"if(_was_updated, `earlier_{column}`, `stored_{column}`)"
-        return f"if({SIGN} = 1, `incoming_{column}`, {leaving}) as `{column}`"
-
-    return signed.selectExpr(*(f"`{key}`" if column == key else value(column) for column in target.columns), SIGN)
-
-
-def upsert_counts(target: DataFrame, changes: DataFrame, key: str, step: str) -> DataFrame:
-    """Per `step` of successive merges into the target: inserted_rows, and updated_rows counting every copy of a key."""
-    keyed = changes.where(f"`{key}` is not null").select(key, step)
-    if is_small(keyed):
-        target = target.join(keyed, key, "left_semi")
-    copies = target.groupBy(key).agg(F.expr("count(*) as _copies"))
-    inserts = f"_copies is null and `{step}` = min(`{step}`) over (partition by `{key}`)"
-    return (
-        keyed.distinct()
-        .join(copies, key, "left")
-        .withColumn("_inserts", F.expr(inserts))
-        .groupBy(step)
-        .agg(
-            F.expr("count_if(_inserts) as inserted_rows"),
-            F.expr("sum(if(_inserts, 0, coalesce(_copies, 1))) as updated_rows"),
-        )
-    )
-
-
-def _matches(target: DataFrame, source: DataFrame, changed_keys: DataFrame) -> DataFrame:
-    """Each row of the source, which has one per changed key, beside the stored rows of that key if there are any."""
-    (key,) = changed_keys.columns
-    touched = target.join(changed_keys, key, "left_semi") if is_small(changed_keys) else target
-    return salted_join(_prefixed("stored", touched, key), source, key, "right", probe=target)
-
-
-def _resolved(
-    pairs: DataFrame, columns: Sequence[str], key: str, order_by: Sequence[str], preserve: Sequence[str]
-) -> DataFrame:
+def _resolved(pairs: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """Turn each pair of a stored row and an incoming change into the row that the merge leaves."""
-    applies = "incoming is not null"
-    if set(order_by) <= set(columns):
-        applies += f" and {_not_older('incoming', 'stored', order_by)}"
 
     def merged(column: str) -> str:
-        takes_change = "stored is null" if column in preserve else "_applies"
-        return f"if({takes_change}, `incoming_{column}`, `stored_{column}`) as `{column}`"
+        return f"if(incoming, `incoming_{column}`, `stored_{column}`) as `{column}`"
 
-    return pairs.withColumn("_applies", F.expr(applies)).selectExpr(
+    return pairs.selectExpr(
         *(f"`{key}`" if column == key else merged(column) for column in columns),
-        "case when stored is null then 'inserted' when _applies then 'updated' else 'kept' end as merge_action",
+        "case when stored is null then 'inserted' when incoming then 'updated' else 'kept' end as merge_action",
     )
 
 
 def _prefixed(side: str, rows: DataFrame, key: str) -> DataFrame:
     values = (f"`{column}` as `{side}_{column}`" for column in rows.columns if column != key)
     return rows.selectExpr(f"`{key}`", f"true as {side}", *values)
-
-
-def _newest_as(side: str, changes: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    return _prefixed(side, newest(changes.where(f"`{key}` is not null"), [key], order_by), key)
-
-
-def _not_older(side: str, other: str, order_by: Sequence[str]) -> str:
-    """Whether one side is at least as new as the other. Nulls compare as oldest, so a missing row loses to any."""
-
-    def age(prefix: str) -> str:
-        return "struct(" + ", ".join(f"`{prefix}_{column}` as `{column}`" for column in order_by) + ")"
-
-    return f"{age(side)} >= {age(other)}"

@@ -18,6 +18,7 @@ from tillhouse.sources.extracts import Tables
 from tillhouse.sources.schemas import TableSpec
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Warehouse
+from tillhouse.sources.views import define_view
 
 
 @dataclass(frozen=True)
@@ -48,10 +49,16 @@ Report = Callable[[Model], DataFrame]
 
 
 def register_view(view: Report, model: Model) -> DataFrame:
-    """Offer a report to SQL users under its function's name, and return the view's rows."""
-    rows = view(model)
-    rows.createOrReplaceTempView(view.__name__)
-    return rows.sparkSession.table(view.__name__)
+    """Offer a report on a fixed model to SQL users under its function's name, and return the view's rows."""
+    return define_view(model.fact.rows.sparkSession, view.__name__, partial(view, model))
+
+
+def register_live_view(
+    view: Report, open_model: Callable[[Warehouse], Model], warehouse: Warehouse, tables: Sequence[str]
+) -> DataFrame:
+    """As `register_view`, on the model of a warehouse. The view shows this session's later writes to these tables."""
+    paths = [warehouse.table(name).path for name in tables]
+    return define_view(warehouse.spark, view.__name__, lambda: view(open_model(warehouse)), paths)
 
 
 def publish(reports: Sequence[Report], model: Model, warehouse: Warehouse) -> None:

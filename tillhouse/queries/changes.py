@@ -1,27 +1,30 @@
 """Merges, deletes, past states, restores, clones and summaries, on a stored copy of the sales extract."""
 
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.jobs import backfill
+from tillhouse.jobs import backfill, rehearsal
 from tillhouse.jobs.incremental import branch_summary
 from tillhouse.jobs.recovery import TEST_SALE, expect_rows
 from tillhouse.operators.cursor import ChangeCursor
+from tillhouse.operators.fact import Fact
 from tillhouse.operators.history import VersionedTable
 from tillhouse.operators.merge import SIGN
 from tillhouse.plans import incremental
+from tillhouse.plans.model import Model, register_live_view
 from tillhouse.queries.sql_parts import REVENUE, SALE_COLUMNS, merged
 from tillhouse.session import concurrently
 from tillhouse.sources.extracts import SourceTables
-from tillhouse.sources.schemas import BRANCHES, RETAIL_SALES, SALES, SALES_STAGING
+from tillhouse.sources.schemas import BRANCHES, CUSTOMERS, RETAIL_SALES, SALES, SALES_STAGING
 from tillhouse.sources.tables import Warehouse, literal_rows
 
 RETURNS_AND_VOIDS = "quantity <= 0"
 RETURNS = "quantity < 0"
 SAVED_MOMENT = datetime(2026, 8, 3, 12)
+BAD_VERSION = 2
 
 
 def stored_sales(sources: SourceTables) -> VersionedTable:
@@ -156,6 +159,28 @@ def changes_of_last_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.selectExpr(*SALES.columns, f"if({SIGN} < 0, 'left', 'entered') as change")
 
 
+_BAD_DAY = f"(SELECT DISTINCT loaded_at::DATE FROM sales_staging ORDER BY 1 LIMIT 1 OFFSET {BAD_VERSION - 1})"
+
+BACK_OUT_MERGE_SQL = f"""
+SELECT {SALE_COLUMNS}, (last_day = {_BAD_DAY}) IS TRUE AS reverted
+FROM {merged(staged=f"(SELECT * FROM sales_staging WHERE loaded_at::DATE IS DISTINCT FROM {_BAD_DAY})")}
+LEFT JOIN (SELECT sale_id, max(loaded_at)::DATE AS last_day FROM sales_staging GROUP BY ALL) USING (sale_id)"""
+
+
+def back_out_merge(spark: SparkSession, data_dir: str, version: int = BAD_VERSION) -> DataFrame:
+    """Merge day by day, then undo one day's version while keeping all later ones, and return the sales.
+
+    This recovers from a bad load that is noticed late. A sale that it wrote last gets its earlier rows back, marked as
+    reverted, or goes if that load had brought it.
+    """
+    sources = SourceTables(spark, data_dir)
+    sales = stored_sales(sources)
+    backfill.merge_by_day(sales, sources[SALES_STAGING])
+    backout = sales.undo(version) if version <= sales.version else None
+    reverted = F.col("row_version").eqNullSafe(backout).alias("reverted")
+    return sales.read(lineage=["row_version"]).select(*SALES.columns, reverted)
+
+
 SALES_AT_SAVED_MOMENT_SQL = f"""
 SELECT {SALE_COLUMNS}, loaded_at AS changed_at
 FROM {merged(staged=f"(SELECT * FROM sales_staging WHERE loaded_at <= TIMESTAMP '{SAVED_MOMENT}')")}"""
@@ -190,10 +215,12 @@ def restore_deleted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.read(lineage=["row_version"]).selectExpr(*SALES.columns, f"row_version = {restoration} as restored")
 
 
+_TEST_SALE = ", ".join(f"'{value}'::{field.type}" for value, field in zip(TEST_SALE, SALES.fields))
+
 CLONE_AND_DIVERGE_SQL = f"""
 SELECT 'source' AS table_name, * FROM ({DELETE_RETURNS_AND_VOIDS_SQL})
 UNION ALL SELECT 'clone', {SALE_COLUMNS} FROM retail_sales
-UNION ALL SELECT 'clone', {", ".join(f"'{value}'::{field.type}" for value, field in zip(TEST_SALE, SALES.fields))}"""
+UNION ALL SELECT 'clone', {_TEST_SALE}"""
 
 
 def clone_and_diverge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,6 +237,70 @@ def clone_and_diverge(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_rows.unionByName(clone.read().selectExpr("'clone' as table_name", "*"))
 
 
+REHEARSE_MERGE_SQL = " UNION ALL ".join(
+    f"""(
+WITH sales AS ({rows})
+SELECT '{stage}' AS stage, (SELECT count(*) FROM sales_staging WHERE '{stage}' <> 'published') AS pending_rows,
+       count(*) AS sale_rows, {REVENUE} AS total_revenue,
+       (SELECT count(*) FROM (SELECT sale_id FROM sales GROUP BY ALL HAVING count(*) > 1)) AS duplicate_ids,
+       (SELECT count(*) FROM sales ANTI JOIN retail_customers USING (customer_id)) AS orphan_customers,
+       (SELECT count(*) FROM sales ANTI JOIN retail_products USING (product_id)) AS orphan_products
+FROM sales)"""
+    for stage, rows in (
+        ("clone", f"SELECT {SALE_COLUMNS} FROM {merged()} UNION ALL SELECT {_TEST_SALE}"),
+        ("source", "FROM retail_sales"),
+        ("published", f"FROM {merged()}"),
+    )
+)
+
+
+def rehearse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try all staged changes on a clone, then merge them for real, and return the health of each stage.
+
+    The row 'clone' shows beforehand what the merge will do to revenue, repeated ids and orphans.
+    """
+    sources = SourceTables(spark, data_dir)
+    sales = stored_sales(sources)
+    staging = sales.warehouse.table("sales_staging", SALES_STAGING.ddl)
+    staging.append(sources[SALES_STAGING])
+    return rehearsal.run(sales, ChangeCursor(staging, sales.warehouse.table("sales_staging_position")), sources)
+
+
+REVENUE_VIEW_READINGS_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{stage}' AS stage, customer_id, customer_name, {REVENUE} AS total_revenue
+FROM {rows} JOIN retail_customers USING (customer_id) GROUP BY customer_id, customer_name"""
+    for stage, rows in (
+        ("loaded", "retail_sales"),
+        ("merged", merged()),
+        ("deleted", f"(FROM {merged()} WHERE quantity > 0 OR quantity IS NULL)"),
+    )
+)
+
+
+def revenue_view_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define the view `customer_revenue` once, and read it by name at first, after a merge and after a delete.
+
+    A reader never refreshes the view, and each reading keeps showing the sales as they were when it was taken.
+    """
+    sources = SourceTables(spark, data_dir)
+    sales = stored_sales(sources)
+    sales.warehouse.replace("customers", sources[CUSTOMERS])
+
+    def open_model(warehouse: Warehouse) -> Model:
+        return Model(Fact(sales.read()), {CUSTOMERS: warehouse.read("customers")})
+
+    def reading(stage: str) -> DataFrame:
+        return spark.sql(f"select '{stage}' as stage, * from customer_revenue")
+
+    register_live_view(incremental.customer_revenue, open_model, sales.warehouse, [SALES.name, "customers"])
+    readings = [reading("loaded")]
+    sales.merge(sources[SALES_STAGING], *incremental.STAGING_ORDER)
+    readings.append(reading("merged"))
+    sales.delete(RETURNS_AND_VOIDS)
+    return reduce(DataFrame.union, [*readings, reading("deleted")])
+
+
 SALE_VERSIONS_SQL = f"""
 SELECT *, valid_to IS NULL AS is_current FROM (
     SELECT {SALE_COLUMNS}, NULL::TIMESTAMP AS valid_from, valid_to FROM retail_sales

@@ -2,18 +2,18 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import revenue
 from tillhouse.queries.sql_parts import FILES, REVENUE, SALE_COLUMNS, loaded, records
 from tillhouse.session import concurrently
 from tillhouse.sources.extracts import SourceTables
-from tillhouse.sources.landing import LandingFolder
+from tillhouse.sources.landing import LOCATION, LandingFolder
 from tillhouse.sources.loader import Loader, OnError, replace_checked
 from tillhouse.sources.schemas import COMPACT_CUSTOMERS, CUSTOMERS, FACT_SALES, FEEDS, RETAIL_SALES, SALES
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import Warehouse
+from tillhouse.sources.tables import Warehouse, local_rows
 from tillhouse.sources.uploads import UPLOAD_FORMAT, Uploads
 
 
@@ -35,7 +35,7 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows what is waiting before any load runs. Files of every feed are listed, also empty ones and those of unknown
     feeds. is_repeat marks the files that an ordinary load would ignore.
     """
-    return land(spark, data_dir).inventory().drop("parts")
+    return land(spark, data_dir).inventory().drop(*LOCATION)
 
 
 SCAN_ORDER_FILES_SQL = f"""
@@ -145,6 +145,46 @@ def force_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.rows().groupBy(*SALES.columns).agg(F.expr("count(*) as copies"))
 
 
+LOAD_FILES_BY_NAME_SQL = f"""
+WITH names AS (
+    SELECT file_id, file_name, row_number() OVER (ORDER BY arrived_at, file_id) AS place,
+           count(fault) > 0 AS is_faulty, count(line_no) - count(fault) AS good
+    FROM {FILES} LEFT JOIN (SELECT file_id, line_no, fault FROM {records("new_sales")}) USING (file_id)
+    WHERE feed = 'new_sales' AND NOT is_repeat GROUP BY file_id, file_name, arrived_at),
+calls AS (
+    SELECT 1::BIGINT AS pass_no, *, if(is_faulty, 'refused', 'loaded') AS status FROM names
+    UNION ALL SELECT 2, *, if(is_faulty, 'loaded', 'skipped') FROM names
+    UNION ALL SELECT 3, *, 'loaded' FROM names WHERE place = 1)
+SELECT pass_no, file_id, file_name, status, if(status = 'loaded', good, 0) AS rows_added,
+       (sum(rows_added) OVER (ORDER BY pass_no, place))::BIGINT AS table_rows
+FROM calls"""
+
+
+def load_files_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the new sales one named file at a time, as an operator would, and return what each call did.
+
+    The first pass takes each file only if it is faultless. The second takes the good records of those that were
+    refused, and skips the others. The third forces the first file in once more.
+    """
+    warehouse, landing = Warehouse.temporary(spark), land(spark, data_dir, "new_sales")
+    firsts = landing.inventory().where("not is_repeat").orderBy("arrived_at", "file_id")
+    names = [name for (name,) in firsts.select("file_name").collect()]
+    passes = (
+        (names, OnError.REFUSE_FILE, False),
+        (names, OnError.SKIP_RECORD, False),
+        (names[:1], OnError.SKIP_RECORD, True),
+    )
+    calls, table_rows = [], 0
+    for pass_no, (chosen, on_error, force) in enumerate(passes, start=1):
+        loader = Loader(warehouse, "sales_staging", "new_sales", SALES, on_error)
+        for name in chosen:
+            outcome = loader.load_file(landing, name, force)
+            table_rows = loader.rows().count() if outcome.status == "loaded" else table_rows
+            calls.append(Row(pass_no=pass_no, file_name=name, table_rows=table_rows, **outcome._asdict()))
+    columns = "pass_no bigint, file_id bigint, file_name string, status string, rows_added bigint, table_rows bigint"
+    return local_rows(spark, columns, calls)
+
+
 REPLACE_CUSTOMER_TABLE_SQL = """
 SELECT customer_id, customer_name, city, membership FROM retail_customers
 WHERE (length(customer_name) > 50 OR length(city) > 50 OR length(membership) > 20) IS NOT TRUE"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.jobs import enforcement
 from tillhouse.operators import quality
 from tillhouse.plans import dimensions, validation
 from tillhouse.queries.dimensions import KEPT_BRANCHES, KEPT_CUSTOMERS, KEPT_PRODUCTS, NORMALIZED_TABLES
@@ -10,7 +11,8 @@ from tillhouse.queries.normalized import open_normalized
 from tillhouse.queries.retail import open_retail
 from tillhouse.queries.sql_parts import REVENUE, merged
 from tillhouse.sources.extracts import SourceTables
-from tillhouse.sources.schemas import CUSTOMERS, FOOD_ORDERS, PRODUCTS, RETAIL_SALES, SALES_STAGING
+from tillhouse.sources.schemas import CUSTOMERS, FOOD_ORDERS, PRODUCTS, RETAIL_SALES, SALES_STAGING, TableSpec
+from tillhouse.sources.tables import Warehouse
 
 AUDITED = (RETAIL_SALES, *RETAIL_SALES.parents, FOOD_ORDERS, *FOOD_ORDERS.parents)
 
@@ -116,6 +118,34 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit({spec: tables[spec] for spec in AUDITED})
 
 
+def _outcomes_sql(spec: TableSpec) -> str:
+    references = " ".join(
+        f"WHEN NOT EXISTS (FROM judged_{parent.name} WHERE {parent.key} = own.{parent.key} AND outcome = 'published') "
+        f"THEN 'unknown_{parent.key.removesuffix('_id')}'"
+        for parent in spec.parents
+    )
+    return f"""judged_{spec.name} AS (
+    SELECT *, CASE WHEN {spec.key} IS NULL THEN 'null_key'
+        WHEN (SELECT count(*) FROM (SELECT DISTINCT * FROM {spec.name}) WHERE {spec.key} = own.{spec.key}) > 1
+        THEN 'conflicting_key' WHEN copy > 1 THEN 'duplicate' {references} ELSE 'published' END AS outcome
+    FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(spec.columns)}) AS copy FROM {spec.name}) AS own)"""
+
+
+_DIMENSION_OUTCOMES = "UNION ALL SELECT '{0.name}', outcome, count(*), NULL FROM judged_{0.name} GROUP BY outcome"
+ENFORCED_KEYS_SQL = f"""
+WITH {", ".join(map(_outcomes_sql, (*RETAIL_SALES.parents, RETAIL_SALES)))}
+SELECT 'retail_sales' AS table_name, outcome, count(*) AS row_count, {REVENUE} AS total_revenue
+FROM judged_retail_sales GROUP BY outcome {" ".join(map(_DIMENSION_OUTCOMES.format, RETAIL_SALES.parents))}"""
+
+
+def enforced_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the retail star with every key enforced, and return each table's rows and revenue per outcome.
+
+    The outcomes of a table add up to its input, so they show what enforcing the keys costs and why.
+    """
+    return enforcement.run(RETAIL_SALES, SourceTables(spark, data_dir), Warehouse.temporary(spark))
+
+
 def _normalized_audit_sql() -> str:
     """Keys that the model hands out itself are never violated. Those that it takes over can be."""
     kept = ", ".join(f"{spec.name} AS {rows}" for spec, rows in NORMALIZED_TABLES.items())

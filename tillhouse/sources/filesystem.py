@@ -1,11 +1,14 @@
 """Folder operations through Hadoop's file system API, so that any URI that Spark can read will do."""
 
 import re
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+Status = JavaObject
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path objects for a URI."""
@@ -29,6 +32,24 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
+def children(spark: SparkSession, pattern: str) -> Iterator[Status]:
+    """What lies in the folders that match a pattern, by name, without the names that Spark's readers ignore."""
+    file_system, hadoop_path = resolve(spark, f"{pattern}/[!_.]*")
+    found = file_system.globStatus(hadoop_path) or []
+    return (status for status in found if not status.getPath().getName().endswith("._COPYING_"))
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> JavaObject:
+    """The absolute Hadoop path, with the scheme that Spark would assume."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that doesn't exist yet."""
     file_system, source_path = resolve(spark, source)

@@ -1,32 +1,44 @@
 """The landing folder, where CSV files wait to be loaded.
 
     <landing>/<delivery>/feed=<feed>/<name>.csv        a plain file; it arrived when it was last modified
-    <landing>/<delivery>/feed=<feed>/file_id=<id>/...  one file, uploaded in consecutive parts
+    <landing>/<delivery>/feed=<feed>/file_id=<id>/...  one file, uploaded in parts that follow each other by name
     <landing>/<delivery>/receipts/                     the names and arrival times of the files uploaded in parts
 
-Deliveries are named freely. Files of any size are read in parallel splits, and their lines are never shuffled.
+Deliveries are named freely. A plain file is known by its path within the landing folder, so that folder may be moved or
+copied. Files of any size are read in parallel splits, and their good records are never shuffled.
 """
 
+import re
+from collections.abc import Iterator, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import is_small
-from tillhouse.session import shuffle_partitions
 from tillhouse.sources import filesystem
 from tillhouse.sources.records import CheckedFiles, CsvFormat, is_blank, parse_lines
 from tillhouse.sources.schemas import LANDING_FILES, TableSpec
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import empty_rows
+from tillhouse.sources.tables import empty_rows, local_rows
 
 RECEIPTS = "receipts"
 PART_LINE_END = "\r\n"
 
+# The columns of an inventory that say where a file is stored.
+LOCATION = ("path", "first_part")
+
 # The table of splits may exceed the broadcast threshold this many times, since the other way is to shuffle every line.
 SPLITS_ALLOWANCE = 8
 
-_PART_ID = "xxhash64(_metadata.file_path) as part_id"
+_SPLIT = ["file_id", "part", "split_start"]
+_FAULT = ("reason", "column_name", "line_text")
+
+# The part of a file's URI that lies within the landing folder. Being a URI, it has no spaces.
+_WITHIN_LANDING = r".*/([^/]+/feed=[^/]+/.+)"
+
+# The low bits of monotonically_increasing_id() count the rows of a task.
+_ROW_IN_TASK = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
 class LandingFolder:
@@ -46,100 +58,90 @@ class LandingFolder:
         filesystem.rename(self.spark, delivery, f"{self.path}/delivery-{uuid4().hex}")
 
     def inventory(self, feed: str | None = None) -> DataFrame:
-        """One row per landed file: file_id, file_name, feed, arrived_at, size_bytes, parts and is_repeat.
+        """One row per landed file, empty or not: file_id, file_name, feed, arrived_at, size_bytes and is_repeat.
 
-        A file is a repeat if its feed got a file of the same name before it.
+        A file is a repeat if its feed got a file of the same name before it. The LOCATION columns are for `check`.
         """
         receipts = self._receipts() if feed is None else self._receipts().where(F.col("feed") == feed)
-        listed = self._parts(feed or "*").groupBy("file_id").agg(
-            F.expr("sum(length) as listed_bytes"),
-            F.expr("max(modified_at) as modified_at"),
-            F.expr("sort_array(collect_list(struct(length(path) as path_length, path, part_id))) as parts"),
-        )
-        path = "get(parts.path, 0)"
+        schema = "path string, first_part string, listed_bytes bigint, modified_ms bigint"
+        listed = local_rows(self.spark, schema, list(self._list(self._folders(feed or "*"))))
+        modified_at = "timestampadd(millisecond, modified_ms, timestamp_ntz '1970-01-01')"
         # Parts close every line, the last one too. That final line end was not in the upload.
         added_bytes = f"if(file_name is null, 0, {len(PART_LINE_END)})"
-        files = receipts.join(listed, "file_id", "full").selectExpr(
+        files = receipts.join(listed.withColumn("file_id", _file_id("first_part")), "file_id", "full").selectExpr(
             "file_id",
-            f"coalesce(file_name, regexp_extract({path}, '.*/feed=[^/]+/(.+)')) as file_name",
-            f"coalesce(feed, regexp_extract({path}, '.*/feed=([^/]+)/')) as feed",
-            "coalesce(arrived_at, modified_at) as arrived_at",
+            "coalesce(file_name, regexp_extract(path, '.*/feed=[^/]+/(.+)')) as file_name",
+            "coalesce(feed, regexp_extract(path, '.*/feed=([^/]+)/')) as feed",
+            f"coalesce(arrived_at, {modified_at}) as arrived_at",
             f"coalesce(listed_bytes - {added_bytes}, 0) as size_bytes",
-            "parts",
+            *LOCATION,
         )
         same_name = Window.partitionBy("feed", "file_name").orderBy("arrived_at", "file_id")
         return files.withColumn("is_repeat", F.row_number().over(same_name) > 1)
 
-    def lines(self, files: DataFrame) -> DataFrame:
-        """The lines of some files of the inventory. Only their paths are collected; other files aren't opened."""
-        paths = [filesystem.escape(row.path) for row in files.selectExpr("explode(parts.path) as path").collect()]
-        if not paths:
-            return empty_rows(self.spark, "part_id bigint, split_start bigint, line_text string")
-        return _located(self.spark.read.text(paths, lineSep=self.csv_format.line_end, recursiveFileLookup=True))
-
     def line_stream(self, feed: str) -> DataFrame:
         """The lines of a feed's files as a stream. Deliveries must appear at once, for instance by a rename."""
-        reader = filesystem.file_stream(self.spark, "value string")
+        reader = filesystem.file_stream(_task_per_split(self.spark), "value string")
         return _located(reader.text(self._folders(feed), lineSep=self.csv_format.line_end, recursiveFileLookup=True))
 
-    def parse(self, lines: DataFrame, spec: TableSpec, scratch: Scratch) -> DataFrame:
-        """Type and check lines once, noting the order in which they were read."""
-        in_order = lines.withColumn("read_order", F.monotonically_increasing_id())
-        return scratch.keep(parse_lines(in_order, spec, self.csv_format))
-
-    def check(self, files: DataFrame, spec: TableSpec, scratch: Scratch) -> CheckedFiles:
-        """Read some files of the inventory into good and bad records, each with its file_id and line_no."""
-        return self.number(self.parse(self.lines(files), spec, scratch), files, scratch)
+    def scan(self, feed: str, spec: TableSpec) -> DataFrame:
+        """The good records of all files of a feed, with their file_id, in one pass that stores and shuffles nothing."""
+        files = list(self._list(self._folders(feed)))
+        records = parse_lines(self._marked(self._lines(files), files).where("is_record"), spec, self.csv_format)
+        return records.where("reason is null").select("file_id", *spec.columns)
 
-    def number(self, parsed: DataFrame, files: DataFrame, scratch: Scratch) -> CheckedFiles:
-        """Give the parsed lines of these files their file_id and line_no, then drop headers and blank lines.
+    def check(self, files: DataFrame, spec: TableSpec, scratch: Scratch, lines: DataFrame | None = None) -> CheckedFiles:
+        """Read some files of the inventory into good and bad records, each with its file_id and line_no.
 
-        A task sees one split and cannot know how many lines precede it, so the splits are counted first.
+        A task sees one split and cannot know how many lines precede it. So a first pass counts the splits and keeps the
+        bad records; the good ones are read again when they are used. `lines` may be a batch of `line_stream`.
         """
-        splits = scratch.keep(self._count_splits(parsed, files))
-        shifts = splits.select("part_id", "split_start", "file_id", "shift")
-        if is_small(splits, SPLITS_ALLOWANCE):
-            shifts = F.broadcast(shifts)
-        records = (
-            parsed.join(shifts, ["part_id", "split_start"])
-            .withColumn("line_no", F.expr("read_order + shift"))
-            .where(F.expr(f"line_no > {int(self.csv_format.has_header)}") & ~is_blank())
-            .drop("part_id", "split_start", "read_order", "shift")
-        )
-        counts = splits.where("opens_file").select("file_id", "rows_parsed", "errors_seen")
-        return CheckedFiles(files, records, counts)
-
-    def scan(self, feed: str, spec: TableSpec) -> DataFrame:
-        """The good records of all files of a feed, with their file_id, without loading them into a table."""
-        scratch = Scratch(self.spark)
-        checked = self.check(scratch.keep(self.inventory(feed)), spec, scratch)
-        return checked.records.where("reason is null").select("file_id", *spec.columns)
-
-    def _count_splits(self, parsed: DataFrame, files: DataFrame) -> DataFrame:
-        """One row per split: the `shift` from read order to line number, and the record counts of its whole file."""
-        lines = parsed.withColumns({"is_record": ~is_blank(), "is_bad": ~is_blank() & F.col("reason").isNotNull()})
-        splits = lines.groupBy("part_id", "split_start").agg(
-            F.expr("count(*) as line_count"),
-            F.expr("count_if(is_record) as record_count"),
-            F.expr("count_if(is_bad) as bad_count"),
-            F.expr("min(read_order) as first_read"),
-            F.expr("min_by(is_record, read_order) as first_is_record"),
-            F.expr("min_by(is_bad, read_order) as first_is_bad"),
-        )
-        parts = files.selectExpr("file_id", "posexplode(parts.part_id) as (part_no, part_id)")
-        lines_so_far = F.sum("line_count").over(Window.partitionBy("file_id").orderBy("part_no", "split_start"))
-        placed = splits.join(parts, "part_id").withColumn("lines_before", lines_so_far - F.col("line_count"))
-        # A header was parsed like any other line, so it is taken out of the counts again.
-        header = "lines_before = 0" if self.csv_format.has_header else "false"
-        return placed.selectExpr(
-            "part_id",
-            "split_start",
-            "file_id",
-            "lines_before + 1 - first_read as shift",
-            "lines_before = 0 as opens_file",
-            f"sum(record_count - int({header} and first_is_record)) over (partition by file_id) as rows_parsed",
-            f"sum(bad_count - int({header} and first_is_bad)) over (partition by file_id) as errors_seen",
-        )
+        locations = files.select(*LOCATION).dropna().collect()
+        lines = self._marked(self._lines(locations) if lines is None else _in_session(self.spark, lines), locations)
+        fault = F.when(F.expr("is_record and reason is not null"), F.struct("line_in_split", *_FAULT)).alias("fault")
+        tallies = parse_lines(lines, spec, self.csv_format).groupBy(*_SPLIT, fault)
+        tallies = scratch.keep(tallies.agg(F.expr("count(*) as lines"), F.expr("count_if(is_record) as records")))
+
+        splits = scratch.keep(_place_splits(tallies.join(files, "file_id", "left_semi")))
+        starts = splits.select(*_SPLIT, "lines_before")
+        if is_small(starts, SPLITS_ALLOWANCE):
+            starts = F.broadcast(starts)
+
+        def numbered(rows: DataFrame, *columns: str) -> DataFrame:
+            return rows.join(starts, _SPLIT).selectExpr("file_id", "lines_before + line_in_split + 1 as line_no", *columns)
+
+        records = parse_lines(numbered(lines.where("is_record"), "line_text"), spec, self.csv_format)
+        bad = numbered(tallies.dropna(subset="fault").select(*_SPLIT, "fault.*"), *_FAULT)
+        counts = splits.where("lines_before = 0").select("file_id", "rows_parsed", "errors_seen")
+        return CheckedFiles(files, records.where("reason is null"), bad, counts)
+
+    def _lines(self, files: Sequence[Row]) -> DataFrame:
+        """The lines of these files. No other file is opened."""
+        if not files:
+            return empty_rows(self.spark, "file_id bigint, part string, split_start bigint, line_text string")
+        reader, paths = _task_per_split(self.spark).read, [filesystem.escape(file.path) for file in files]
+        text = reader.text(paths, lineSep=self.csv_format.line_end, recursiveFileLookup=True)
+        return _in_session(self.spark, _located(text))
+
+    def _marked(self, lines: DataFrame, files: Sequence[Row]) -> DataFrame:
+        """Add `line_in_split`, and `is_record` for a line that is neither blank nor the header of its file."""
+        first_parts = [file.first_part for file in files] if self.csv_format.has_header else []
+        in_first_part = F.array_contains(F.split(F.lit(" ".join(first_parts)), " "), F.col("part"))
+        is_header = F.expr("split_start = 0 and line_in_split = 0") & in_first_part
+        return lines.withColumn("line_in_split", F.expr(_ROW_IN_TASK)).withColumn("is_record", ~is_blank() & ~is_header)
+
+    def _list(self, folders: str) -> Iterator[Row]:
+        """One entry per file, however many parts it has."""
+        for status in filesystem.children(self.spark, folders):
+            path = status.getPath().toString()
+            if status.isFile():
+                yield _entry(path, status, status.getLen())
+            elif re.search(r"/file_id=-?\d+$", path):
+                filled = (part for part in filesystem.children(self.spark, filesystem.escape(path)) if part.getLen())
+                if (first_part := next(filled, None)) is not None:
+                    yield _entry(path, first_part, filesystem.total_bytes(self.spark, path))
+            else:
+                yield from self._list(filesystem.escape(path))
 
     def _folders(self, feed: str) -> str:
         return f"{filesystem.escape(self.path)}/*/feed={feed}"
@@ -150,24 +152,49 @@ class LandingFolder:
             return empty_rows(self.spark, LANDING_FILES.ddl)
         return self.spark.read.schema(LANDING_FILES.ddl).parquet(*map(filesystem.escape, folders))
 
-    def _parts(self, feed: str) -> DataFrame:
-        """One row per stored object. A plain file is its own only part."""
-        folders = filesystem.glob(self.spark, self._folders(feed))
-        if not folders:
-            return empty_rows(
-                self.spark, "path string, length bigint, part_id bigint, file_id bigint, modified_at timestamp_ntz"
-            )
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        listing = reader.load([filesystem.escape(folder) for folder in folders])
-        # Spark plans a task per large file, although no content is read here.
-        return listing.coalesce(shuffle_partitions(self.spark)).selectExpr(
-            "path",
-            "length",
-            _PART_ID,
-            "coalesce(try_cast(regexp_extract(path, '/file_id=([^/]+)/[^/]+$') as bigint), part_id) as file_id",
-            "convert_timezone(current_timezone(), 'UTC', cast(modificationTime as timestamp_ntz)) as modified_at",
-        )
+
+def _entry(path: str, first_part: filesystem.Status, size: int) -> Row:
+    within = re.fullmatch(_WITHIN_LANDING, first_part.getPath().toUri().toString())[1]
+    return Row(path=path, first_part=within, listed_bytes=size, modified_ms=first_part.getModificationTime())
+
+
+def _file_id(part: str) -> Column:
+    return F.expr(f"coalesce(try_cast(regexp_extract({part}, '/file_id=([^/]+)/[^/]+$') as bigint), xxhash64({part}))")
+
+
+def _task_per_split(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose scans never pack splits together, so that a task's n-th row is its split's n-th line.
+
+    It also cuts the same splits whatever the number of executors, so two passes over a file agree.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
+
+
+def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Rows of another session, to be worked on in this one. Their scan keeps the settings of its own."""
+    return empty_rows(spark, rows.schema).union(rows)
 
 
 def _located(text: DataFrame) -> DataFrame:
-    return text.selectExpr(_PART_ID, "_metadata.file_block_start as split_start", "value as line_text")
+    placed = text.select(
+        F.regexp_extract("_metadata.file_path", _WITHIN_LANDING, 1).alias("part"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    )
+    return placed.select(_file_id("part").alias("file_id"), "*")
+
+
+def _place_splits(tallies: DataFrame) -> DataFrame:
+    """One row per split: the lines of its file before it, and the record counts of its whole file."""
+    splits = tallies.groupBy(*_SPLIT).agg(
+        F.expr("sum(lines) as lines"), F.expr("sum(records) as records"), F.expr("count(fault) as faults")
+    )
+    return splits.selectExpr(
+        *_SPLIT,
+        "sum(lines) over (partition by file_id order by part, split_start) - lines as lines_before",
+        "sum(records) over (partition by file_id) as rows_parsed",
+        "sum(faults) over (partition by file_id) as errors_seen",
+    )

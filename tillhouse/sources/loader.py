@@ -2,6 +2,7 @@
 
 from enum import Enum
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,15 @@ class OnError(Enum):
     REFUSE_FILE = "refuse_file"
 
 
+class FileOutcome(NamedTuple):
+    """What became of a file that was asked for by name: it was 'loaded', 'refused' for its first `error`, or 'skipped'."""
+
+    file_id: int
+    status: str
+    rows_added: int = 0
+    error: str | None = None
+
+
 class Loader:
     """Keeps three tables: `<name>` for good records, `<name>_rejects` for bad ones and `<name>_ledger` for files.
 
@@ -69,18 +79,40 @@ class Loader:
             if replace or not files.isEmpty():
                 self.store(landing.check(files, self.spec, scratch), replace)
 
+    def load_file(self, landing: LandingFolder, file_name: str, force: bool = False) -> FileOutcome:
+        """Load the feed's first file of this name, and open no other.
+
+        It is skipped if it has been loaded, unless that is forced. One that was refused is tried again.
+        """
+        named = landing.inventory(self.feed).where(F.col("file_name") == file_name).where("not is_repeat")
+        if (file := named.drop("arrived_at").first()) is None:
+            raise FileNotFoundError(f"feed {self.feed} has no file named {file_name}")
+        own = F.col("file_id") == file.file_id
+        if not (force or self.ledger.read().where(own).where("status = 'loaded'").isEmpty()):
+            return FileOutcome(file.file_id, "skipped")
+
+        earlier = self.ledger.last_batch()
+        with Scratch(self.spark) as scratch:
+            self.store(landing.check(scratch.keep(named), self.spec, scratch))
+        status, parsed, errors = self.ledger.read(after=earlier).select("status", "rows_parsed", "errors_seen").first()
+        if status == "loaded":
+            return FileOutcome(file.file_id, status, parsed - errors)
+        first = self.rejects.read(after=earlier).orderBy("line_no").first()
+        field = f" in {first.column_name}" if first.column_name else ""
+        return FileOutcome(file.file_id, status, error=f"line {first.line_no}: {first.reason}{field}")
+
     def unloaded(self, files: DataFrame) -> DataFrame:
         """The files of an inventory that an ordinary load would take."""
         return self._counting(files).join(self.ledger.read(), "file_id" if self.repeats else "file_name", "left_anti")
 
     def store(self, checked: CheckedFiles, replace: bool = False) -> None:
         """Store checked files as one load."""
-        good = checked.records.where("reason is null")
+        good = checked.good
         if self.on_error is OnError.REFUSE_FILE:
             faulty_files = checked.counts.where("errors_seen > 0").select("file_id")
             good = salted_join(good, faulty_files, "file_id", "left_anti")
         good = good.select(*self.spec.columns, "file_id", "line_no")
-        bad = checked.records.where("reason is not null").selectExpr(
+        bad = checked.bad.selectExpr(
             "file_id", "line_no", f"{text_literal(self.feed)} as feed", "reason", "column_name", "line_text"
         )
         kind, batch = REPLACE if replace else APPEND, self.ledger.last_batch() + 1

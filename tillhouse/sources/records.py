@@ -36,10 +36,11 @@ class CsvFormat:
 
 
 class CheckedFiles(NamedTuple):
-    """Some files, their good and bad `records`, and the `counts` rows_parsed and errors_seen of those with lines."""
+    """Some files, their `good` and `bad` records, and the `counts` rows_parsed and errors_seen of those with lines."""
 
     files: DataFrame
-    records: DataFrame
+    good: DataFrame
+    bad: DataFrame
     counts: DataFrame
 
 

@@ -6,17 +6,21 @@ batch number again supersedes the earlier attempt instead of repeating its rows.
 removed. A table has one writer at a time.
 """
 
+import json
 import logging
 import re
 import time
 from collections.abc import Sequence
+from posixpath import basename
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.values import literal
-from tillhouse.sources import filesystem
+from tillhouse.sources import filesystem, views
+from tillhouse.sources.buckets import bucket_count, write_buckets
 from tillhouse.sources.schemas import TableSpec
 from tillhouse.sources.scratch import Scratch
 
@@ -26,16 +30,19 @@ NO_BATCH = -1
 
 _log = logging.getLogger(__name__)
 
-_FINISHED_BATCH = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<attempt>\d+)-(?P<kind>[a-z]+))/_SUCCESS")
+_FINISHED_BATCH = re.compile(r"(.*/(\d+)-(\d+)-([a-z]+)(?:-(\d+)buckets)?(?:\.(\w+))?)/_SUCCESS")
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class Batch(NamedTuple):
-    """One finished write. Its kind says how its rows relate to those before."""
+    """One finished write. Its kind says how its rows relate to those before, and a label lets a rerun find it."""
 
     number: int
     attempt: int
     kind: str
     path: str
+    buckets: int
+    label: str
 
 
 def from_last(batches: Sequence[Batch], *kinds: str) -> list[Batch]:
@@ -62,6 +69,12 @@ def literal_rows(spark: SparkSession, spec: TableSpec, rows: Sequence[Sequence[o
     return spark.sql(f"values {values}").toDF(*spec.columns)
 
 
+def local_rows(spark: SparkSession, ddl: str, rows: Sequence[Row]) -> DataFrame:
+    """Rows of texts and numbers that the application holds. Unlike `createDataFrame`, this starts no Python worker."""
+    listed = F.lit(json.dumps([row.asDict() for row in rows]))
+    return spark.sql("select 1").select(F.inline(F.from_json(listed, f"array<struct<{ddl}>>")))
+
+
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Bind columns by name and convert them to the schema's types. Columns left out become null."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -90,10 +103,10 @@ class Table:
     def batches(self) -> list[Batch]:
         """The last finished attempt of each batch, oldest batch first."""
         markers = filesystem.glob(self.spark, f"{filesystem.escape(self.path)}/*/_SUCCESS")
+        names = (match.groups("") for marker in markers if (match := _FINISHED_BATCH.fullmatch(marker)))
         finished = sorted(
-            Batch(int(match["number"]), int(match["attempt"]), match["kind"], match["path"])
-            for marker in markers
-            if (match := _FINISHED_BATCH.fullmatch(marker))
+            Batch(int(number), int(attempt), kind, path, int(buckets or 0), label)
+            for path, number, attempt, kind, buckets, label in names
         )
         return list({batch.number: batch for batch in finished}.values())
 
@@ -133,14 +146,27 @@ class Table:
         if news := from_last([batch for batch in source.batches() if batch.number > copied], REPLACE):
             self.write(self.scan(news), news[0].kind, news[-1].number)
 
-    def write(self, rows: DataFrame, kind: str, batch: int | None = None) -> int:
-        """Store rows as the given batch, by default the next one, and return its number."""
+    def write(
+        self, rows: DataFrame, kind: str, batch: int | None = None, label: str = "", bucketed: bool = False
+    ) -> int:
+        """Store rows as the given batch, by default the next one, and return its number.
+
+        With `bucketed`, they are stored in buckets of their first column.
+        """
+        if not re.fullmatch(r"\w*", label):
+            raise ValueError(f"a label has only letters, digits and underscores, unlike {label!r}")
         number = self.last_batch() + 1 if batch is None else batch
         earlier = filesystem.glob(self.spark, f"{filesystem.escape(self.path)}/{number:06d}-*-*")
-        attempt = max((int(path.rsplit("-", 2)[1]) for path in earlier), default=0) + 1
-        path, started = f"{self.path}/{number:06d}-{attempt}-{kind}", time.monotonic()
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        attempt = max((int(basename(path).split("-")[1]) for path in earlier), default=0) + 1
+        buckets = bucket_count(rows) if bucketed else 0
+        suffix = (f"-{buckets}buckets" if bucketed else "") + (f".{label}" if label else "")
+        path, started = f"{self.path}/{number:06d}-{attempt}-{kind}{suffix}", time.monotonic()
+        if bucketed:
+            write_buckets(rows, path, buckets, **_MARK_SUCCESS)
+        else:
+            rows.write.options(**_MARK_SUCCESS).parquet(path)
         _log.info("stored %s in %.1f s", path, time.monotonic() - started)
+        views.table_written(self.spark, self.path)
         return number
 
 
@@ -164,7 +190,7 @@ class Warehouse:
         """The tables that have been written, also those in a group such as `reports/`."""
         names = set()
         for depth in (1, 2):
-            markers = filesystem.glob(self.spark, f"{filesystem.escape(self.path)}{'/*' * depth}/*-*-*/_SUCCESS")
+            markers = filesystem.glob(self.spark, f"{filesystem.escape(self.path)}{'/[!_]*' * depth}/*-*-*/_SUCCESS")
             names.update("/".join(marker.split("/")[-2 - depth : -2]) for marker in markers)
         return sorted(names)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import salted_join
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, shuffle_partitions
 from tillhouse.sources import filesystem
 from tillhouse.sources.extracts import SourceTables
 from tillhouse.sources.landing import PART_LINE_END, RECEIPTS, LandingFolder
@@ -21,6 +21,9 @@ from tillhouse.sources.scratch import Scratch
 
 UPLOAD_FORMAT = CsvFormat(line_end=PART_LINE_END)
 
+# Spark numbers part files with five digits, so beyond this many their names would not be in order.
+MAX_PARTS = 100_000
+
 # Feeds whose names are unfit for a path share one folder. Their receipts keep the true name.
 _FEED_FOLDER = r"if(feed rlike r'\A[\w-]{1,100}\z', feed, '.other')"
 
@@ -69,7 +72,8 @@ class Uploads:
             counts = records.groupBy("file_id").agg(
                 F.expr("count(*) as rows_parsed"), F.expr("count(reason) as errors_seen")
             )
-            return CheckedFiles(self.of_feeds(feed).files, records, counts)
+            good, bad = records.where("reason is null"), records.where("reason is not null")
+            return CheckedFiles(self.of_feeds(feed).files, good, bad, counts)
 
         return dict(zip(layouts, concurrently(scratch.spark, [partial(check_feed, feed) for feed in layouts])))
 
@@ -81,10 +85,11 @@ class Uploads:
         incoming = f"{landing.path}/_incoming/{uuid4().hex}"
         files, receipts = f"{incoming}/files", f"{incoming}/{RECEIPTS}"
         folders = self.files.selectExpr(*split_by, f"{_FEED_FOLDER} as feed", "file_id")
+        ranges = [MAX_PARTS] if shuffle_partitions(landing.spark) > MAX_PARTS else []
         # The writer keeps this order only if it starts with the folder columns, none of which may be a constant.
         in_order = (
             salted_join(self.lines, folders, "file_id")
-            .repartitionByRange("file_id", "line_no")
+            .repartitionByRange(*ranges, "file_id", "line_no")
             .sortWithinPartitions(*folders.columns, "line_no")
         )
         writer = in_order.select(*folders.columns, "line_text").write.partitionBy(folders.columns)

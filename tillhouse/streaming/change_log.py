@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.schemas import SALES_STAGING
 from tillhouse.sources.tables import Table, Warehouse
-from tillhouse.streaming.inbox import Inbox, drain, unseen
+from tillhouse.streaming.inbox import Inbox, drain, unseen, within_span
 
 
 def table(warehouse: Warehouse) -> Table:
@@ -22,8 +22,7 @@ def run(inbox: Inbox, warehouse: Warehouse) -> None:
     log = table(warehouse)
 
     def append(staged: DataFrame, batch_no: int) -> None:
-        lowest, highest = staged.agg(F.min("staging_id"), F.max("staging_id")).first()
-        logged = log.read(through=batch_no - 1).where(F.col("staging_id").between(lowest, highest))
+        logged = within_span(log.read(through=batch_no - 1), staged)
         log.append(unseen(staged, logged).withColumn("batch_no", F.lit(batch_no)), batch_no)
 
     drain(inbox.stream(), warehouse, "change_log", append)

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.sources import filesystem
 from tillhouse.sources.schemas import SALES_STAGING
@@ -36,6 +37,20 @@ def unseen(staged: DataFrame, stored: DataFrame) -> DataFrame:
     return staged.dropDuplicates(["staging_id"]).join(stored, "staging_id", "left_anti")
 
 
+def within_span(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """The stored rows whose staging_id lies between those of some staged rows. Files of other ids are not read."""
+    lowest, highest = staged.agg(F.min("staging_id"), F.max("staging_id")).first()
+    return stored.where(F.col("staging_id").between(lowest, highest))
+
+
+def delivery_name(spark: SparkSession, batch_no: int) -> str:
+    """A name for the batch that `drain` is handing over, which is the same when it is handed over again.
+
+    It includes the id in the stream's checkpoint, since the batches of a new checkpoint count from 0 again.
+    """
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId').replace('-', '')}_{batch_no}"
+
+
 def drain(stream: DataFrame, warehouse: Warehouse, task: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand whatever has arrived since the task's last run to `handle`, then stop.
 

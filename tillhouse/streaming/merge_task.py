@@ -10,7 +10,7 @@ from tillhouse.operators.summary import RevenueSummary
 from tillhouse.plans.incremental import STAGING_ORDER, unmergeable
 from tillhouse.session import concurrently
 from tillhouse.sources.schemas import SALES_STAGING
-from tillhouse.streaming.inbox import Inbox, drain, unseen
+from tillhouse.streaming.inbox import Inbox, delivery_name, drain, unseen
 
 COMPACT_EVERY = 30
 
@@ -21,17 +21,18 @@ def run(
     """Merge what has arrived and stop; meant for a daily scheduler. With nothing pending, nothing is written.
 
     Rows without a sale id go to `<table>_rejects`. Deliveries may come in any order, and a repeated one changes no
-    sale, since an older row never replaces a newer one. A table that has been started afresh has lost its merges, so
-    it gets a new position and with that the whole inbox again.
+    sale, since an older row never replaces a newer one or brings back a deleted one. A run that was cut short makes
+    no second version. A table that has been started afresh has lost its merges, so it gets a new position and with that
+    the whole inbox again.
     """
     warehouse = sales.warehouse
     rejects = warehouse.table(f"{sales.spec.name}_rejects", SALES_STAGING.ddl)
 
-    def merge(staged: DataFrame, _batch_no: int) -> None:
+    def merge(staged: DataFrame, batch_no: int) -> None:
         if staged.isEmpty():
             return
         writes = [
-            partial(sales.merge, staged, *STAGING_ORDER),
+            partial(sales.merge, staged, *STAGING_ORDER, delivery=delivery_name(warehouse.spark, batch_no)),
             partial(rejects.append, unseen(unmergeable(staged), rejects.read())),
         ]
         concurrently(warehouse.spark, writes)

@@ -1,13 +1,10 @@
 """Ingest food order files as they land, and keep revenue per day and status current."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.merge import SIGN
 from tillhouse.operators.summary import RevenueSummary
-from tillhouse.session import concurrently
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.loader import Loader
 from tillhouse.sources.schemas import FOOD_ORDERS
@@ -41,12 +38,8 @@ def run(landing: LandingFolder, warehouse: Warehouse) -> None:
 
     def ingest(lines: DataFrame, _batch_no: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            steps = [
-                partial(landing.parse, lines, FOOD_ORDERS, scratch),
-                partial(scratch.keep, loader.unloaded(landing.inventory(FEED))),
-            ]
-            parsed, unloaded = concurrently(warehouse.spark, steps)
-            checked = landing.number(parsed, unloaded, scratch)
+            unloaded = scratch.keep(loader.unloaded(landing.inventory(FEED)))
+            checked = landing.check(unloaded, FOOD_ORDERS, scratch, lines)
             # A file that landed after the batch was cut has no lines in it, and must be left for the next one.
             loader.store(checked._replace(files=unloaded.join(checked.counts, "file_id", "left_semi")))
         loaded = loader.ledger.last_batch()

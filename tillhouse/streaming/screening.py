@@ -11,7 +11,7 @@ from tillhouse.sources.extracts import Tables
 from tillhouse.sources.schemas import BRANCHES, CUSTOMERS, PRODUCTS, SALES_STAGING
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Table, Warehouse, gathered
-from tillhouse.streaming.inbox import Inbox, drain
+from tillhouse.streaming.inbox import Inbox, drain, unseen, within_span
 
 UNKNOWN = {"unknown_customer": CUSTOMERS, "unknown_product": PRODUCTS, "unknown_branch": BRANCHES}
 FLAGS = ("missing_sale_id", *UNKNOWN)
@@ -37,12 +37,17 @@ def with_flags(staged: DataFrame, dimensions: Tables) -> DataFrame:
 
 
 def run(inbox: Inbox, dimensions: Tables, warehouse: Warehouse) -> None:
-    """Put each sale that has arrived into exactly one of the accepted and the quarantine table, and stop."""
+    """Put each sale that has arrived into exactly one of the accepted and the quarantine table, and stop.
+
+    A sale that the sender delivers again is known by its staging_id, and is not screened twice.
+    """
 
     def screen(staged: DataFrame, batch_no: int) -> None:
         faulty = F.expr(" or ".join(FLAGS))
+        passed, failed = (table(warehouse).read(through=batch_no - 1) for table in (accepted, quarantine))
+        screened = within_span(passed.union(failed.drop(*FLAGS)), staged)
         with Scratch(warehouse.spark) as scratch:
-            flagged = scratch.keep(with_flags(staged, dimensions))
+            flagged = scratch.keep(unseen(with_flags(staged, dimensions), screened))
             writes = [
                 partial(accepted(warehouse).append, flagged.where(~faulty).drop(*FLAGS), batch_no),
                 partial(quarantine(warehouse).append, gathered(flagged.where(faulty)), batch_no),

@@ -40,6 +40,7 @@ UNDO = "undo"
 COMPACT = "compact"
 CLONE = "clone"
 
+_CHANGES = (APPEND, MERGE, DELETE, UNDO)
 _CLONE_ORIGIN = TableSpec("clone_origin", (Field("table_name", TEXT), Field("version")))
 
 
@@ -138,7 +139,8 @@ class VersionedTable:
         if not batches or batches[0].number != version:
             raise ValueError(f"table {self.spec.name} has no version {version}")
         row = identity(self.spec.key).alias("_row")
-        standing = self._signed(batches[:1]).select("*", row).join(self._signed(batches[1:]).select(row), "_row", "anti")
+        written_since = self._signed(batches[1:]).select(row)
+        standing = self._signed(batches[:1]).select("*", row).join(written_since, "_row", "left_anti")
         return self._table.write(self._stamped(standing.drop("_row"), -F.col(SIGN), at), UNDO, label=str(version))
 
     def compact(self) -> None:
@@ -178,7 +180,7 @@ class VersionedTable:
         in_force = from_last([batch for batch in batches if end is None or batch.number < end], REPLACE)
         visible = F.col("_visible_at") <= instant(moment)
         if any(batch.kind == COMPACT for batch in in_force):
-            (hidden,) = self._scan(in_force, MERGE, APPEND, DELETE, UNDO).where(~visible).agg(F.min("row_version")).first()
+            (hidden,) = self._scan(in_force, *_CHANGES).where(~visible).agg(F.min("row_version")).first()
             in_force = [batch for batch in in_force if batch.kind != COMPACT or hidden is None or batch.number < hidden]
 
         state = self._assemble([batch for batch in in_force if batch.kind != MERGE])
@@ -255,7 +257,7 @@ class VersionedTable:
         return self._table.scan([batch for batch in batches if batch.kind in kinds])
 
     def _signed(self, batches: Sequence[Batch]) -> DataFrame:
-        return self._scan(batches, MERGE, APPEND, DELETE, UNDO).where(f"{SIGN} != 0")
+        return self._scan(batches, *_CHANGES).where(f"{SIGN} != 0")
 
     def _state(self, version: int | None = None) -> State:
         self._expect(version)

@@ -90,7 +90,9 @@ class LandingFolder:
         records = parse_lines(self._marked(self._lines(files), files).where("is_record"), spec, self.csv_format)
         return records.where("reason is null").select("file_id", *spec.columns)
 
-    def check(self, files: DataFrame, spec: TableSpec, scratch: Scratch, lines: DataFrame | None = None) -> CheckedFiles:
+    def check(
+        self, files: DataFrame, spec: TableSpec, scratch: Scratch, lines: DataFrame | None = None
+    ) -> CheckedFiles:
         """Read some files of the inventory into good and bad records, each with its file_id and line_no.
 
         A task sees one split and cannot know how many lines precede it. So a first pass counts the splits and keeps the
@@ -108,7 +110,8 @@ class LandingFolder:
             starts = F.broadcast(starts)
 
         def numbered(rows: DataFrame, *columns: str) -> DataFrame:
-            return rows.join(starts, _SPLIT).selectExpr("file_id", "lines_before + line_in_split + 1 as line_no", *columns)
+            line_no = F.expr("lines_before + line_in_split + 1 as line_no")
+            return rows.join(starts, _SPLIT).select("file_id", line_no, *columns)
 
         records = parse_lines(numbered(lines.where("is_record"), "line_text"), spec, self.csv_format)
         bad = numbered(tallies.dropna(subset="fault").select(*_SPLIT, "fault.*"), *_FAULT)

@@ -31,7 +31,7 @@ class OnError(Enum):
 
 
 class FileOutcome(NamedTuple):
-    """What became of a file that was asked for by name: it was 'loaded', 'refused' for its first `error`, or 'skipped'."""
+    """What became of a file that was asked for by name: 'loaded', 'refused' for its first `error`, or 'skipped'."""
 
     file_id: int
     status: str

@@ -50,6 +50,7 @@ def test_items_are_found_with_consistent_new_values_and_not_otherwise(spark, mon
 
 def test_an_excerpt_counts_from_thirteen_tokens_and_a_hot_item_loses_no_document(spark, as_if_large):
     excerpts = [" ".join(ITEMS[1].split()[2 : 2 + count]) for count in (12, 13)]
-    texts = [*excerpts, *(f"{prose(seed)} {ORIGINAL * (seed % 2)}" for seed in range(100)), prose(0, 50_000) + "." + ORIGINAL]
+    texts = [*excerpts, *(f"{prose(seed)} {ORIGINAL * (seed % 2)}" for seed in range(100))]
+    texts.append(f"{prose(0, 50_000)}.{ORIGINAL}")
     flags = in_order(flag_contaminated(documents(spark, texts), benchmark(spark)), "contaminated")
     assert flags == [False, True] * 51 + [True]

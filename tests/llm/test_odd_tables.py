@@ -37,7 +37,8 @@ def token_files(docs):
 
 
 def leak_flags(docs):
-    return decontamination.flag_contaminated(docs, docs.withColumnRenamed("doc_id", "item_id").where("length(text) < 2000"))
+    benchmark = docs.withColumnRenamed("doc_id", "item_id").where("length(text) < 2000")
+    return decontamination.flag_contaminated(docs, benchmark)
 
 
 ADDING_COLUMNS = {
@@ -54,6 +55,7 @@ REPORTING = {
     "quality": quality.judge_quality,
     "leak flags": leak_flags,
 }
+OPERATORS = ADDING_COLUMNS | REPORTING
 STAGES = dict(corpus_pipeline.STAGES)
 
 
@@ -69,14 +71,14 @@ def results(application, docs, sample_dir):
     """The operators run a few at a time, since such small jobs leave most cores idle."""
 
     def run(name):
-        rows = STAGES[name](application, docs, sample_dir) if name in STAGES else (ADDING_COLUMNS | REPORTING)[name](docs)
+        rows = STAGES[name](application, docs, sample_dir) if name in STAGES else OPERATORS[name](docs)
         return rows.dtypes, rows.collect()
 
     with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(run, name) for name in ADDING_COLUMNS | REPORTING | STAGES}
+        yield {name: pool.submit(run, name) for name in OPERATORS | STAGES}
 
 
-@pytest.mark.parametrize("name", ADDING_COLUMNS | REPORTING)
+@pytest.mark.parametrize("name", OPERATORS)
 def test_each_row_gives_one_row(docs, results, name):
     _, rows = results[name].result()
     assert bag((row.doc_id,) for row in rows) == bag(docs.select("doc_id"))

@@ -54,7 +54,8 @@ def test_query_agrees_with_its_sql(spark, sample_dir, sql, query, statement):
 
 def test_shards_report_sizes_and_checksums(spark, sample_dir, texts):
     rows = in_order(queries.balanced_shards(spark, sample_dir), "size", "text_crc32", "law", "grown_shard", "shard")
-    assert [row[:4] for row in rows] == [(len(data) + 16, zlib.crc32(data), "bytes", None) for data in map(str.encode, texts)]
+    encoded = map(str.encode, texts)
+    assert [row[:4] for row in rows] == [(len(data) + 16, zlib.crc32(data), "bytes", None) for data in encoded]
     assert {row[4] for row in rows} == set(range(40))
 
 

@@ -40,8 +40,11 @@ def encode(docs: DataFrame, tokenizer_file: str = BYTE_BPE) -> DataFrame:
     encoded by itself, so ids and repeats play no part.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(BacktrackingVocabulary(tokenizer_file))
-    ids = per_text(docs.sparkSession, text_or_empty(), lambda texts: vocabulary.value.encode(texts).to_binary(), "binary")
-    return docs.withColumn("ids", ids)
+
+    def packed(texts: pa.Array) -> pa.Array:
+        return vocabulary.value.encode(texts).to_binary()
+
+    return docs.withColumn("ids", per_text(docs.sparkSession, text_or_empty(), packed, "binary"))
 
 
 def decode(rows: DataFrame, tokenizer_file: str = BYTE_BPE) -> DataFrame:

@@ -37,7 +37,7 @@ def find_leaks(
     """One row per document and leaked item: `doc_id`, `item_id`, `matched_tokens`, `item_tokens`, `changed_slots`.
 
     `benchmark` has `item_id` and `text`. An alignment must cover `min_tokens` tokens, or all of a shorter item. Texts
-    that are null or shorter than a window match nothing. Rows that agree in id and text count once, and ids may be null.
+    that are null or shorter than a window match nothing. Rows equal in id and text count once; ids may be null.
     """
     return _leaks(docs, benchmark, window, min_tokens).select("document.doc_id", "item_id", "best.*")
 
@@ -45,7 +45,7 @@ def find_leaks(
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_TOKENS, min_tokens: int = MIN_TOKENS
 ) -> DataFrame:
-    """For each row: `doc_id`, `contaminated`, `n_items`, `matched_tokens` and `changed_slots`, summed over its leaks."""
+    """For each row: `doc_id`, `contaminated`, `n_items`, `matched_tokens` and `changed_slots` over all its leaks."""
     leaks = _leaks(docs, benchmark, window, min_tokens).groupBy("document")
     sums = (F.sum(f"best.{name}").alias(name) for name in ("matched_tokens", "changed_slots"))
     totals = leaks.agg(F.count("*").alias("n_items"), *sums)

@@ -123,11 +123,9 @@ class Detector:
 
         def if_matched(rule: Rule) -> Column:
             whole = f"^{_pattern(rule, capture=True)}$"
-            parts = (
-                F.struct(F.lit(kind).cast("string").alias("kind"), F.regexp_extract(mention, whole, group).alias("written"))
-                for group, (kind, _) in enumerate(rule, 1)
-            )
-            return F.when(mention.rlike(whole), F.array(*parts))
+            kinds = [F.lit(kind).cast("string").alias("kind") for kind, _ in rule]
+            texts = [F.regexp_extract(mention, whole, part + 1).alias("written") for part in range(len(rule))]
+            return F.when(mention.rlike(whole), F.array(*map(F.struct, kinds, texts)))
 
         return F.coalesce(*map(if_matched, self._rules))
 

@@ -1,7 +1,7 @@
 """Replace personal data by surrogates that read like the real thing. All of it is built-in Spark functions.
 
-An entity gets one surrogate in the whole corpus, however it is written, so references to it still agree. No two entities
-get the same one, and none gets a value that the corpus really has: a candidate that collides is drawn again.
+An entity gets one surrogate in the whole corpus, however it is written, so references to it still agree. No two
+entities get the same one, and none gets a value that the corpus really has: a candidate that collides is drawn again.
 
 Only mentions are shuffled to agree on the surrogates. The texts are shuffled once, to meet their replacements.
 """
@@ -35,7 +35,8 @@ def replace_personal_data(docs: DataFrame, key: str, scripts: Sequence[Script] =
     with Steps(docs.sparkSession) as steps:
         mentions = keyed.select("document", F.posexplode(detector.mentions(F.col("text"))).alias("place", "mention"))
         parts = mentions.distinct().select("document", "place", F.posexplode(detector.parts(F.col("mention"))))
-        parts = steps.keep(parts.select("document", "place", "pos", "col.*").withColumn("value", identity(kind, written)))
+        parts = parts.select("document", "place", "pos", "col.*")
+        parts = steps.keep(parts.withColumn("value", identity(kind, written)))
         named = parts.where(kind.isNotNull())
         chosen = _choose_surrogates(steps.keep(named.select("kind", "value").distinct()), key, scripts, steps)
 

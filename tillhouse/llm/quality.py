@@ -74,7 +74,8 @@ def _verdicts(docs: DataFrame, vocabularies: Sequence[str], deviations: float) -
 
     band = F.coalesce("own", "wider")
     faults = (F.when((F.col(name) < band[name].low) | (F.col(name) > band[name].high), name) for name in BANDS)
-    judged = banded.select("document.doc_id", *measured.columns, F.array_compact(F.array(*faults)).alias("outside_bands"))
+    outside = F.array_compact(F.array(*faults)).alias("outside_bands")
+    judged = banded.select("document.doc_id", *measured.columns, outside)
     return judged.withColumn("kept", F.expr("not base_failed and size(outside_bands) = 0")).drop("lang")
 
 

@@ -71,7 +71,7 @@ def _find_spans(docs: DataFrame, length: int, steps: Steps) -> DataFrame:
     unique = map_groups(buckets, "signature", "bytes", partial(_unique_edges, length), "text_id bigint, edge int")
 
     # Unique ranges lie within suspect ranges, so the edges that occur an odd number of times bound the repeated ones.
-    outer = suspects.selectExpr("text_id", "explode(flatten(transform(runs, r -> array(r.start, r.start + r.windows))))")
+    outer = suspects.select("text_id", F.inline("runs")).selectExpr("text_id", "explode(array(start, start + windows))")
     edges = unique.union(outer).groupBy("text_id", "edge").count().where("count % 2 = 1")
     edges = edges.groupBy("text_id").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     repeated = F.when(F.col("copies") > 1, F.array(F.lit(0), F.col("size") - length + 1)).otherwise(F.col("edges"))
@@ -144,7 +144,7 @@ def _unique_edges(length: int, pieces: pa.RecordBatch, buckets: np.ndarray) -> p
 
 
 def _covered_spans(length: int, edges: Column) -> Column:
-    """From the ascending edges of ranges of window starts to the byte ranges that they cover, merged where they touch."""
+    """The byte ranges that ranges of windows cover, given their ascending edges, merged where they touch."""
 
     def survives(edge: Column, place: Column) -> Column:
         gap = F.when(place % 2 == 0, edge - F.get(edges, place - 1)).otherwise(F.get(edges, place + 1) - edge)

@@ -69,7 +69,7 @@ def number_slots(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int) -> None:
-    """Write documents as Parquet folders `shard=<n>` of near-equal bytes under a new path. Equal texts stay together."""
+    """Write documents as Parquet folders `shard=<n>` of near-equal bytes, with equal texts together."""
     sharded = assign_shards(docs, shards, record_size(), text_or_empty())
     sharded.hint("rebalance", "shard").write.parquet(path, partitionBy="shard")
 

@@ -66,7 +66,8 @@ def styled_like(kind: Column, written: Column, surrogate: Column) -> Column:
         def step(state: Column, old: Column) -> Column:
             new = F.when(old == F.lower(old), symbols[state.used]).otherwise(F.upper(symbols[state.used]))
             replaced = progress(F.concat(state.text, new), state.used + 1)
-            return F.when(old.rlike(f"[{ALPHANUMERIC}]"), replaced).otherwise(progress(F.concat(state.text, old), state.used))
+            copied = progress(F.concat(state.text, old), state.used)
+            return F.when(old.rlike(f"[{ALPHANUMERIC}]"), replaced).otherwise(copied)
 
         start = progress(F.array_join(F.slice(symbols, 1, spare), ""), spare)
         return F.aggregate(_characters(written), start, step).text
@@ -75,7 +76,8 @@ def styled_like(kind: Column, written: Column, surrogate: Column) -> Column:
         return F.struct(text.alias("text"), used.alias("used"))
 
     filled = let(F.regexp_extract_all(surrogate, F.lit(f"[{ALPHANUMERIC}]"), 0), fill)
-    return F.when(kind.isin(*entities.NAMES), F.initcap(surrogate)).when(kind == entities.IP, surrogate).otherwise(filled)
+    is_name = kind.isin(*entities.NAMES)
+    return F.when(is_name, F.initcap(surrogate)).when(kind == entities.IP, surrogate).otherwise(filled)
 
 
 def _draw(seed: Column, place: Column | int, choices: Column | int) -> Column:

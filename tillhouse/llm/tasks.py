@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +94,7 @@ def _ship_library(context: SparkContext) -> None:
     with zipfile.ZipFile(packed, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    file_system, path = filesystem.resolve(spark, f"{Scratch(spark).path}/tillhouse-tasks.zip")
+    file_system, path = filesystem.resolve(spark, f"{Scratch(spark).path}/{uuid4().hex}.zip")
     stream = file_system.create(path)
     stream.write(packed.getvalue())
     stream.close()

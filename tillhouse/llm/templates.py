@@ -33,8 +33,8 @@ UNIT_WORDS = (
     " ounce pound ton milliliter liter litre cup pint gallon second minute hour day week month year cent dollar euro"
     " rupee degree"
 ).split()
-UNIT_SIGNS = "mm cm m km ft feet inches mph mg g kg oz lb lbs ml l sec min h hr $ € £ ¥ ₹ usd eur yen % percent °".split()
-UNITS = frozenset([*UNIT_WORDS, *(f"{unit}s" for unit in UNIT_WORDS), *UNIT_SIGNS])
+UNIT_SIGNS = "mm cm m km ft feet inches mph mg g kg oz lb lbs ml l sec min h hr $ € £ ¥ ₹ usd eur yen % percent °"
+UNITS = frozenset([*UNIT_WORDS, *(f"{unit}s" for unit in UNIT_WORDS), *UNIT_SIGNS.split()])
 
 # Words that are capitalised because they open a sentence or a question. Any other capitalised word may be a name.
 OPENERS = frozenset(

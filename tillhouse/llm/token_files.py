@@ -95,8 +95,7 @@ class TokenFile:
 
 def _uri(spark: SparkSession, path: str) -> str:
     """A path with the scheme that Spark would assume for it."""
-    file_system, hadoop_path = filesystem.resolve(spark, path)
-    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+    return filesystem.qualified(spark, path).toUri().toASCIIString()
 
 
 def _write_file(uri: str, vocabulary: Broadcast, end_id: int, length: int, docs: Batches) -> Batches:

@@ -45,8 +45,8 @@ def mine_rules(
     """Rules (tokens, verdict, confidence, support, anchor) from rows with a `url` and a boolean `unwanted`.
 
     All labelled URLs are used, each once, as unwanted if any of its rows says so. Null URLs and labels are ignored. A
-    rule needs `min_support` of the URLs, and `min_urls` at least. A URL with n common tokens has 2^n common combinations,
-    so it is mined by its `mined_tokens` most telling ones; `judge_urls` looks at all of them.
+    rule needs `min_support` of the URLs, and `min_urls` at least. A URL with n common tokens has 2^n common
+    combinations, so it is mined by its `mined_tokens` most telling ones; `judge_urls` looks at all of them.
     """
     spark = labelled.sparkSession
     known = labelled.select("url", "unwanted").dropna().groupBy("url").agg(F.max("unwanted").alias("unwanted"))

@@ -160,16 +160,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*first, *judged.drop(*first).columns)
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
-    """Encode and decode documents, and report the number of tokens and digests of the ids and the decoded text."""
-    return bpe.round_trip(docs.select("doc_id", "text")).select(
-        "doc_id", _token_count(), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+def tokens_with_digests(docs: DataFrame) -> DataFrame:
+    """Encode and decode documents: the number of tokens, digests of the ids and the decoded text, and the `ids`."""
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
+    return bpe.round_trip(docs.select("doc_id", "text")).select("doc_id", _token_count(), *digests, "ids")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token digests of every document."""
-    return token_digests(read_table(spark, data_dir, "documents"))
+    return tokens_with_digests(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

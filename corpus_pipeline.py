@@ -1,8 +1,8 @@
 """From raw documents to token ids: quality rules, line dedup, near-dedup, decontamination and BPE.
 
-Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` holds the Parquet tables `documents` and `benchmark`.
-All but the last return the columns that they were given. Nulls, repeats and empty tables are treated as the operator of
-each stage says; other columns pass through untouched.
+Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` holds the Parquet tables `documents` and
+`benchmark`. All but the last return the columns that they were given. Nulls and repeats are treated as the operator of
+each stage says, other columns pass through untouched, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.line_chunks import remove_repeated_chunks
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.quality import drop_low_quality
-from tillhouse.llm.queries import read_table, token_digests
+from tillhouse.llm.queries import read_table, tokens_with_digests
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +42,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def bpe_round_trip(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode and decode each document, and report its number of tokens and the digests of both forms."""
-    return token_digests(docs)
+    """The packed token ids of each document, with their number and digests of the ids and of their decoded text."""
+    return tokens_with_digests(docs)
 
 
 STAGES = [

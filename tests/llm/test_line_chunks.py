@@ -75,4 +75,6 @@ def test_the_texts_are_shuffled_once_and_without_python(spark, as_if_large, samp
     final_plan = plan_of(cut).split("== Initial Plan ==")[0]
 
     assert re.search(r"ReusedExchange \[document#\d+, first#", final_plan)
+    assert "hashpartitioning(cast(" not in final_plan
+    assert not re.search(r"Exchange .*\n(.* Project .*\n)?.* SortMergeJoin", final_plan)
     assert not re.search("Python|Pandas|Arrow", final_plan)

@@ -21,8 +21,11 @@ def text_digest() -> Column:
 
 
 def document_key() -> Column:
-    """A join key that is never null. Rows that agree in `doc_id` and `text`, nulls included, are one document."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("document")
+    """A join key that is never null. Rows that agree in `doc_id` and `text`, nulls included, are one document.
+
+    Its type is spelled out because keys that differ even in nullability are cast, and then shuffled once more.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>").alias("document")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

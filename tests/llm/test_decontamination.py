@@ -26,6 +26,7 @@ CASES = {
     QUESTION.format("Noor", "Noor", "Noor", "Noor", 5, 9, 12, "km"): [],
     "she said that Ada sells melons at $3 apiece, if anyone asks": [],
     SERIES.format(9, 9, 9, 9, 2): [(1, 5)],
+    ITEMS[1].replace("away", "right away"): [(1, 0)],
     SERIES.format(1, 2, 3, 4, 5): [],
     f"{TABLE} {ITEMS[3]}": [(2, 0), (3, 0)],
     " ".join(map(str, range(200, 220))): [],

@@ -1,8 +1,9 @@
 """Find benchmark items in a corpus, also where their numbers, names and units have been changed.
 
 Items and documents become templates with typed slots, and their windows are joined by hash. Windows that match at the
-same displacement form an alignment. It is a leak if it is long enough and its slots are filled consistently, as they
-are when a question is asked again with other values and not when two texts merely share a turn of phrase.
+same displacement form an alignment. It counts if its slots are filled consistently, as they are when a question is
+asked again with other values. An item has leaked if such alignments cover enough of it; an inserted word only starts
+another one.
 
 A bitmap of fixed size, set by the benchmark's windows, discards nearly all windows of the corpus where they are made.
 It never discards a match, and the join is Spark's own, so the benchmark may be of any size.
@@ -36,7 +37,7 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and leaked item: `doc_id`, `item_id`, `matched_tokens`, `item_tokens`, `changed_slots`.
 
-    `benchmark` has `item_id` and `text`. An alignment must cover `min_tokens` tokens, or all of a shorter item. Texts
+    `benchmark` has `item_id` and `text`. Alignments must cover `min_tokens` tokens, or all of a shorter item. Texts
     that are null or shorter than a window match nothing. Rows equal in id and text count once; ids may be null.
     """
     return _leaks(docs, benchmark, window, min_tokens).select("document.doc_id", "item_id", "best.*")
@@ -68,19 +69,16 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, min_tokens: int) -
         items = steps.keep(_item_windows(benchmark, width))
         hits = steps.keep(_document_windows(docs, width, _bitmap(items)))
         pairs = "transform(wanted, (token, i) -> struct(item_position + i as place, token as old, tokens[i] as new))"
-        alignments = (
-            salted_join(hits, items, "template")
-            .groupBy("document", "item_id", "form", "item_tokens", F.expr("position - item_position"))
-            .agg(F.array_distinct(F.flatten(F.collect_list(F.expr(pairs)))).alias("pairs"))
-            .withColumn("matched_tokens", F.size("pairs"))
-            .withColumn("changed_slots", F.size(F.filter("pairs", lambda pair: pair.old != pair.new)))
-        )
-        matched = F.col("matched_tokens")
-        leaks = alignments.where(
-            (matched >= F.least("item_tokens", F.lit(min_tokens)))
-            & (matched - F.col("changed_slots") >= MIN_UNCHANGED_SHARE * matched)
-            & _slots_are_consistent(F.col("pairs"))
-        )
+        # All the groupings that follow lie within a document, so one shuffle serves them.
+        matches = salted_join(hits, items, "template").repartition("document")
+        meeting = "document", "item_id", "form", "item_tokens"
+        alignments = matches.groupBy(*meeting, F.expr("position - item_position"))
+        alignments = alignments.agg(F.array_distinct(F.flatten(F.collect_list(F.expr(pairs)))).alias("pairs"))
+        aligned = alignments.where(_slots_are_consistent(F.col("pairs"))).select(*meeting, F.inline("pairs"))
+
+        places = aligned.groupBy(*meeting, "place").agg(F.expr("every(old != new) as changed")).groupBy(*meeting)
+        covered = places.agg(F.expr("count(*) as matched_tokens"), F.expr("count_if(changed) as changed_slots"))
+        leaks = covered.where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(min_tokens)))
         best = F.max(F.struct("matched_tokens", "item_tokens", "changed_slots")).alias("best")
         return stored(leaks.groupBy("document", "item_id").agg(best))
 
@@ -138,4 +136,6 @@ def _slots_are_consistent(pairs: Column) -> Column:
     renamings = distinct([NAME], "old", "new")
     names_agree = (renamings == distinct([NAME], "old")) & (renamings == distinct([NAME], "new"))
     quantities = [NUMBER, UNIT]
-    return names_agree & (distinct(quantities, "old", "new") <= MAX_VALUES_PER_QUANTITY * distinct(quantities, "old"))
+    quantities_agree = distinct(quantities, "old", "new") <= MAX_VALUES_PER_QUANTITY * distinct(quantities, "old")
+    unchanged = F.size(F.filter(pairs, lambda pair: pair.old == pair.new))
+    return names_agree & quantities_agree & (unchanged >= MIN_UNCHANGED_SHARE * F.size(pairs))

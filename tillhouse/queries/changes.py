@@ -14,12 +14,13 @@ from tillhouse.operators.fact import Fact
 from tillhouse.operators.history import VersionedTable
 from tillhouse.operators.merge import SIGN
 from tillhouse.plans import incremental
-from tillhouse.plans.model import Model, register_live_view
+from tillhouse.plans.model import Model
 from tillhouse.queries.sql_parts import REVENUE, SALE_COLUMNS, merged
 from tillhouse.session import concurrently
 from tillhouse.sources.extracts import SourceTables
 from tillhouse.sources.schemas import BRANCHES, CUSTOMERS, RETAIL_SALES, SALES, SALES_STAGING
 from tillhouse.sources.tables import Warehouse, literal_rows
+from tillhouse.sources.views import define_view
 
 RETURNS_AND_VOIDS = "quantity <= 0"
 RETURNS = "quantity < 0"
@@ -279,21 +280,23 @@ FROM {rows} JOIN retail_customers USING (customer_id) GROUP BY customer_id, cust
 
 
 def revenue_view_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Define the view `customer_revenue` once, and read it by name at first, after a merge and after a delete.
+    """Define the view `live_customer_revenue` once, and read it by name at first, after a merge and after a delete.
 
     A reader never refreshes the view, and each reading keeps showing the sales as they were when it was taken.
     """
     sources = SourceTables(spark, data_dir)
     sales = stored_sales(sources)
-    sales.warehouse.replace("customers", sources[CUSTOMERS])
+    customers = sales.warehouse.table("customers")
+    customers.replace(sources[CUSTOMERS])
 
-    def open_model(warehouse: Warehouse) -> Model:
-        return Model(Fact(sales.read()), {CUSTOMERS: warehouse.read("customers")})
+    def customer_revenue() -> DataFrame:
+        return incremental.customer_revenue(Model(Fact(sales.read()), {CUSTOMERS: customers.read()}))
 
     def reading(stage: str) -> DataFrame:
-        return spark.sql(f"select '{stage}' as stage, * from customer_revenue")
+        return spark.sql(f"select '{stage}' as stage, * from live_customer_revenue")
 
-    register_live_view(incremental.customer_revenue, open_model, sales.warehouse, [SALES.name, "customers"])
+    followed = [sales.warehouse.table(SALES.name).path, customers.path]
+    define_view(spark, "live_customer_revenue", customer_revenue, followed)
     readings = [reading("loaded")]
     sales.merge(sources[SALES_STAGING], *incremental.STAGING_ORDER)
     readings.append(reading("merged"))

@@ -1,8 +1,9 @@
 """What the operators share: how a document is told from another, and how other columns and steps are looked after."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import Scratch
@@ -61,14 +62,23 @@ class Steps(Scratch):
     """Stored steps of a long job. A step's shuffle files go once it is stored, so disk use doesn't add up."""
 
     def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        before = self.spark.conf.get(_DROP_SHUFFLE_FILES)
-        self.spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-        try:
+        with _dropping_shuffle_files(self.spark):
             return super().keep(rows, partition_by)
-        finally:
-            self.spark.conf.set(_DROP_SHUFFLE_FILES, before)
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute rows once, and keep them on shared storage until the application ends."""
     return Steps(rows.sparkSession).keep(rows)
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Only the caller that turned the setting on turns it off, so steps in several threads can't leave it on."""
+    if spark.conf.get(_DROP_SHUFFLE_FILES) == "true":
+        yield
+        return
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, "false")

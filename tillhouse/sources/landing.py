@@ -65,10 +65,13 @@ class LandingFolder:
         receipts = self._receipts() if feed is None else self._receipts().where(F.col("feed") == feed)
         schema = "path string, first_part string, listed_bytes bigint, modified_ms bigint"
         listed = local_rows(self.spark, schema, list(self._list(self._folders(feed or "*"))))
+        listed = listed.withColumn("file_id", _file_id("first_part"))
         modified_at = "timestampadd(millisecond, modified_ms, timestamp_ntz '1970-01-01')"
         # Parts close every line, the last one too. That final line end was not in the upload.
         added_bytes = f"if(file_name is null, 0, {len(PART_LINE_END)})"
-        files = receipts.join(listed.withColumn("file_id", _file_id("first_part")), "file_id", "full").selectExpr(
+        # There is a row per file, no more than the listing that was just made, so one task spares three shuffles.
+        matched = receipts.coalesce(1).join(listed.coalesce(1), "file_id", "full").coalesce(1)
+        files = matched.selectExpr(
             "file_id",
             "coalesce(file_name, regexp_extract(path, '.*/feed=[^/]+/(.+)')) as file_name",
             "coalesce(feed, regexp_extract(path, '.*/feed=([^/]+)/')) as feed",

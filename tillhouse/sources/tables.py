@@ -165,6 +165,9 @@ class Table:
             write_buckets(rows, path, buckets, **_MARK_SUCCESS)
         else:
             rows.write.options(**_MARK_SUCCESS).parquet(path)
+        if bucketed and next(filesystem.children(self.spark, filesystem.escape(path)), None) is None:
+            # Without rows, only a plain write leaves a file from which the columns can be read.
+            return self.write(rows.limit(0), kind, number, label)
         _log.info("stored %s in %.1f s", path, time.monotonic() - started)
         views.table_written(self.spark, self.path)
         return number

@@ -87,6 +87,9 @@ def candidate_cells(sketches: DataFrame, forest: Forest, steps: Steps) -> DataFr
         placed = steps.keep(map_batches(frontier, partial(_branch, forest.branching), "node bigint, id bigint"))
         nodes = placed.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("cell")).where("size > 1")
         members = steps.keep(salted_join(placed, nodes, "node"))
+        if depth == LEVELS_PER_SHUFFLE:
+            # Most sets are alone in every tree by now, and no later join needs to move their MinHash values.
+            sketches = steps.keep(sketches.join(members.select("id").distinct().hint("merge"), "id"))
         small_nodes.append(members.where(F.col("size") <= SMALL_NODE))
         large = members.where(F.col("size") > SMALL_NODE)
         if depth == MAX_DEPTH or large.isEmpty():

@@ -69,7 +69,8 @@ def _groups(docs: DataFrame, width: int, forest: Forest) -> DataFrame:
         cells = candidate_cells(texts.select("id", "minhash"), forest, steps)
         wanted = cells.groupBy("id").agg(F.collect_list("cell").alias("cells"))
         wanted = steps.keep(wanted.join(texts.select("id", "first.document"), "id"))
-        fetched = docs.select("document", "text").join(wanted, "document").dropDuplicates(["document"])
+        # The wanted documents grow with the corpus, so they are never broadcast.
+        fetched = docs.select("document", "text").join(wanted.hint("merge"), "document").dropDuplicates(["document"])
         members = fetched.select(F.explode("cells").alias("cell"), "id", "text", F.octet_length("text").alias("bytes"))
         links = _confirmed_links(steps.keep(members), width, forest.threshold, steps)
 
@@ -110,7 +111,8 @@ def _confirmed_links(members: DataFrame, width: int, threshold: float, steps: St
         reached = salted_join(roots, large, "cell", "left_semi")
         hubs = reached.groupBy("cell", "root").count().groupBy("cell").agg(F.max(F.struct("count", "root")).alias("hub"))
         sides = salted_join(reached, hubs, "cell", probe=roots).groupBy("cell", "id")
-        sides = steps.keep(members.join(sides.agg(F.expr("every(root != hub.root) as outside")), ["cell", "id"]))
+        sides = sides.agg(F.expr("every(root != hub.root) as outside"))
+        sides = steps.keep(salted_join(members, large, "cell", "left_semi").join(sides, ["cell", "id"]))
         outside = F.col("outside")
         counts = sides.groupBy("cell").agg(_blocks(outside).alias("outer"), _blocks(~outside).alias("inner"))
         unsettled = salted_join(sides, counts.where(F.col("outer") > 0), "cell")

@@ -8,6 +8,7 @@ from tests.llm.texts import ODD_TEXTS, documents, in_order, prose, words
 from tillhouse.llm import chosen_path, near_duplicates
 from tillhouse.llm.chosen_path import Forest
 from tillhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tillhouse.llm.tasks import map_groups
 
 
 def edited(original, seed, edits):
@@ -44,6 +45,19 @@ def test_large_nodes_branch_and_large_families_are_compared_in_blocks(spark, as_
     assert_equals_brute_force(spark, [*templated, *offshoots, *family, *[prose("copy")] * 150], 5)
 
 
+def test_a_large_family_without_links_is_not_compared_block_against_block(spark, monkeypatch):
+    compared = []
+
+    def counting(rows, *arguments):
+        compared.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", counting)
+    texts = [f"{prose('form letter', 85)} {prose(seed, 15)}" for seed in range(3000)]
+    assert near_duplicate_groups(documents(spark, texts)).where("kept").count() == 3000
+    assert 3000 <= sum(compared) < 4000
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     one, other = prose(1), prose(2)
     docs = documents(spark, [one, one, one + " more", other, other, None, ""], ids=[None, 7, 3, 4, 4, 5, None])

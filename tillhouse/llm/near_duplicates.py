@@ -4,8 +4,8 @@ Exact copies collapse first. Chosen paths over MinHash values then propose cells
 fetched and compared on their full shingle sets. A comparison returns one edge per text, never its pairs.
 
 A cell too large for a task is cut into blocks, which all get the same few pivots. In a family of near copies, most
-members reach a pivot within their block and need not meet each other. Only the remaining members are compared with the
-whole cell, block against block.
+members reach a pivot within their block and need not meet each other. Most of the others have so many shingles of their
+own that they can't be linked at all. Only those that remain are compared with the whole cell, block against block.
 """
 
 from functools import partial
@@ -48,7 +48,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, recall: float = RECALL
 ) -> DataFrame:
-    """The first document of each group of `near_duplicate_groups`, with all its columns, once even if it is repeated."""
+    """The first document of each group of `near_duplicate_groups`, with all its columns, and only once."""
     kept = _groups(docs, shingle_words, Forest.for_recall(threshold, recall)).where("kept").select("document")
     carrier = Carrier(docs, "doc_id", "text")
     survivors = carrier.rows.select("*", document_key()).join(kept, "document", "left_semi")
@@ -108,11 +108,10 @@ def _confirmed_links(members: DataFrame, width: int, threshold: float, steps: St
     roots = compare(sized, F.when(is_pivot, every_block).otherwise(own_block), is_pivot)
 
     if not large.isEmpty():
-        reached = salted_join(roots, large, "cell", "left_semi")
-        hubs = reached.groupBy("cell", "root").count().groupBy("cell").agg(F.max(F.struct("count", "root")).alias("hub"))
-        sides = salted_join(reached, hubs, "cell", probe=roots).groupBy("cell", "id")
-        sides = sides.agg(F.expr("every(root != hub.root) as outside"))
-        sides = steps.keep(salted_join(members, large, "cell", "left_semi").join(sides, ["cell", "id"]))
+        crowd = salted_join(members, large, "cell", "left_semi")
+        sides = _sides(salted_join(roots, large, "cell", "left_semi"))
+        linkable = _linkable(crowd, width, threshold, steps)
+        sides = steps.keep(crowd.join(sides, ["cell", "id"]).join(linkable, ["cell", "id"], "left_semi"))
         outside = F.col("outside")
         counts = sides.groupBy("cell").agg(_blocks(outside).alias("outer"), _blocks(~outside).alias("inner"))
         unsettled = salted_join(sides, counts.where(F.col("outer") > 0), "cell")
@@ -120,6 +119,37 @@ def _confirmed_links(members: DataFrame, width: int, threshold: float, steps: St
     return roots.selectExpr("id as one", "root as other")
 
 
+def _sides(roots: DataFrame) -> DataFrame:
+    """For each member of a cell, whether it is `outside`: it didn't reach the root that most members did."""
+    hubs = roots.groupBy("cell", "root").count().groupBy("cell").agg(F.max(F.struct("count", "root")).alias("hub"))
+    return salted_join(roots, hubs, "cell").groupBy("cell", "id").agg(F.expr("every(root != hub.root) as outside"))
+
+
+def _linkable(members: DataFrame, width: int, threshold: float, steps: Steps) -> DataFrame:
+    """The members for which an upper bound on their similarity to any other in their cell reaches the threshold.
+
+    A shingle that only one member has is private, and adds to every union but to no intersection. Possible partners are
+    summed up in classes one per cent of shared size apart, so a cell has about two thousand classes at the most.
+    """
+    lists = per_text(members.sparkSession, F.col("text"), partial(shingles.shingle_lists, width=width), "array<bigint>")
+    sets = steps.keep(members.select("cell", "id", lists.alias("shingles")))
+    owners = sets.select("cell", "id", F.explode("shingles").alias("shingle")).groupBy("cell", "shingle")
+    owners = owners.agg(F.count("*").alias("seen"), F.min("id").alias("id")).where("seen = 1")
+    private = owners.groupBy("cell", "id").agg(F.count("*").alias("private"))
+    sizes = sets.selectExpr("cell", "id", "size(shingles) as size").join(private, ["cell", "id"], "left")
+    sizes = steps.keep(sizes.fillna(0, "private").withColumn("shared", F.expr("size - private")))
+
+    classes = sizes.groupBy("cell", F.expr("floor(100 * log1p(shared))"))
+    classes = classes.agg(F.expr("struct(min(shared) as least, max(shared) as most, min(private) as private) as best"))
+
+    def could_reach(partner: Column) -> Column:
+        common, joint = F.least("shared", partner.most), F.greatest("shared", partner.least)
+        return common / (joint + F.col("private") + partner.private) >= threshold
+
+    partners = classes.groupBy("cell").agg(F.collect_list("best").alias("partners"))
+    return salted_join(sizes, partners, "cell").where(F.exists("partners", could_reach))
+
+
 def _blocks(counted: Column) -> Column:
     """The number of blocks that the counted members of a cell need."""
     size = F.sum(F.when(counted, F.col("bytes")))

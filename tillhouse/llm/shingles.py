@@ -32,6 +32,12 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     return Ragged(hashes[distinct], offsets_of(distinct)[starts.offsets])
 
 
+def shingle_lists(texts: pa.Array, width: int) -> pa.Array:
+    """`shingle_sets` as a column of type array<bigint>."""
+    hashes, offsets = shingle_sets(texts, width)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))
+
+
 def sketch(texts: pa.Array, width: int) -> pa.Array:
     """Per text, the size of its shingle set and its minwise token under each of MINHASHES permutations."""
     sets = shingle_sets(texts, width)

@@ -123,8 +123,9 @@ def merge_staged(staging: Loader, sales: VersionedTable) -> bool:
 
     def merge(pending: DataFrame) -> None:
         arrivals = staging.ledger.read().groupBy("file_id").agg(F.max("arrived_at").alias("arrived_at"))
+        timed, delivery = salted_join(pending, arrivals, "file_id"), f"staged_through_{staging.table.last_batch()}"
         writes = [
-            partial(sales.merge, salted_join(pending, arrivals, "file_id"), "arrived_at", "file_id", "line_no"),
+            partial(sales.merge, timed, "arrived_at", "file_id", "line_no", delivery=delivery),
             partial(warehouse.table("unmergeable_sales").replace, incremental.unmergeable(staging.table.read())),
         ]
         concurrently(warehouse.spark, writes)

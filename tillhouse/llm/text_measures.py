@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 
 from tillhouse.llm.arrays import Ragged, Words, as_bytes, offsets_of, places_within
-from tillhouse.llm.vocabularies import MEMO_BYTES, Memo, pack_ids, read_vocabulary
+from tillhouse.llm.vocabularies import Memo, pack_ids, read_vocabulary
 
 MEASURES = (
     "struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint, n_repeat_words: bigint,"
@@ -24,6 +24,9 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 3
 ENTROPY_WINDOW = 64
 
+# What a worker remembers for all vocabularies together. It is less than an encoder gets, as the measures need room too.
+MEMO_BYTES = 2**25
+
 # Unicode scripts. The first also stands for every script that isn't listed.
 SCRIPTS = (
     "Common",

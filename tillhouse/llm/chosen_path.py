@@ -32,9 +32,11 @@ from tillhouse.llm.tasks import Batches, map_batches, map_groups
 from tillhouse.operators.skew import salted_join
 
 SMALL_NODE = 250
-LEVELS_PER_SHUFFLE = 2
 MAX_DEPTH = 16
 
+# The depths at which the nodes are counted. Nearly all sets are settled at the first, so the rest take long strides.
+COUNTED_DEPTHS = (2, 8, MAX_DEPTH)
+
 # The children that a pair exactly at the threshold is expected to share, per node that it shares.
 SHARED_CHILDREN = 1.2
 
@@ -83,11 +85,12 @@ def candidate_cells(sketches: DataFrame, forest: Forest, steps: Steps) -> DataFr
     """From rows (id, minhash) to rows (cell, id), such that two similar sets all but surely share a cell."""
     small_nodes, cells = [], []
     frontier = sketches.withColumn("nodes", F.sequence(F.lit(1).cast("bigint"), F.lit(forest.trees)))
-    for depth in range(LEVELS_PER_SHUFFLE, MAX_DEPTH + 1, LEVELS_PER_SHUFFLE):
-        placed = steps.keep(map_batches(frontier, partial(_branch, forest.branching), "node bigint, id bigint"))
+    for reached, depth in pairwise((0, *COUNTED_DEPTHS)):
+        descend = partial(_branch, forest.branching, depth - reached)
+        placed = steps.keep(map_batches(frontier, descend, "node bigint, id bigint"))
         nodes = placed.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("cell")).where("size > 1")
         members = steps.keep(salted_join(placed, nodes, "node"))
-        if depth == LEVELS_PER_SHUFFLE:
+        if reached == 0:
             # Most sets are alone in every tree by now, and no later join needs to move their MinHash values.
             sketches = steps.keep(sketches.join(members.select("id").distinct().hint("merge"), "id"))
         small_nodes.append(members.where(F.col("size") <= SMALL_NODE))
@@ -104,14 +107,14 @@ def candidate_cells(sketches: DataFrame, forest: Forest, steps: Steps) -> DataFr
     return _merge_overlapping(steps.keep(reduce(DataFrame.union, cells).distinct()))
 
 
-def _branch(branching: float, batches: Batches) -> Batches:
-    """Move each set from its `nodes` to their descendants, LEVELS_PER_SHUFFLE down. A node is the hash of its path."""
+def _branch(branching: float, levels: int, batches: Batches) -> Batches:
+    """Move each set from its `nodes` to their descendants, some levels down. A node is the hash of its path."""
     whole, part = divmod(branching, 1)
     for batch in batches:
         minhash = minhash_matrix(batch["minhash"])
         nodes = batch["nodes"].flatten().to_numpy().view(np.uint64)
         rows = np.repeat(np.arange(len(batch)), batch["nodes"].value_lengths())
-        for _ in range(LEVELS_PER_SHUFFLE):
+        for _ in range(levels):
             draws = scramble(nodes)
             children = int(whole) + (draws / 2.0**64 < part)
             rows = np.repeat(rows, children)

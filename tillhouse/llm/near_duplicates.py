@@ -68,7 +68,7 @@ def _groups(docs: DataFrame, width: int, forest: Forest) -> DataFrame:
 
         cells = candidate_cells(texts.select("id", "minhash"), forest, steps)
         wanted = cells.groupBy("id").agg(F.collect_list("cell").alias("cells"))
-        wanted = steps.keep(wanted.join(texts.select("id", "first.document"), "id"))
+        wanted = wanted.join(texts.select("id", "first.document"), "id")
         # The wanted documents grow with the corpus, so they are never broadcast.
         fetched = docs.select("document", "text").join(wanted.hint("merge"), "document").dropDuplicates(["document"])
         members = fetched.select(F.explode("cells").alias("cell"), "id", "text", F.octet_length("text").alias("bytes"))

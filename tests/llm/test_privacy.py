@@ -8,7 +8,7 @@ import regex
 from pyspark.sql import functions as F
 
 from tests.helpers import plan_of
-from tests.llm.texts import ODD_TEXTS, documents, in_order
+from tests.llm.texts import ODD_TEXTS, documents, in_order, words
 from tillhouse.llm.entities import SCRIPTS
 from tillhouse.llm.privacy import replace_personal_data
 from tillhouse.llm.surrogates import keyed_hash
@@ -110,6 +110,34 @@ def test_names_keep_gender_and_script(surrogate):
     assert surrogate["greek man"].endswith("ς")
 
 
+def test_a_name_that_stands_alone_follows_its_full_mention_in_the_same_text(spark):
+    story = "{1} won. {0} {1} thanked Mr {2} {3}; {2} and {3}'s friends from Schmidtburg cheered «{1}»"
+    texts = [story.format("Anna", "Schmidt", "Zebulon", "Quill"), "Иван Петров пришёл. Петров сел.", "Schmidt Street"]
+    rows = in_order(replace_personal_data(documents(spark, texts), "key"), "text", "n_replaced")
+
+    names = re.search(r"won\. (\w+) (\w+) thanked Mr (\w+) (\w+);", rows[0][0]).groups()
+    assert rows[0] == (story.format(*names), 6) and not {"Anna", "Schmidt", "Zebulon", "Quill"} & set(names)
+    assert re.fullmatch(r"\w+ (?!Петров)(\w+) пришёл\. \1 сел\.", rows[1][0])
+    assert rows[2] == ("Schmidt Street", 0)
+
+
+def test_an_ordinary_word_is_not_taken_for_a_name_that_stands_alone(spark):
+    texts = ["Paul And His Dog. And then, cats and dogs.", "Anna Schmidt, schmidt@example.org: ask Schmidt"]
+    headline, signature = in_order(replace_personal_data(documents(spark, texts), "key"), "text")
+    assert headline.endswith(" His Dog. And then, cats and dogs.")
+    assert "schmidt" not in signature.lower()
+
+
+def test_every_name_of_a_long_register_is_followed_and_none_stays_in_stored_rows(spark):
+    families = sorted({f"{word.title()}x" for word in words("register", 3000)})
+    text = "\n".join(f"Anna {family}, known as {family}" for family in families)
+    result = replace_personal_data(documents(spark, [text]), "key")
+
+    replaced = {re.fullmatch(r"\w+ (\w+), known as \1", line)[1] for line in result.first().text.split("\n")}
+    assert len(replaced) == len(families) and not replaced & set(families)
+    assert families[0] not in str(spark.read.parquet(*result.inputFiles()).collect())
+
+
 def test_the_key_decides_the_surrogates(spark, surrogate):
     docs = documents(spark, [FORMATTED["card"]])
     assert in_order(replace_personal_data(docs, "first key"), "text") == [surrogate["card"]]

@@ -77,6 +77,8 @@ _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{LC}{0,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _COUNTRY_CODE = r"\+(?:[17]|\d\d)"
 
+CAPITALISED_WORD = f"(?<![{ALPHANUMERIC}]){_NAME}(?![{ALPHANUMERIC}])"
+
 # A rule is a sequence of (kind, pattern). Parts without a kind give context, and stay as they are.
 Rule = tuple[tuple[str | None, str], ...]
 
@@ -101,7 +103,7 @@ NUMBER_RULES: tuple[Rule, ...] = (
 class Detector:
     """Finds the mentions of entities. Where rules compete, the leftmost match wins, and then the first rule.
 
-    A person is found by a given name that `scripts` lists, or by a title. A family name on its own is not found.
+    A person is found by a given name that `scripts` lists, or by a title. `bare_names` finds their other mentions.
     """
 
     def __init__(self, scripts: Sequence[Script] = SCRIPTS):

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import surrogates
+from tillhouse.llm.bare_names import name_mark, replace_bare_names
 from tillhouse.llm.corpus import Carrier, Steps, document_key, stored
-from tillhouse.llm.entities import SCRIPTS, Detector, Script, identity
+from tillhouse.llm.entities import NAMES, SCRIPTS, Detector, Script, identity
 from tillhouse.operators.skew import salted_join
 
 # Each pass gives the entities that are still without a surrogate twice as many candidates as the last.
@@ -23,9 +24,12 @@ MAX_PASSES = 9
 def replace_personal_data(docs: DataFrame, key: str, scripts: Sequence[Script] = SCRIPTS) -> DataFrame:
     """Rewrite `text` with surrogates, and add `n_replaced`, the number of its mentions.
 
-    It covers names, email and IPv4 addresses, phone, card, IBAN and social security numbers, and access tokens. The
-    same key and corpus give the same result. The key shows in query plans, and the mentions lie in the shared folder
-    while this runs. Every row is returned; a text that is null or has no mention stays as it is. Ids play no part.
+    It covers names, email and IPv4 addresses, phone, card, IBAN and social security numbers, and access tokens. A
+    name that is found in a text is also replaced where it stands alone in that text.
+
+    The same key and corpus give the same result. The key shows in query plans, and the mentions lie in the shared
+    folder while this runs. Every row is returned; a text that is null or has no mention stays as it is. Ids play no
+    part.
     """
     if not key:
         raise ValueError("the key must not be empty")
@@ -41,20 +45,32 @@ def replace_personal_data(docs: DataFrame, key: str, scripts: Sequence[Script] =
         chosen = _choose_surrogates(steps.keep(named.select("kind", "value").distinct()), key, scripts, steps)
 
         replaced = salted_join(named, chosen, "value", also_on=["kind"])
-        replaced = replaced.withColumn("written", surrogates.styled_like(kind, written, F.col("surrogate")))
-        rebuilt = replaced.drop("surrogate").unionByName(parts.where(kind.isNull())).repartition("document")
-        rebuilt = rebuilt.groupBy("document", "place").agg(F.array_join(_in_order("pos"), "").alias("written"))
-        replacements = stored(rebuilt.groupBy("document").agg(_in_order("place").alias("replacements")))
+        replaced = replaced.withColumn("surrogate", surrogates.styled_like(kind, written, F.col("surrogate")))
+        every_part = replaced.unionByName(parts.where(kind.isNull()), allowMissingColumns=True)
+        replacements = stored(_per_document(every_part, key))
 
-    pieces = F.zip_with(detector.gaps(F.col("text")), "replacements", lambda gap, new: F.concat_ws("", gap, new))
     # The replacements grow with the corpus, so they are never broadcast.
+    joined = keyed.join(replacements.hint("merge"), "document", "left")
+    gaps = F.when(F.isnotnull("replacements"), replace_bare_names(detector.gaps(F.col("text")), F.col("names"), key))
+    pieces = F.zip_with("gaps.text", "replacements", lambda gap, new: F.concat_ws("", gap, new))
+    count = F.aggregate("gaps.n_replaced", F.array_size("replacements"), lambda so_far, bare: so_far + bare)
     return carrier.restore(
-        keyed.join(replacements.hint("merge"), "document", "left"),
-        text=F.when(F.isnull("replacements"), F.col("text")).otherwise(F.array_join(pieces, "")),
-        n_replaced=F.coalesce(F.array_size("replacements"), F.lit(0)).cast("bigint"),
+        joined.withColumn("gaps", gaps),
+        text=F.coalesce(F.array_join(pieces, ""), "text"),
+        n_replaced=F.coalesce(count, F.lit(0)).cast("bigint"),
     )
 
 
+def _per_document(parts: DataFrame, key: str) -> DataFrame:
+    """The `replacements` of each document's mentions in their order, and its `names` with their surrogates."""
+    name = F.when(F.col("kind").isin(*NAMES), F.struct(name_mark(F.col("written"), key).alias("mark"), "surrogate"))
+    parts = parts.withColumn("name", name).withColumn("written", F.coalesce("surrogate", "written"))
+    mentions = parts.repartition("document").groupBy("document", "place")
+    mentions = mentions.agg(F.array_join(_in_order("pos"), "").alias("written"), F.collect_list("name").alias("names"))
+    names = F.sort_array(F.flatten(F.collect_set("names")))
+    return mentions.groupBy("document").agg(_in_order("place").alias("replacements"), names.alias("names"))
+
+
 def _choose_surrogates(real: DataFrame, key: str, scripts: Sequence[Script], steps: Steps) -> DataFrame:
     """(kind, value, surrogate) for each entity. Where two want the same free surrogate, the smaller value gets it."""
     seed = surrogates.keyed_hash(key, F.concat_ws(" ", "kind", "attempt", "value"))

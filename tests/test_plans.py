@@ -11,7 +11,7 @@ from tillhouse.operators.quality import orphans
 from tillhouse.operators.skew import estimated_bytes
 from tillhouse.plans import food, incremental, mart, normalized, retail, star
 from tillhouse.queries.food import open_food
-from tillhouse.queries.incremental import open_merged
+from tillhouse.queries.incremental import open_merged, restatement
 from tillhouse.queries.normalized import open_normalized
 from tillhouse.queries.retail import open_retail
 from tillhouse.sources.schemas import CUSTOMERS, PRODUCTS, SALES, SALES_STAGING
@@ -66,6 +66,16 @@ def test_few_changes_are_merged_without_shuffling_the_untouched_sales(spark, sam
     assert bag(merged) == in_one_join
 
 
+@pytest.mark.parametrize("threshold", ["10000", "-1"])
+def test_a_restatement_reads_the_sales_twice_at_any_size(spark, sample_dir, threshold):
+    expected = bag(restatement(spark, sample_dir))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    report = restatement(spark, sample_dir)
+
+    assert sum("total_amount" in scan and "staging_id" not in scan for scan in columns_read(report)) == 2
+    assert "FullOuter" not in plan_of(report) and bag(report) == expected
+
+
 @pytest.fixture
 def many_sales(spark, warehouse):
     """A table with history that is too large to broadcast, although a few changes to it are not."""

@@ -30,8 +30,7 @@ def upsert(target: DataFrame, changes: DataFrame, key: str, order_by: Sequence[s
     Per non-null key, the newest change overwrites every target row with that key, nulls included, or is inserted once.
     Nothing is deleted. If the changed keys can be broadcast, only the rows that they touch are shuffled.
     """
-    keys = changes.select(key)
-    incoming = _prefixed("incoming", newest(changes.where(f"`{key}` is not null"), [key], order_by), key)
+    keys, incoming = changes.select(key), _incoming(changes, key, order_by)
     if is_small(target) or not is_small(keys):
         return _resolved(salted_join(_prefixed("stored", target, key), incoming, key, "full"), target.columns, key)
     touched = _prefixed("stored", target.join(keys, key, "left_semi"), key)
@@ -40,18 +39,39 @@ def upsert(target: DataFrame, changes: DataFrame, key: str, order_by: Sequence[s
     return untouched.unionByName(_resolved(pairs, target.columns, key))
 
 
-def _resolved(pairs: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
-    """Turn each pair of a stored row and an incoming change into the row that the merge leaves."""
+def signed_changes(target: DataFrame, changes: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """The rows that `upsert` takes out of the target, with SIGN -1, and those that it puts in, with SIGN 1.
+
+    The target is read once. If the changed keys can be broadcast, only the rows that they touch are shuffled.
+    """
+    keys = changes.select(key)
+    touched = target.join(keys, key, "left_semi") if is_small(keys) else target
+    pairs = salted_join(_prefixed("stored", touched, key), _incoming(changes, key, order_by), key, "right", target)
+    signed = pairs.withColumn(SIGN, F.expr("explode(if(stored, array(-1, 1), array(1)))"))
+    return signed.selectExpr(*_either_side(f"{SIGN} > 0", target.columns, key), SIGN)
+
 
-    def merged(column: str) -> str:
-        return f"if(incoming, `incoming_{column}`, `stored_{column}`) as `{column}`"
+def _incoming(changes: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    return _prefixed("incoming", newest(changes.where(f"`{key}` is not null"), [key], order_by), key)
 
+
+def _resolved(pairs: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+    """Turn each pair of a stored row and an incoming change into the row that the merge leaves."""
     return pairs.selectExpr(
-        *(f"`{key}`" if column == key else merged(column) for column in columns),
+        *_either_side("incoming", columns, key),
         "case when stored is null then 'inserted' when incoming then 'updated' else 'kept' end as merge_action",
     )
 
 
+def _either_side(takes_incoming: str, columns: Sequence[str], key: str) -> list[str]:
+    """A pair's columns under their plain names: the incoming values where a condition holds, else the stored ones."""
+
+    def chosen(column: str) -> str:
+        return f"if({takes_incoming}, `incoming_{column}`, `stored_{column}`) as `{column}`"
+
+    return [f"`{key}`" if column == key else chosen(column) for column in columns]
+
+
 def _prefixed(side: str, rows: DataFrame, key: str) -> DataFrame:
     values = (f"`{column}` as `{side}_{column}`" for column in rows.columns if column != key)
     return rows.selectExpr(f"`{key}`", f"true as {side}", *values)

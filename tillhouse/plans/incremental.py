@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import sales_month
 from tillhouse.functions.measures import MONEY_TOTAL, revenue, transactions
-from tillhouse.operators.merge import upsert
+from tillhouse.operators.merge import SIGN, signed_changes, upsert
 from tillhouse.operators.ordering import greatest_first
 from tillhouse.plans import retail
 from tillhouse.plans.model import Model
@@ -20,6 +20,11 @@ def merged_sales(sales: DataFrame, staged: DataFrame) -> DataFrame:
     return upsert(sales.select(*SALES.columns), staged, SALES.key, STAGING_ORDER)
 
 
+def merge_changes(sales: DataFrame, staged: DataFrame) -> DataFrame:
+    """The signed rows that lead from the sales to `merged_sales`."""
+    return signed_changes(sales.select(*SALES.columns), staged, SALES.key, STAGING_ORDER)
+
+
 def unmergeable(staged: DataFrame) -> DataFrame:
     """The staged rows that no merge takes, because they have no sale id."""
     return staged.where("sale_id is null")
@@ -76,20 +81,27 @@ def branch_report(summary: DataFrame, branches: DataFrame) -> DataFrame:
     return greatest_first(named, "total_revenue")
 
 
-def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The branches and months whose revenue differs between two states of the sales."""
-    sides = [
-        sales.select("branch_id", sales_month(), F.col("total_amount").alias(name))
-        for name, sales in (("revenue_before", before), ("revenue_after", after))
-    ]
-    totals = (
-        sides[0]
-        .unionByName(sides[1], allowMissingColumns=True)
-        .groupBy("branch_id", "sales_month")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) as {name}") for name in ("revenue_before", "revenue_after")))
+def restatement(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """The branches and months whose revenue is altered by signed changes to the sales.
+
+    The changes may be those of a merge that is still to come, or those that a table with history has stored.
+    """
+    amounts = {
+        "revenue_before": (before, "total_amount"),
+        "revenue_change": (changes, f"if({SIGN} > 0, total_amount, -total_amount)"),
+    }
+    old, new = (
+        rows.select("branch_id", sales_month(), F.expr(amount).alias(name)) for name, (rows, amount) in amounts.items()
+    )
+    groups = old.unionByName(new, allowMissingColumns=True).groupBy("branch_id", "sales_month")
+    totals = groups.agg(*(F.expr(f"coalesce(sum({name}), 0) as {name}") for name in amounts))
+    return totals.where("revenue_change != 0").selectExpr(
+        "branch_id",
+        "sales_month",
+        "revenue_before",
+        f"cast(revenue_before + revenue_change as {MONEY_TOTAL}) as revenue_after",
+        "revenue_change",
     )
-    change = F.expr(f"cast(revenue_after - revenue_before as {MONEY_TOTAL})")
-    return totals.withColumn("revenue_change", change).where("revenue_change != 0")
 
 
 REPORTS = (

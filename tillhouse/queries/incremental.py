@@ -131,5 +131,6 @@ GROUP BY 1, 2 HAVING revenue_change <> 0"""
 
 def restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and corrected sales restate the revenue of each branch and month."""
-    after = open_merged(spark, data_dir)
-    return incremental.restatement(after.tables[RETAIL_SALES], after.fact.rows)
+    tables = SourceTables(spark, data_dir)
+    sales = tables[RETAIL_SALES]
+    return incremental.restatement(sales, incremental.merge_changes(sales, tables[SALES_STAGING]))

@@ -21,6 +21,10 @@ def session_builder(app_name: str = "tillhouse") -> SparkSession.Builder:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         # The JVM doesn't compile longer methods, and the generated parser of a wide CSV feed can exceed this.
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
+        # Jobs repeat their plans for each feed and delivery, but by default Spark keeps only 100 compiled classes, and
+        # every stream compiles them anew under a class loader of its own.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
     )

@@ -49,6 +49,11 @@ def test_backtracking_equals_merging_for_any_list_of_merges(seed):
     assert encoded == [brute_force.merge_pairs(piece, merges) for piece in pieces]
 
 
+def test_a_vocabulary_without_merges_gives_a_token_per_byte():
+    (packed,) = bpe.Backtracker({"vocab": {"a": 0, "b": 1}, "merges": []}).encode(["abba"])
+    assert unpack(packed) == [0, 1, 1, 0]
+
+
 def test_a_cut_character_decodes_to_the_replacement_sign(vocabulary, library_ids):
     ids = np.array(library_ids("a😀")[:-1])
     assert vocabulary.decode(Ragged(ids, np.array([0, len(ids)]))).to_pylist() == ["a\ufffd"]

@@ -10,7 +10,6 @@ Nothing is shuffled: the vocabulary is broadcast, and every partition is encoded
 
 import json
 import math
-import re
 from functools import cached_property
 from itertools import chain
 
@@ -19,7 +18,6 @@ import pyarrow as pa
 from ahocorasick import STORE_INTS, Automaton
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.arrays import Ragged, offsets_of
 from tillhouse.llm.corpus import Carrier, text_or_empty
@@ -118,8 +116,12 @@ class Backtracker:
 
         self._automaton = Automaton(STORE_INTS)
         self._lengths, self._shorter = [0] * self._pairs.size, [_NO_TOKEN] * self._pairs.size
+        self._byte_tokens = np.zeros(ord(_SEPARATOR) + 1, np.int64)
         for token, number in usable.items():
-            self._automaton.add_word(token, number)
+            if len(token) == 1:
+                self._byte_tokens[ord(token)] = number
+            else:
+                self._automaton.add_word(token, number)
             prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
             self._shorter[number] = next((usable[prefix] for prefix in prefixes if prefix in usable), _NO_TOKEN)
             self._lengths[number] = len(token)
@@ -133,10 +135,11 @@ class Backtracker:
         return [pack_ids(self._walk(longest, dead_end, start, after - 1)) for start, after in zip(starts, starts[1:])]
 
     def _longest_tokens(self, text: str) -> np.ndarray:
-        """The longest token that starts at each position, from one pass of the automaton."""
-        ends, tokens = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int32).reshape(-1, 2).T
+        """The longest token that starts at each position: its byte, unless one pass of the automaton finds more."""
+        matches = self._automaton.iter(text) if self._automaton else ()
+        ends, tokens = np.fromiter(chain.from_iterable(matches), np.int32).reshape(-1, 2).T
         lengths = np.array(self._lengths)[tokens]
-        best = np.zeros(len(text) + 1, np.int64)
+        best = self._byte_tokens[np.frombuffer((text + _SEPARATOR).encode("utf-16-le"), "<u2")]
         np.maximum.at(best, ends + 1 - lengths, lengths << 32 | tokens)
         return best.astype(np.int32)
 
@@ -159,39 +162,13 @@ class Backtracker:
 
 
 class BacktrackingVocabulary(ByteLevelVocabulary):
-    """A vocabulary that encodes by backtracking.
-
-    Only the split into pieces is left to the library, so that both agree on what Unicode calls a letter.
-    """
+    """A vocabulary that encodes by backtracking."""
 
-    def encode_segments(self, segments: list[bytes]) -> list[bytes]:
-        split = [self._pieces(segment) for segment in segments]
-        ordinary = list({piece for pieces in split for piece in pieces if isinstance(piece, str)})
-        packed = dict(zip(ordinary, self._backtracker.encode(ordinary)))
-        packed |= {number: pack_ids([number]) for number in self.special_tokens.values()}
-        return [b"".join(map(packed.__getitem__, pieces)) for pieces in split]
-
-    def _pieces(self, segment: bytes) -> list[str | int]:
-        """The pieces of a segment, with the id of a special token in the place of its string."""
-        if segment.removeprefix(b" ").isalpha():
-            return [segment.decode()]
-        pieces = []
-        for part in self._special_pattern.split(segment):
-            if part in self.special_tokens:
-                pieces.append(self.special_tokens[part])
-            else:
-                pieces += [unspell(piece) for piece, _ in self._splitter.pre_tokenize_str(part.decode())]
-        return pieces
+    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        packed = self._backtracker.encode([piece.decode("latin-1") for piece in pieces])
+        special = {token: pack_ids([number]) for token, number in self.special_tokens.items()}
+        return list(map(special.get, pieces, packed))
 
     @cached_property
     def _backtracker(self) -> Backtracker:
         return Backtracker(json.loads(self._definition)["model"])
-
-    @cached_property
-    def _splitter(self) -> ByteLevel:
-        return ByteLevel(add_prefix_space=False)
-
-    @cached_property
-    def _special_pattern(self) -> re.Pattern[bytes]:
-        longest_first = sorted(self.special_tokens, key=len, reverse=True)
-        return re.compile(b"(%b)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))

@@ -12,16 +12,14 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import Ragged, Words, as_bytes, offsets_of
+from tillhouse.llm.pieces import Splitter
 
 BYTE_BPE = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 
 MEMO_BYTES = 2**27
 MEMO_ENTRY_OVERHEAD = 130
-SEGMENTS_PER_CALL = 128
-
-# The first bytes of the UTF-8 sequences among which Unicode has white space beyond ASCII.
-_MAY_OPEN_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
+PIECES_PER_CALL = 128
 
 # Byte-level vocabularies spell printable Latin-1 bytes as themselves, and the others, in order, from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
@@ -92,7 +90,7 @@ class ByteLevelVocabulary:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each whole text. The string of a special token becomes its id, and none is added."""
-        return self._memo.expand(self._segments(texts))
+        return self._memo.expand(self._splitter.split(texts))
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The text of each row of ids. Bytes that make no character become U+FFFD."""
@@ -100,16 +98,16 @@ class ByteLevelVocabulary:
         texts = as_bytes(Ragged(data, offsets[ids.offsets]).to_binary())
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    def encode_segments(self, segments: list[bytes]) -> list[bytes]:
-        """The packed ids of each segment. The library joins them, and the tokens' lengths tell them apart again."""
-        words = [segment.decode() for segment in segments]
-        calls = [words[first : first + SEGMENTS_PER_CALL] for first in range(0, len(words), SEGMENTS_PER_CALL)]
+    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of each piece. The library joins them, and the tokens' lengths tell them apart again."""
+        words = [piece.decode() for piece in pieces]
+        calls = [words[first : first + PIECES_PER_CALL] for first in range(0, len(words), PIECES_PER_CALL)]
         encode = self._library.encode_batch_fast
         packed = (pack_ids(encode([call], is_pretokenized=True, add_special_tokens=False)[0].ids) for call in calls)
         ids = np.frombuffer(b"".join(packed), TOKEN_ID)
         token_starts = offsets_of(Ragged.of_bytes(self.tokens).lengths[ids])
-        segment_starts = offsets_of(np.fromiter(map(len, segments), np.int64))
-        return as_bytes(Ragged(ids, np.searchsorted(token_starts, segment_starts)).to_binary())
+        piece_starts = offsets_of(np.fromiter(map(len, pieces), np.int64))
+        return as_bytes(Ragged(ids, np.searchsorted(token_starts, piece_starts)).to_binary())
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -122,24 +120,11 @@ class ByteLevelVocabulary:
 
     @cached_property
     def _memo(self) -> Memo:
-        return Memo(self.encode_segments)
-
-    def _segments(self, texts: pa.Array) -> Words:
-        """Cut texts into segments, mostly single words, whose ids don't depend on their neighbours.
-
-        The split pattern always parts the last character of white space from what precedes it, if more text follows.
-        A space joins that text and a line feed stands alone. No cut is made where a special token might follow.
-        """
-        data, offsets = Ragged.of_bytes(texts)
-        surely_text = np.arange(256) > 0x20
-        surely_text[[*_MAY_OPEN_SPACE, *(token[0] for token in self.special_tokens)]] = False
-        opens = np.zeros(len(data) + 1, bool)
-        opens[offsets] = True
-        gaps = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
-        gaps = gaps[surely_text[data[gaps + 1]] & ~opens[gaps + 1]]
-        opens[gaps] = opens[gaps[data[gaps] == 0x0A] + 1] = True
-        cuts = np.flatnonzero(opens)
-        return Words.of_pieces(Ragged(data, cuts).to_binary(), np.searchsorted(cuts, offsets))
+        return Memo(self.encode_pieces)
+
+    @cached_property
+    def _splitter(self) -> Splitter:
+        return Splitter(self.special_tokens)
 
 
 def unspell(token: str) -> str:

@@ -77,3 +77,12 @@ def test_a_url_with_many_common_tokens_is_mined_by_a_bounded_number(spark):
     urls = [f"http://example.com/{'/'.join(words(1, 60))}/{number}" for number in range(20)]
     labelled = documents(spark, [*urls, None, "http://unlabelled"], unwanted=[True] * 21 + [None])
     assert mine_rules(labelled.withColumnRenamed("text", "url"), mined_tokens=6).count() == 6
+
+
+def test_a_rule_is_counted_in_urls_that_were_mined_by_other_tokens(spark):
+    folders = {"promo": (True, 20), "promo/library": (False, 60), "bets": (True, 90), "bets/library": (False, 10)}
+    urls = {f"://0/{folder}/{number}": label for folder, (label, count) in folders.items() for number in range(count)}
+    labelled = documents(spark, list(urls), unwanted=list(urls.values())).withColumnRenamed("text", "url")
+
+    rules = mine_rules(labelled, mined_tokens=1).selectExpr("tokens[0]", "verdict", "confidence", "support")
+    assert bag(rules) == bag([("path:library", "allow", 1.0, 70), ("path:bets", "block", 0.9, 90)])

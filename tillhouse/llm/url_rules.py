@@ -46,17 +46,18 @@ def mine_rules(
 
     All labelled URLs are used, each once, as unwanted if any of its rows says so. Null URLs and labels are ignored. A
     rule needs `min_support` of the URLs, and `min_urls` at least. A URL with n common tokens has 2^n common
-    combinations, so it is mined by its `mined_tokens` most telling ones; `judge_urls` looks at all of them.
+    combinations, so only its `mined_tokens` most telling ones propose rules. Each rule's support and confidence are
+    then counted over all tokens, as `judge_urls` matches them.
     """
     spark = labelled.sparkSession
     known = labelled.select("url", "unwanted").dropna().groupBy("url").agg(F.max("unwanted").alias("unwanted"))
     with Steps(spark) as steps:
         examples = known.select(F.monotonically_increasing_id(), "unwanted", url_tokens(F.col("url")))
-        examples = steps.keep(examples.toDF("example", "unwanted", "tokens"))
+        examples = steps.keep(examples.toDF("example", "unwanted", "own"))
         total, base_rate = examples.selectExpr("count(*)", "nvl(avg(int(unwanted)), 0)").first()
         needed = max(min_urls, min_support * total)
 
-        sightings = examples.select("example", "unwanted", F.explode("tokens").alias("token"))
+        sightings = examples.select("example", "unwanted", F.explode("own").alias("token"))
         surprise = F.abs(F.avg(F.col("unwanted").cast("int")) - base_rate) * F.sqrt(F.count("*"))
         common = sightings.groupBy("token").agg(F.count("*").alias("urls"), surprise.alias("surprise"))
         common = steps.keep(common.where(F.col("urls") >= needed))
@@ -66,10 +67,11 @@ def mine_rules(
         baskets = salted_join(sightings, common, "token").groupBy("example", "unwanted")
         baskets = steps.keep(baskets.agg(F.array_append(telling.token, label).alias("items")).select("items"))
         miner = FPGrowth(minSupport=min(1.0, (needed - 1e-6) / max(total, 1)), numPartitions=shuffle_partitions(spark))
-        rules = _prune(steps.keep(miner.fit(baskets).freqItemsets), min_confidence)
+        proposed = _prune(steps.keep(miner.fit(baskets).freqItemsets), min_confidence).select("tokens", "verdict")
 
-        indexed = salted_join(rules.withColumn("token", F.explode("tokens")), common, "token")
-        return stored(indexed.groupBy(*rules.columns).agg(F.min(F.struct("urls", "token")).token.alias("anchor")))
+        indexed = salted_join(proposed.withColumn("token", F.explode("tokens")), common, "token")
+        indexed = indexed.groupBy(*proposed.columns).agg(F.min(F.struct("urls", "token")).token.alias("anchor"))
+        return stored(_counted(steps.keep(indexed), examples).where(F.col("confidence") >= min_confidence))
 
 
 def judge_urls(pages: DataFrame, mined_rules: DataFrame, site_rules: Sequence[SiteRule] = ()) -> DataFrame:
@@ -81,9 +83,8 @@ def judge_urls(pages: DataFrame, mined_rules: DataFrame, site_rules: Sequence[Si
     """
     carrier = Carrier(pages, "url")
     urls = carrier.rows.select("url").distinct().withColumn("own", url_tokens(F.col("url")))
-    probes = urls.withColumn("anchor", F.explode("own"))
-    matches = salted_join(probes, mined_rules, "anchor").where("size(array_except(tokens, own)) = 0")
-    surest = matches.groupBy("url").agg(F.max(F.struct("confidence", "support", "verdict", "tokens")).alias("mined"))
+    sureness = F.struct("confidence", "support", "verdict", "tokens")
+    surest = _matches(urls, mined_rules).groupBy("url").agg(F.max(sureness).alias("mined"))
 
     judged = salted_join(carrier.rows, stored(surest), "url", "left")
     judged = judged.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
@@ -122,6 +123,20 @@ def _url_part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _HOST_PATH_QUERY, group), F.lit(""))
 
 
+def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each URL, given with its `own` tokens, beside every rule whose tokens it has."""
+    probes = urls.withColumn("anchor", F.explode("own"))
+    return salted_join(probes, rules, "anchor").where("size(array_except(tokens, own)) = 0")
+
+
+def _counted(rules: DataFrame, examples: DataFrame) -> DataFrame:
+    """The rules with their support and confidence among all the labelled URLs that they match."""
+    support = F.count_if(F.col("unwanted") == (F.col("verdict") == BLOCK))
+    counted = _matches(examples, rules).groupBy("tokens", "verdict", "anchor")
+    counted = counted.agg((support / F.count("*")).alias("confidence"), support.alias("support"))
+    return counted.select("tokens", "verdict", "confidence", "support", "anchor")
+
+
 def _prune(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     """The confident rules, without those that are no surer than the same rule with one token fewer."""
     labels = F.array(F.lit(ALLOW), F.lit(BLOCK))

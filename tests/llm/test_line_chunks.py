@@ -1,5 +1,6 @@
 import re
-from collections import Counter
+from collections import defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,19 +41,52 @@ def test_a_passage_is_cut_alike_however_far_it_is_shifted(spark):
     assert sum(chunk.count("\n") + 1 for chunk in shared) >= 28
 
 
+def lines_of(text):
+    return re.split(r"\n(?=[ \t\r]*+[^\n])", text or "")
+
+
+def repeated_lines(texts, keep_first):
+    """Per text, the lines that lie in a repeated passage, by comparing all runs of lines of every length."""
+    sites, gone = defaultdict(list), [set() for _ in texts]
+    for number, text in enumerate(texts):
+        own = [line.split("\n")[0] for line in lines_of(text)]
+        for start, line in enumerate(own):
+            for end in range(start + (1 if len(line.encode()) >= 100 else 2), len(own) + 1):
+                sites[tuple(own[start:end])].append((number, range(start, end)))
+    for equal in sites.values():
+        for number, run in equal[1:] if keep_first or len(equal) == 1 else equal:
+            gone[number].update(run)
+    return gone
+
+
+def test_a_short_passage_goes_whole_from_any_surroundings(spark):
+    texts, expected = [], []
+    for count in (1, 2, 3, 4, 5, 6, 8):
+        for trial in range(100):
+            passage = "\n".join(prose(f"{count} {trial} {line}", 50 // count + 1) for line in range(count))
+            for copy in range(2):
+                before, after = (lines(f"{side} {count} {trial} {copy}", 1 + (trial + copy) % 4) for side in "ab")
+                texts.append(f"{before}\n{passage}\n" + "\n" * (copy * trial % 2) + after)
+                expected.append(f"{before}\n{after}" if copy else texts[-1])
+    assert in_order(remove_repeated_chunks(documents(spark, texts)), "text") == expected
+
+
+def test_a_line_by_itself_goes_only_if_it_is_long(spark):
+    headed = [f"{prose(seed)}\nSummary\n{prose(seed + 2)}" for seed in range(2)]
+    long = [" ".join("a" * 51), "你好世界" * 20]
+    assert in_order(remove_repeated_chunks(documents(spark, headed + long * 2)), "text") == [*headed, *long, "", ""]
+
+
 @pytest.mark.parametrize(("keep_first", "colliding"), [(True, False), (False, True)])
 def test_exactly_the_chunks_with_equal_bytes_go(spark, monkeypatch, keep_first, colliding):
     if colliding:
         monkeypatch.setattr(line_chunks, "fingerprint", lambda chunk: F.length(chunk) % 7)
-    chunked = chunks_of(spark, TEXTS)
-    total, so_far, expected = Counter(chunk for chunks in chunked for chunk in chunks or []), set(), []
-    for text, chunks in zip(TEXTS, chunked):
-        kept = []
-        for chunk in chunks or []:
-            kept += [chunk] if (chunk not in so_far if keep_first else total[chunk] == 1) else []
-            so_far.add(chunk)
-        rest = "\n".join(kept) if chunks else text
-        expected.append((rest, len(chunks or []) - len(kept), len((text or "").encode()) - len((rest or "").encode())))
+    expected = []
+    for text, chunks, gone in zip(TEXTS, chunks_of(spark, TEXTS), repeated_lines(TEXTS, keep_first)):
+        edges = set(accumulate(len(lines_of(chunk)) for chunk in chunks or []))
+        removed = sum(line in edges or line - 1 not in gone for line in gone)
+        rest = "\n".join(line for place, line in enumerate(lines_of(text)) if place not in gone) if gone else text
+        expected.append((rest, removed, len((text or "").encode()) - len((rest or "").encode())))
 
     cut = remove_repeated_chunks(documents(spark, TEXTS), keep_first=keep_first)
     assert in_order(cut, "text", "n_chunks_removed", "n_bytes_removed") == expected

@@ -4,8 +4,11 @@ Each line is hashed, and a rolling hash runs over the last few line hashes. A ch
 minimum. So a boundary depends on the lines around it and not on its position, and a passage is cut alike wherever it
 stands. Chunks have two lines at least and three on average. Blank lines belong to the line before them.
 
-Only chunk hashes are shuffled to find the suspects, and only the suspects' bytes are shuffled to confirm them. Both
-steps are aggregations that name the chunks to spare, so a chunk found in every document is one row per task.
+A short passage may hold no such boundary, so chunks also end where a repeat begins or ends. Every rolling window is a
+seed, and so is every long line. Repeated seeds that overlap extend each other line by line, so a passage goes whole.
+
+Only seed hashes are shuffled to find the suspects, and only the suspects' bytes are shuffled to confirm them. Both
+steps are aggregations that name the seeds to spare, so a seed found in every document is one row per task.
 """
 
 from functools import reduce
@@ -17,36 +20,39 @@ from tillhouse.llm.corpus import Carrier, document_key, let, text_or_empty
 
 ROLLING_LINES = 2
 
+# Such a line is a passage by itself. Any line of over 50 words is this long, and bytes also suit text without spaces.
+LONG_LINE_BYTES = 100
+
 _BEFORE_FILLED_LINE = r"\n(?=[ \t\r]*+[^\n])"
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = ROLLING_LINES, keep_first: bool = True) -> DataFrame:
-    """Cut from `text` each chunk whose bytes are those of another chunk, and add `n_chunks_removed`, `n_bytes_removed`.
+    """Cut from `text` each chunk whose lines also stand elsewhere, and add `n_chunks_removed`, `n_bytes_removed`.
+
+    Every repeated run of `window` lines or more goes, and every repeated long line. Lines are compared by their bytes,
+    without the blank lines after them. A short line between differing neighbours, such as a heading, stays.
 
     With `keep_first`, the occurrence with the smallest `doc_id` and position stays; null ids come last. The other
-    occurrence may be in the same document. Every row is returned, even if nothing of its text is left. Null, empty and
-    one-line texts stay as they are, and rows that agree in id and text are one document with one result.
+    occurrence may be in the same document. Every row is returned, even if nothing of its text is left. Null and empty
+    texts stay as they are, and rows that agree in id and text are one document with one result.
     """
     carrier = Carrier(docs, "doc_id", "text")
     keyed = carrier.rows.select("*", document_key())
-    chunks = split_into_chunks(text_or_empty(), window)
+    lines = _lines(text_or_empty(), window)
 
     # Both uses of `texts` read the same shuffle, which is the only one that moves the whole corpus.
     texts = keyed.select("document", "text").dropDuplicates(["document"])
-    marked = texts.join(_lone_chunks(keyed, chunks), "document", "left")
-    suspects = marked.select("document", F.inline(let(chunks, lambda every: _chunks_except(every, _or_none("lone")))))
+    marked = texts.join(_lone_seeds(keyed, let(lines, lambda own: _seeds(own, window))), "document", "left")
+    suspects = marked.select("document", F.inline(let(lines, lambda own: _seeds(own, window, "lone"))))
     judged = marked.join(_spared_suspects(suspects, keep_first), "document", "left")
 
-    spared = F.array_sort(F.concat(_or_none("lone"), _or_none("spared")))
-    rewritten = judged.select("document", F.inline(F.transform(F.array(chunks), lambda every: _rejoin(every, spared))))
+    rewritten = judged.select("document", F.inline(F.transform(F.array(lines), lambda own: _rejoin(own, window))))
     results = {name: F.col(name) for name in ("text", "n_chunks_removed", "n_bytes_removed")}
     return carrier.restore(keyed.drop("text").join(rewritten, "document"), **results)
 
 
 def split_into_chunks(text: Column, window: int = ROLLING_LINES) -> Column:
-    """The chunks of a text, which give it back when joined by line feeds. A text of one line has none."""
-    if not 1 <= window <= 64:
-        raise ValueError("the rolling hash covers 1 to 64 lines")
+    """The chunks of a text by itself, which give it back when joined by line feeds. A text of one line has none."""
 
     def cut(lines: Column, edges: Column) -> Column:
         def chunk(start: Column, place: Column) -> Column:
@@ -54,17 +60,24 @@ def split_into_chunks(text: Column, window: int = ROLLING_LINES) -> Column:
 
         return F.transform(F.slice(edges, 1, F.when(F.size(lines) > 1, F.size(edges) - 1).otherwise(0)), chunk)
 
-    def chunked(lines: Column) -> Column:
-        rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _rolling(hashes, window))
-        return let(let(rolling, _edges), lambda edges: cut(lines, edges))
-
-    return let(F.split(text, _BEFORE_FILLED_LINE), chunked)
+    return let(_lines(text, window), lambda lines: let(_chunk_edges(lines, window), lambda edges: cut(lines, edges)))
 
 
 def fingerprint(chunk: Column) -> Column:
     return F.xxhash64(chunk)
 
 
+def _lines(text: Column, window: int) -> Column:
+    if not 1 <= window <= 64:
+        raise ValueError("the rolling hash covers 1 to 64 lines")
+    return F.split(text, _BEFORE_FILLED_LINE)
+
+
+def _chunk_edges(lines: Column, window: int) -> Column:
+    rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _rolling(hashes, window))
+    return let(rolling, _edges)
+
+
 def _rolling(hashes: Column, window: int) -> Column:
     """A cyclic polynomial hash for each line: the last `window` line hashes, each rotated by its age."""
 
@@ -86,36 +99,75 @@ def _edges(rolling: Column) -> Column:
     return F.filter(F.sequence(F.lit(0), lines), is_edge)
 
 
-def _lone_chunks(keyed: DataFrame, chunks: Column) -> DataFrame:
-    """Per document, the places of the chunks whose hash occurs nowhere else."""
-    hashed = keyed.select("document.*", F.posexplode(F.transform(chunks, fingerprint)).alias("place", "hash"))
+def _seed_places(lines: Column, window: int, *without: str) -> Column:
+    """The places of a text's seeds, except those in the named columns: 2i for line i, 2i + 1 for the window from it.
+
+    A window of long lines only is left out, since it can't repeat unless each of its lines does.
+    """
+
+    def places(long: Column) -> Column:
+        def is_seed(place: Column) -> Column:
+            first = F.shiftright(place, 1)
+            has_short = F.exists(_seed_lines(place, window), lambda line: ~F.get(long, line))
+            return F.when(place % 2 == 0, long[first]).otherwise((first + window <= F.size(long)) & has_short)
+
+        return F.filter(F.sequence(F.lit(0), 2 * F.size(long) - 1), is_seed)
+
+    every = let(F.transform(lines, lambda line: F.octet_length(_bare(line)) >= LONG_LINE_BYTES), places)
+    return reduce(F.array_except, map(_or_none, without), every)
+
+
+def _seed_lines(place: Column, window: int) -> Column:
+    first = F.shiftright(place, 1)
+    return F.sequence(first, first + place % 2 * (window - 1))
+
+
+def _bare(line: Column) -> Column:
+    return F.substring_index(line, "\n", 1)
+
+
+def _seeds(lines: Column, window: int, *without: str) -> Column:
+    def seed(bare: Column, place: Column) -> Column:
+        content = F.array_join(F.transform(_seed_lines(place, window), lambda line: bare[line]), "\n")
+        return F.struct(place.alias("place"), content.alias("seed"))
+
+    places = _seed_places(lines, window, *without)
+    return let(F.transform(lines, _bare), lambda bare: F.transform(places, lambda place: seed(bare, place)))
+
+
+def _lone_seeds(keyed: DataFrame, seeds: Column) -> DataFrame:
+    """Per document, the places of the seeds whose hash occurs nowhere else."""
+    hashed = keyed.select("document.*", F.inline(seeds)).withColumn("hash", fingerprint(F.col("seed")))
     only = (F.min(name).alias(name) for name in ("doc_id", "text_hash", "place"))
     lone = hashed.groupBy("hash").agg(F.count("*").alias("seen"), *only).where("seen = 1")
     return lone.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(F.collect_list("place").alias("lone"))
 
 
 def _spared_suspects(suspects: DataFrame, keep_first: bool) -> DataFrame:
-    """Per document, the places of the suspects that stay. Grouping by the chunk itself compares its bytes."""
+    """Per document, the places of the suspects that stay. Grouping by the seed itself compares its bytes."""
     site = F.struct(F.isnull("document.doc_id").alias("unnumbered"), "document", "place")
-    equal = suspects.groupBy("chunk").agg(F.min(site).alias("first"), F.max(site).alias("last"))
+    equal = suspects.groupBy("seed").agg(F.min(site).alias("first"), F.max(site).alias("last"))
     spared = equal if keep_first else equal.where("first = last")
     return spared.groupBy("first.document").agg(F.collect_list("first.place").alias("spared"))
 
 
-def _chunks_except(chunks: Column, places: Column) -> Column:
-    others = F.array_except(F.transform(chunks, lambda _, place: place), places)
-    return F.transform(others, lambda place: F.struct(place.alias("place"), chunks[place].alias("chunk")))
+def _rejoin(lines: Column, window: int) -> Column:
+    """The text without the lines of its repeated seeds, and the numbers of chunks and bytes that those make."""
 
+    def without(gone: Column) -> Column:
+        within_chunks = F.array_except(F.transform(gone, lambda line: line + 1), _chunk_edges(lines, window))
+        removed = F.when(F.size(gone) > 0, F.size(F.array_except(gone, within_chunks))).otherwise(0).cast("bigint")
+        kept = F.array_except(F.transform(lines, lambda _, line: line), gone)
+        rest = F.array_join(F.transform(kept, lambda line: lines[line]), "\n")
 
-def _rejoin(chunks: Column, spared: Column) -> Column:
-    removed = (F.size(chunks) - F.size(spared)).cast("bigint")
-    rest = F.array_join(F.transform(spared, lambda place: chunks[place]), "\n")
+        def outcome(text: Column) -> Column:
+            lost = F.coalesce(F.octet_length("text") - F.octet_length(text), F.lit(0)).cast("bigint")
+            return F.struct(text.alias("text"), removed.alias("n_chunks_removed"), lost.alias("n_bytes_removed"))
 
-    def outcome(text: Column) -> Column:
-        lost = F.coalesce(F.octet_length("text") - F.octet_length(text), F.lit(0)).cast("bigint")
-        return F.struct(text.alias("text"), removed.alias("n_chunks_removed"), lost.alias("n_bytes_removed"))
+        return let(F.when(F.size(gone) > 0, rest).otherwise(F.col("text")), outcome)
 
-    return let(F.when(removed > 0, rest).otherwise(F.col("text")), outcome)
+    repeated = _seed_places(lines, window, "lone", "spared")
+    return let(F.flatten(F.transform(repeated, lambda place: _seed_lines(place, window))), without)
 
 
 def _or_none(places: str) -> Column:

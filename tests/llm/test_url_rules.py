@@ -29,23 +29,43 @@ def rules(application):
     return mine_rules(labelled_urls(application, 1, 400), min_support=0.02)
 
 
-def test_the_rules_are_those_of_counting_every_combination(spark, rules):
+def rules_by_counting(labelled, needed):
     seen, votes = Counter(), Counter()
-    for tokens, unwanted in labelled_urls(spark, 1, 400).select(url_tokens(F.col("url")), "unwanted").collect():
-        for subset in (subset for size in range(1, 5) for subset in combinations(sorted(tokens), size)):
-            seen[subset] += 1
-            votes[subset, "block" if unwanted else "allow"] += 1
-    sure = {rule: n / seen[rule[0]] for rule, n in votes.items() if n >= 8 and n / seen[rule[0]] >= 0.8}
-    expected = [
+    rows = labelled.select(url_tokens(F.col("url")), "unwanted").collect()
+    for (tokens, unwanted), urls in Counter((tuple(sorted(tokens)), unwanted) for tokens, unwanted in rows).items():
+        for subset in (subset for size in range(len(tokens)) for subset in combinations(tokens, size + 1)):
+            seen[subset] += urls
+            votes[subset, "block" if unwanted else "allow"] += urls
+    sure = {rule: n / seen[rule[0]] for rule, n in votes.items() if n >= needed and n / seen[rule[0]] >= 0.8}
+    return [
         (tokens, verdict, confidence, votes[tokens, verdict])
         for (tokens, verdict), confidence in sure.items()
         if all(confidence > sure.get((part, verdict), 0) for part in combinations(tokens, len(tokens) - 1))
     ]
 
+
+def test_the_rules_are_those_of_counting_every_combination(spark, rules):
+    expected = rules_by_counting(labelled_urls(spark, 1, 400), 8)
+
     assert bag((tuple(rule.tokens), *rule[1:4]) for rule in rules.collect()) == bag(expected)
     assert (("host:free", "path:bets"), "block") in {rule[:2] for rule in expected}
 
 
+def test_the_many_common_tokens_of_a_hot_site_hide_no_rule(spark):
+    rng, hot = random.Random(3), "https://www.big.portal.example/en/site/pages/view/{}/{}?utm=feed&ref=home"
+    urls = {hot.format("news", number): False for number in range(300)}
+    urls |= {hot.format("casino", number): True for number in range(25)}
+    for number in range(650):
+        folders = [folder for folder in "abcdef" if rng.random() < 0.6]
+        urls[f"https://other.test/{'/'.join(folders)}/{number}"] = rng.random() < 0.4 + 0.1 * len(folders)
+    labelled = documents(spark, list(urls), unwanted=list(urls.values())).withColumnRenamed("text", "url")
+
+    rules, expected = mine_rules(labelled), rules_by_counting(labelled, 5)
+    assert bag((tuple(rule.tokens), *rule[1:4]) for rule in rules.collect()) == bag(expected)
+    assert (("path:casino",), "block", 1.0, 25) in expected and max(len(rule[0]) for rule in expected) > 4
+    assert in_order(judge_urls(labelled.where("url like '%casino%'"), rules), "verdict") == ["block"] * 25
+
+
 def test_held_out_urls_are_judged_rightly_and_the_index_misses_no_rule(spark, as_if_large, rules):
     every_rule = rules.collect()
     judged = judge_urls(labelled_urls(spark, 2, 200).withColumn("tokens", url_tokens(F.col("url"))), rules).collect()
@@ -73,16 +93,23 @@ def test_the_longest_site_rule_overrides_the_mined_ones(spark, rules):
     assert in_order(judged, "host", "path", "rule", "verdict") == list(cases.values())
 
 
-def test_a_url_with_many_common_tokens_is_mined_by_a_bounded_number(spark):
+def test_a_url_with_many_common_tokens_is_mined_by_all_of_them(spark):
     urls = [f"http://example.com/{'/'.join(words(1, 60))}/{number}" for number in range(20)]
     labelled = documents(spark, [*urls, None, "http://unlabelled"], unwanted=[True] * 21 + [None])
-    assert mine_rules(labelled.withColumnRenamed("text", "url"), mined_tokens=6).count() == 6
+    assert mine_rules(labelled.withColumnRenamed("text", "url")).count() == 62
+
+
+def test_tokens_that_mostly_go_together_are_not_tried_in_every_combination(spark, as_if_large):
+    common = words(1, 60)
+    urls = [*(f"://0/{'/'.join(common)}/{number}" for number in range(20)), *(f"://0/{word}" for word in common)]
+    labelled = documents(spark, urls, unwanted=[False] * 2 + [True] * 78).withColumnRenamed("text", "url")
+    assert bag(mine_rules(labelled).selectExpr("size(tokens)", "support")) == bag([(1, 19)] * 60)
 
 
-def test_a_rule_is_counted_in_urls_that_were_mined_by_other_tokens(spark):
+def test_a_rule_is_counted_in_all_urls_that_have_its_tokens(spark):
     folders = {"promo": (True, 20), "promo/library": (False, 60), "bets": (True, 90), "bets/library": (False, 10)}
     urls = {f"://0/{folder}/{number}": label for folder, (label, count) in folders.items() for number in range(count)}
     labelled = documents(spark, list(urls), unwanted=list(urls.values())).withColumnRenamed("text", "url")
 
-    rules = mine_rules(labelled, mined_tokens=1).selectExpr("tokens[0]", "verdict", "confidence", "support")
+    rules = mine_rules(labelled).selectExpr("tokens[0]", "verdict", "confidence", "support")
     assert bag(rules) == bag([("path:library", "allow", 1.0, 70), ("path:bets", "block", 0.9, 90)])

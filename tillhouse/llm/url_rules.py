@@ -1,28 +1,30 @@
 """Allow or block URLs by a list of sites and, where the list is silent, by association rules mined from labels.
 
-FP-growth finds the combinations of URL tokens that are frequent among labelled URLs. One becomes a rule if enough URLs
-support it, nearly all of them have one label, and it is surer than its parts. Each rule is indexed under its rarest
-token, so a URL is tested only against the rules that one of its tokens points to. The surest matching rule decides.
+A combination of URL tokens becomes a rule if enough URLs support it, nearly all of them have one label, and it is surer
+than its parts. Combinations grow from conditional pattern bases, as in FP-growth, but all of one length at a time. So
+one can be given up as soon as one of its tokens rules out no URL of the other label: neither it nor any longer one can
+then be surer than it is without that token. That loses no rule, and tokens that go together don't multiply the work.
+
+Each rule is indexed under its rarest token, so a URL is tested only against the rules that one of its tokens points to.
+The surest matching rule decides.
 """
 
 import string
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import Carrier, Steps, stored
 from tillhouse.operators.skew import salted_join
-from tillhouse.session import shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
 
 MIN_SUPPORT = 0.001
 MIN_URLS = 5
 MIN_CONFIDENCE = 0.8
-MINED_TOKENS = 10
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
 
@@ -40,38 +42,32 @@ def mine_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     min_urls: int = MIN_URLS,
-    mined_tokens: int = MINED_TOKENS,
 ) -> DataFrame:
     """Rules (tokens, verdict, confidence, support, anchor) from rows with a `url` and a boolean `unwanted`.
 
     All labelled URLs are used, each once, as unwanted if any of its rows says so. Null URLs and labels are ignored. A
-    rule needs `min_support` of the URLs, and `min_urls` at least. A URL with n common tokens has 2^n common
-    combinations, so only its `mined_tokens` most telling ones propose rules. Each rule's support and confidence are
-    then counted over all tokens, as `judge_urls` matches them.
+    rule needs `min_support` of the URLs, and `min_urls` at least. Every token of every URL counts, and a rule may have
+    any number of tokens.
     """
-    spark = labelled.sparkSession
     known = labelled.select("url", "unwanted").dropna().groupBy("url").agg(F.max("unwanted").alias("unwanted"))
-    with Steps(spark) as steps:
-        examples = known.select(F.monotonically_increasing_id(), "unwanted", url_tokens(F.col("url")))
-        examples = steps.keep(examples.toDF("example", "unwanted", "own"))
-        total, base_rate = examples.selectExpr("count(*)", "nvl(avg(int(unwanted)), 0)").first()
-        needed = max(min_urls, min_support * total)
-
-        sightings = examples.select("example", "unwanted", F.explode("own").alias("token"))
-        surprise = F.abs(F.avg(F.col("unwanted").cast("int")) - base_rate) * F.sqrt(F.count("*"))
-        common = sightings.groupBy("token").agg(F.count("*").alias("urls"), surprise.alias("surprise"))
-        common = steps.keep(common.where(F.col("urls") >= needed))
-
-        telling = F.slice(F.sort_array(F.collect_list(F.struct("surprise", "token")), asc=False), 1, mined_tokens)
-        label = F.when(F.col("unwanted"), BLOCK).otherwise(ALLOW)
-        baskets = salted_join(sightings, common, "token").groupBy("example", "unwanted")
-        baskets = steps.keep(baskets.agg(F.array_append(telling.token, label).alias("items")).select("items"))
-        miner = FPGrowth(minSupport=min(1.0, (needed - 1e-6) / max(total, 1)), numPartitions=shuffle_partitions(spark))
-        proposed = _prune(steps.keep(miner.fit(baskets).freqItemsets), min_confidence).select("tokens", "verdict")
-
-        indexed = salted_join(proposed.withColumn("token", F.explode("tokens")), common, "token")
-        indexed = indexed.groupBy(*proposed.columns).agg(F.min(F.struct("urls", "token")).token.alias("anchor"))
-        return stored(_counted(steps.keep(indexed), examples).where(F.col("confidence") >= min_confidence))
+    own = F.sort_array(url_tokens(F.col("url")))
+    examples = known.select(F.lit(None).cast("string"), own, F.lit(1), F.col("unwanted").cast("int"))
+    with Steps(labelled.sparkSession) as steps:
+        bases = steps.keep(_merged(examples.toDF("prefix", "rest", "urls", "unwanted")))
+        (total,) = bases.selectExpr("nvl(sum(urls), 0)").first()
+        needed = max(min_urls, min_support * total, 1) - 1e-6
+
+        levels = [steps.keep(_supported(bases, needed).withColumn("simpler", F.lit(0.0)))]
+        while not (growing := levels[-1].where("against > 0")).isEmpty():
+            bases = steps.keep(_grown(bases, growing))
+            levels.append(steps.keep(_narrower_than_parts(_supported(bases, needed), growing)))
+
+        rules = reduce(lambda some, more: some.unionByName(more), levels)
+        rules = rules.where((F.col("confidence") >= min_confidence) & (F.col("confidence") > F.col("simpler")))
+        rules = rules.select(F.split("combination", " ").alias("tokens"), "verdict", "confidence", "support")
+        common = levels[0].selectExpr("combination as token", "support + against as urls").distinct()
+        indexed = salted_join(rules.withColumn("token", F.explode("tokens")), common, "token")
+        return stored(indexed.groupBy(*rules.columns).agg(F.min(F.struct("urls", "token")).token.alias("anchor")))
 
 
 def judge_urls(pages: DataFrame, mined_rules: DataFrame, site_rules: Sequence[SiteRule] = ()) -> DataFrame:
@@ -129,31 +125,46 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return salted_join(probes, rules, "anchor").where("size(array_except(tokens, own)) = 0")
 
 
-def _counted(rules: DataFrame, examples: DataFrame) -> DataFrame:
-    """The rules with their support and confidence among all the labelled URLs that they match."""
-    support = F.count_if(F.col("unwanted") == (F.col("verdict") == BLOCK))
-    counted = _matches(examples, rules).groupBy("tokens", "verdict", "anchor")
-    counted = counted.agg((support / F.count("*")).alias("confidence"), support.alias("support"))
-    return counted.select("tokens", "verdict", "confidence", "support", "anchor")
+def _merged(bases: DataFrame) -> DataFrame:
+    """One numbered row for all the URLs that have the tokens of `prefix` and can add the same `rest` to them."""
+    merged = bases.groupBy("prefix", "rest").agg(F.sum("urls").alias("urls"), F.sum("unwanted").alias("unwanted"))
+    return merged.withColumn("base", F.monotonically_increasing_id())
+
+
+def _sightings(bases: DataFrame) -> DataFrame:
+    """Each prefix with one more token. A `combination` is its tokens in order, with spaces between them."""
+    sightings = bases.withColumn("token", F.explode("rest")).drop("rest")
+    return sightings.withColumn("combination", F.concat_ws(" ", "prefix", "token"))
+
+
+def _supported(bases: DataFrame, needed: float) -> DataFrame:
+    """The combinations with each verdict that enough URLs `support`, and the number of URLs `against` it."""
+    counted = _sightings(bases).groupBy("combination")
+    counted = counted.agg(F.expr("sum(unwanted) as bad"), F.expr("sum(urls - unwanted) as good"))
+    votes = f"stack(2, '{BLOCK}', bad, good, '{ALLOW}', good, bad) as (verdict, support, against)"
+    supported = counted.selectExpr("combination", votes).where(F.col("support") >= needed)
+    return supported.withColumn("confidence", F.expr("support / (support + against)"))
 
 
-def _prune(itemsets: DataFrame, min_confidence: float) -> DataFrame:
-    """The confident rules, without those that are no surer than the same rule with one token fewer."""
-    labels = F.array(F.lit(ALLOW), F.lit(BLOCK))
-    counted = itemsets.select(
-        F.sort_array(F.array_except("items", labels)).alias("tokens"),
-        F.get(F.array_intersect("items", labels), 0).alias("verdict"),
-        F.col("freq").alias("support"),
+def _grown(bases: DataFrame, growing: DataFrame) -> DataFrame:
+    """The bases of the growing combinations. A token that didn't grow from a prefix can't from a longer one either."""
+    alive = salted_join(_sightings(bases), growing.select("combination").distinct(), "combination")
+    paths = alive.groupBy("base", "prefix", "urls", "unwanted").agg(F.expr("sort_array(collect_list(token)) as path"))
+    longer = paths.selectExpr("*", "posexplode(path) as (place, token)").selectExpr(
+        "concat_ws(' ', prefix, token) as prefix", "slice(path, place + 2, size(path)) as rest", "urls", "unwanted"
     )
-    seen = counted.where("verdict is null").selectExpr("tokens", "support as seen")
-    rules = counted.where("verdict is not null").join(seen, "tokens")
-    rules = rules.selectExpr("tokens", "verdict", "support / seen as confidence", "support")
-    rules = rules.where(F.col("confidence") >= min_confidence)
-
-    parts = rules.withColumn("part", F.expr("explode(transform(tokens, token -> array_remove(tokens, token)))"))
-    simpler = rules.selectExpr("tokens as part", "verdict", "confidence as simpler")
-    compared = parts.join(simpler, ["part", "verdict"], "left").groupBy(*rules.columns)
-    return compared.agg(F.expr("nvl(max(simpler), 0) as simpler")).where("confidence > simpler").drop("simpler")
+    return _merged(longer.where("size(rest) > 0"))
+
+
+def _narrower_than_parts(supported: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The combinations in which each token rules out a URL of the other label, with their parts' best confidence."""
+    tokens = F.split("combination", " ")
+    parts = F.transform(tokens, lambda token: F.array_join(F.array_remove(tokens, token), " "))
+    shorter = shorter.selectExpr("combination as part", "verdict", "against as part_against", "confidence as simpler")
+    compared = salted_join(supported.withColumn("part", F.explode(parts)), shorter, "part", also_on=["verdict"])
+    compared = compared.where("against < part_against").groupBy(*supported.columns)
+    compared = compared.agg(F.max("simpler").alias("simpler"), F.count("*").alias("parts"))
+    return compared.where(F.col("parts") == F.size(tokens)).drop("parts")
 
 
 def _longest_site_rule(rules: Sequence[SiteRule]) -> Column:

@@ -30,7 +30,7 @@ CASES = {
     SERIES.format(1, 2, 3, 4, 5): [],
     f"{TABLE} {ITEMS[3]}": [(2, 0), (3, 0)],
     " ".join(map(str, range(200, 220))): [],
-    "too short": [],
+    "too short": [(4, 0)],
     **{text: [] for text in ODD_TEXTS},
 }
 
@@ -55,3 +55,20 @@ def test_an_excerpt_counts_from_thirteen_tokens_and_a_hot_item_loses_no_document
     texts.append(f"{prose(0, 50_000)}.{ORIGINAL}")
     flags = in_order(flag_contaminated(documents(spark, texts), benchmark(spark)), "contaminated")
     assert flags == [False, True] * 51 + [True]
+
+
+def test_an_item_shorter_than_a_window_is_found_whole(spark):
+    items = [*(prose(f"item {count}", count) for count in range(1, 9)), "what is 7 times 8?", "red hot iron", "?"]
+    misses = [items[6].rsplit(" ", 1)[0], "red hot hot iron", "what is 7", "times 8?"]
+    texts = [*(f"{prose(1)} {item} {prose(2)}" for item in items[:8]), "so what is 12 times 3?", *misses]
+    leaks = find_leaks(documents(spark, texts), documents(spark, items).toDF("item_id", "text"))
+    assert bag(leaks) == bag([*((own, own, own + 1, own + 1, 0) for own in range(8)), (8, 8, 5, 5, 2)])
+
+
+def test_slots_may_outweigh_the_words_of_a_whole_item_but_not_of_an_excerpt(spark):
+    question = "{} gives {} {} {} and then {} sells {} {} {} and then {} lends {} {} {}"
+    item = question.format("Tom", "Ada", 3, "kg", "Ada", "Bob", 2, "kg", "Bob", "Tom", 1, "kg")
+    again = question.format("Noor", "Kai", 9, "lb", "Kai", "Ines", 7, "lb", "Ines", "Noor", 4, "lb")
+    texts = [again, again.rsplit(" ", 1)[0], again.rsplit(" ", 4)[0], again.replace("Kai sells", "Ola sells")]
+    leaks = find_leaks(documents(spark, texts), documents(spark, [item]).toDF("item_id", "text"))
+    assert bag(leaks) == bag([(0, 0, 19, 19, 12), (1, 0, 18, 19, 11)])

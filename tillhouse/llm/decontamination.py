@@ -3,7 +3,7 @@
 Items and documents become templates with typed slots, and their windows are joined by hash. Windows that match at the
 same displacement form an alignment. It counts if its slots are filled consistently, as they are when a question is
 asked again with other values. An item has leaked if such alignments cover enough of it; an inserted word only starts
-another one.
+another one. An item shorter than a window is one window, and documents are cut at its width too.
 
 A bitmap of fixed size, set by the benchmark's windows, discards nearly all windows of the corpus where they are made.
 It never discards a match, and the join is Spark's own, so the benchmark may be of any size.
@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import Steps, document_key, stored, text_or_empty, without_documents
 from tillhouse.llm.tasks import per_text
-from tillhouse.llm.templates import NAME, NUMBER, TYPE_BITS, UNIT, WINDOWS, Canonicaliser
+from tillhouse.llm.templates import NAME, NUMBER, TYPE_BITS, UNIT, WINDOWS, Canonicaliser, Windows, concat_windows
 from tillhouse.operators.skew import salted_join
 
 WINDOW_TOKENS = 8
 MIN_TOKENS = 13
 BITMAP_BITS = 2**27
 
-# Slots must not outweigh what stayed the same.
+# In an excerpt, slots must not outweigh what stayed the same. They may where nearly the whole item is matched.
 MIN_UNCHANGED_SHARE = 0.5
+NEARLY_WHOLE_SHARE = 0.9
 
 # Equal numbers or units may be separate parameters, so each may stand for this many values on average. A name may not.
 MAX_VALUES_PER_QUANTITY = 2
@@ -37,8 +38,8 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and leaked item: `doc_id`, `item_id`, `matched_tokens`, `item_tokens`, `changed_slots`.
 
-    `benchmark` has `item_id` and `text`. Alignments must cover `min_tokens` tokens, or all of a shorter item. Texts
-    that are null or shorter than a window match nothing. Rows equal in id and text count once; ids may be null.
+    `benchmark` has `item_id` and `text`. Alignments must cover `min_tokens` tokens, or all of a shorter item, however
+    short. Texts that are null or have no tokens match nothing. Rows equal in id and text count once; ids may be null.
     """
     return _leaks(docs, benchmark, window, min_tokens).select("document.doc_id", "item_id", "best.*")
 
@@ -67,17 +68,23 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, min_tokens: int) -
         raise ValueError("a window has at least one token")
     with Steps(docs.sparkSession) as steps:
         items = steps.keep(_item_windows(benchmark, width))
-        hits = steps.keep(_document_windows(docs, width, _bitmap(items)))
+        (widths,) = items.selectExpr("collect_set(size(wanted))").first()
+        hits = steps.keep(_document_windows(docs, sorted(widths) or [width], _bitmap(items)))
         pairs = "transform(wanted, (token, i) -> struct(item_position + i as place, token as old, tokens[i] as new))"
         # All the groupings that follow lie within a document, so one shuffle serves them.
         matches = salted_join(hits, items, "template").repartition("document")
         meeting = "document", "item_id", "form", "item_tokens"
         alignments = matches.groupBy(*meeting, F.expr("position - item_position"))
         alignments = alignments.agg(F.array_distinct(F.flatten(F.collect_list(F.expr(pairs)))).alias("pairs"))
-        aligned = alignments.where(_slots_are_consistent(F.col("pairs"))).select(*meeting, F.inline("pairs"))
-
-        places = aligned.groupBy(*meeting, "place").agg(F.expr("every(old != new) as changed")).groupBy(*meeting)
-        covered = places.agg(F.expr("count(*) as matched_tokens"), F.expr("count_if(changed) as changed_slots"))
+        aligned = alignments.where(_slots_are_consistent(F.col("pairs")))
+        aligned = aligned.select(*meeting, _is_mostly_unchanged(F.col("pairs")).alias("firm"), "pairs")
+        aligned = aligned.select(*meeting, "firm", F.inline("pairs"))
+
+        changed = F.expr("every(old != new) as in_all"), F.expr("every(old != new) filter (where firm) as in_firm")
+        places = aligned.groupBy(*meeting, "place").agg(*changed).groupBy(*meeting)
+        nearly_whole = F.count("*") / F.col("item_tokens") >= NEARLY_WHOLE_SHARE
+        cover = F.when(nearly_whole, _cover("in_all")).otherwise(_cover("in_firm"))
+        covered = places.agg(cover.alias("cover")).select(*meeting, "cover.*")
         leaks = covered.where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(min_tokens)))
         best = F.max(F.struct("matched_tokens", "item_tokens", "changed_slots")).alias("best")
         return stored(leaks.groupBy("document", "item_id").agg(best))
@@ -87,8 +94,10 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     """The windows of each item in two forms: with names as slots, and as it would look all in one case."""
 
     def every_window(with_names: bool, texts: pa.Array) -> pa.Array:
-        windows = Canonicaliser(width).windows(texts, with_names)
-        return windows.to_arrow(np.ones(len(windows.templates), bool))
+        tokens = Canonicaliser().tokens(texts, with_names)
+        widths = np.clip(tokens.lengths, 1, width)
+        cuts = (Windows.of_tokens(tokens, own) for own in np.unique(widths).tolist())
+        return concat_windows([cut.to_arrow(widths[cut.starts.owners()] == cut.width) for cut in cuts])
 
     items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
     forms = [per_text(items.sparkSession, items.text, partial(every_window, names), WINDOWS) for names in (True, False)]
@@ -97,7 +106,7 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     windows = items.select(
         "item_id",
         F.xxhash64("form", "variant").alias("form"),
-        (F.size("windows") + width - 1).alias("item_tokens"),
+        F.expr("size(windows) + size(get(windows, 0).tokens) - 1 as item_tokens"),
         F.inline("windows"),
     )
     return windows.withColumnsRenamed({"position": "item_position", "tokens": "wanted"})
@@ -112,14 +121,17 @@ def _bitmap(items: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint64)
 
 
-def _document_windows(docs: DataFrame, width: int, bitmap: np.ndarray) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast((Canonicaliser(width), bitmap))
+def _document_windows(docs: DataFrame, widths: list[int], bitmap: np.ndarray) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast((Canonicaliser(), bitmap))
 
     def likely_windows(texts: pa.Array) -> pa.Array:
         canonicaliser, cells = shared.value
-        windows = canonicaliser.windows(texts)
-        bits = windows.templates & (64 * len(cells) - 1)
-        return windows.to_arrow(cells[bits >> 6] >> (bits & 63) & 1 == 1)
+        tokens, parts = canonicaliser.tokens(texts), []
+        for width in widths:
+            windows = Windows.of_tokens(tokens, width)
+            bits = windows.templates & (64 * len(cells) - 1)
+            parts.append(windows.to_arrow(cells[bits >> 6] >> (bits & 63) & 1 == 1))
+        return concat_windows(parts)
 
     windows = per_text(docs.sparkSession, text_or_empty(), likely_windows, WINDOWS)
     found = docs.select(document_key(), windows.alias("windows")).where("size(windows) > 0")
@@ -137,5 +149,13 @@ def _slots_are_consistent(pairs: Column) -> Column:
     names_agree = (renamings == distinct([NAME], "old")) & (renamings == distinct([NAME], "new"))
     quantities = [NUMBER, UNIT]
     quantities_agree = distinct(quantities, "old", "new") <= MAX_VALUES_PER_QUANTITY * distinct(quantities, "old")
-    unchanged = F.size(F.filter(pairs, lambda pair: pair.old == pair.new))
-    return names_agree & quantities_agree & (unchanged >= MIN_UNCHANGED_SHARE * F.size(pairs))
+    return names_agree & quantities_agree
+
+
+def _is_mostly_unchanged(pairs: Column) -> Column:
+    return F.size(F.filter(pairs, lambda pair: pair.old == pair.new)) >= MIN_UNCHANGED_SHARE * F.size(pairs)
+
+
+def _cover(changed: str) -> Column:
+    """Counts of an item's places, from a column that says whether each was changed and is null if it doesn't count."""
+    return F.struct(F.count(changed).alias("matched_tokens"), F.count_if(changed).alias("changed_slots"))

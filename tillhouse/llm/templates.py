@@ -2,8 +2,9 @@
 
 import unicodedata
 from array import array
+from collections.abc import Sequence
 from functools import cached_property
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,17 @@ class Windows(NamedTuple):
     starts: Ragged
     templates: np.ndarray
 
+    @classmethod
+    def of_tokens(cls, tokens: Ragged, width: int) -> Self:
+        types = tokens.values & TYPE_BITS
+        templates = window_hashes(np.where(types == WORD, tokens.values, types), width)
+        plain = offsets_of(types == WORD)
+        vague = plain[width:] - plain[:-width] < MIN_PLAIN_WORDS
+        hashes = np.where(vague, window_hashes(tokens.values, width), templates)
+        starts = tokens.window_starts(width)
+        # Without the width, "a b c" and "a b b c" would have the same hash.
+        return cls(tokens, width, starts, scramble(hashes[starts.values] + np.uint64(width)))
+
     def to_arrow(self, wanted: np.ndarray) -> pa.Array:
         """The wanted windows of each text, as WINDOWS."""
         starts = self.starts.values[wanted]
@@ -70,29 +82,25 @@ class Windows(NamedTuple):
 
 
 class Canonicaliser:
-    """Cuts texts into template windows. Case, punctuation and spacing don't count, except to tell names."""
-
-    def __init__(self, width: int):
-        self.width = width
+    """Cuts texts into typed tokens. Case, punctuation and spacing don't count, except to tell names."""
 
-    def windows(self, texts: pa.Array, with_names: bool = True) -> Windows:
+    def tokens(self, texts: pa.Array, with_names: bool = True) -> Ragged:
         """Without names, capitalised words are plain words, as they are in a copy that is all in one case."""
         tokens = self._memo.expand(Words.of_texts(texts))
-        if not with_names:
-            tokens = Ragged(tokens.values - (tokens.values & TYPE_BITS == NAME), tokens.offsets)
-        types = tokens.values & TYPE_BITS
-        templates = window_hashes(np.where(types == WORD, tokens.values, types), self.width)
-        plain = offsets_of(types == WORD)
-        vague = plain[self.width :] - plain[: -self.width] < MIN_PLAIN_WORDS
-        hashes = np.where(vague, window_hashes(tokens.values, self.width), templates)
-        starts = tokens.window_starts(self.width)
-        return Windows(tokens, self.width, starts, scramble(hashes[starts.values]))
+        return tokens if with_names else Ragged(tokens.values - (tokens.values & TYPE_BITS == NAME), tokens.offsets)
 
     @cached_property
     def _memo(self) -> Memo:
         return Memo(lambda words: list(map(_tokens_of, words)), np.dtype(np.uint64))
 
 
+def concat_windows(parts: Sequence[pa.Array]) -> pa.Array:
+    """Per text, its windows from all the parts, each of which has a row for every text."""
+    owners = np.concatenate([part.value_parent_indices().to_numpy() for part in parts])
+    windows = pa.concat_arrays([part.values for part in parts]).take(np.argsort(owners, kind="stable"))
+    return pa.ListArray.from_arrays(sum(part.offsets.to_numpy() for part in parts), windows)
+
+
 def token_type(token: str) -> int:
     folded = token.casefold()
     if token[0].isdigit() or folded in NUMBER_WORDS:

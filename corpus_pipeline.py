@@ -43,7 +43,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def bpe_round_trip(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The packed token ids of each document, with their number and digests of the ids and of their decoded text."""
-    return tokens_with_digests(docs)
+    return stored(tokens_with_digests(docs))
 
 
 STAGES = [
@@ -62,4 +62,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with Steps(spark) as steps:
         for _, stage in earlier:
             docs = steps.keep(stage(spark, docs, sf_dir))
-        return stored(last(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)

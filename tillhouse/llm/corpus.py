@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import Scratch
 
+# A batch on its way to Python is held several times over, all outside the executor's heap.
+BATCH_BYTES = 2**21
+
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty() -> Column:
@@ -59,10 +63,16 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 class Steps(Scratch):
-    """Stored steps of a long job. A step's shuffle files go once it is stored, so disk use doesn't add up."""
+    """Stored steps of a long job. A step's shuffle files go once it is stored, so disk use doesn't add up.
+
+    While a step runs, its rows reach Python in batches of about BATCH_BYTES. A longer row still arrives whole.
+    """
 
     def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        with _dropping_shuffle_files(self.spark):
+        with (
+            _setting(self.spark, _DROP_SHUFFLE_FILES, "true"),
+            _setting(self.spark, _BYTES_PER_BATCH, str(BATCH_BYTES)),
+        ):
             return super().keep(rows, partition_by)
 
 
@@ -72,13 +82,14 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Only the caller that turned the setting on turns it off, so steps in several threads can't leave it on."""
-    if spark.conf.get(_DROP_SHUFFLE_FILES) == "true":
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Only the caller that changed a setting puts it back, so steps in several threads can't leave it changed."""
+    before = spark.conf.get(key)
+    if before == value:
         yield
         return
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, "false")
+        spark.conf.set(key, before)

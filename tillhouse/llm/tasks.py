@@ -76,11 +76,11 @@ def map_groups(
     return map_batches(rows.repartition(key).sortWithinPartitions(key), run, schema)
 
 
-def slices(strings: pa.Array, cuts: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
-    """Row ranges of about SLICE_BYTES each. If `cuts` is given, ranges begin only at those rows."""
+def slices(strings: pa.Array, cuts: np.ndarray | None = None, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of about `size` bytes each. If `cuts` is given, ranges begin only at those rows."""
     cuts = np.arange(len(strings)) if cuts is None else cuts
     bytes_before = offsets_of(pc.binary_length(strings).to_numpy())[cuts]
-    return pairwise([*cuts[opens_run(bytes_before // SLICE_BYTES)].tolist(), len(strings)])
+    return pairwise([*cuts[opens_run(bytes_before // size)].tolist(), len(strings)])
 
 
 @cache

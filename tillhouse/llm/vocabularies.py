@@ -9,18 +9,30 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import Ragged, Words, as_bytes, offsets_of
 from tillhouse.llm.pieces import Splitter
+from tillhouse.llm.tasks import slices
 
 BYTE_BPE = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 
+# A lookup passes over all entries of a memo, so each is charged more than its bytes, which bounds their number.
 MEMO_BYTES = 2**27
 MEMO_ENTRY_OVERHEAD = 130
+
+# However long its words are, a memo starts afresh once its buffers hold this much.
+MEMO_BUFFER_BYTES = 2**25
+MEMO_CHUNKS = 256
+
+# Encoding a word takes many times its size for a moment.
+NEW_BYTES_PER_CALL = 2**16
 PIECES_PER_CALL = 128
 
+_MEMO_ENTRIES = pa.schema({"word": pa.large_binary(), "answer": pa.large_binary()})
+
 # Byte-level vocabularies spell printable Latin-1 bytes as themselves, and the others, in order, from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
 SPELLING_TO_LATIN1 = dict(enumerate(_UNPRINTABLE, 0x100))
@@ -41,29 +53,47 @@ def pack_ids(ids: Iterable[int]) -> bytes:
 class Memo:
     """Replaces words by rows of numbers, and remembers as many as fit in `room` bytes.
 
-    `compute` gets a list of new words and returns, for each, the bytes of its numbers.
+    `compute` gets a list of new words and returns, for each, the bytes of its numbers. Words and answers lie end to end
+    in Arrow buffers, since as Python objects they would take several times the memory, in each worker of an executor.
     """
 
     def __init__(
         self, compute: Callable[[list[bytes]], list[bytes]], dtype: np.dtype = TOKEN_ID, room: int = MEMO_BYTES
     ):
         self._compute, self._dtype, self._room = compute, dtype, room
-        self._known: dict[bytes, bytes] = {}
+        self._known = _MEMO_ENTRIES.empty_table()
         self._bytes = 0
 
     def expand(self, words: Words) -> Ragged:
         """Per text, the numbers of all its words."""
-        if self._bytes > self._room:
-            self._known, self._bytes = {}, 0
-        distinct = words.distinct_bytes()
-        if new := [word for word in distinct if word not in self._known]:
-            answers = self._compute(new)
-            self._known.update(zip(new, answers, strict=True))
-            self._bytes += sum(map(len, new)) + sum(map(len, answers)) + MEMO_ENTRY_OVERHEAD * len(new)
-        table = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
+        self._make_room()
+        table = self._answers(words.distinct.cast(pa.large_binary()))
         numbers, offsets = Ragged.of_bytes(table.take(words.codes.values), self._dtype)
         return Ragged(numbers, offsets[words.codes.offsets])
 
+    def _make_room(self) -> None:
+        if self._bytes > self._room or self._known.nbytes > MEMO_BUFFER_BYTES:
+            self._known, self._bytes = _MEMO_ENTRIES.empty_table(), 0
+        elif self._known["word"].num_chunks > MEMO_CHUNKS:
+            self._known = self._known.combine_chunks()
+
+    def _answers(self, distinct: pa.Array) -> pa.Array:
+        """The known words are sought among the given ones, so that no hash table of the memo's size is built."""
+        places = pc.index_in(self._known["word"], distinct)
+        answers = self._known["answer"].filter(places.is_valid()).combine_chunks()
+        seen = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), seen)
+        if len(new):
+            answers = pa.concat_arrays([answers, self._learn(distinct.take(new))])
+        return answers.take(np.argsort(np.concatenate((seen, new))))
+
+    def _learn(self, new: pa.Array) -> pa.Array:
+        calls = (as_bytes(new[start:end]) for start, end in slices(new, size=NEW_BYTES_PER_CALL))
+        answers = pa.concat_arrays([pa.array(self._compute(call), pa.large_binary()) for call in calls])
+        self._known = pa.concat_tables([self._known, pa.table([new, answers], schema=_MEMO_ENTRIES)])
+        self._bytes += new.total_values_length + answers.total_values_length + MEMO_ENTRY_OVERHEAD * len(new)
+        return answers
+
 
 class ByteLevelVocabulary:
     """A byte-level BPE file of the `tokenizers` library, with that library as its encoder.

@@ -15,6 +15,7 @@ from tillhouse.operators.history import VersionedTable
 from tillhouse.operators.summary import RevenueSummary
 from tillhouse.plans.incremental import STAGING_ORDER
 from tillhouse.sources.schemas import SALES, SALES_STAGING
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Warehouse
 
 START = datetime(2026, 8, 1)
@@ -203,6 +204,25 @@ def test_a_replayed_delivery_does_not_undo_a_delete(spark, sales, threshold):
     assert bag(sales.read()) == bag(sales.read(2)) == bag([sale(1, "9")])
 
 
+def test_a_hot_id_that_was_deleted_is_inserted_again_once(spark, as_if_large, sales):
+    sales.replace(frame(spark, SALES, [sale(1, "1")] * 40))
+    sales.insert(frame(spark, SALES, [sale(2, "2")] * 40))
+    sales.delete("true")
+    merge(sales, (1, 0, sale(1, "3")), (2, 0, sale(2, "4")))
+    assert bag(sales.read()) == bag([sale(1, "3"), sale(2, "4")])
+
+
+def test_an_excerpt_of_an_earlier_full_copy_is_ignored(spark, sales):
+    sales.replace(frame(spark, SALES, [sale(1, "1")]))
+    change = frame(spark, SALES_STAGING, [(1, START, *sale(1, "3"))])
+    with Scratch(spark) as scratch:
+        excerpt = sales.excerpt(change, scratch)
+        sales.insert(frame(spark, SALES, [sale(1, "2")]))
+        sales.compact()
+        sales.merge(change, *STAGING_ORDER, excerpt=excerpt)
+    assert bag(sales.read()) == bag([sale(1, "3")] * 2)
+
+
 def test_a_moment_before_a_rebuild_gives_the_earlier_rows(spark, sales):
     sales.replace(frame(spark, SALES, [sale(1, "1")]))
     merge(sales, (1, 1, sale(2, "2")))

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from tests.helpers import bag, frame, largest_share, plan_of, sale
+from tillhouse.jobs import backfill
 from tillhouse.operators.history import VersionedTable
 from tillhouse.operators.quality import orphans
 from tillhouse.operators.skew import estimated_bytes
@@ -16,7 +17,7 @@ from tillhouse.queries.normalized import open_normalized
 from tillhouse.queries.retail import open_retail
 from tillhouse.sources.schemas import CUSTOMERS, PRODUCTS, SALES, SALES_STAGING
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import conform
+from tillhouse.sources.tables import Table, conform
 
 
 def columns_read(rows):
@@ -108,6 +109,41 @@ def test_a_history_reads_its_full_copy_once_and_never_shuffles_it(spark, many_sa
         assert "SortMergeJoin" in above and "Exchange" not in above
 
 
+@pytest.fixture
+def written(many_sales, monkeypatch):
+    """The frames that are stored in any table after `many_sales` has been made."""
+    frames, write = [], Table.write
+
+    def recording(table, rows, *arguments, **options):
+        frames.append(rows)
+        return write(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "write", recording)
+    return frames
+
+
+def test_a_merge_finds_its_rows_in_one_scan_of_the_buckets(spark, many_sales, written):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    change = frame(spark, SALES_STAGING, [(1, datetime(2026, 8, 1), *sale(1, "1"))])
+    many_sales.merge(change, *incremental.STAGING_ORDER)
+
+    (above,) = operators_above_full_copy(written[0])
+    assert [name for name in above if name in ("SortMergeJoin", "Exchange")][-1] == "SortMergeJoin"
+
+
+def test_daily_merges_read_neither_the_whole_table_nor_other_days(spark, many_sales, written, warehouse):
+    changes = [(day, datetime(2026, 8, day), *sale(day, "1")) for day in (1, 2, 3)]
+    feed = warehouse.replace("feed", frame(spark, SALES_STAGING, changes))
+    whole = {*many_sales.read().inputFiles(), *feed.inputFiles()}
+    backfill.merge_by_day(many_sales, feed)
+
+    for day, merge in zip((1, 2, 3), written[1:], strict=True):
+        assert whole.isdisjoint(merge.inputFiles())
+        assert re.search(rf"PartitionFilters: \[[^\]]*= 2026-08-0{day}", plan_of(merge))
+    assert many_sales.read().selectExpr("count(*)", "sum(total_amount)").first() == (50_000, 3)
+
+
 def test_null_and_repeated_ids_are_spread_over_the_buckets(spark, as_if_large, warehouse):
     sales = VersionedTable(warehouse, SALES)
     ids = spark.range(9000).selectExpr("case id % 3 when 0 then id when 1 then 7 end as sale_id")

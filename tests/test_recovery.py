@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import Outage, bag, fail_once, files_under, frame, sale
 from tillhouse.jobs import backfill, enforcement, rehearsal
@@ -10,6 +11,7 @@ from tillhouse.jobs.recovery import DrillFailed
 from tillhouse.operators.cursor import ChangeCursor
 from tillhouse.operators.history import VersionedTable
 from tillhouse.sources.schemas import BRANCHES, CUSTOMERS, PRODUCTS, SALES, SALES_STAGING
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Table
 
 
@@ -50,6 +52,33 @@ def test_a_backfill_resumes_after_a_failure_and_a_second_run_changes_nothing(spa
     assert bag(grown) == bag([*expected, (date(2026, 8, 3), "merged", 3, 1, 0, 1, 0, 4)])
 
 
+@pytest.mark.parametrize("size", ["small", "large"])
+def test_daily_merges_keep_null_and_repeated_ids_in_every_version(request, spark, sales, size):
+    if size == "large":
+        request.getfixturevalue("as_if_large")
+    untouched = [sale(None, "1"), sale(None, "1"), sale(3, "3"), sale(3, "3"), sale(4, None)]
+    start = sales.replace(frame(spark, SALES, [*untouched, *[sale(1, "1")] * 30, sale(2, "2")]))
+    changes = (1, sale(1, None)), (1, sale(5, "5")), (2, sale(None, "6")), (4, sale(2, "7")), (4, sale(5, "8"))
+    backfill.merge_by_day(sales, staged(spark, *changes, *changes).withColumn("sale_id", F.expr("int(sale_id)")))
+
+    settled = [*untouched, *[sale(1, None)] * 30]
+    assert sales.version == start + 3
+    assert bag(sales.read(start + 1)) == bag(sales.read(start + 2)) == bag([*settled, sale(2, "2"), sale(5, "5")])
+    assert bag(sales.read()) == bag([*settled, sale(2, "7"), sale(5, "8")])
+
+
+@pytest.mark.parametrize("rows", [[], [sale(9, "9")]])
+def test_daily_merges_need_no_match_and_a_second_run_copies_nothing(spark, sales, monkeypatch, rows):
+    start = sales.replace(frame(spark, SALES, rows))
+    feed = staged(spark, (1, sale(1, "1")), (2, sale(1, "2")))
+    backfill.merge_by_day(sales, feed)
+    fail_once(monkeypatch, Scratch, "keep")
+    for nothing_new in (feed, staged(spark)):
+        backfill.merge_by_day(sales, nothing_new)
+
+    assert sales.version == start + 2 and bag(sales.read()) == bag([*rows, sale(1, "2")])
+
+
 def test_a_rehearsal_that_is_not_approved_publishes_and_consumes_nothing(spark, sales, warehouse):
     staging = ChangeCursor(warehouse.table("staging", SALES_STAGING.ddl), warehouse.table("position"))
     staging.source.append(staged(spark, (1, sale(2, "10", customer_id=9)), (1, sale(None, "6"))))

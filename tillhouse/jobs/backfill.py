history_before_version: stop rereading everything each day

Symptom: Merging a feed day by day read the whole sales table and the whole feed again for every load day.
Evidence: On 2.5M sales and 0.5M changes over six days, each merge scanned the full copy three times, the feed twice and the earlier versions four times.
Fix: Set the pending changes aside by day, and the sales that they may match, once for all days. A merge finds its rows in one scan, and probes for hot keys without a join unless rows were removed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1263 -> 780 s, shuffle 3.56 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 16.34 -> 3.70 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3269 -> 2597 s, shuffle 21.13 -> 20.31 GB, spill 1.09 -> 1.09 GB, read 99.62 -> 21.27 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 987 -> 815 s, shuffle 3.52 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 16.52 -> 3.72 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
-from tillhouse.operators.history import VersionedTable
+from tillhouse.operators.history import Excerpt, VersionedTable
 from tillhouse.operators.merge import SIGN
 from tillhouse.plans.incremental import STAGING_ORDER
 from tillhouse.sources.schemas import DATE, TEXT, Field, TableSpec
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import literal_rows
 
 _COUNTS = ("staged_rows", "rejected_rows", "inserted_rows", "updated_rows", "table_rows")
@@ -24,9 +25,20 @@ RUN_LOG = TableSpec(
 
 
 def merge_by_day(sales: VersionedTable, staged: DataFrame) -> None:
-    """Make one version of the sales per load day that hasn't been merged yet, without a log."""
-    for day, (rows, _) in _arrivals(staged).items():
-        _merge_day(sales, staged, day, rows)
+    """Make one version of the sales per load day that hasn't been merged yet, without a log.
+
+    If there are several, their changes and the sales that those may match are set aside first, so that no day's merge
+    reads the whole feed or the whole table.
+    """
+    pending = {day: rows for day, (rows, _) in _arrivals(staged).items() if not sales.has_merged(_delivery(day, rows))}
+    load_day, excerpt = F.col("_load_day"), None
+    dated = staged.withColumn("_load_day", F.expr("string(date(loaded_at))"))
+    with Scratch(sales.warehouse.spark) as scratch:
+        if len(pending) > 1:
+            dated = scratch.keep(dated.where(load_day.isin(*map(str, pending))), partition_by="_load_day")
+            excerpt = sales.excerpt(dated, scratch)
+        for day, rows in pending.items():
+            _merge_day(sales, dated.where(load_day == str(day)), day, rows, excerpt)
 
 
 def run(sales: VersionedTable, staged: DataFrame) -> DataFrame:
@@ -72,7 +84,11 @@ def _days_spanned(days: list[date]) -> list[date]:
     return [days[0] + timedelta(step) for step in range((days[-1] - days[0]).days + 1)] if days else []
 
 
-def _merge_day(sales: VersionedTable, staged: DataFrame, day: date, rows: int) -> int:
+def _delivery(day: date, rows: int) -> str:
+    return f"{day:%Y%m%d}_{rows}_rows"
+
+
+def _merge_day(sales: VersionedTable, staged: DataFrame, day: date, rows: int, excerpt: Excerpt | None = None) -> int:
     # A range of times, unlike a date computed from them, lets the scan skip the files of other days.
     on_day = (F.col("loaded_at") >= instant(day)) & (F.col("loaded_at") < instant(day + timedelta(days=1)))
-    return sales.merge(staged.where(on_day), *STAGING_ORDER, delivery=f"{day:%Y%m%d}_{rows}_rows")
+    return sales.merge(staged.where(on_day), *STAGING_ORDER, delivery=_delivery(day, rows), excerpt=excerpt)

@@ -7,7 +7,8 @@ summaries, restores and undos alike. `compact` stores the current rows as a full
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
-from typing import Self
+from typing import NamedTuple, Self
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tillhouse.operators.merge import SIGN, newest
 from tillhouse.operators.ordering import next_value
 from tillhouse.operators.signed_rows import AGE, BOOKKEEPING, HOME, ORIGIN, State, identity, with_homes
 from tillhouse.operators.skew import salted_join
-from tillhouse.sources.buckets import read_buckets
+from tillhouse.sources.buckets import read_buckets, write_buckets
 from tillhouse.sources.schemas import TEXT, Field, TableSpec
 from tillhouse.sources.scratch import Scratch, materialize
 from tillhouse.sources.tables import (
@@ -44,6 +45,13 @@ _CHANGES = (APPEND, MERGE, DELETE, UNDO)
 _CLONE_ORIGIN = TableSpec("clone_origin", (Field("table_name", TEXT), Field("version")))
 
 
+class Excerpt(NamedTuple):
+    """Where the rows of a full copy that some changes may match are kept, in the same buckets."""
+
+    full_copy: Batch
+    path: str
+
+
 class VersionedTable:
     """A bag of rows with a merge key that may repeat or be null. Every write returns the version that it made."""
 
@@ -82,6 +90,10 @@ class VersionedTable:
         """The kind of change that made each version, oldest first."""
         return {batch.number: batch.kind for batch in self._batches() if batch.kind != COMPACT}
 
+    def has_merged(self, delivery: str) -> bool:
+        """Whether a delivery has made a version since the table was last started afresh."""
+        return self._labelled(MERGE, delivery) is not None
+
     def replace(self, rows: DataFrame, at: datetime | None = None) -> int:
         """Create the table, or start it afresh, from these rows. Other columns than the table's are left out."""
         version = self.version + 1
@@ -92,12 +104,23 @@ class VersionedTable:
         """Add rows by column name, whether or not their key exists."""
         return self._table.write(self._stamped(self._identified(rows), 1, at), APPEND)
 
-    def merge(self, changes: DataFrame, time: str, sequence: str, *tie_breakers: str, delivery: str = "") -> int:
+    def merge(
+        self,
+        changes: DataFrame,
+        time: str,
+        sequence: str,
+        *tie_breakers: str,
+        delivery: str = "",
+        excerpt: Excerpt | None = None,
+    ) -> int:
         """Overwrite every row with the key of a change, or insert the change. Changes without a key are left out.
 
         A change takes effect at its `time`, and of two at the same time the greater `sequence` wins. That also holds
         across versions and deletes, so changes may arrive late or twice. A `delivery`, named in letters, digits and
         underscores, is merged only once; asking again returns the version that it made.
+
+        An `excerpt` must have been made for all keys of these changes. It is read in place of the full copy, unless the
+        table has got a newer one since.
         """
         if (earlier := self._labelled(MERGE, delivery)) is not None:
             return earlier
@@ -111,7 +134,18 @@ class VersionedTable:
             f"0 as {SIGN}",
         )
         received = conform(received, self._ddl)
-        return self._table.write(self._state().merge_effects(received).union(received), MERGE, label=delivery)
+        effects = self._state(excerpt=excerpt).merge_effects(received)
+        return self._table.write(effects.union(received), MERGE, label=delivery)
+
+    def excerpt(self, changes: DataFrame, scratch: Scratch) -> Excerpt | None:
+        """Set aside what changes may match in the full copy, if any, so that several merges share one pass over it."""
+        if (full_copy := _last_full_copy(self._batches())) is None:
+            return None
+        keys = conform(changes.select(self.spec.key), self.spec.select(self.spec.key).ddl).distinct()
+        # In two steps, so that no task has to sort both a bucket of the full copy and the rows that it found there.
+        found, path = scratch.keep(self._state().within_reach(keys)), f"{scratch.path}/{uuid4().hex}"
+        write_buckets(found, path, full_copy.buckets)
+        return Excerpt(full_copy, path)
 
     def delete(self, condition: Column | str, at: datetime | None = None) -> int:
         """Delete the rows for which the condition is true. They stay in earlier versions."""
@@ -259,14 +293,16 @@ class VersionedTable:
     def _signed(self, batches: Sequence[Batch]) -> DataFrame:
         return self._scan(batches, *_CHANGES).where(f"{SIGN} != 0")
 
-    def _state(self, version: int | None = None) -> State:
+    def _state(self, version: int | None = None, excerpt: Excerpt | None = None) -> State:
         self._expect(version)
-        return self._assemble(self._batches(version))
+        return self._assemble(self._batches(version), excerpt)
 
-    def _assemble(self, batches: Sequence[Batch]) -> State:
+    def _assemble(self, batches: Sequence[Batch], excerpt: Excerpt | None = None) -> State:
         spark, ddl = self.warehouse.spark, f"{HOME} bigint, {self._ddl}"
         recent = from_last(batches, REPLACE, COMPACT)
-        start = next((batch for batch in recent if batch.buckets), None)
+        start = _last_full_copy(batches)
+        if excerpt and excerpt.full_copy == start:
+            start = start._replace(path=excerpt.path)
         full_copy = read_buckets(spark, start.path, ddl, start.buckets) if start else empty_rows(spark, ddl)
         removed = self._scan(from_last(batches, REPLACE), DELETE, UNDO).where(f"{SIGN} < 0")
         return State(self.spec.key, full_copy, self._signed(recent), removed)
@@ -277,6 +313,11 @@ def _full_copies(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(f"{name}/_full_copies")
 
 
+def _last_full_copy(batches: Sequence[Batch]) -> Batch | None:
+    """The batch that a read starts from. A copy without rows has no buckets, and doesn't count."""
+    return next((batch for batch in from_last(batches, REPLACE, COMPACT) if batch.buckets), None)
+
+
 def _with_cloned_past(warehouse: Warehouse, name: str, version: int) -> list[Batch]:
     """A table's batches up to a version, each followed by its compaction. For a clone, its origin's come first."""
     table = warehouse.table(name, _CLONE_ORIGIN.ddl)

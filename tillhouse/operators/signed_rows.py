@@ -4,7 +4,7 @@ The full copy is bucketed by HOME, and every join with it is on that column alon
 row's home is its key if it has that key to itself. Rows with a null or repeated key are spread by their identity.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,11 @@ class State:
         """The rows that the table holds."""
         return self._untouched().drop(HOME).unionByName(self._entered())
 
+    def within_reach(self, changes: DataFrame) -> DataFrame:
+        """The rows of the full copy that changes may match: those with their keys, and all with a repeated key."""
+        home, key_home = F.col(HOME), _key_home(self.key)
+        return self.full_copy.where(F.isnotnull(self.key) & ((home != key_home) | home.isin(changes.select(key_home))))
+
     def merge_effects(self, changes: DataFrame) -> DataFrame:
         """The signed rows of merging the newest change of each key. The changes have the columns of stored rows.
 
@@ -50,14 +55,12 @@ class State:
         had already seen it or a newer one.
         """
         key, columns = self.key, self.signed.columns
-        untouched, at_home = self._untouched(), F.col(HOME) == _key_home(key)
-        found = untouched.where(at_home).join(changes.select(_key_home(key).alias(HOME)), HOME, "left_semi")
-        elsewhere = untouched.where(~at_home).drop(HOME).unionByName(self._entered()).dropna(subset=key)
-        stored = found.drop(HOME).unionByName(elsewhere).select(key, F.struct(*columns).alias("stored"))
+        candidates = replace(self, full_copy=self.within_reach(changes)).rows().dropna(subset=key)
+        stored = candidates.select(key, F.struct(*columns).alias("stored"))
 
         graves = self.removed.dropna(subset=AGE[0]).groupBy(key).agg(F.max(F.struct(*AGE)).alias("grave"))
         incoming = newest(changes, [key], AGE).select(key, F.struct(*columns).alias("incoming"))
-        pairs = salted_join(stored, incoming.join(graves, key, "left"), key, "right", probe=elsewhere)
+        pairs = salted_join(stored, incoming.join(graves, key, "left"), key, "right", probe=self._hot_key_probe())
 
         old, new = F.col("stored"), F.col("incoming")
         inserts = old.isNull() & (F.isnull("grave") | (_age(new) > F.col("grave")))
@@ -86,6 +89,15 @@ class State:
     def _entered(self) -> DataFrame:
         return newest(self.signed, [self.key, *ORIGIN], ["row_version", SIGN]).where(f"{SIGN} > 0")
 
+    def _hot_key_probe(self) -> DataFrame:
+        """The rows whose key may be hot. The table still holds each of their keys, as a salted right join requires."""
+        if self.removed.isEmpty():
+            # An update keeps a row's key, so there is no need to work out which of its versions is the current one.
+            copied, entered = self.full_copy, self.signed.where(f"{SIGN} > 0")
+        else:
+            copied, entered = self._untouched(), self._entered()
+        return copied.where(F.col(HOME) != _key_home(self.key)).drop(HOME).unionByName(entered).dropna(subset=self.key)
+
 
 def with_homes(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """Stored rows as a full copy, with HOME as the first column."""

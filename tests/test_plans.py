@@ -6,7 +6,8 @@ from datetime import datetime
 import pytest
 
 from tests.helpers import bag, frame, largest_share, plan_of, sale
-from tillhouse.jobs import backfill
+from tillhouse.jobs import backfill, rehearsal
+from tillhouse.operators.cursor import ChangeCursor
 from tillhouse.operators.history import VersionedTable
 from tillhouse.operators.quality import orphans
 from tillhouse.operators.skew import estimated_bytes
@@ -191,6 +192,15 @@ def test_few_orphans_are_found_without_shuffling_the_rows(spark, many_sales):
     assert sorted(row.sale_id for row in found.collect()) == [0, 1]
 
 
+def test_a_rehearsal_counts_both_kinds_of_orphans_in_one_scan(spark, many_sales, warehouse):
+    staging = ChangeCursor(warehouse.table("staging", SALES_STAGING.ddl), warehouse.table("position"))
+    dimensions = {spec: frame(spark, spec, []) for spec in (CUSTOMERS, PRODUCTS)}
+    health = rehearsal.health("source", many_sales, staging, dimensions)
+
+    scans = re.findall(r"FileScan parquet \S*?\[(.*?)\]", plan_of(health))
+    assert len(scans) == 2 and any("customer_id" in scan and "product_id" in scan for scan in scans)
+
+
 def test_filters_reach_the_scan(spark, sample_dir):
     assert "EqualTo(status,Delivered)" in plan_of(food.delivered_orders(open_food(spark, sample_dir)))
 

@@ -92,6 +92,24 @@ def test_a_rehearsal_that_is_not_approved_publishes_and_consumes_nothing(spark,
     )
 
 
+@pytest.mark.parametrize(
+    ("references", "customers", "products", "expected"),
+    [
+        ([], [], [], (0, None, 0, 0, 0)),
+        ([], [1], [None], (0, None, 0, 0, 0)),
+        ([(1, 1)], [], [1], (1, None, 0, 1, 0)),
+        ([(1, 2), (2, 1), (2, 1), (None, 2), (None, None)], [1, 1, None], [2, 2, None], (5, None, 1, 4, 3)),
+    ],
+)
+def test_health_keeps_customer_and_product_ids_apart(spark, sales, references, customers, products, expected):
+    rows = [sale(None, None, customer_id=customer, product_id=product) for customer, product in references]
+    sales.replace(frame(spark, SALES, rows))
+    staging = ChangeCursor(sales.warehouse.table("staging", SALES_STAGING.ddl), sales.warehouse.table("position"))
+    known = {spec: dimension(spark, spec, *zip(ids)) for spec, ids in ((CUSTOMERS, customers), (PRODUCTS, products))}
+
+    assert bag(rehearsal.health("source", sales, staging, known)) == bag([("source", 0, *expected)])
+
+
 def test_enforcement_publishes_only_sound_rows_and_loses_none(spark, as_if_large, warehouse):
     outcomes = {
         "null_key": [sale(None, "1", customer_id=9)] * 2,

merge_rehearsal_job: count all orphans in one pass

Symptom: The rehearsal rebuilt each of the three tables that it validates three times: for repeated ids, orphan customers and orphan products.
Evidence: On 2.5M sales and 0.5M changes, validation made 9 of the job's 15 scans of the full copy, and picked the newest merged rows six times. The two merges made the other 6 scans.
Fix: Count the orphans of both keys in one aggregation, so that each table is rebuilt twice. Checks of plain tables keep their pass per column.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1098 -> 1034 s, shuffle 4.81 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 9.46 -> 6.62 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4511 -> 4172 s, shuffle 29.70 -> 30.78 GB, spill 1.09 -> 1.09 GB, read 57.68 -> 40.28 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1064 -> 955 s, shuffle 4.67 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 9.55 -> 6.67 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -55,7 +55,8 @@ def health(stage: str, sales: VersionedTable, staging: ChangeCursor, dimensions:
         F.expr("count_if(copies > 1) as duplicate_ids"),
     )
     parents = {"orphan_customers": CUSTOMERS, "orphan_products": PRODUCTS}
-    orphans = quality.unmatched_counts(rows, {name: (spec.key, dimensions[spec]) for name, spec in parents.items()})
+    references = {name: (spec.key, dimensions[spec]) for name, spec in parents.items()}
+    orphans = quality.unmatched_counts(rows, references, one_pass=True)
     return totals.select(
         F.lit(stage).alias("stage"),
         staging.pending().agg(F.count("*")).scalar().alias("pending_rows"),

@@ -1,6 +1,6 @@
 """Checks of keys and references, which storage doesn't enforce. Keys are counted before they are joined."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,12 +43,27 @@ def key_profile(rows: DataFrame, total: str, keys: Mapping[str, str]) -> DataFra
     return rows.agg(F.count("*").alias(total), *(distinct(key, name) for name, key in keys.items()))
 
 
-def unmatched_counts(rows: DataFrame, parents: Mapping[str, tuple[str, DataFrame]]) -> DataFrame:
-    """One row: for each output name, the number of orphans under its key and parent."""
-    checks = [
-        _foreign_key_check(rows, parent, key).withColumn("name", F.lit(name)) for name, (key, parent) in parents.items()
-    ]
-    counts = (F.expr(f"sum(violations) filter (where name = '{name}') as `{name}`") for name in parents)
+def unmatched_counts(
+    rows: DataFrame, parents: Mapping[str, tuple[str, DataFrame]], one_pass: bool = False
+) -> DataFrame:
+    """One row: for each output name, the number of orphans under its key and parent.
+
+    Each key takes a pass over just its column. Rows that are costly to produce, such as the result of a join, are
+    better checked in `one_pass`, for which the keys must have one type.
+    """
+    numbered = enumerate(parents.values())
+    if one_pass:
+        referring = rows.select(F.posexplode(F.array(*(key for key, _ in parents.values()))).alias("place", "key"))
+        referred = (parent.selectExpr(f"{place} as place", f"`{key}` as key") for place, (key, parent) in numbered)
+        checks = [_foreign_key_check(referring, reduce(DataFrame.unionByName, referred), "key", per=["place"])]
+    else:
+        checks = [
+            _foreign_key_check(rows, parent, key).withColumn("place", F.lit(place)) for place, (key, parent) in numbered
+        ]
+    counts = (
+        F.expr(f"coalesce(sum(violations) filter (where place = {place}), 0) as `{name}`")
+        for place, name in enumerate(parents)
+    )
     return reduce(DataFrame.unionByName, checks).agg(*counts)
 
 
@@ -92,16 +107,16 @@ def _key_check(rows: DataFrame, key: str, violated: str) -> DataFrame:
     return _tally(_copies(rows, key), violated)
 
 
-def _foreign_key_check(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+def _foreign_key_check(rows: DataFrame, parent: DataFrame, key: str, per: Sequence[str] = ()) -> DataFrame:
     """Both sides meet in one aggregation per key, which needs no join and has no hot key."""
-    referring = rows.selectExpr(f"`{key}`", "1 as copies", "false as known")
-    referred = parent.selectExpr(f"`{key}`", "0 as copies", f"`{key}` is not null as known")
-    per_key = referring.unionByName(referred).groupBy(key)
-    return _tally(per_key.agg(F.expr("sum(copies) as copies"), F.expr("bool_or(known) as known")), "not known")
+    referring = rows.selectExpr(*per, f"`{key}`", "1 as copies", "false as known")
+    referred = parent.selectExpr(*per, f"`{key}`", "0 as copies", f"`{key}` is not null as known")
+    per_key = referring.unionByName(referred).groupBy(*per, key)
+    return _tally(per_key.agg(F.expr("sum(copies) as copies"), F.expr("bool_or(known) as known")), "not known", per)
 
 
-def _tally(keys: DataFrame, violated: str) -> DataFrame:
-    return keys.agg(
+def _tally(keys: DataFrame, violated: str, per: Sequence[str] = ()) -> DataFrame:
+    return keys.groupBy(*per).agg(
         F.expr("coalesce(sum(copies), 0) as rows_checked"),
         F.expr(f"coalesce(sum(copies) filter (where {violated}), 0) as violations"),
     )

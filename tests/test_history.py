@@ -11,8 +11,10 @@ import pytest
 
 from tests.helpers import bag, files_under, frame, sale
 from tillhouse.catalog import register_tables
+from tillhouse.operators.fact import Fact
 from tillhouse.operators.history import VersionedTable
 from tillhouse.operators.summary import RevenueSummary
+from tillhouse.operators.versioned_fact import VersionedFact
 from tillhouse.plans.incremental import STAGING_ORDER
 from tillhouse.sources.schemas import SALES, SALES_STAGING
 from tillhouse.sources.scratch import Scratch
@@ -259,6 +261,27 @@ def test_a_view_shows_later_writes_and_a_reading_does_not(spark, sales, warehous
     assert bag(earlier_reading) == bag([sale(1, "1")])
 
 
+def test_subtotals_from_signed_rows_equal_those_of_the_current_rows(spark, sales):
+    def compare(table):
+        actual, expected = (fact.subtotals("branch_id") for fact in (VersionedFact.of(table), Fact(table.read())))
+        assert actual.dtypes == expected.dtypes and bag(actual) == bag(expected)
+
+    sales.replace(frame(spark, SALES, []))
+    compare(sales)
+    moving, without_id = [sale(1, "5"), sale(1, "6")], [sale(None, "2", branch_id=None, quantity=0)] * 2
+    sales.replace(frame(spark, SALES, [*moving, *without_id, sale(2, "-10", 2, quantity=-2), sale(3, "4", 3)]))
+    # Branch 1 loses its rows, branch 2 adds up to zero, and branch 3 is left with nulls only.
+    merged = merge(sales, (1, 0, sale(1, "5", 2)), (2, 0, sale(3, None, 3, quantity=None)), (3, 0, sale(4, "1", 4)))
+    compare(sales)
+    deletion = sales.delete("quantity <= 0")
+    compare(sales)
+    sales.compact()
+    clone = sales.clone("trial")
+    clone.restore("quantity = 0", before=deletion)
+    clone.undo(merged)
+    compare(clone)
+
+
 def test_a_table_with_history_may_lie_under_an_awkward_path(spark, tmp_path):
     sales = VersionedTable(Warehouse(spark, str(tmp_path / "q[1] {a,b} 100% it's")), SALES)
     sales.replace(frame(spark, SALES, [sale(1, "1")]))

@@ -12,6 +12,7 @@ from tillhouse.operators.history import VersionedTable
 from tillhouse.operators.quality import orphans
 from tillhouse.operators.skew import estimated_bytes
 from tillhouse.plans import food, incremental, mart, normalized, retail, star
+from tillhouse.queries.changes import revenue_view_readings
 from tillhouse.queries.food import open_food
 from tillhouse.queries.incremental import open_merged, restatement
 from tillhouse.queries.normalized import open_normalized
@@ -201,6 +202,16 @@ def test_a_rehearsal_counts_both_kinds_of_orphans_in_one_scan(spark, many_sales,
     assert len(scans) == 2 and any("customer_id" in scan and "product_id" in scan for scan in scans)
 
 
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_the_readings_of_a_view_share_one_scan_of_the_full_copy(spark, sample_dir, threshold):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    plan = plan_of(revenue_view_readings(spark, sample_dir))
+
+    assert plan.count("FileScan parquet spark_catalog") == 1
+    assert not re.search("LeftAnti|Window", plan)
+
+
 def test_filters_reach_the_scan(spark, sample_dir):
     assert "EqualTo(status,Delivered)" in plan_of(food.delivered_orders(open_food(spark, sample_dir)))
 

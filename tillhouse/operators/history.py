view_follows_changes: sum the stored sales once for all readings

Symptom: Each of the three readings of the revenue view scanned and summed the whole sales table again.
Evidence: On 2.5M sales and 0.5M changes, the readings scanned the full copy three times and the changes four times, and two of them sorted the table to drop replaced rows.
Fix: Define the view on subtotals of the full copy plus the signed rows stored since. That needs no join, and the readings share one scan and shuffle of the full copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 916 -> 814 s, shuffle 3.45 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 3.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3282 -> 3279 s, shuffle 21.18 -> 17.24 GB, spill 1.09 -> 1.09 GB, read 33.33 -> 18.97 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 857 -> 720 s, shuffle 3.30 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 3.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -86,6 +86,11 @@ class VersionedTable:
         """The version at which the table was last started afresh or cloned."""
         return max((batch.number for batch in self._table.batches() if batch.kind in (REPLACE, CLONE)), default=0)
 
+    @property
+    def full_copy_version(self) -> int:
+        """The version that the last full copy holds, or the first one if there is no copy."""
+        return max((batch.number for batch in self._batches() if batch.kind in (REPLACE, COMPACT)), default=0)
+
     def versions(self) -> dict[int, str]:
         """The kind of change that made each version, oldest first."""
         return {batch.number: batch.kind for batch in self._batches() if batch.kind != COMPACT}

@@ -10,9 +10,9 @@ from tillhouse.jobs import backfill, rehearsal
 from tillhouse.jobs.incremental import branch_summary
 from tillhouse.jobs.recovery import TEST_SALE, expect_rows
 from tillhouse.operators.cursor import ChangeCursor
-from tillhouse.operators.fact import Fact
 from tillhouse.operators.history import VersionedTable
 from tillhouse.operators.merge import SIGN
+from tillhouse.operators.versioned_fact import VersionedFact
 from tillhouse.plans import incremental
 from tillhouse.plans.model import Model
 from tillhouse.queries.sql_parts import REVENUE, SALE_COLUMNS, merged
@@ -290,7 +290,7 @@ def revenue_view_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     customers.replace(sources[CUSTOMERS])
 
     def customer_revenue() -> DataFrame:
-        return incremental.customer_revenue(Model(Fact(sales.read()), {CUSTOMERS: customers.read()}))
+        return incremental.customer_revenue(Model(VersionedFact.of(sales), {CUSTOMERS: customers.read()}))
 
     def reading(stage: str) -> DataFrame:
         return spark.sql(f"select '{stage}' as stage, * from live_customer_revenue")
